@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georange.operators import answers
-from georange.operators.workload import parse_workload, planar_queries, quarantine_lines
-from georange.sources.tables import read_table
+from georange.operators import answers, cells, vectors
+from georange.operators.workload import parse_workload, planar_queries, quarantine_lines, vector_queries
+from georange.sources.tables import ACTIVITY_MEASURES, read_table
 
 
 # --------------------------------------------------------------------------
@@ -78,3 +78,101 @@ def sampled_disc_count_estimates(spark: SparkSession, folder: str, fraction: flo
 def workload_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Workload lines parsed into centre arrays and radii; invalid lines dropped."""
     return parse_workload(read_table(spark, folder, "workload_lines"))
+
+
+# --------------------------------------------------------------------------
+# Cell workloads: grid squares, telecom activity
+# --------------------------------------------------------------------------
+
+def _cell_inputs(spark: SparkSession, folder: str):
+    activity = read_table(spark, folder, "activity")
+    grid = read_table(spark, folder, "grid_cells")
+    queries = planar_queries(read_table(spark, folder, "workload_lines"), "cells_")
+    return activity, grid, queries
+
+
+def cell_workload_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cells_ query: distinct cells in the open disc and the equal-weight mean of their SMS means."""
+    activity, grid, queries = _cell_inputs(spark, folder)
+    return cells.cell_disc_averages(activity, grid, queries)
+
+
+def workload_cell_averages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per cells_ query as one table: ``query_id, avg_smsin, cell_count``."""
+    return cell_workload_answers(spark, folder).select("query_id", "avg_smsin", "cell_count")
+
+
+def multi_workload_cell_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """All cells_ workloads answered in one plan, summarised per workload."""
+    return cells.workload_cell_report(cell_workload_answers(spark, folder))
+
+
+def query_cells_in_disc(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (cells_ query, cell) pairs with a cell corner strictly inside the disc."""
+    _, grid, queries = _cell_inputs(spark, folder)
+    return cells.cells_in_disc(grid, queries)
+
+
+def cell_sms_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean incoming SMS and row count per activity square."""
+    return cells.cell_means(read_table(spark, folder, "activity"), ["smsin"]).select(
+        "square_id", "avg_smsin", "rows"
+    )
+
+
+def cell_measure_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and mean of every activity measure per square."""
+    return cells.cell_means(read_table(spark, folder, "activity"), ACTIVITY_MEASURES)
+
+
+# --------------------------------------------------------------------------
+# Vector workloads: 8-D balls and boxes
+# --------------------------------------------------------------------------
+
+def vector_ball_workload_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vectors_d8_ query: vector points inside the closed 8-D ball."""
+    points = read_table(spark, folder, "vector_points")
+    queries = vector_queries(read_table(spark, folder, "workload_lines"))
+    return vectors.ball_counts(points, queries)
+
+
+def workload_ball_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Closed-ball counts of the vectors_ queries as ``query_id, count``."""
+    return vector_ball_workload_answers(spark, folder).select("query_id", "count")
+
+
+def workload_box_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vectors_d8_ query: vector points inside the closed hypercube of half-width = last value."""
+    points = read_table(spark, folder, "vector_points")
+    queries = vector_queries(read_table(spark, folder, "workload_lines"))
+    counted = vectors.box_counts(points, queries)
+    return counted.select("query_id", "workload", "line_no", F.col("radius").alias("half_width"), "count")
+
+
+def vectors_in_ball(
+    spark: SparkSession, folder: str, center: tuple[float, ...] = (0.0,) * 8, radius: float = 0.6
+) -> DataFrame:
+    """Vector points within a closed 8-D ball, with their distance."""
+    return vectors.vectors_in_ball(read_table(spark, folder, "vector_points"), center, radius)
+
+
+def vectors_in_box(
+    spark: SparkSession, folder: str, center: tuple[float, ...] = (0.0,) * 8, half_width: float = 0.3
+) -> DataFrame:
+    """Vector points inside a closed 8-D hypercube."""
+    return vectors.vectors_in_box(read_table(spark, folder, "vector_points"), center, half_width)
+
+
+def vector_dimension_moments(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, sum, sum of squares, mean and population deviation per vector dimension."""
+    return vectors.dimension_moments(read_table(spark, folder, "vector_points"))
+
+
+def vector_minmax_normalization(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors rescaled per dimension to [-0.5, 0.5]."""
+    return vectors.minmax_scale_vectors(read_table(spark, folder, "vector_points"))
+
+
+def vector_unpack_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector spread into columns v0..v7."""
+    return vectors.unpack_vector(read_table(spark, folder, "vector_points"))

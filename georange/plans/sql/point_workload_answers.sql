@@ -11,9 +11,9 @@ WITH lines AS (
     FROM lines
 ), valid AS (
     SELECT query_id, workload, line_no,
-           CAST(parts[1] AS DOUBLE) AS cx,
-           CAST(parts[2] AS DOUBLE) AS cy,
-           CAST(parts[3] AS DOUBLE) AS radius
+           TRY_CAST(parts[1] AS DOUBLE) AS cx,
+           TRY_CAST(parts[2] AS DOUBLE) AS cy,
+           TRY_CAST(parts[3] AS DOUBLE) AS radius
     FROM fields
     WHERE t <> '' AND NOT starts_with(t, '#') AND len(parts) = 3
       AND list_bool_and(list_transform(parts, lambda f:
