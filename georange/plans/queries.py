@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georange.operators import answers, cells, vectors
+from georange.operators import answers, cells, clustering, generate, incidents, regression, regression_reports, vectors
+from georange.operators.estimator import ClusteredRegression, ClusteredRegressionModel
 from georange.operators.workload import parse_workload, planar_queries, quarantine_lines, vector_queries
 from georange.sources.tables import ACTIVITY_MEASURES, read_table
 
@@ -176,3 +177,324 @@ def vector_minmax_normalization(spark: SparkSession, folder: str) -> DataFrame:
 def vector_unpack_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each vector spread into columns v0..v7."""
     return vectors.unpack_vector(read_table(spark, folder, "vector_points"))
+
+
+# --------------------------------------------------------------------------
+# Incidents: filters, dates, current versions, points
+# --------------------------------------------------------------------------
+
+def _incidents(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "incidents")
+
+
+def incident_complete_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident rows with a value in every column."""
+    return incidents.complete_rows(_incidents(spark, folder))
+
+
+def incident_nonempty_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents whose beat and district are present and non-empty."""
+    return incidents.nonempty_codes(_incidents(spark, folder)).select("record_id", "beat", "district", "primary_type")
+
+
+def incident_valid_coordinates(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents with both planar coordinates present and non-zero."""
+    return incidents.valid_coordinates(_incidents(spark, folder)).select(
+        "record_id", "case_number", "x_coordinate", "y_coordinate"
+    )
+
+
+def incident_missing_case_numbers(spark: SparkSession, folder: str) -> DataFrame:
+    """Incident rows without a case number, flagged null or blank."""
+    return incidents.missing_case_numbers(_incidents(spark, folder))
+
+
+def incident_bootstrap_sample(spark: SparkSession, folder: str, fraction: float = 0.01, seed: int = 11) -> DataFrame:
+    """A 1% with-replacement sample of the incident rows."""
+    return incidents.bootstrap_sample(_incidents(spark, folder), fraction, seed)
+
+
+def incident_timestamp_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Occurrence and update instants parsed strictly in UTC."""
+    return incidents.parse_timestamps(_incidents(spark, folder))
+
+
+def incident_lag_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Fractional days between occurrence and last update, per incident row."""
+    return incidents.lag_days_per_row(_incidents(spark, folder))
+
+
+def incident_update_lag_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Complete incident rows as ``x, y, time_to_update`` points."""
+    return incidents.update_lag_points(_incidents(spark, folder))
+
+
+def incident_point_preparation(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid-coordinate incidents as min-max scaled points with their update lag."""
+    return incidents.prepare_points(_incidents(spark, folder))
+
+
+def incident_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Validated, typed incident rows (the quarantine is written by the ingest job)."""
+    typed, _ = incidents.ingest(_incidents(spark, folder))
+    return typed
+
+
+def incident_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One current row per incident record, the latest update winning."""
+    return incidents.latest_versions(_incidents(spark, folder))
+
+
+def incident_lag_by_district(spark: SparkSession, folder: str) -> DataFrame:
+    """Per district: current incidents and their mean and maximum update lag."""
+    return incidents.lag_by_district(incidents.latest_versions(_incidents(spark, folder)))
+
+
+def update_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th percentile update lag per category."""
+    return incidents.lag_quantiles(incidents.latest_versions(_incidents(spark, folder)))
+
+
+def incident_feature_zscores(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric beat and district codes as population z-scores."""
+    return incidents.code_zscores(_incidents(spark, folder))
+
+
+# Default centres on (beat, district) codes for the category contingency table.
+CATEGORY_CENTERS = ((500.0, 5.0), (1000.0, 10.0), (1500.0, 15.0), (2000.0, 20.0))
+
+
+def cluster_category_counts(spark: SparkSession, folder: str, centers=CATEGORY_CENTERS) -> DataFrame:
+    """Incident category counts per nearest (beat, district) centre."""
+    rows = incidents.numeric_codes(_incidents(spark, folder))
+    assigned = clustering.assign_clusters(rows, ["beat_num", "district_num"], centers)
+    return clustering.label_counts(assigned, "primary_type")
+
+
+def cluster_category_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster-by-category counts as fixed-width report lines."""
+    return clustering.label_report(cluster_category_counts(spark, folder))
+
+
+def incident_category_cluster_counts(spark: SparkSession, folder: str, k: int = 5, seed: int = 1) -> DataFrame:
+    """k-means on (beat, district) codes, then category counts per fitted cluster."""
+    rows = incidents.numeric_codes(_incidents(spark, folder))
+    centers = clustering.fit_kmeans(rows, ["beat_num", "district_num"], k=k, seed=seed)
+    assigned = clustering.assign_clusters(rows, ["beat_num", "district_num"], centers)
+    return clustering.label_counts(assigned, "primary_type")
+
+
+def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean centroid distance for k = 30..100 on the raw (beat, district) codes."""
+    rows = incidents.numeric_codes(_incidents(spark, folder))
+    return clustering.kmeans_sweep(rows, ["beat_num", "district_num"])
+
+
+def incident_category_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean centroid distance for k = 30..100 on the standardised (beat, district) codes."""
+    z = incidents.code_zscores(_incidents(spark, folder))
+    return clustering.kmeans_sweep(z, ["z_beat", "z_district"])
+
+
+# --------------------------------------------------------------------------
+# Answered queries: clustering, linear models, metrics
+# --------------------------------------------------------------------------
+
+QUERY_FEATURES = ["cx", "cy", "radius"]
+# Default centres on (cx, cy, radius), numbered 0..4.
+QUERY_CENTERS = ((-0.2, -0.2, 0.05), (0.2, 0.2, 0.05), (0.0, 0.0, 0.1), (-0.2, 0.2, 0.08), (0.2, -0.2, 0.08))
+# Default global linear model: intercept and weights on (cx, cy, radius).
+LINEAR_INTERCEPT = 150.0
+LINEAR_WEIGHTS = (20.0, -30.0, 2500.0)
+# Default clustered model: cluster j has intercept 20*j and these weights.
+CLUSTER_WEIGHTS = (100.0, -100.0, 3000.0)
+
+
+def default_clustered_model(spark: SparkSession) -> ClusteredRegressionModel:
+    rows = [(j, list(c), list(CLUSTER_WEIGHTS), 20.0 * j, None) for j, c in enumerate(QUERY_CENTERS)]
+    return ClusteredRegressionModel.from_rows(spark, rows, inputCols=QUERY_FEATURES, labelCol="count")
+
+
+def _answered(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "answered_queries")
+
+
+def training_set_build(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered queries as ``label`` (the count) and ``features`` [cx, cy, radius]."""
+    a = _answered(spark, folder)
+    return a.select("answer_id", F.col("count").cast("double").alias("label"), F.array(*QUERY_FEATURES).alias("features"))
+
+
+def answer_train_test_split(spark: SparkSession, folder: str) -> DataFrame:
+    """A reproducible 90/10 train/test assignment decided by answer id and seed."""
+    return regression.split_by_key(_answered(spark, folder).select("answer_id"), "answer_id")
+
+
+def query_cluster_assignment(spark: SparkSession, folder: str, centers=QUERY_CENTERS) -> DataFrame:
+    """Every answered query routed to its nearest given centre, with the distance."""
+    a = _answered(spark, folder).select("answer_id", *QUERY_FEATURES, "count")
+    return clustering.assign_clusters(a, QUERY_FEATURES, centers)
+
+
+def kmeans_wssse(spark: SparkSession, folder: str, centers=QUERY_CENTERS) -> DataFrame:
+    """Sum of squared distances of answered queries to their nearest given centre."""
+    return clustering.wssse(_answered(spark, folder), QUERY_FEATURES, centers)
+
+
+def mean_centroid_distance(spark: SparkSession, folder: str, centers=QUERY_CENTERS) -> DataFrame:
+    """Mean distance of answered queries to their nearest given centre."""
+    return clustering.mean_centroid_distance(_answered(spark, folder), QUERY_FEATURES, centers)
+
+
+def linear_prediction(spark: SparkSession, folder: str, intercept: float = LINEAR_INTERCEPT, weights=LINEAR_WEIGHTS) -> DataFrame:
+    """Answered queries with a given linear model's count prediction."""
+    a = _answered(spark, folder).select("answer_id", *QUERY_FEATURES, "count")
+    return regression.predict(a, QUERY_FEATURES, weights, intercept)
+
+
+def estimate_residuals(spark: SparkSession, folder: str) -> DataFrame:
+    """Prediction and residual (count - prediction) per answered query."""
+    p = linear_prediction(spark, folder)
+    return p.select("answer_id", "prediction", (F.col("count") - F.col("prediction")).alias("residual"))
+
+
+def estimate_error_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """MSE, RMSE, MAE, R squared and explained variance of the given model's predictions."""
+    return regression.regression_metrics(linear_prediction(spark, folder), label="count")
+
+
+def global_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """One elastic-net count model without intercept over all answered queries."""
+    m = regression.fit_elastic_net(_answered(spark, folder), QUERY_FEATURES, "count", fit_intercept=False)
+    return spark.createDataFrame(
+        [(*map(float, m.coefficients), float(m.intercept), float(m.objective))],
+        "coef_cx double, coef_cy double, coef_radius double, intercept double, objective double",
+    )
+
+
+def linear_training_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """MLlib's training summary of the global model: coefficients, iterations, objective history, RMSE, R^2."""
+    return regression_reports.training_summary(_answered(spark, folder), QUERY_FEATURES, "count")
+
+
+def validated_linear_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Elastic-net settings chosen by hold-out RMSE on an 80/20 split, refitted on all rows."""
+    train = regression.split_by_key(_answered(spark, folder), "answer_id").where(F.col("part") == "train")
+    return regression_reports.validated_fit(train, QUERY_FEATURES, "count")
+
+
+def holdout_regression_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Elastic-net fit on the 90% part, error metrics on the held-out 10%."""
+    return regression_reports.holdout_report(_answered(spark, folder), QUERY_FEATURES, "count")
+
+
+def clustered_model_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means (k = 5) over [cx, cy, radius], then one elastic-net model per non-empty cluster."""
+    model = ClusteredRegression(inputCols=QUERY_FEATURES, labelCol="count").fit(_answered(spark, folder))
+    return model.table
+
+
+def clustered_model_predict(spark: SparkSession, folder: str) -> DataFrame:
+    """Answered queries routed to the given model's nearest centre and estimated by its linear model."""
+    a = _answered(spark, folder).select("answer_id", *QUERY_FEATURES, "count")
+    return default_clustered_model(spark).transform(a)
+
+
+def per_cluster_model_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Per routed cluster: its coefficients and the RMSE and R squared of its predictions."""
+    model = default_clustered_model(spark)
+    return regression_reports.per_cluster_report(model.transform(_answered(spark, folder)), model.table, "count")
+
+
+def estimate_vs_exact_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact counts of the points_ queries against the given clustered model's estimates."""
+    exact = point_workload_answers(spark, folder).select("query_id", *QUERY_FEATURES, F.col("count").alias("exact_count"))
+    est = default_clustered_model(spark).transform(exact)
+    abs_err = F.abs(F.col("prediction") - F.col("exact_count"))
+    return est.select(
+        "query_id",
+        "exact_count",
+        "cluster",
+        F.col("prediction").alias("estimate"),
+        abs_err.alias("abs_error"),
+        F.when(F.col("exact_count") != 0, abs_err / F.col("exact_count")).alias("rel_error"),
+    )
+
+
+def clustered_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Train the clustered regression on answered queries and estimate every query's count."""
+    a = _answered(spark, folder)
+    model = ClusteredRegression(inputCols=QUERY_FEATURES, labelCol="count").fit(a)
+    est = model.transform(a.select("answer_id", "workload", *QUERY_FEATURES, "count"))
+    return est.select("answer_id", "workload", *QUERY_FEATURES, "count", "cluster", F.col("prediction").alias("estimate"))
+
+
+def incidents_to_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Incidents -> scaled points -> exact points_ answers -> clustered regression -> estimates."""
+    points = incidents.prepare_points(_incidents(spark, folder))
+    queries = planar_queries(read_table(spark, folder, "workload_lines"), "points_")
+    exact = answers.disc_count_avg(points.select(F.col("record_id").alias("point_id"), "x", "y", "update_in_days"), queries)
+    model = ClusteredRegression(inputCols=QUERY_FEATURES, labelCol="count").fit(exact)
+    est = model.transform(exact)
+    return est.select("query_id", "workload", *QUERY_FEATURES, "count", "avg", "cluster", F.col("prediction").alias("estimate"))
+
+
+def query_clustering_report(spark: SparkSession, folder: str, k: int = 5, seed: int = 1) -> DataFrame:
+    """k-means (k = 5) over answered queries: centres, sizes and within-cluster squared error."""
+    a = _answered(spark, folder)
+    centers = clustering.fit_kmeans(a, QUERY_FEATURES, k=k, seed=seed)
+    return clustering.cluster_summary(a, QUERY_FEATURES, centers)
+
+
+def vector_kmeans_fit(spark: SparkSession, folder: str, k: int = 5, seed: int = 1) -> DataFrame:
+    """k-means (k = 5) over the usable 8-D vectors: centres and sizes."""
+    v = vectors.unpack_vector(vectors.usable_vectors(read_table(spark, folder, "vector_points")))
+    cols = [f"v{i}" for i in range(8)]
+    centers = clustering.fit_kmeans(v, cols, k=k, seed=seed)
+    return clustering.cluster_summary(v, cols, centers).select("cluster", "center", "size")
+
+
+# --------------------------------------------------------------------------
+# Workload generation
+# --------------------------------------------------------------------------
+
+def hotspot_generation(spark: SparkSession, folder: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """k hotspot means drawn uniformly in the default rectangle (checked against the grid)."""
+    generate.require_within_extent(read_table(spark, folder, "grid_cells"))
+    return generate.hotspots(spark, k, seed)
+
+
+def uniform_query_centres(spark: SparkSession, folder: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """n query centres: a random hotspot plus a one-sided uniform offset up to 0.04."""
+    generate.require_within_extent(read_table(spark, folder, "grid_cells"))
+    return generate.query_centres(spark, n, rule="uni", seed=seed)
+
+
+def gaussian_query_centres(spark: SparkSession, folder: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """n query centres: a random hotspot plus normal noise with sigma 0.01."""
+    generate.require_within_extent(read_table(spark, folder, "grid_cells"))
+    return generate.query_centres(spark, n, rule="gau", seed=seed)
+
+
+def uniform_query_radii(spark: SparkSession, folder: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """n radii: a random mode of 0.02/0.04/0.06 plus up to 0.02 uniformly."""
+    generate.require_rows(read_table(spark, folder, "grid_cells"))
+    return generate.query_radii(spark, n, rule="uni", seed=seed)
+
+
+def half_normal_query_radii(spark: SparkSession, folder: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """n radii: a random mode plus the absolute value of normal noise with sigma 0.03."""
+    generate.require_rows(read_table(spark, folder, "grid_cells"))
+    return generate.query_radii(spark, n, rule="gau", seed=seed)
+
+
+def exponential_query_radii(spark: SparkSession, folder: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """n radii: 0.1 plus 0.09 times an exponential draw with mean 0.1."""
+    generate.require_rows(read_table(spark, folder, "grid_cells"))
+    return generate.exponential_radii(spark, n, seed)
+
+
+def workload_generation(spark: SparkSession, folder: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """The four standard 2-D workloads (Gaussian/uniform centres x radii) around shared hotspots."""
+    generate.require_within_extent(read_table(spark, folder, "grid_cells"))
+    return generate.standard_workloads(spark, n, seed)
