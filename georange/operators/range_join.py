@@ -163,3 +163,12 @@ def range_join(
             distance_col, euclidean_distance([F.col(c) for c in pcols], [F.col(c) for c in ccols])
         )
     return matched.drop(*pcols, *ccols, "_r")
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast only when a row count proves it small.
+
+    The count is one job over ``df`` (meant for small dimension-like inputs);
+    above the bound the DataFrame is returned unmarked and Spark shuffles.
+    """
+    return F.broadcast(df) if df.count() <= max_rows else df

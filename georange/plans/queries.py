@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georange.operators import answers, cells, clustering, generate, incidents, regression, regression_reports, vectors
+from georange.operators import activity, answers, cells, clustering, generate, incidents, regression, regression_reports, vectors
 from georange.operators.estimator import ClusteredRegression, ClusteredRegressionModel
 from georange.operators.workload import parse_workload, planar_queries, quarantine_lines, vector_queries
-from georange.sources.tables import ACTIVITY_MEASURES, read_table
+from georange.session import scratch_path
+from georange.sources.tables import ACTIVITY_MEASURES, SCHEMAS, read_table
+from georange.streaming import jobs as streams
 
 
 # --------------------------------------------------------------------------
@@ -498,3 +500,47 @@ def workload_generation(spark: SparkSession, folder: str, n: int = 50_000, seed:
     """The four standard 2-D workloads (Gaussian/uniform centres x radii) around shared hotspots."""
     generate.require_within_extent(read_table(spark, folder, "grid_cells"))
     return generate.standard_workloads(spark, n, seed)
+
+
+# --------------------------------------------------------------------------
+# Ingest and export views
+# --------------------------------------------------------------------------
+
+def activity_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Activity rows typed and de-duplicated, restricted to squares of the grid."""
+    typed, _ = activity.ingest_activity(read_table(spark, folder, "activity"), read_table(spark, folder, "grid_cells"))
+    return typed
+
+
+def answer_lines_export(spark: SparkSession, folder: str) -> DataFrame:
+    """The flagship answers as headerless comma-separated lines: cx,cy,radius,count,avg."""
+    return answers.answer_lines(point_workload_answers(spark, folder))
+
+
+# --------------------------------------------------------------------------
+# Streaming jobs run to completion over the current table files
+# --------------------------------------------------------------------------
+
+def activity_stream_cell_means(spark: SparkSession, folder: str) -> DataFrame:
+    """Square means maintained by the streaming job after all activity has arrived."""
+    root = scratch_path(spark, "activity-stream")
+    source = streams.table_source(spark, folder, "activity", SCHEMAS["activity"])
+    streams.stream_square_means(source, f"{root}/table", f"{root}/checkpoint").awaitTermination()
+    return streams.current_square_means(spark, f"{root}/table")
+
+
+def incident_stream_update_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Lag points appended by the streaming job after all incident rows have arrived."""
+    root = scratch_path(spark, "incident-stream")
+    source = streams.table_source(spark, folder, "incidents", SCHEMAS["incidents"])
+    streams.stream_update_lag_points(source, f"{root}/points", f"{root}/checkpoint").awaitTermination()
+    return spark.read.schema("x int, y int, time_to_update double").parquet(f"{root}/points")
+
+
+def workload_stream_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """points_ answers produced by the streaming job after all workload lines have arrived."""
+    root = scratch_path(spark, "workload-stream")
+    lines = streams.table_source(spark, folder, "workload_lines", SCHEMAS["workload_lines"])
+    points = read_table(spark, folder, "measured_points")
+    streams.stream_workload_answers(lines, points, f"{root}/answers", f"{root}/checkpoint").awaitTermination()
+    return streams.workload_answers_table(spark, f"{root}/answers")
