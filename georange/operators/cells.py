@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from georange.functions.parsing import is_finite
 from georange.operators.range_join import range_join
 
 
@@ -26,19 +27,56 @@ def cell_means(
     return activity.groupBy(key).agg(*aggs)
 
 
+# The grid is a dimension table whose size is fixed by its definition, not by
+# the data volume; up to this many corner rows it is broadcast to the queries.
+GRID_BROADCAST_ROWS = 2_000_000
+
+
+def cell_shapes(grid: DataFrame) -> tuple[DataFrame, float]:
+    """One row per cell -- ``cell_id, ax, ay, corners`` -- and the largest anchor-to-corner distance.
+
+    The anchor is the cell's least x and least y.  One aggregate over the grid.
+    """
+    shapes = grid.where(F.col("x").isNotNull() & F.col("y").isNotNull()).groupBy("cell_id").agg(
+        F.min("x").alias("ax"), F.min("y").alias("ay"), F.collect_list(F.struct("x", "y")).alias("corners")
+    )
+    reach = F.array_max(
+        F.transform("corners", lambda c: F.sqrt((c["x"] - F.col("ax")) * (c["x"] - F.col("ax")) + (c["y"] - F.col("ay")) * (c["y"] - F.col("ay"))))
+    )
+    row = shapes.agg(F.max(reach).alias("pad")).first()
+    pad = float(row["pad"]) if row and row["pad"] is not None else 0.0
+    return shapes, pad
+
+
 def cells_in_disc(grid: DataFrame, queries: DataFrame, **join_options) -> DataFrame:
-    """Distinct ``(query_id, cell_id)`` with at least one corner strictly inside the disc."""
+    """Distinct ``(query_id, cell_id)`` with at least one corner strictly inside the disc.
+
+    Each cell takes part once, as its anchor point: the join radius is widened
+    by the largest anchor-to-corner distance, which by the triangle inequality
+    keeps every cell with a corner inside, and the exact "any corner strictly
+    inside" test follows.  Pairs come out unique, so no distinct is needed.
+    """
+    join_options.setdefault("small_points_rows", GRID_BROADCAST_ROWS)
+    shapes, pad = cell_shapes(grid)
+    widen = pad * (1.0 + 1e-9) + 1e-12
+    q = queries.select(
+        "query_id", F.col("cx").alias("_qcx"), F.col("cy").alias("_qcy"), F.col("radius").alias("_qr")
+    ).where((F.col("_qr") >= 0) & is_finite(F.col("_qr")))
     pairs = range_join(
-        grid.select("cell_id", "x", "y"),
-        queries.select("query_id", F.col("cx").alias("_qcx"), F.col("cy").alias("_qcy"), F.col("radius").alias("_qr")),
-        point_coords=[F.col("x"), F.col("y")],
+        shapes,
+        q,
+        point_coords=[F.col("ax"), F.col("ay")],
         center=[F.col("_qcx"), F.col("_qcy")],
-        radius=F.col("_qr"),
+        radius=F.col("_qr") + F.lit(widen),
         shape="disc",
         distance_col=None,
         **join_options,
     )
-    return pairs.select("query_id", "cell_id").distinct()
+    inside = F.exists(
+        "corners",
+        lambda c: F.col("_qr") > F.sqrt((c["x"] - F.col("_qcx")) * (c["x"] - F.col("_qcx")) + (c["y"] - F.col("_qcy")) * (c["y"] - F.col("_qcy"))),
+    )
+    return pairs.where(inside).select("query_id", "cell_id")
 
 
 def cell_disc_averages(

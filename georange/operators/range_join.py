@@ -41,22 +41,60 @@ SHAPES = ("disc", "ball", "box")
 _EPS = 1e-9
 
 
-def choose_bucket_width(queries_radius: DataFrame, max_cells_per_dim: int = 9) -> float:
-    """Bucket width from the radius distribution of the usable queries.
+def _median_radius(q: DataFrame) -> float | None:
+    row = q.agg(F.percentile_approx("_r", 0.5, 1000).alias("m")).first()
+    m = row["m"] if row is not None else None
+    return float(m) if m is not None and m > 0 else None
 
-    The median radius keeps typical queries at about 3 buckets per dimension;
-    the 90th percentile bound keeps large ones under ``max_cells_per_dim``.
-    One aggregate over the (small) query table.
+
+def _cell_span(center: Column, radius: Column, width: float) -> tuple[Column, Column]:
+    hl = F.lit(float(width))
+    lo = F.floor((center - radius) / hl - F.lit(_EPS))
+    hi = F.floor((center + radius) / hl + F.lit(_EPS))
+    return lo, hi
+
+
+def _plan_widths(q: DataFrame, ccols: Sequence[str], k: int, widths: Sequence[float], max_cells: int) -> list[tuple[float, int, int]]:
+    """For each candidate width: (width, exploded rows of narrow queries, wide queries).
+
+    All candidates are measured in one aggregate over the query side.
+    """
+    aggs = []
+    for j, w in enumerate(widths):
+        cells = None
+        for i in range(k):
+            lo, hi = _cell_span(F.col(ccols[i]), F.col("_r"), w)
+            span = hi - lo + F.lit(1)
+            cells = span if cells is None else cells * span
+        aggs.append(F.coalesce(F.sum(F.when(cells <= max_cells, cells)), F.lit(0)).alias(f"n{j}"))
+        aggs.append(F.count(F.when(cells > max_cells, F.lit(1))).alias(f"w{j}"))
+    row = q.agg(*aggs).first()
+    return [(w, int(row[f"n{j}"]), int(row[f"w{j}"])) for j, w in enumerate(widths)]
+
+
+def choose_bucket_width(
+    q: DataFrame,
+    ccols: Sequence[str],
+    k: int,
+    max_cells: int,
+    budget_rows: int,
+    max_wide: int,
+) -> tuple[float, int, int]:
+    """Finest width whose exploded query side fits ``budget_rows`` with few wide queries.
+
+    Candidates are fractions and multiples of the median radius: finer
+    buckets mean fewer false candidate pairs, coarser ones a smaller exploded
+    query side.  Two small aggregates over the query table.
     """
-    row = queries_radius.agg(
-        F.percentile_approx("_r", [0.5, 0.9], 1000).alias("q")
-    ).first()
-    q = row["q"] if row is not None else None
-    if not q or q[0] is None:
-        return 1.0
-    median, p90 = float(q[0]), float(q[1])
-    width = max(median, 2.0 * p90 / max(max_cells_per_dim - 1, 1))
-    return width if width > 0 else 1.0
+    median = _median_radius(q)
+    if median is None:
+        return 1.0, 0, 0
+    widths = [median * f for f in (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)]
+    plans = _plan_widths(q, ccols, k, widths, max_cells)
+    for w, rows, wide in plans:
+        if rows <= budget_rows and wide <= max_wide:
+            return w, rows, wide
+    return plans[-1]
 
 
 def range_join(
@@ -73,6 +111,7 @@ def range_join(
     broadcast_rows: int = 4_000_000,
     salts: int = 16,
     distance_col: str | None = "distance",
+    small_points_rows: int | None = None,
 ) -> DataFrame:
     """All (query, point) pairs satisfying the shape predicate.
 
@@ -80,6 +119,11 @@ def range_join(
     are expressions over ``queries`` (for ``box`` the radius is the half-width).
     The result has every column of both inputs (their names must not clash),
     plus ``distance_col`` for discs and balls.
+
+    ``small_points_rows`` marks the point side as a bounded dimension table
+    (a grid, say): when a row count proves it at most that size, the bucketed
+    points are broadcast and the exploded queries stream past them in
+    parallel instead.
     """
     if shape not in SHAPES:
         raise ValueError(f"shape must be one of {SHAPES}, got {shape!r}")
@@ -103,22 +147,26 @@ def range_join(
         q_ok = q_ok & is_finite(F.col(c))
     q = queries.select("*", *[e.alias(n) for e, n in zip(center, ccols)], radius.alias("_r")).where(q_ok)
 
-    h = bucket_width if bucket_width else choose_bucket_width(q.select("_r"))
     k = max(1, min(bucket_dims, d))
+    points_small = small_points_rows is not None and pts.count() <= small_points_rows
+    # With the points broadcast the exploded queries are streamed, so their
+    # count only costs CPU: allow about 64 buckets per query.  Otherwise the
+    # exploded side is what gets broadcast and must fit its row budget.
+    budget = 64 * max(q.count(), 1) if points_small else broadcast_rows
+    if bucket_width:
+        h = float(bucket_width)
+        _, narrow_rows, wide_queries = _plan_widths(q, ccols, k, [h], max_cells_per_query)[0]
+    else:
+        h, narrow_rows, wide_queries = choose_bucket_width(q, ccols, k, max_cells_per_query, budget, max_wide=1000)
     hl = F.lit(float(h))
-    cells = None
     for i in range(k):
-        lo = F.floor((F.col(ccols[i]) - F.col("_r")) / hl - F.lit(_EPS))
-        hi = F.floor((F.col(ccols[i]) + F.col("_r")) / hl + F.lit(_EPS))
+        lo, hi = _cell_span(F.col(ccols[i]), F.col("_r"), h)
         q = q.withColumn(f"_lo{i}", lo).withColumn(f"_hi{i}", hi)
+    cells = None
+    for i in range(k):
         span = F.col(f"_hi{i}") - F.col(f"_lo{i}") + F.lit(1)
         cells = span if cells is None else cells * span
     q = q.withColumn("_cells", cells)
-    stats = q.agg(
-        F.coalesce(F.sum(F.when(F.col("_cells") <= max_cells_per_query, F.col("_cells"))), F.lit(0)).alias("narrow_rows"),
-        F.count(F.when(F.col("_cells") > max_cells_per_query, F.lit(1))).alias("wide_queries"),
-    ).first()
-    narrow_rows, wide_queries = int(stats["narrow_rows"]), int(stats["wide_queries"])
 
     def predicate() -> Column:
         pc = [F.col(c) for c in pcols]
@@ -138,7 +186,9 @@ def range_join(
     for i in range(k):
         pts_b = pts_b.withColumn(f"_b{i}", F.floor(F.col(pcols[i]) / hl))
 
-    if narrow_rows <= broadcast_rows:
+    if points_small:
+        joined = narrow.join(F.broadcast(pts_b), on=bucket_names, how="inner")
+    elif narrow_rows <= broadcast_rows:
         joined = pts_b.join(F.broadcast(narrow), on=bucket_names, how="inner")
     else:
         pts_b = pts_b.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in pcols]), F.lit(salts)))
@@ -155,7 +205,10 @@ def range_join(
         wide = q.where(F.col("_cells") > max_cells_per_query).drop(*helper)
         # The join condition references only column names, which are unique
         # across both sides, so it can be written as a plain expression.
-        wide_matched = pts.join(F.broadcast(wide), on=predicate(), how="inner")
+        if points_small:
+            wide_matched = wide.join(F.broadcast(pts), on=predicate(), how="inner")
+        else:
+            wide_matched = pts.join(F.broadcast(wide), on=predicate(), how="inner")
         matched = matched.unionByName(wide_matched)
 
     if distance_col and shape != "box":

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from georange.operators import activity, answers, cells, clustering, generate, incidents, regression, regression_reports, vectors
 from georange.operators.estimator import ClusteredRegression, ClusteredRegressionModel
 from georange.operators.workload import parse_workload, planar_queries, quarantine_lines, vector_queries
-from georange.session import scratch_path
+from georange.session import scratch_path, shared_root
 from georange.sources.tables import ACTIVITY_MEASURES, SCHEMAS, read_table
 from georange.streaming import jobs as streams
 
@@ -544,3 +544,31 @@ def workload_stream_answers(spark: SparkSession, folder: str) -> DataFrame:
     points = read_table(spark, folder, "measured_points")
     streams.stream_workload_answers(lines, points, f"{root}/answers", f"{root}/checkpoint").awaitTermination()
     return streams.workload_answers_table(spark, f"{root}/answers")
+
+
+def generated_cell_workload_answers(spark: SparkSession, folder: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """The four standard workloads of n queries, generated over the grid's area and
+    answered with cell counts and equal-weight cell SMS means, in one plan."""
+    activity_rows, grid, _ = _cell_inputs(spark, folder)
+    generate.require_within_extent(grid)
+    spots = generate.hotspots(spark, 5, seed)
+    parts = [
+        generate.generate_workload(spark, name, n, seed, spots).select(
+            "workload",
+            (F.col("query_id") + F.lit(i * n)).alias("query_id"),
+            F.col("query_id").alias("line_no"),
+            "cx", "cy", "radius",
+        )
+        for i, name in enumerate(generate.STANDARD_WORKLOADS)
+    ]
+    queries = parts[0]
+    for p in parts[1:]:
+        queries = queries.unionByName(p)
+    # The join sizes the workload before running; materialise it once in the
+    # shared checkpoint folder instead of regenerating it for every pass.
+    shared_root(spark)
+    queries = queries.checkpoint(eager=True)
+    answered = cells.cell_disc_averages(activity_rows, grid, queries)
+    return answered.select(
+        "workload", F.col("line_no").alias("query_id"), "cx", "cy", "radius", "avg_smsin", "cell_count"
+    )
