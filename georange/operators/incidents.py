@@ -246,3 +246,66 @@ def code_zscores(incidents: DataFrame) -> DataFrame:
         return centred / F.lit(float(sd)) if sd and sd > 0 else centred
 
     return rows.select("record_id", z("beat_num", s["mb"], s["sb"]).alias("z_beat"), z("district_num", s["md"], s["sd"]).alias("z_district"))
+
+
+# -- current-state table -----------------------------------------------------------
+
+_CURRENT_FIELDS = ["updated_at", "case_number", "date", "updated_on", "x_coordinate", "y_coordinate",
+                   "beat", "district", "primary_type", "description"]
+
+
+def merge_current(rows: DataFrame) -> DataFrame:
+    """Merge current-state rows (with ``versions``) into one row per record.
+
+    The same partially-aggregated ``max`` over a struct led by ``updated_at``
+    as :func:`latest_versions`; version counts add up.
+    """
+    agg = rows.groupBy("record_id").agg(
+        F.max(F.struct(*[F.col(c) for c in _CURRENT_FIELDS])).alias("_b"),
+        F.sum("versions").cast("long").alias("versions"),
+    )
+    return agg.select(
+        "record_id", "_b.case_number", "_b.date", "_b.updated_on", "_b.updated_at", "_b.x_coordinate",
+        "_b.y_coordinate", "_b.beat", "_b.district", "_b.primary_type", "_b.description", "versions",
+    )
+
+
+def upsert_current_state(deliveries: DataFrame, table: str, delivery_id: str) -> str:
+    """Apply one delivery of raw incident rows to a current-state table folder.
+
+    The table is a series of committed versions ``v=<seq>-<delivery id>``; the
+    newest is the current state.  Applying a delivery merges it with the
+    current version and commits the result as the next version, so readers
+    never see a half-written state and a delivery already applied (same id)
+    changes nothing.  Returns the path of the current version.
+    """
+    from georange.sources.sinks import HadoopFS, write_table
+
+    spark = deliveries.sparkSession
+    fs = HadoopFS(spark)
+    root = table.rstrip("/")
+    versions = sorted(n for n in fs.list(root) if n.startswith("v=") and fs.is_committed(f"{root}/{n}"))
+    for name in versions:
+        if name.split("-", 1)[1] == delivery_id:
+            return f"{root}/{versions[-1]}"
+    incoming = latest_versions(deliveries.select(*INCIDENT_COLUMNS))
+    if versions:
+        current = spark.read.parquet(f"{root}/{versions[-1]}")
+        merged = merge_current(current.unionByName(incoming))
+        seq = int(versions[-1][2:].split("-", 1)[0]) + 1
+    else:
+        merged, seq = incoming, 1
+    dest = f"{root}/v={seq:09d}-{delivery_id}"
+    write_table(merged, dest)
+    return dest
+
+
+def read_current_state(spark, table: str) -> DataFrame:
+    from georange.sources.sinks import HadoopFS
+
+    fs = HadoopFS(spark)
+    root = table.rstrip("/")
+    versions = sorted(n for n in fs.list(root) if n.startswith("v=") and fs.is_committed(f"{root}/{n}"))
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {table}")
+    return spark.read.parquet(f"{root}/{versions[-1]}")

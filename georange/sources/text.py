@@ -17,9 +17,15 @@ from pyspark.sql import types as T
 from georange.sources.tables import ACTIVITY_SCHEMA
 
 
+# An unquoted empty field is a missing value, a quoted "" an empty string.  By
+# default Spark reads both as null; a null marker that never occurs in text
+# keeps the two apart.
+_NO_NULL_MARKER = "\u0000"
+
+
 def csv_header_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
     """Header CSV with every column read as text (an explicit all-string schema)."""
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE")
+    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").option("nullValue", _NO_NULL_MARKER)
     if columns is not None:
         reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
     else:
