@@ -75,3 +75,46 @@ def duckdb_rows(folder: str, sql: str, places: int = 6):
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, sorted((tuple(normalise(v, places) for v in r) for r in cur.fetchall()), key=sort_key)
+
+
+def assert_rows_close(actual_df, expected_df, key: str, rel: float = 1e-9):
+    """Rows equal by ``key``; doubles within a relative tolerance."""
+    a = {r[key]: r for r in actual_df.collect()}
+    e = {r[key]: r for r in expected_df.collect()}
+    assert a.keys() == e.keys()
+    for k in a:
+        for x, y in zip(a[k], e[k]):
+            if isinstance(x, float) and isinstance(y, float):
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-12) or (math.isnan(x) and math.isnan(y)), (k, x, y)
+            else:
+                assert x == y, (k, x, y)
+
+
+def _close(x, y, rel=1e-9) -> bool:
+    if isinstance(x, (list, tuple)) and isinstance(y, (list, tuple)):
+        return len(x) == len(y) and all(_close(a, b, rel) for a, b in zip(x, y))
+    if isinstance(x, float) and isinstance(y, (float, int)) or isinstance(y, float) and isinstance(x, (float, int)):
+        x, y = float(x), float(y)
+        return (math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=rel, abs_tol=1e-12)
+    return x == y
+
+
+def assert_same_rows(actual, expected, rel: float = 1e-9):
+    """Multisets of rows equal up to a relative tolerance on doubles."""
+    def key(r):
+        return sort_key(tuple(normalise(v, 5) for v in r))
+
+    a, e = sorted(actual, key=key), sorted(expected, key=key)
+    assert len(a) == len(e), (len(a), len(e))
+    for ra, re_ in zip(a, e):
+        assert _close(tuple(ra), tuple(re_), rel), (ra, re_)
+
+
+def duckdb_raw(folder: str, sql: str):
+    import duckdb
+
+    con = duckdb.connect()
+    for t in RAW_TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    cur = con.execute(sql)
+    return [d[0] for d in cur.description], cur.fetchall()
