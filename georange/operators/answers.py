@@ -150,9 +150,9 @@ def sampled_disc_counts(
 def answer_lines(answers: DataFrame, columns=("cx", "cy", "radius", "count", "avg")) -> DataFrame:
     """``workload, query_id, line``: answers as comma-separated text, null printed as 'null'.
 
-    Doubles print in Java's shortest round-trip form (plain between 1e-3 and
-    1e7, otherwise with an exponent, e.g. ``1.0E-4``); counts as integers.
+    Doubles print in shortest round-trip form (plain between 1e-3 and 1e7,
+    otherwise with an exponent, e.g. ``1.0E-4``); counts as integers.
     """
-    from georange.sources.sinks import delimited_lines
+    from georange.functions.formatting import delimited_text
 
-    return answers.select("workload", "query_id", delimited_lines(list(columns)).alias("line"))
+    return answers.select("workload", "query_id", delimited_text(answers, list(columns)).alias("line"))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from georange.functions.formatting import delimited_text
 from georange.operators import activity as activity_ops
 from georange.operators import answers, cells, clustering, generate, incidents, vectors
 from georange.operators.estimator import ClusteredRegression
@@ -21,7 +22,6 @@ from georange.sources import text
 from georange.sources.sinks import (
     commit_single_file,
     committed_folders,
-    delimited_lines,
     write_partitioned_folders,
     write_table,
 )
@@ -83,7 +83,7 @@ def answer_cell_workloads(
     activity_rows = read_input(spark, activity_path, "activity")
     grid = read_input(spark, grid_path, "grid_cells")
     answered = cells.cell_disc_averages(activity_rows, grid, planar_queries(_missing_workloads(spark, lines, out), "cells_"))
-    out_lines = answered.select("workload", delimited_lines(["cx", "cy", "radius", "avg_smsin", "cell_count"]).alias("line"))
+    out_lines = answered.select("workload", delimited_text(answered, ["cx", "cy", "radius", "avg_smsin", "cell_count"]).alias("line"))
     return write_partitioned_folders(out_lines, out, "workload", single_file=True)
 
 
@@ -100,11 +100,9 @@ def answer_vector_workloads(
     write_table(quarantine_lines(lines, dims=8), f"{quarantine}/lines")
     write_table(vectors.malformed_vectors(points), f"{quarantine}/points")
     counted = vectors.ball_counts(points, vector_queries(_missing_workloads(spark, lines, out)))
-    line = F.concat_ws(
-        ",", F.array_join(F.transform("center", lambda v: v.cast("string")), ","),
-        F.col("radius").cast("string"), F.col("count").cast("string"),
-    )
-    return write_partitioned_folders(counted.select("workload", line.alias("line")), out, "workload")
+    flat = counted.select("workload", *[F.get(F.col("center"), i).alias(f"c{i}") for i in range(8)], "radius", "count")
+    line = delimited_text(flat, [f"c{i}" for i in range(8)] + ["radius", "count"])
+    return write_partitioned_folders(flat.select("workload", line.alias("line")), out, "workload")
 
 
 def disc_count(spark: SparkSession, points_path: str, cx: float, cy: float, radius: float) -> int:
@@ -118,7 +116,7 @@ def disc_count(spark: SparkSession, points_path: str, cx: float, cy: float, radi
 def export_update_lags(spark: SparkSession, incidents_path: str, out_file: str) -> None:
     """One text file of ``(x,y,days)`` lines, replacing any earlier file atomically."""
     pts = incidents.update_lag_points(read_input(spark, incidents_path, "incidents"))
-    tuple_line = F.concat(F.lit("("), delimited_lines(["x", "y", "time_to_update"]), F.lit(")"))
+    tuple_line = F.concat(F.lit("("), delimited_text(pts, ["x", "y", "time_to_update"]), F.lit(")"))
     commit_single_file(pts.select(tuple_line.alias("value")), out_file)
 
 
@@ -170,7 +168,7 @@ def generate_workloads(spark: SparkSession, grid_path: str, out: str, n: int = 5
     """
     generate.require_within_extent(read_input(spark, grid_path, "grid_cells"))
     w = generate.standard_workloads(spark, n, seed)
-    return write_partitioned_folders(w.select("workload", delimited_lines(["cx", "cy", "radius"]).alias("line")), out, "workload")
+    return write_partitioned_folders(w.select("workload", delimited_text(w, ["cx", "cy", "radius"]).alias("line")), out, "workload")
 
 
 def cluster_answer_lines(spark: SparkSession, answers_path: str, out: str, k: int = 5, seed: int = 1) -> bool:

@@ -152,3 +152,16 @@ def test_single_disc_count_rejects_bad_parameters(points):
     assert answers.single_disc_count(points, float("nan"), 0.0, 1.0).first()["count"] == 0
     assert answers.single_disc_count(points, 0.0, 0.0, 5.0).first()["count"] == 3
     assert math.isclose(answers.points_in_disc(points, 0.0, 0.0, 5.0).count(), 3)
+
+
+def test_answer_lines_print_shortest_doubles_and_null(spark):
+    from georange.functions.formatting import shortest_double_text
+
+    df = spark.createDataFrame(
+        [("points_t", 1, 0.1, 1e-4, 1e23, 3, None), ("points_t", 2, 20.0, 1.2345678e7, 0.001, 0, 0.0)],
+        "workload string, query_id long, cx double, cy double, radius double, count long, avg double",
+    )
+    lines = {r["query_id"]: r["line"] for r in answers.answer_lines(df).collect()}
+    assert lines == {1: "0.1,1.0E-4,1.0E23,3,null", 2: "20.0,1.2345678E7,0.001,0,0.0"}
+    for v in (0.11038393584711072, 2.82879384806159e17, 9999999.0, 0.0009999, -2.5e-7):
+        assert float(shortest_double_text(v)) == v
