@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georange.functions.parsing import is_finite
@@ -32,8 +32,9 @@ def cell_means(
 GRID_BROADCAST_ROWS = 2_000_000
 
 
-def cell_shapes(grid: DataFrame) -> tuple[DataFrame, float]:
-    """One row per cell -- ``cell_id, ax, ay, corners`` -- and the largest anchor-to-corner distance.
+def cell_shapes(grid: DataFrame) -> tuple[DataFrame, float, int, int]:
+    """One row per cell -- ``cell_id, ax, ay, corners`` -- the largest
+    anchor-to-corner distance, the number of cells and the most corners of a cell.
 
     The anchor is the cell's least x and least y.  One aggregate over the grid.
     """
@@ -43,9 +44,11 @@ def cell_shapes(grid: DataFrame) -> tuple[DataFrame, float]:
     reach = F.array_max(
         F.transform("corners", lambda c: F.sqrt((c["x"] - F.col("ax")) * (c["x"] - F.col("ax")) + (c["y"] - F.col("ay")) * (c["y"] - F.col("ay"))))
     )
-    row = shapes.agg(F.max(reach).alias("pad")).first()
+    row = shapes.agg(
+        F.max(reach).alias("pad"), F.count(F.lit(1)).alias("n"), F.max(F.size("corners")).alias("most")
+    ).first()
     pad = float(row["pad"]) if row and row["pad"] is not None else 0.0
-    return shapes, pad
+    return shapes, pad, int(row["n"]) if row else 0, int(row["most"] or 0) if row else 0
 
 
 def cells_in_disc(grid: DataFrame, queries: DataFrame, **join_options) -> DataFrame:
@@ -57,7 +60,8 @@ def cells_in_disc(grid: DataFrame, queries: DataFrame, **join_options) -> DataFr
     inside" test follows.  Pairs come out unique, so no distinct is needed.
     """
     join_options.setdefault("small_points_rows", GRID_BROADCAST_ROWS)
-    shapes, pad = cell_shapes(grid)
+    shapes, pad, n_cells, most = cell_shapes(grid)
+    join_options.setdefault("points_rows", n_cells)
     widen = pad * (1.0 + 1e-9) + 1e-12
     q = queries.select(
         "query_id", F.col("cx").alias("_qcx"), F.col("cy").alias("_qcy"), F.col("radius").alias("_qr")
@@ -72,10 +76,19 @@ def cells_in_disc(grid: DataFrame, queries: DataFrame, **join_options) -> DataFr
         distance_col=None,
         **join_options,
     )
-    inside = F.exists(
-        "corners",
-        lambda c: F.col("_qr") > F.sqrt((c["x"] - F.col("_qcx")) * (c["x"] - F.col("_qcx")) + (c["y"] - F.col("_qcy")) * (c["y"] - F.col("_qcy"))),
-    )
+    def corner_inside(c: Column) -> Column:
+        dx, dy = c["x"] - F.col("_qcx"), c["y"] - F.col("_qcy")
+        return F.col("_qr") > F.sqrt(dx * dx + dy * dy)
+
+    if most <= 8:
+        # Unrolled over the known corner count so the test stays in generated
+        # code; a missing corner is null and never counts.
+        inside = None
+        for i in range(max(most, 1)):
+            term = F.coalesce(corner_inside(F.get(F.col("corners"), i)), F.lit(False))
+            inside = term if inside is None else inside | term
+    else:
+        inside = F.exists("corners", corner_inside)
     return pairs.where(inside).select("query_id", "cell_id")
 
 

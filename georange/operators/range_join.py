@@ -41,10 +41,12 @@ SHAPES = ("disc", "ball", "box")
 _EPS = 1e-9
 
 
-def _median_radius(q: DataFrame) -> float | None:
-    row = q.agg(F.percentile_approx("_r", 0.5, 1000).alias("m")).first()
+def _radius_stats(q: DataFrame) -> tuple[float | None, int]:
+    """Median radius (None when no positive median) and number of usable queries."""
+    row = q.agg(F.percentile_approx("_r", 0.5, 1000).alias("m"), F.count(F.lit(1)).alias("n")).first()
     m = row["m"] if row is not None else None
-    return float(m) if m is not None and m > 0 else None
+    n = int(row["n"]) if row is not None else 0
+    return (float(m) if m is not None and m > 0 else None), n
 
 
 def _cell_span(center: Column, radius: Column, width: float) -> tuple[Column, Column]:
@@ -77,8 +79,9 @@ def choose_bucket_width(
     ccols: Sequence[str],
     k: int,
     max_cells: int,
-    budget_rows: int,
+    budget_rows: int | None,
     max_wide: int,
+    cells_per_query: int = 64,
 ) -> tuple[float, int, int]:
     """Finest width whose exploded query side fits ``budget_rows`` with few wide queries.
 
@@ -86,9 +89,11 @@ def choose_bucket_width(
     buckets mean fewer false candidate pairs, coarser ones a smaller exploded
     query side.  Two small aggregates over the query table.
     """
-    median = _median_radius(q)
+    median, n = _radius_stats(q)
     if median is None:
         return 1.0, 0, 0
+    if budget_rows is None:
+        budget_rows = cells_per_query * max(n, 1)
     widths = [median * f for f in (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)]
     plans = _plan_widths(q, ccols, k, widths, max_cells)
     for w, rows, wide in plans:
@@ -112,6 +117,7 @@ def range_join(
     salts: int = 16,
     distance_col: str | None = "distance",
     small_points_rows: int | None = None,
+    points_rows: int | None = None,
 ) -> DataFrame:
     """All (query, point) pairs satisfying the shape predicate.
 
@@ -123,7 +129,8 @@ def range_join(
     ``small_points_rows`` marks the point side as a bounded dimension table
     (a grid, say): when a row count proves it at most that size, the bucketed
     points are broadcast and the exploded queries stream past them in
-    parallel instead.
+    parallel instead.  ``points_rows`` passes a row count the caller already
+    knows, saving that count.
     """
     if shape not in SHAPES:
         raise ValueError(f"shape must be one of {SHAPES}, got {shape!r}")
@@ -148,11 +155,13 @@ def range_join(
     q = queries.select("*", *[e.alias(n) for e, n in zip(center, ccols)], radius.alias("_r")).where(q_ok)
 
     k = max(1, min(bucket_dims, d))
-    points_small = small_points_rows is not None and pts.count() <= small_points_rows
+    points_small = small_points_rows is not None and (
+        points_rows if points_rows is not None else pts.count()
+    ) <= small_points_rows
     # With the points broadcast the exploded queries are streamed, so their
     # count only costs CPU: allow about 64 buckets per query.  Otherwise the
     # exploded side is what gets broadcast and must fit its row budget.
-    budget = 64 * max(q.count(), 1) if points_small else broadcast_rows
+    budget = None if points_small else broadcast_rows
     if bucket_width:
         h = float(bucket_width)
         _, narrow_rows, wide_queries = _plan_widths(q, ccols, k, [h], max_cells_per_query)[0]
