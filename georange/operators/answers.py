@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from georange.functions.geometry import euclidean_distance
 from georange.functions.parsing import is_finite
-from georange.operators.range_join import range_join
+from georange.operators.range_join import explode_query_cells, range_join
 
 
 def _clean_measure(value: str):
@@ -35,8 +35,67 @@ def disc_pairs(points: DataFrame, queries: DataFrame, **join_options) -> DataFra
     ).select("query_id", "point_id", "distance")
 
 
+def bucket_inside_disc(buckets, center, radius: Column, width: float) -> Column:
+    """True when the whole bucket lies strictly inside the open disc.
+
+    The corner farthest from the centre must be closer than the radius by a
+    margin far above rounding, so every point whose coordinates floor into the
+    bucket passes the exact test.
+    """
+    h = F.lit(float(width))
+    far = None
+    for b, c in zip(buckets, center):
+        lo, hi = b * h, (b + F.lit(1)) * h
+        f = F.greatest(F.abs(lo - c), F.abs(hi - c))
+        far = f * f if far is None else far + f * f
+    margin = F.lit(1e-9) * (F.lit(1.0) + F.abs(center[0]) + F.abs(center[1]) + radius + h)
+    return F.sqrt(far) < radius - margin
+
+
+def _disc_aggregates(points: DataFrame, queries: DataFrame, value: str | None, summarise: bool, join_options) -> DataFrame:
+    """Per query: matched points ``_n``, sum ``_s`` and count ``_m`` of clean measures.
+
+    With ``summarise``, buckets lying wholly inside a disc are answered from
+    per-bucket summaries (one partially aggregated pass over the points) and
+    only boundary buckets go through the point-level join.
+    """
+    v = _clean_measure(value) if value else F.lit(None).cast("double")
+    pts = points.select("x", "y", v.alias("_v"))
+    qsel = queries.select(
+        "query_id", F.col("cx").alias("_qcx"), F.col("cy").alias("_qcy"), F.col("radius").alias("_qr")
+    )
+    plan: dict = {}
+    keep = (lambda b, c, r, h: ~bucket_inside_disc(b, c, r, h)) if summarise else None
+    pairs = range_join(
+        pts, qsel,
+        point_coords=[F.col("x"), F.col("y")], center=[F.col("_qcx"), F.col("_qcy")], radius=F.col("_qr"),
+        shape="disc", distance_col=None, keep_cell=keep, plan=plan, **join_options,
+    )
+    sums = [F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"), F.count("_v").alias("_m")]
+    parts = pairs.groupBy("query_id").agg(*sums)
+    if summarise and plan:
+        h = plan["bucket_width"]
+        hl = F.lit(float(h))
+        stats = (
+            pts.where(is_finite(F.col("x")) & is_finite(F.col("y")))
+            .groupBy(F.floor(F.col("x") / hl).alias("_b0"), F.floor(F.col("y") / hl).alias("_b1"))
+            .agg(*sums)
+        )
+        cells = explode_query_cells(
+            qsel, [F.col("_qcx"), F.col("_qcy")], F.col("_qr"), h, plan["bucket_dims"], plan["max_cells"]
+        )
+        inner = cells.where(bucket_inside_disc([F.col("_b0"), F.col("_b1")], [F.col("_c0"), F.col("_c1")], F.col("_r"), h))
+        from_summaries = inner.select("query_id", "_b0", "_b1").join(stats, on=["_b0", "_b1"], how="inner").groupBy(
+            "query_id"
+        ).agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_m").alias("_m"))
+        parts = parts.unionByName(from_summaries).groupBy("query_id").agg(
+            F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_m").alias("_m")
+        )
+    return parts
+
+
 def disc_count_avg(
-    points: DataFrame, queries: DataFrame, value: str = "update_in_days", **join_options
+    points: DataFrame, queries: DataFrame, value: str = "update_in_days", summarise: bool = True, **join_options
 ) -> DataFrame:
     """Per query: ``count`` of points in the open disc and ``avg`` of the measure.
 
@@ -44,38 +103,16 @@ def disc_count_avg(
     when points matched but none carries a measure.  Output keeps every query
     column and appends ``count`` and ``avg``.
     """
-    pairs = range_join(
-        points.select("x", "y", F.col(value).alias("_v")),
-        queries.select("query_id", F.col("cx").alias("_qcx"), F.col("cy").alias("_qcy"), F.col("radius").alias("_qr")),
-        point_coords=[F.col("x"), F.col("y")],
-        center=[F.col("_qcx"), F.col("_qcy")],
-        radius=F.col("_qr"),
-        shape="disc",
-        distance_col=None,
-        **join_options,
-    )
-    agg = pairs.groupBy("query_id").agg(
-        F.count(F.lit(1)).alias("_n"), F.avg(_clean_measure("_v")).alias("_a")
-    )
+    agg = _disc_aggregates(points, queries, value, summarise, join_options)
     out = queries.join(agg, on="query_id", how="left")
     count = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    avg = F.when(count == 0, F.lit(0.0)).otherwise(F.col("_a"))
+    avg = F.when(count == 0, F.lit(0.0)).when(F.col("_m") > 0, F.col("_s") / F.col("_m"))
     return out.select(*queries.columns, count.alias("count"), avg.alias("avg"))
 
 
-def disc_counts(points: DataFrame, queries: DataFrame, **join_options) -> DataFrame:
+def disc_counts(points: DataFrame, queries: DataFrame, summarise: bool = True, **join_options) -> DataFrame:
     """Per query: ``count`` of points in the open disc (0 for empty ranges)."""
-    pairs = range_join(
-        points.select("x", "y"),
-        queries.select("query_id", F.col("cx").alias("_qcx"), F.col("cy").alias("_qcy"), F.col("radius").alias("_qr")),
-        point_coords=[F.col("x"), F.col("y")],
-        center=[F.col("_qcx"), F.col("_qcy")],
-        radius=F.col("_qr"),
-        shape="disc",
-        distance_col=None,
-        **join_options,
-    )
-    agg = pairs.groupBy("query_id").agg(F.count(F.lit(1)).alias("_n"))
+    agg = _disc_aggregates(points, queries, None, summarise, join_options)
     out = queries.join(agg, on="query_id", how="left")
     return out.select(*queries.columns, F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("count"))
 

@@ -29,7 +29,7 @@ part; callers left-join results back so such queries still get an empty answer.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -118,6 +118,8 @@ def range_join(
     distance_col: str | None = "distance",
     small_points_rows: int | None = None,
     points_rows: int | None = None,
+    keep_cell: Callable[[Sequence[Column], Sequence[Column], Column, float], Column] | None = None,
+    plan: dict | None = None,
 ) -> DataFrame:
     """All (query, point) pairs satisfying the shape predicate.
 
@@ -131,6 +133,11 @@ def range_join(
     points are broadcast and the exploded queries stream past them in
     parallel instead.  ``points_rows`` passes a row count the caller already
     knows, saving that count.
+
+    ``keep_cell(buckets, centre, radius, width)`` keeps only some exploded
+    query cells in the bucket join (callers that answer the other cells from
+    per-bucket summaries); ``plan``, when given, receives the chosen bucket
+    width and limits so such callers can explode the same cells.
     """
     if shape not in SHAPES:
         raise ValueError(f"shape must be one of {SHAPES}, got {shape!r}")
@@ -185,12 +192,16 @@ def range_join(
         dist = euclidean_distance(pc, cc)
         return (F.col("_r") > dist) if shape == "disc" else (dist <= F.col("_r"))
 
+    if plan is not None:
+        plan.update(bucket_width=h, bucket_dims=k, max_cells=max_cells_per_query)
     bucket_names = [f"_b{i}" for i in range(k)]
     narrow = q.where(F.col("_cells") <= max_cells_per_query)
     for i in range(k):
         narrow = narrow.withColumn(f"_b{i}", F.explode(F.sequence(F.col(f"_lo{i}"), F.col(f"_hi{i}"))))
     helper = [f"_lo{i}" for i in range(k)] + [f"_hi{i}" for i in range(k)] + ["_cells"]
     narrow = narrow.drop(*helper)
+    if keep_cell is not None:
+        narrow = narrow.where(keep_cell([F.col(b) for b in bucket_names], [F.col(c) for c in ccols[:k]], F.col("_r"), h))
     pts_b = pts
     for i in range(k):
         pts_b = pts_b.withColumn(f"_b{i}", F.floor(F.col(pcols[i]) / hl))
@@ -234,3 +245,30 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     above the bound the DataFrame is returned unmarked and Spark shuffles.
     """
     return F.broadcast(df) if df.count() <= max_rows else df
+
+
+def explode_query_cells(
+    queries: DataFrame, center: Sequence[Column], radius: Column, width: float, bucket_dims: int, max_cells: int
+) -> DataFrame:
+    """Usable queries exploded over the buckets of their padded bounding boxes.
+
+    Adds ``_c<i>``, ``_r`` and ``_b<i>`` columns; queries covering more than
+    ``max_cells`` buckets are left out, exactly as in :func:`range_join`.
+    """
+    d = len(center)
+    ccols = [f"_c{i}" for i in range(d)]
+    ok = is_finite(F.col("_r")) & (F.col("_r") >= 0)
+    for c in ccols:
+        ok = ok & is_finite(F.col(c))
+    q = queries.select("*", *[e.alias(n) for e, n in zip(center, ccols)], radius.alias("_r")).where(ok)
+    k = max(1, min(bucket_dims, d))
+    cells = None
+    for i in range(k):
+        lo, hi = _cell_span(F.col(ccols[i]), F.col("_r"), width)
+        q = q.withColumn(f"_lo{i}", lo).withColumn(f"_hi{i}", hi)
+        span = F.col(f"_hi{i}") - F.col(f"_lo{i}") + F.lit(1)
+        cells = span if cells is None else cells * span
+    q = q.where(cells <= max_cells)
+    for i in range(k):
+        q = q.withColumn(f"_b{i}", F.explode(F.sequence(F.col(f"_lo{i}"), F.col(f"_hi{i}"))))
+    return q.drop(*[f"_lo{i}" for i in range(k)], *[f"_hi{i}" for i in range(k)])
