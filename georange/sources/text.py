@@ -82,8 +82,10 @@ def workload_text_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataF
 
 
 def answer_lines_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless answer lines ``cx,cy,radius,count`` (extra fields ignored)."""
+    """Headerless answer lines ``cx,cy,radius,count``; later fields (an average) are ignored
+    and lines whose first four fields do not parse are left out."""
     names = ["cx", "cy", "radius", "count"]
     types = [T.DoubleType(), T.DoubleType(), T.DoubleType(), T.LongType()]
     schema = T.StructType([T.StructField(n, t) for n, t in zip(names, types)])
-    return spark.read.option("header", "false").option("mode", "DROPMALFORMED").schema(schema).csv(path)
+    rows = spark.read.option("header", "false").option("mode", "PERMISSIVE").schema(schema).csv(path)
+    return rows.na.drop(how="any")
