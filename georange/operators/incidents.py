@@ -230,22 +230,13 @@ def numeric_codes(incidents: DataFrame) -> DataFrame:
 def code_zscores(incidents: DataFrame) -> DataFrame:
     """``record_id, z_beat, z_district`` with population standard deviations.
 
-    When a deviation is 0 the value is only centred.  Mean and deviation come
-    from one aggregate whose single row is inlined as literals.
+    When a deviation is 0 the value is only centred.
     """
-    rows = numeric_codes(incidents)
-    s = rows.agg(
-        F.avg("beat_num").alias("mb"), F.stddev_pop("beat_num").alias("sb"),
-        F.avg("district_num").alias("md"), F.stddev_pop("district_num").alias("sd"),
-    ).first()
-
-    def z(c: str, mean, sd) -> Column:
-        if mean is None:
-            return F.lit(None).cast("double")
-        centred = F.col(c) - F.lit(float(mean))
-        return centred / F.lit(float(sd)) if sd and sd > 0 else centred
+    from georange.operators.scaling import zscore_scale
 
-    return rows.select("record_id", z("beat_num", s["mb"], s["sb"]).alias("z_beat"), z("district_num", s["md"], s["sd"]).alias("z_district"))
+    rows = numeric_codes(incidents).select("record_id", "beat_num", "district_num")
+    z = zscore_scale(rows, ["beat_num", "district_num"])
+    return z.select("record_id", F.col("beat_num").alias("z_beat"), F.col("district_num").alias("z_district"))
 
 
 # -- current-state table -----------------------------------------------------------

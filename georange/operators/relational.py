@@ -1,0 +1,86 @@
+"""Small relational building blocks shared by the jobs.
+
+Each is a DataFrame-to-DataFrame function over Spark's own operators; they
+exist so jobs state their intent (drop incomplete rows, align two tables on a
+key, preview in a stable order) the same way everywhere.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from georange.functions.parsing import strip_ws
+
+
+def project_columns(
+    df: DataFrame, keep: Sequence[str] | None = None, names: Sequence[str] | None = None, drop: Sequence[str] = ()
+) -> DataFrame:
+    """Drop columns, keep a subset in order, then rename by position."""
+    out = df.drop(*drop) if drop else df
+    if keep is not None:
+        out = out.select(*keep)
+    if names is not None:
+        out = out.toDF(*names)
+    return out
+
+
+def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Rows with no null (or NaN) in any column of ``subset`` (default: all columns)."""
+    return df.na.drop(how="any", subset=list(subset) if subset else None)
+
+
+def filter_nonempty(df: DataFrame, cols: Sequence[str], trim: bool = False) -> DataFrame:
+    """Rows whose listed text columns are all present and non-empty."""
+    cond = None
+    for c in cols:
+        v = strip_ws(F.col(c)) if trim else F.col(c)
+        term = F.col(c).isNotNull() & (v != "")
+        cond = term if cond is None else cond & term
+    return df.where(cond) if cond is not None else df
+
+
+def filter_null_key(df: DataFrame, col: str) -> DataFrame:
+    """Rows whose identifier column is missing."""
+    return df.where(F.col(col).isNull())
+
+
+def cast_numeric(df: DataFrame, types: Mapping[str, str], strict: bool = True) -> DataFrame:
+    """Cast text columns to numbers; ``strict`` fails on bad text, otherwise it becomes null."""
+    cols = []
+    for c in df.columns:
+        if c in types:
+            cols.append((F.col(c).cast(types[c]) if strict else strip_ws(F.col(c)).try_cast(types[c])).alias(c))
+        else:
+            cols.append(F.col(c))
+    return df.select(*cols)
+
+
+def sql_over_views(spark: SparkSession, views: Mapping[str, DataFrame], sql: str, args: Mapping | None = None) -> DataFrame:
+    """Register DataFrames as temporary views and run parameterised SQL over them.
+
+    Parameters are bound by Spark (``:name`` markers), never pasted into text.
+    """
+    for name, view in views.items():
+        view.createOrReplaceTempView(name)
+    return spark.sql(sql, args=dict(args) if args else None)
+
+
+def align_columns(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Pair two row-aligned tables on an explicit row key (inner join)."""
+    return left.join(right, on=key, how="inner")
+
+
+def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate tables by column name, keeping duplicates."""
+    if not dfs:
+        raise ValueError("nothing to union")
+    return reduce(lambda a, b: a.unionByName(b), dfs)
+
+
+def preview(df: DataFrame, order_by: Sequence[str], n: int = 20, offset: int = 0) -> DataFrame:
+    """The first ``n`` rows after ``offset`` in a stable order (a top-k, not a full sort)."""
+    return df.orderBy(*order_by).offset(offset).limit(n)

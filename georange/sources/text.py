@@ -33,6 +33,23 @@ def csv_header_scan(spark: SparkSession, path: str, columns: Sequence[str] | Non
     return reader.csv(path)
 
 
+def csv_inferred_scan(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
+    """CSV with column types inferred by an extra pass over the file (exploration only;
+    jobs use declared schemas)."""
+    return spark.read.option("header", str(header).lower()).option("inferSchema", "true").csv(path)
+
+
+def parquet_vector_scan(spark: SparkSession, path: str, col: str = "scaled_open") -> DataFrame:
+    """Parquet table whose vector column may be an MLlib vector or an array; always an array."""
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.ml.linalg import VectorUDT
+
+    df = spark.read.parquet(path)
+    if isinstance(df.schema[col].dataType, VectorUDT):
+        df = df.withColumn(col, vector_to_array(F.col(col)))
+    return df.withColumn(col, F.col(col).cast("array<double>"))
+
+
 def csv_typed_scan(spark: SparkSession, path: str, schema: T.StructType, header: bool = True) -> DataFrame:
     """CSV read with a declared schema; malformed fields become null."""
     return spark.read.option("header", str(header).lower()).option("mode", "PERMISSIVE").schema(schema).csv(path)

@@ -1,0 +1,76 @@
+"""Generic helpers: projections, filters, SQL over views, previews, scaling and scans."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import functions as F
+
+from georange.operators import relational, scaling
+from georange.operators.estimator import estimate_answers
+from georange.operators.regression import labeled_vectors, residuals
+from georange.sources import sinks, text
+from georange.sources.tables import read_table
+
+
+def test_projection_filters_and_union(spark):
+    df = spark.createDataFrame([(1, "a", " "), (2, "", "x"), (3, None, "y"), (4, "b", "z")], "id long, p string, q string")
+    assert relational.project_columns(df, keep=["id", "p"], names=["k", "v"]).columns == ["k", "v"]
+    assert relational.project_columns(df, drop=["q"]).columns == ["id", "p"]
+    assert sorted(r["id"] for r in relational.filter_nonempty(df, ["p", "q"]).collect()) == [1, 4]
+    assert sorted(r["id"] for r in relational.filter_nonempty(df, ["p", "q"], trim=True).collect()) == [4]
+    assert [r["id"] for r in relational.filter_null_key(df, "p").collect()] == [3]
+    assert relational.drop_incomplete(df).count() == 3
+    assert relational.union_all([df, df]).count() == 8
+    with pytest.raises(ValueError):
+        relational.union_all([])
+
+
+def test_sql_over_views_binds_parameters(spark, data_dir):
+    points = read_table(spark, f"{data_dir}/sf0.01", "measured_points")
+    sql = "SELECT count(*) AS n FROM points WHERE :r > sqrt((x - :cx) * (x - :cx) + (y - :cy) * (y - :cy))"
+    n = relational.sql_over_views(spark, {"points": points}, sql, {"r": 0.05, "cx": 0.1, "cy": -0.1}).first()["n"]
+    from georange.operators.answers import points_in_disc
+
+    assert n == points_in_disc(points, 0.1, -0.1, 0.05).count()
+
+
+def test_preview_align_and_cast(spark):
+    df = spark.createDataFrame([(i, str(i * 2)) for i in range(30)], "id long, v string")
+    assert [r["id"] for r in relational.preview(df, ["id"], n=3, offset=5).collect()] == [5, 6, 7]
+    other = spark.createDataFrame([(1, "x"), (2, "y")], "id long, w string")
+    assert relational.align_columns(df, other, "id").count() == 2
+    bad = spark.createDataFrame([("1",), ("x",)], "v string")
+    assert [r["v"] for r in relational.cast_numeric(bad, {"v": "int"}, strict=False).collect()] == [1, None]
+
+
+def test_scaling_of_scalar_columns(spark):
+    df = spark.createDataFrame([(1.0, 7.0), (2.0, 7.0), (3.0, 7.0)], "a double, b double")
+    mm = sorted(tuple(r) for r in scaling.minmax_scale(df, ["a", "b"]).collect())
+    assert mm == [(-0.5, 0.0), (0.0, 0.0), (0.5, 0.0)]
+    z = sorted(round(r["a"], 6) for r in scaling.zscore_scale(df, ["a", "b"]).collect())
+    assert z == [-1.224745, 0.0, 1.224745]
+
+
+def test_labels_residuals_and_estimates(spark, data_dir):
+    a = read_table(spark, f"{data_dir}/sf0.01", "answered_queries")
+    lv = labeled_vectors(a, ["cx", "cy", "radius"], "count")
+    assert lv.schema["label"].dataType.typeName() == "double"
+    r = residuals(a, ["cx", "cy", "radius"], "count", [20.0, -30.0, 2500.0], 150.0).first()
+    assert r["residual"] == pytest.approx(r["count"] - r["prediction"])
+    est = estimate_answers(a, a.select("answer_id", "cx", "cy", "radius"))
+    assert est.count() == a.count() and est.where(F.col("prediction").isNull()).count() == 0
+
+
+def test_vector_scan_and_sinks(spark, data_dir, workdir):
+    from pyspark.ml.functions import array_to_vector
+
+    v = read_table(spark, f"{data_dir}/sf0.001", "vector_points").where(F.size("scaled_open") == 8)
+    v.withColumn("scaled_open", array_to_vector("scaled_open")).write.parquet(f"{workdir}/vec")
+    back = text.parquet_vector_scan(spark, f"{workdir}/vec")
+    assert sorted(r["point_id"] for r in back.collect()) == sorted(r["point_id"] for r in v.collect())
+    assert back.schema["scaled_open"].dataType.simpleString() == "array<double>"
+    sinks.parquet_vector_sink(back, "scaled_open", f"{workdir}/only", key="point_id")
+    assert spark.read.parquet(f"{workdir}/only").columns == ["point_id", "scaled_open"]
+    df = spark.createDataFrame([(0.1, None, 3)], "a double, b double, c long")
+    sinks.delimited_sink(df, f"{workdir}/lines")
+    assert spark.read.text(f"{workdir}/lines").first()["value"] == "0.1,null,3"
