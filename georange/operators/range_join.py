@@ -21,7 +21,7 @@ Plan choice, by sizes that are checked, never assumed:
   ``salts`` tasks (AQE skew-join splitting applies on top).
 * Queries whose box would cover more than ``max_cells_per_query`` buckets (huge
   radii) are joined separately against the points by a broadcast nested loop,
-  again only behind a row-count check.
+  again only behind a row-count check (``wide_broadcast_rows``).
 
 Non-finite points and queries (null, NaN, infinite, negative radius) never take
 part; callers left-join results back so such queries still get an empty answer.
@@ -56,6 +56,16 @@ def _cell_span(center: Column, radius: Column, width: float) -> tuple[Column, Co
     return lo, hi
 
 
+def _cells_bound(radius: Column, width: float, k: int) -> Column:
+    """Upper bound (as a double) of the buckets a query box touches: (2r/h + 2)^k.
+
+    Computed in doubles so a huge radius cannot overflow the bucket arithmetic;
+    queries above the limit never reach the explode.
+    """
+    per_dim = F.lit(2.0) * radius / F.lit(float(width)) + F.lit(2.0)
+    return F.pow(per_dim, F.lit(float(k)))
+
+
 def _plan_widths(q: DataFrame, ccols: Sequence[str], k: int, widths: Sequence[float], max_cells: int) -> list[tuple[float, int, int]]:
     """For each candidate width: (width, exploded rows of narrow queries, wide queries).
 
@@ -63,13 +73,14 @@ def _plan_widths(q: DataFrame, ccols: Sequence[str], k: int, widths: Sequence[fl
     """
     aggs = []
     for j, w in enumerate(widths):
+        narrow = _cells_bound(F.col("_r"), w, k) <= F.lit(float(max_cells))
         cells = None
         for i in range(k):
             lo, hi = _cell_span(F.col(ccols[i]), F.col("_r"), w)
             span = hi - lo + F.lit(1)
             cells = span if cells is None else cells * span
-        aggs.append(F.coalesce(F.sum(F.when(cells <= max_cells, cells)), F.lit(0)).alias(f"n{j}"))
-        aggs.append(F.count(F.when(cells > max_cells, F.lit(1))).alias(f"w{j}"))
+        aggs.append(F.coalesce(F.sum(F.when(narrow, cells)), F.lit(0)).alias(f"n{j}"))
+        aggs.append(F.count(F.when(~narrow, F.lit(1))).alias(f"w{j}"))
     row = q.agg(*aggs).first()
     return [(w, int(row[f"n{j}"]), int(row[f"w{j}"])) for j, w in enumerate(widths)]
 
@@ -114,6 +125,7 @@ def range_join(
     bucket_width: float | None = None,
     max_cells_per_query: int = 1024,
     broadcast_rows: int = 4_000_000,
+    wide_broadcast_rows: int = 1_000_000,
     salts: int = 16,
     distance_col: str | None = "distance",
     small_points_rows: int | None = None,
@@ -178,11 +190,8 @@ def range_join(
     for i in range(k):
         lo, hi = _cell_span(F.col(ccols[i]), F.col("_r"), h)
         q = q.withColumn(f"_lo{i}", lo).withColumn(f"_hi{i}", hi)
-    cells = None
-    for i in range(k):
-        span = F.col(f"_hi{i}") - F.col(f"_lo{i}") + F.lit(1)
-        cells = span if cells is None else cells * span
-    q = q.withColumn("_cells", cells)
+    # Wide/narrow is decided on the double-valued bound, never on long spans.
+    q = q.withColumn("_cells", _cells_bound(F.col("_r"), h, k))
 
     def predicate() -> Column:
         pc = [F.col(c) for c in pcols]
@@ -217,7 +226,7 @@ def range_join(
     matched = joined.where(predicate()).drop(*bucket_names)
 
     if wide_queries:
-        if wide_queries > broadcast_rows:
+        if wide_queries > wide_broadcast_rows:
             raise ValueError(
                 f"{wide_queries} queries cover more than {max_cells_per_query} buckets; "
                 "pass a larger bucket_width"
@@ -262,13 +271,10 @@ def explode_query_cells(
         ok = ok & is_finite(F.col(c))
     q = queries.select("*", *[e.alias(n) for e, n in zip(center, ccols)], radius.alias("_r")).where(ok)
     k = max(1, min(bucket_dims, d))
-    cells = None
     for i in range(k):
         lo, hi = _cell_span(F.col(ccols[i]), F.col("_r"), width)
         q = q.withColumn(f"_lo{i}", lo).withColumn(f"_hi{i}", hi)
-        span = F.col(f"_hi{i}") - F.col(f"_lo{i}") + F.lit(1)
-        cells = span if cells is None else cells * span
-    q = q.where(cells <= max_cells)
+    q = q.where(_cells_bound(F.col("_r"), width, k) <= F.lit(float(max_cells)))
     for i in range(k):
         q = q.withColumn(f"_b{i}", F.explode(F.sequence(F.col(f"_lo{i}"), F.col(f"_hi{i}"))))
     return q.drop(*[f"_lo{i}" for i in range(k)], *[f"_hi{i}" for i in range(k)])

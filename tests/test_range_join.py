@@ -46,6 +46,7 @@ def _random_case(seed, d, n_points=300, n_queries=40):
     queries.append((n_queries, *[0.25] * d, 0.0))
     queries.append((n_queries + 1, *[0.25] * d, 0.001))
     queries.append((n_queries + 2, float("nan"), *[0.0] * (d - 1), 0.1))
+    queries.append((n_queries + 3, *[0.0] * d, 1e250))  # finite but astronomically wide
     return points, queries
 
 
