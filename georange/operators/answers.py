@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from georange.functions.geometry import euclidean_distance
 from georange.functions.parsing import is_finite
-from georange.operators.range_join import explode_query_cells, range_join
+from georange.operators.range_join import explode_query_cells, is_wide, range_join
 
 
 def _clean_measure(value: str):
@@ -52,12 +52,17 @@ def bucket_inside_disc(buckets, center, radius: Column, width: float) -> Column:
     return F.sqrt(far) < radius - margin
 
 
-def _disc_aggregates(points: DataFrame, queries: DataFrame, value: str | None, summarise: bool, join_options) -> DataFrame:
+def _disc_aggregates(
+    points: DataFrame, queries: DataFrame, value: str | None, summarise: bool, join_options, level: int = 0
+) -> DataFrame:
     """Per query: matched points ``_n``, sum ``_s`` and count ``_m`` of clean measures.
 
     With ``summarise``, buckets lying wholly inside a disc are answered from
     per-bucket summaries (one partially aggregated pass over the points) and
-    only boundary buckets go through the point-level join.
+    only boundary buckets go through the point-level join.  Queries too wide
+    for the chosen bucket width are answered the same way one level up, with
+    a coarser width chosen from their own radii, so a huge disc costs its
+    boundary buckets plus one summary row per interior bucket.
     """
     v = _clean_measure(value) if value else F.lit(None).cast("double")
     pts = points.select("x", "y", v.alias("_v"))
@@ -69,7 +74,7 @@ def _disc_aggregates(points: DataFrame, queries: DataFrame, value: str | None, s
     pairs = range_join(
         pts, qsel,
         point_coords=[F.col("x"), F.col("y")], center=[F.col("_qcx"), F.col("_qcy")], radius=F.col("_qr"),
-        shape="disc", distance_col=None, keep_cell=keep, plan=plan, **join_options,
+        shape="disc", distance_col=None, keep_cell=keep, plan=plan, wide="exclude", **join_options,
     )
     sums = [F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"), F.count("_v").alias("_m")]
     parts = pairs.groupBy("query_id").agg(*sums)
@@ -91,6 +96,18 @@ def _disc_aggregates(points: DataFrame, queries: DataFrame, value: str | None, s
         parts = parts.unionByName(from_summaries).groupBy("query_id").agg(
             F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_m").alias("_m")
         )
+    if plan.get("wide_queries"):
+        if level >= 64:
+            raise RuntimeError("wide queries did not resolve into narrow levels")
+        center = [F.col("cx"), F.col("cy")]
+        coarse = queries.where(
+            is_wide(center, F.col("radius"), plan["bucket_width"], plan["bucket_dims"], plan["max_cells"])
+        )
+        # Each level takes its width from the queries it is given and must
+        # leave at most half of them wide, which bounds the number of levels.
+        options = {key: v for key, v in join_options.items() if key != "bucket_width"}
+        options["max_wide"] = min(options.get("max_wide", 1000), plan["wide_queries"] // 2)
+        parts = parts.unionByName(_disc_aggregates(points, coarse, value, summarise, options, level + 1))
     return parts
 
 

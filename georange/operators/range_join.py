@@ -20,8 +20,11 @@ Plan choice, by sizes that are checked, never assumed:
   per salt, so even a bucket holding a third of all points is split over
   ``salts`` tasks (AQE skew-join splitting applies on top).
 * Queries whose box would cover more than ``max_cells_per_query`` buckets (huge
-  radii) are joined separately against the points by a broadcast nested loop,
-  again only behind a row-count check (``wide_broadcast_rows``).
+  radii) are joined again, on their own, with a coarser bucket width chosen
+  from their own radii.  At the coarsest candidate width at least half of them
+  become narrow, so the levels are few (at most log2 of the wide count) and
+  every level is the same bucketed equi-join -- no pair of a point and a query
+  is ever tested unless they share a bucket at the query's level.
 
 Non-finite points and queries (null, NaN, infinite, negative radius) never take
 part; callers left-join results back so such queries still get an empty answer.
@@ -39,6 +42,8 @@ from georange.functions.parsing import is_finite
 
 SHAPES = ("disc", "ball", "box")
 _EPS = 1e-9
+# Each level at least halves the wide queries, so 64 levels cover any table.
+_MAX_LEVELS = 64
 
 
 def _radius_stats(q: DataFrame) -> tuple[float | None, int]:
@@ -125,13 +130,15 @@ def range_join(
     bucket_width: float | None = None,
     max_cells_per_query: int = 1024,
     broadcast_rows: int = 4_000_000,
-    wide_broadcast_rows: int = 1_000_000,
     salts: int = 16,
     distance_col: str | None = "distance",
     small_points_rows: int | None = None,
     points_rows: int | None = None,
     keep_cell: Callable[[Sequence[Column], Sequence[Column], Column, float], Column] | None = None,
     plan: dict | None = None,
+    wide: str = "join",
+    max_wide: int = 1000,
+    _level: int = 0,
 ) -> DataFrame:
     """All (query, point) pairs satisfying the shape predicate.
 
@@ -149,10 +156,20 @@ def range_join(
     ``keep_cell(buckets, centre, radius, width)`` keeps only some exploded
     query cells in the bucket join (callers that answer the other cells from
     per-bucket summaries); ``plan``, when given, receives the chosen bucket
-    width and limits so such callers can explode the same cells.
+    width, limits and number of wide queries so such callers can explode the
+    same cells.  ``keep_cell`` applies at this level only: wide queries, which
+    such callers cannot have summarised, are joined point by point.
+
+    ``wide="join"`` joins wide queries at coarser levels; ``wide="exclude"``
+    leaves them out, for callers that select them with :func:`is_wide` and
+    answer them at their own coarser level.  ``max_wide`` is how many queries
+    may stay wide when the width is chosen; each coarser level passes half of
+    its own wide count, which bounds the number of levels.
     """
     if shape not in SHAPES:
         raise ValueError(f"shape must be one of {SHAPES}, got {shape!r}")
+    if wide not in ("join", "exclude"):
+        raise ValueError(f"wide must be 'join' or 'exclude', got {wide!r}")
     d = len(point_coords)
     if d != len(center):
         raise ValueError(f"dimension mismatch: points have {d}, queries {len(center)}")
@@ -174,18 +191,19 @@ def range_join(
     q = queries.select("*", *[e.alias(n) for e, n in zip(center, ccols)], radius.alias("_r")).where(q_ok)
 
     k = max(1, min(bucket_dims, d))
-    points_small = small_points_rows is not None and (
-        points_rows if points_rows is not None else pts.count()
-    ) <= small_points_rows
+    max_cells_per_query = effective_max_cells(max_cells_per_query, k)
+    if small_points_rows is not None and points_rows is None:
+        points_rows = pts.count()
+    points_small = small_points_rows is not None and points_rows <= small_points_rows
     # With the points broadcast the exploded queries are streamed, so their
     # count only costs CPU: allow about 64 buckets per query.  Otherwise the
     # exploded side is what gets broadcast and must fit its row budget.
     budget = None if points_small else broadcast_rows
-    if bucket_width:
+    if bucket_width and _level == 0:
         h = float(bucket_width)
         _, narrow_rows, wide_queries = _plan_widths(q, ccols, k, [h], max_cells_per_query)[0]
     else:
-        h, narrow_rows, wide_queries = choose_bucket_width(q, ccols, k, max_cells_per_query, budget, max_wide=1000)
+        h, narrow_rows, wide_queries = choose_bucket_width(q, ccols, k, max_cells_per_query, budget, max_wide=max_wide)
     hl = F.lit(float(h))
     for i in range(k):
         lo, hi = _cell_span(F.col(ccols[i]), F.col("_r"), h)
@@ -202,7 +220,7 @@ def range_join(
         return (F.col("_r") > dist) if shape == "disc" else (dist <= F.col("_r"))
 
     if plan is not None:
-        plan.update(bucket_width=h, bucket_dims=k, max_cells=max_cells_per_query)
+        plan.update(bucket_width=h, bucket_dims=k, max_cells=max_cells_per_query, wide_queries=wide_queries)
     bucket_names = [f"_b{i}" for i in range(k)]
     narrow = q.where(F.col("_cells") <= max_cells_per_query)
     for i in range(k):
@@ -225,26 +243,50 @@ def range_join(
         joined = pts_b.join(narrow, on=bucket_names + ["_salt"], how="inner").drop("_salt")
     matched = joined.where(predicate()).drop(*bucket_names)
 
-    if wide_queries:
-        if wide_queries > wide_broadcast_rows:
-            raise ValueError(
-                f"{wide_queries} queries cover more than {max_cells_per_query} buckets; "
-                "pass a larger bucket_width"
-            )
-        wide = q.where(F.col("_cells") > max_cells_per_query).drop(*helper)
-        # The join condition references only column names, which are unique
-        # across both sides, so it can be written as a plain expression.
-        if points_small:
-            wide_matched = wide.join(F.broadcast(pts), on=predicate(), how="inner")
-        else:
-            wide_matched = pts.join(F.broadcast(wide), on=predicate(), how="inner")
-        matched = matched.unionByName(wide_matched)
-
     if distance_col and shape != "box":
         matched = matched.withColumn(
             distance_col, euclidean_distance([F.col(c) for c in pcols], [F.col(c) for c in ccols])
         )
-    return matched.drop(*pcols, *ccols, "_r")
+    matched = matched.drop(*pcols, *ccols, "_r")
+
+    if wide_queries and wide == "join":
+        if _level >= _MAX_LEVELS:
+            raise RuntimeError("wide queries did not resolve into narrow levels")
+        # The query side keeps its own columns next to the helper ones, so the
+        # same centre and radius expressions apply to the wide subset.
+        coarse = q.where(F.col("_cells") > max_cells_per_query).drop(*helper, *ccols, "_r")
+        matched = matched.unionByName(
+            range_join(
+                points, coarse, point_coords=point_coords, center=center, radius=radius, shape=shape,
+                bucket_dims=bucket_dims, max_cells_per_query=max_cells_per_query,
+                broadcast_rows=broadcast_rows, salts=salts, distance_col=distance_col,
+                small_points_rows=small_points_rows, points_rows=points_rows,
+                max_wide=min(max_wide, wide_queries // 2), _level=_level + 1,
+            )
+        )
+    return matched
+
+
+def effective_max_cells(max_cells: int, k: int) -> int:
+    """The bucket limit per query actually applied: at least ``3**k``.
+
+    A query whose radius is at most half the bucket width touches at most
+    three buckets per dimension, so with this floor every coarser level turns
+    the queries with radii up to half its width narrow.
+    """
+    return max(int(max_cells), 3**k)
+
+
+def is_wide(center: Sequence[Column], radius: Column, width: float, bucket_dims: int, max_cells: int) -> Column:
+    """True for usable queries that cover more than ``max_cells`` buckets of ``width``.
+
+    These are the queries :func:`range_join` leaves out with ``wide="exclude"``.
+    """
+    ok = is_finite(radius) & (radius >= 0)
+    for c in center:
+        ok = ok & is_finite(c)
+    k = max(1, min(bucket_dims, len(center)))
+    return ok & (_cells_bound(radius, width, k) > F.lit(float(max_cells)))
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:

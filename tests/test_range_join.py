@@ -83,3 +83,46 @@ def test_counts_never_fall_as_radius_grows(spark):
         counts[shape] = [c.get(i, 0) for i in range(15)]
         assert counts[shape] == sorted(counts[shape])
     assert all(o <= b <= x for o, b, x in zip(counts["disc"], counts["ball"], counts["box"]))
+
+
+def _multi_scale_case(seed):
+    """Radii from 1e-4 to 1e6, so several coarser levels are needed."""
+    rnd = random.Random(seed)
+    points = [(i, rnd.uniform(-50, 50), rnd.uniform(-50, 50), float(i % 7)) for i in range(400)]
+    points += [(400 + i, 1.5, -2.5, 1.0) for i in range(60)]  # a hot spot of identical points
+    queries = []
+    for j in range(120):
+        r = 10.0 ** rnd.uniform(-4, 6)
+        queries.append((j, rnd.uniform(-60, 60), rnd.uniform(-60, 60), r))
+    queries.append((120, 1.5, -2.5, 1e-3))
+    return points, queries
+
+
+@pytest.mark.parametrize("options", [{}, {"max_cells_per_query": 4}, {"broadcast_rows": 0, "salts": 3, "max_cells_per_query": 9}])
+def test_wide_queries_resolve_over_levels(spark, options):
+    points, queries = _multi_scale_case(11)
+    pdf = spark.createDataFrame(points, "pid long, p0 double, p1 double, v double")
+    qdf = spark.createDataFrame(queries, "qid long, c0 double, c1 double, r double")
+    got = range_join(
+        pdf, qdf, point_coords=[F.col("p0"), F.col("p1")], center=[F.col("c0"), F.col("c1")],
+        radius=F.col("r"), shape="disc", distance_col=None, **options,
+    ).select("qid", "pid").collect()
+    pairs = [(r["qid"], r["pid"]) for r in got]
+    assert len(pairs) == len(set(pairs)), "a pair appeared twice"
+    assert set(pairs) == _brute([p[:3] for p in points], queries, "disc")
+
+
+@pytest.mark.parametrize("summarise", [True, False])
+@pytest.mark.parametrize("options", [{}, {"max_cells_per_query": 4}, {"bucket_width": 0.01, "broadcast_rows": 0}])
+def test_disc_answers_over_levels_match_brute_force(spark, summarise, options):
+    from georange.operators.answers import disc_count_avg
+
+    points, queries = _multi_scale_case(5)
+    pdf = spark.createDataFrame(points, "point_id long, x double, y double, update_in_days double")
+    qdf = spark.createDataFrame(queries, "query_id long, cx double, cy double, radius double")
+    got = {r["query_id"]: (r["count"], r["avg"]) for r in disc_count_avg(pdf, qdf, summarise=summarise, **options).collect()}
+    for qid, cx, cy, r in queries:
+        inside = [v for _, x, y, v in points if r > math.sqrt((x - cx) ** 2 + (y - cy) ** 2)]
+        n, avg = got[qid]
+        assert n == len(inside), qid
+        assert avg == pytest.approx(sum(inside) / len(inside) if inside else 0.0, rel=1e-9, abs=1e-9)
