@@ -138,6 +138,7 @@ def range_join(
     plan: dict | None = None,
     wide: str = "join",
     max_wide: int = 1000,
+    nested_loop_pairs: int = 50_000_000,
     _level: int = 0,
 ) -> DataFrame:
     """All (query, point) pairs satisfying the shape predicate.
@@ -164,7 +165,9 @@ def range_join(
     leaves them out, for callers that select them with :func:`is_wide` and
     answer them at their own coarser level.  ``max_wide`` is how many queries
     may stay wide when the width is chosen; each coarser level passes half of
-    its own wide count, which bounds the number of levels.
+    its own wide count, which bounds the number of levels.  Against a bounded
+    point table, wide queries are tested against every point instead when
+    that is at most ``nested_loop_pairs`` pairs.
     """
     if shape not in SHAPES:
         raise ValueError(f"shape must be one of {SHAPES}, got {shape!r}")
@@ -243,6 +246,13 @@ def range_join(
         joined = pts_b.join(narrow, on=bucket_names + ["_salt"], how="inner").drop("_salt")
     matched = joined.where(predicate()).drop(*bucket_names)
 
+    if wide_queries and wide == "join" and points_small and wide_queries * points_rows <= nested_loop_pairs:
+        # A few wide queries against a bounded dimension table: testing every
+        # pair is cheaper than another level, and the pair count is checked.
+        few = q.where(F.col("_cells") > max_cells_per_query).drop(*helper)
+        matched = matched.unionByName(few.join(F.broadcast(pts), on=predicate(), how="inner"))
+        wide_queries = 0
+
     if distance_col and shape != "box":
         matched = matched.withColumn(
             distance_col, euclidean_distance([F.col(c) for c in pcols], [F.col(c) for c in ccols])
@@ -261,7 +271,7 @@ def range_join(
                 bucket_dims=bucket_dims, max_cells_per_query=max_cells_per_query,
                 broadcast_rows=broadcast_rows, salts=salts, distance_col=distance_col,
                 small_points_rows=small_points_rows, points_rows=points_rows,
-                max_wide=min(max_wide, wide_queries // 2), _level=_level + 1,
+                max_wide=min(max_wide, wide_queries // 2), nested_loop_pairs=nested_loop_pairs, _level=_level + 1,
             )
         )
     return matched

@@ -14,23 +14,25 @@ def shared_root(spark: SparkSession) -> str:
 
     Every executor can read and write it, so lineage cuts, staging folders and
     streaming checkpoints go there.  The setting belongs to whoever launched the
-    session; it is only filled in (and then only for local runs) when missing.
+    session (or whoever called ``SparkContext.setCheckpointDir``); only a local
+    session without either gets a fresh folder of its own.  The key is a core
+    setting, fixed once the context runs, so it is read here and never set.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_KEY, None) or sc.getConf().get(CHECKPOINT_KEY, None)
     if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
+        root = sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"{CHECKPOINT_KEY} is not set; a shared folder is required on a cluster"
             )
         import tempfile
 
-        root = tempfile.mkdtemp(prefix="georange-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="georange-"))
+        root = sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 

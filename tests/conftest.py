@@ -36,7 +36,7 @@ def spark():
         .getOrCreate()
     )
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", f"{root}/checkpoints")
+        session.sparkContext.setCheckpointDir(f"{root}/checkpoints")
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
