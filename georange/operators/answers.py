@@ -9,7 +9,7 @@ null-coordinate filter pushed into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georange.functions.geometry import euclidean_distance
@@ -53,9 +53,16 @@ def bucket_inside_disc(buckets, center, radius: Column, width: float) -> Column:
 
 
 def _disc_aggregates(
-    points: DataFrame, queries: DataFrame, value: str | None, summarise: bool, join_options, level: int = 0
+    points: DataFrame,
+    queries: DataFrame,
+    value: str | None,
+    summarise: bool,
+    join_options,
+    level: int = 0,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
-    """Per query: matched points ``_n``, sum ``_s`` and count ``_m`` of clean measures.
+    """Per query: matched points ``_n``, sum ``_s`` and count ``_m`` of clean measures,
+    plus the sum of each ``extra`` per-point column under its own name.
 
     With ``summarise``, buckets lying wholly inside a disc are answered from
     per-bucket summaries (one partially aggregated pass over the points) and
@@ -65,7 +72,8 @@ def _disc_aggregates(
     boundary buckets plus one summary row per interior bucket.
     """
     v = _clean_measure(value) if value else F.lit(None).cast("double")
-    pts = points.select("x", "y", v.alias("_v"))
+    extra = extra or {}
+    pts = points.select("x", "y", v.alias("_v"), *[e.alias(name) for name, e in extra.items()])
     qsel = queries.select(
         "query_id", F.col("cx").alias("_qcx"), F.col("cy").alias("_qcy"), F.col("radius").alias("_qr")
     )
@@ -77,6 +85,8 @@ def _disc_aggregates(
         shape="disc", distance_col=None, keep_cell=keep, plan=plan, wide="exclude", **join_options,
     )
     sums = [F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"), F.count("_v").alias("_m")]
+    sums += [F.sum(name).alias(name) for name in extra]
+    resum = [F.sum(name).alias(name) for name in ("_n", "_s", "_m", *extra)]
     parts = pairs.groupBy("query_id").agg(*sums)
     if summarise and plan:
         h = plan["bucket_width"]
@@ -92,10 +102,8 @@ def _disc_aggregates(
         inner = cells.where(bucket_inside_disc([F.col("_b0"), F.col("_b1")], [F.col("_c0"), F.col("_c1")], F.col("_r"), h))
         from_summaries = inner.select("query_id", "_b0", "_b1").join(stats, on=["_b0", "_b1"], how="inner").groupBy(
             "query_id"
-        ).agg(F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_m").alias("_m"))
-        parts = parts.unionByName(from_summaries).groupBy("query_id").agg(
-            F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.sum("_m").alias("_m")
-        )
+        ).agg(*resum)
+        parts = parts.unionByName(from_summaries).groupBy("query_id").agg(*resum)
     if plan.get("wide_queries"):
         if level >= 64:
             raise RuntimeError("wide queries did not resolve into narrow levels")
@@ -107,7 +115,7 @@ def _disc_aggregates(
         # leave at most half of them wide, which bounds the number of levels.
         options = {key: v for key, v in join_options.items() if key != "bucket_width"}
         options["max_wide"] = min(options.get("max_wide", 1000), plan["wide_queries"] // 2)
-        parts = parts.unionByName(_disc_aggregates(points, coarse, value, summarise, options, level + 1))
+        parts = parts.unionByName(_disc_aggregates(points, coarse, value, summarise, options, level + 1, extra))
     return parts
 
 
@@ -201,6 +209,51 @@ def sampled_disc_counts(
     )
 
 
+def sampled_count_accuracy(
+    points: DataFrame,
+    queries: DataFrame,
+    fractions=(0.01, 0.02, 0.05, 0.1),
+    seed: int = 7,
+    tolerance: float = 0.1,
+    **join_options,
+) -> DataFrame:
+    """How well Bernoulli samples of the points estimate each workload's counts.
+
+    The samples are the ones :func:`sampled_disc_counts` draws (a hash of the
+    point id against the fraction), so they are nested: every fraction's sample
+    count is one more conditional sum in the same exact disc join, and all
+    fractions cost one pass.  Per workload and fraction: queries scored (those
+    with a non-empty exact range), mean relative error ``|estimate - exact| /
+    exact``, the share of those queries within ``tolerance``, mean absolute
+    error over all queries and how many non-empty queries the sample misses.
+    """
+    from georange.functions.draws import uniform
+
+    u = uniform(seed, "sample", F.col("point_id"))
+    names = {f: f"_f{i}" for i, f in enumerate(fractions)}
+    extra = {name: F.when(u < F.lit(float(f)), F.lit(1)).otherwise(F.lit(0)).cast("long") for f, name in names.items()}
+    agg = _disc_aggregates(points, queries, None, True, join_options, extra=extra)
+    per_query = queries.select("query_id", "workload").join(agg, on="query_id", how="left")
+    exact = F.coalesce(F.col("_n"), F.lit(0)).cast("double")
+    long_form = None
+    for f, name in names.items():
+        est = F.coalesce(F.col(name), F.lit(0)).cast("double") / F.lit(float(f))
+        rows = per_query.select("workload", F.lit(float(f)).alias("fraction"), exact.alias("_exact"), est.alias("_est"))
+        long_form = rows if long_form is None else long_form.unionByName(rows)
+    rel = F.abs(F.col("_est") - F.col("_exact")) / F.col("_exact")
+    scored = F.col("_exact") > 0
+    return long_form.groupBy("workload", "fraction").agg(
+        F.count(F.lit(1)).alias("queries"),
+        F.count(F.when(scored, F.lit(1))).alias("scored_queries"),
+        F.avg(F.when(scored, rel)).alias("mean_relative_error"),
+        (F.count(F.when(scored & (rel <= F.lit(tolerance)), F.lit(1))) / F.count(F.when(scored, F.lit(1)))).alias(
+            "share_within_tolerance"
+        ),
+        F.avg(F.abs(F.col("_est") - F.col("_exact"))).alias("mean_absolute_error"),
+        F.count(F.when(scored & (F.col("_est") == 0), F.lit(1))).alias("missed_queries"),
+    )
+
+
 def answer_lines(answers: DataFrame, columns=("cx", "cy", "radius", "count", "avg")) -> DataFrame:
     """``workload, query_id, line``: answers as comma-separated text, null printed as 'null'.
 

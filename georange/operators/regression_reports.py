@@ -174,3 +174,51 @@ def per_cluster_report(predicted: DataFrame, model_table: DataFrame, label: str)
         F.sqrt("_mse").alias("rmse"),
         F.when(F.col("_vy") > 0, F.lit(1.0) - F.col("_mse") / F.col("_vy")).alias("r2"),
     )
+
+
+def holdout_comparison(
+    df: DataFrame,
+    features: Sequence[str],
+    label: str,
+    weights=(0.9, 0.1),
+    seed: int = 12345,
+    k: int = 5,
+    kmeans_seed: int = 1,
+    reg: float = 0.3,
+    l1_ratio: float = 0.8,
+    key: str = "answer_id",
+) -> DataFrame:
+    """Hold-out error of the clustered regression next to one global elastic net.
+
+    Both models train on the same keyed training part and are scored on the
+    same held-out part, so the rows compare like with like: one row per model
+    (``global``: no intercept, as the single model is fitted; ``clustered``:
+    k-means then one model with intercept per cluster).  Fitting reads the
+    training part for one pass of sufficient statistics per model; scoring
+    is one aggregate over the held-out part.
+    """
+    from georange.operators.estimator import ClusteredRegression
+
+    parts = split_by_key(df, key, weights, seed)
+    train = parts.where(F.col("part") == "train").drop("part")
+    test = parts.where(F.col("part") == "test").drop("part")
+    stats = grouped_moments(parts.where(F.col("part") == "train"), "part", features, label)
+    if "train" not in stats:
+        raise ValueError("the training part is empty")
+    train_rows = int(stats["train"].n)
+    glob = solve_elastic_net(stats["train"], reg, l1_ratio, False)
+    scored_global = predict(test, features, glob.coefficients, glob.intercept)
+    model = ClusteredRegression(
+        inputCols=list(features), labelCol=label, k=k, seed=kmeans_seed, regParam=reg, elasticNetParam=l1_ratio
+    ).fit(train)
+    scored_clustered = model.transform(test)
+    out = None
+    for name, scored in (("global", scored_global), ("clustered", scored_clustered)):
+        m = regression_metrics(scored, label=label, with_rows=True).select(
+            F.lit(name).alias("model"),
+            F.lit(train_rows).cast("long").alias("train_rows"),
+            F.col("rows").alias("test_rows"),
+            "rmse", "mae", "r2",
+        )
+        out = m if out is None else out.unionByName(m)
+    return out

@@ -78,6 +78,15 @@ def sampled_disc_count_estimates(spark: SparkSession, folder: str, fraction: flo
     )
 
 
+def sampled_disc_count_accuracy(
+    spark: SparkSession, folder: str, fractions=(0.01, 0.02, 0.05, 0.1)
+) -> DataFrame:
+    """Error of sampled count estimates against exact counts, per points_ workload and sample fraction."""
+    points = read_table(spark, folder, "measured_points")
+    queries = planar_queries(read_table(spark, folder, "workload_lines"), "points_")
+    return answers.sampled_count_accuracy(points, queries, fractions=fractions)
+
+
 def workload_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Workload lines parsed into centre arrays and radii; invalid lines dropped."""
     return parse_workload(read_table(spark, folder, "workload_lines"))
@@ -390,6 +399,11 @@ def holdout_regression_report(spark: SparkSession, folder: str) -> DataFrame:
     return regression_reports.holdout_report(_answered(spark, folder), QUERY_FEATURES, "count")
 
 
+def clustered_vs_global_holdout(spark: SparkSession, folder: str) -> DataFrame:
+    """Hold-out RMSE, MAE and R^2 of the clustered regression and the global elastic net on one 90/10 split."""
+    return regression_reports.holdout_comparison(_answered(spark, folder), QUERY_FEATURES, "count")
+
+
 def clustered_model_fit(spark: SparkSession, folder: str) -> DataFrame:
     """k-means (k = 5) over [cx, cy, radius], then one elastic-net model per non-empty cluster."""
     model = ClusteredRegression(inputCols=QUERY_FEATURES, labelCol="count").fit(_answered(spark, folder))

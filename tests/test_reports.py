@@ -172,3 +172,47 @@ def test_validated_fit_chooses_the_lowest_validation_rmse(spark, data_dir):
     assert len(chosen) == 1
     assert chosen[0]["validation_rmse"] == min(r["validation_rmse"] for r in rows)
     assert chosen[0]["coefficients"] is not None and len(chosen[0]["coefficients"]) == 3
+
+
+def test_sample_accuracy_matches_brute_force(spark):
+    # Made-up points on a lattice plus a hot spot and an unusable row; two workloads.
+    pts = [(i, (i % 50) / 50.0, (i // 50) / 50.0) for i in range(2500)]
+    pts += [(5000 + i, 0.3, 0.3, ) for i in range(40)] + [(6000, None, 0.5)]
+    qs = [(1, "points_a", 0.3, 0.3, 0.2), (2, "points_a", 0.7, 0.7, 0.1), (3, "points_a", 9.0, 9.0, 0.1),
+          (4, "points_b", 0.5, 0.5, 0.3), (5, "points_b", 0.5, 0.5, 0.3), (6, "points_b", 0.1, 0.9, 0.05)]
+    pdf = spark.createDataFrame(pts, "point_id long, x double, y double")
+    qdf = spark.createDataFrame(qs, "query_id long, workload string, cx double, cy double, radius double")
+    fractions = (0.05, 0.2)
+    got = {(r["workload"], r["fraction"]): r for r in
+           answers.sampled_count_accuracy(pdf, qdf, fractions=fractions, seed=3).collect()}
+    for wl in ("points_a", "points_b"):
+        for f in fractions:
+            errs, abs_errs, missed = [], [], 0
+            for qid, w, cx, cy, r in qs:
+                if w != wl:
+                    continue
+                inside = [pid for pid, x, y in pts if x is not None and r > math.hypot(x - cx, y - cy)]
+                est = sum(1 for pid in inside if _u(3, "sample", pid) < f) / f
+                abs_errs.append(abs(est - len(inside)))
+                if inside:
+                    errs.append(abs(est - len(inside)) / len(inside))
+                    missed += est == 0
+            row = got[(wl, f)]
+            assert row["queries"] == len(abs_errs) and row["scored_queries"] == len(errs)
+            assert row["mean_relative_error"] == pytest.approx(sum(errs) / len(errs))
+            assert row["share_within_tolerance"] == pytest.approx(sum(e <= 0.1 for e in errs) / len(errs))
+            assert row["mean_absolute_error"] == pytest.approx(sum(abs_errs) / len(abs_errs))
+            assert row["missed_queries"] == missed
+
+
+def test_model_comparison_uses_one_split(spark, data_dir):
+    path = f"{data_dir}/sf0.01"
+    rows = {r["model"]: r for r in queries.clustered_vs_global_holdout(spark, path).collect()}
+    assert set(rows) == {"global", "clustered"}
+    report = queries.holdout_regression_report(spark, path).first()
+    g = rows["global"]
+    assert (g["train_rows"], g["test_rows"]) == (report["train_rows"], report["test_rows"])
+    assert g["rmse"] == pytest.approx(report["rmse"]) and g["r2"] == pytest.approx(report["r2"])
+    c = rows["clustered"]
+    assert (c["train_rows"], c["test_rows"]) == (g["train_rows"], g["test_rows"])
+    assert c["mae"] <= c["rmse"] + 1e-9
