@@ -59,8 +59,13 @@ def cells_in_disc(grid: DataFrame, queries: DataFrame, **join_options) -> DataFr
     keeps every cell with a corner inside, and the exact "any corner strictly
     inside" test follows.  Pairs come out unique, so no distinct is needed.
     """
-    join_options.setdefault("small_points_rows", GRID_BROADCAST_ROWS)
     shapes, pad, n_cells, most = cell_shapes(grid)
+    return _pairs_in_disc(shapes, pad, n_cells, most, queries, (), join_options)
+
+
+def _pairs_in_disc(shapes, pad, n_cells, most, queries, carry: Sequence[str], join_options) -> DataFrame:
+    """``query_id, cell_id`` and the ``carry`` columns of ``shapes`` for cells in each disc."""
+    join_options.setdefault("small_points_rows", GRID_BROADCAST_ROWS)
     join_options.setdefault("points_rows", n_cells)
     widen = pad * (1.0 + 1e-9) + 1e-12
     q = queries.select(
@@ -89,7 +94,7 @@ def cells_in_disc(grid: DataFrame, queries: DataFrame, **join_options) -> DataFr
             inside = term if inside is None else inside | term
     else:
         inside = F.exists("corners", corner_inside)
-    return pairs.where(inside).select("query_id", "cell_id")
+    return pairs.where(inside).select("query_id", "cell_id", *carry)
 
 
 def cell_disc_averages(
@@ -99,11 +104,25 @@ def cell_disc_averages(
 
     The average is null when no cell of the query has a mean (no cells, or only
     cells without non-null activity); ``cell_count`` counts cells either way.
+
+    Cell means are attached to the grid cells before the range join, so the
+    (query, cell) pairs carry them and go straight into a partial aggregate on
+    the query id: no pair is shuffled by cell, and a cell that a third of all
+    queries cover costs no more than any other.  The means are first cut down
+    to the grid's cells (at most one row per cell, as many as the counted grid),
+    which bounds what is broadcast.
     """
+    shapes, pad, n_cells, most = cell_shapes(grid)
     means = cell_means(activity, [measure]).select(
         F.col("square_id").alias("cell_id"), F.col(f"avg_{measure}").alias("_m")
     )
-    per_cell = cells_in_disc(grid, queries, **join_options).join(means, on="cell_id", how="left")
+    if n_cells <= GRID_BROADCAST_ROWS:
+        on_grid = means.join(F.broadcast(shapes.select("cell_id")), on="cell_id", how="inner")
+        shapes = shapes.join(F.broadcast(on_grid), on="cell_id", how="left")
+    else:
+        # Two per-cell tables, one row per cell each: a plain shuffle join.
+        shapes = shapes.join(means, on="cell_id", how="left")
+    per_cell = _pairs_in_disc(shapes, pad, n_cells, most, queries, ("_m",), join_options)
     agg = per_cell.groupBy("query_id").agg(
         F.count(F.lit(1)).alias("_cells"), F.avg("_m").alias("_avg")
     )
