@@ -99,8 +99,16 @@ def _disc_aggregates(
         cells = explode_query_cells(
             qsel, [F.col("_qcx"), F.col("_qcy")], F.col("_qr"), h, plan["bucket_dims"], plan["max_cells"]
         )
-        inner = cells.where(bucket_inside_disc([F.col("_b0"), F.col("_b1")], [F.col("_c0"), F.col("_c1")], F.col("_r"), h))
-        from_summaries = inner.select("query_id", "_b0", "_b1").join(stats, on=["_b0", "_b1"], how="inner").groupBy(
+        inner = cells.where(
+            bucket_inside_disc([F.col("_b0"), F.col("_b1")], [F.col("_c0"), F.col("_c1")], F.col("_r"), h)
+        ).select("query_id", "_b0", "_b1")
+        # Interior cells are a subset of the exploded cells, whose count the
+        # join has checked: within the budget they are broadcast and the
+        # bucket summaries stream past them; otherwise both sides shuffle on
+        # the bucket (one summary row per bucket; AQE splits a hot bucket).
+        if plan["exploded_rows"] <= plan["broadcast_rows"]:
+            inner = F.broadcast(inner)
+        from_summaries = inner.join(stats, on=["_b0", "_b1"], how="inner").groupBy(
             "query_id"
         ).agg(*resum)
         parts = parts.unionByName(from_summaries).groupBy("query_id").agg(*resum)

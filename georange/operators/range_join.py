@@ -223,7 +223,10 @@ def range_join(
         return (F.col("_r") > dist) if shape == "disc" else (dist <= F.col("_r"))
 
     if plan is not None:
-        plan.update(bucket_width=h, bucket_dims=k, max_cells=max_cells_per_query, wide_queries=wide_queries)
+        plan.update(
+            bucket_width=h, bucket_dims=k, max_cells=max_cells_per_query, wide_queries=wide_queries,
+            exploded_rows=narrow_rows, broadcast_rows=broadcast_rows,
+        )
     bucket_names = [f"_b{i}" for i in range(k)]
     narrow = q.where(F.col("_cells") <= max_cells_per_query)
     for i in range(k):
