@@ -25,6 +25,8 @@ from georange.functions.draws import choice_index, exponential, standard_normal,
 # Default hotspot rectangle (degrees) and radius modes of the standard workloads.
 DEFAULT_BOUNDS = ((9.05, 9.3), (45.35, 45.5))
 DEFAULT_MODES = (0.02, 0.04, 0.06)
+# Radius modes of the point workloads, in the scaled point units.
+POINT_MODES = (0.02, 0.08, 0.1)
 
 
 def require_within_extent(grid: DataFrame, bounds: Sequence[tuple[float, float]] = DEFAULT_BOUNDS) -> None:
@@ -40,6 +42,17 @@ def require_within_extent(grid: DataFrame, bounds: Sequence[tuple[float, float]]
         )
 
 
+def finite_extent(points: DataFrame, x: str = "x", y: str = "y") -> tuple[tuple[float, float], tuple[float, float]]:
+    """Least and greatest finite ``x`` and ``y`` of a point table (one aggregate)."""
+    from georange.functions.parsing import is_finite
+
+    usable = points.where(is_finite(F.col(x)) & is_finite(F.col(y)))
+    e = usable.agg(F.min(x).alias("x0"), F.max(x).alias("x1"), F.min(y).alias("y0"), F.max(y).alias("y1")).first()
+    if e is None or e["x0"] is None:
+        raise ValueError("the point table has no finite coordinates")
+    return (float(e["x0"]), float(e["x1"])), (float(e["y0"]), float(e["y1"]))
+
+
 def require_rows(grid: DataFrame) -> None:
     if not grid.limit(1).count():
         raise ValueError("the grid has no rows")

@@ -233,6 +233,12 @@ def range_join(
         narrow = narrow.withColumn(f"_b{i}", F.explode(F.sequence(F.col(f"_lo{i}"), F.col(f"_hi{i}"))))
     helper = [f"_lo{i}" for i in range(k)] + [f"_hi{i}" for i in range(k)] + ["_cells"]
     narrow = narrow.drop(*helper)
+    if shape != "box":
+        # About a fifth of a disc's bounding box lies outside the disc: drop
+        # the buckets whose nearest point is farther than the radius.
+        narrow = narrow.where(
+            bucket_may_reach([F.col(b) for b in bucket_names], [F.col(c) for c in ccols[:k]], F.col("_r"), h)
+        )
     if keep_cell is not None:
         narrow = narrow.where(keep_cell([F.col(b) for b in bucket_names], [F.col(c) for c in ccols[:k]], F.col("_r"), h))
     pts_b = pts
@@ -280,6 +286,23 @@ def range_join(
     return matched
 
 
+def bucket_may_reach(buckets: Sequence[Column], center: Sequence[Column], radius: Column, width: float) -> Column:
+    """False only when no point of the bucket can lie within ``radius`` of the centre.
+
+    The distance from the centre to the bucket's nearest point over the
+    bucketed dimensions is a lower bound of any point's full distance; a
+    margin far above rounding keeps every bucket a matching point floors into.
+    """
+    h = F.lit(float(width))
+    near = None
+    for b, c in zip(buckets, center):
+        lo, hi = b * h, (b + F.lit(1)) * h
+        gap = F.greatest(lo - c, c - hi, F.lit(0.0))
+        near = gap * gap if near is None else near + gap * gap
+    margin = F.lit(1e-9) * (F.lit(1.0) + radius + h + sum((F.abs(c) for c in center), F.lit(0.0)))
+    return F.sqrt(near) <= radius + margin
+
+
 def effective_max_cells(max_cells: int, k: int) -> int:
     """The bucket limit per query actually applied: at least ``3**k``.
 

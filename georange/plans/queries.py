@@ -560,6 +560,38 @@ def workload_stream_answers(spark: SparkSession, folder: str) -> DataFrame:
     return streams.workload_answers_table(spark, f"{root}/answers")
 
 
+def generated_point_workload_answers(spark: SparkSession, folder: str, n: int = 50_000, seed: int = 42) -> DataFrame:
+    """The four standard workloads of n queries, generated around hotspots inside the
+    measured points' extent, each query answered with the exact count and average
+    update lag of the points in its open disc.
+
+    Gaussian centres crowd around five hotspots, so many queries share the same
+    buckets: the plan that answers them is the same bucketed join, whose salted
+    shuffle (or broadcast of the checked query side) keeps hot buckets spread.
+    """
+    points = read_table(spark, folder, "measured_points")
+    bounds = generate.finite_extent(points)
+    spots = generate.hotspots(spark, 5, seed, bounds)
+    parts = [
+        generate.generate_workload(spark, name, n, seed, spots, modes=generate.POINT_MODES).select(
+            F.concat(F.lit("points_"), F.col("workload")).alias("workload"),
+            (F.col("query_id") + F.lit(i * n)).alias("query_id"),
+            F.col("query_id").alias("line_no"),
+            "cx", "cy", "radius",
+        )
+        for i, name in enumerate(generate.STANDARD_WORKLOADS)
+    ]
+    queries = parts[0]
+    for p in parts[1:]:
+        queries = queries.unionByName(p)
+    shared_root(spark)
+    queries = queries.checkpoint(eager=True)
+    answered = answers.disc_count_avg(points, queries)
+    return answered.select(
+        "workload", F.col("line_no").alias("query_id"), "cx", "cy", "radius", "count", "avg"
+    )
+
+
 def generated_cell_workload_answers(spark: SparkSession, folder: str, n: int = 50_000, seed: int = 42) -> DataFrame:
     """The four standard workloads of n queries, generated over the grid's area and
     answered with cell counts and equal-weight cell SMS means, in one plan."""

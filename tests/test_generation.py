@@ -64,3 +64,28 @@ def test_hotspots_outside_grid_stop_the_job(spark):
     with pytest.raises(ValueError):
         generate.require_within_extent(grid)
     generate.require_within_extent(grid, bounds=((0.1, 0.5), (0.2, 0.9)))
+
+
+def test_generated_point_workloads_answer_exactly(spark, data_dir):
+    import numpy as np
+
+    from georange.plans import queries
+
+    path = f"{data_dir}/sf0.001"
+    got = queries.generated_point_workload_answers(spark, path, n=60, seed=5).collect()
+    assert sorted({r["workload"] for r in got}) == ["points_gau_gau", "points_gau_uni", "points_uni_gau", "points_uni_uni"]
+    assert len(got) == 240
+    pts = spark.read.parquet(f"{path}/measured_points.parquet").select("x", "y", "update_in_days").collect()
+    xy = np.array([(p["x"], p["y"]) for p in pts], dtype=float)
+    v = np.array([np.nan if p["update_in_days"] is None else p["update_in_days"] for p in pts], dtype=float)
+    ok = np.isfinite(xy).all(axis=1)
+    for r in got:
+        d = np.sqrt(((xy[ok] - (r["cx"], r["cy"])) ** 2).sum(axis=1))
+        inside = r["radius"] > d
+        assert r["count"] == int(inside.sum()), r
+        vals = v[ok][inside]
+        vals = vals[~np.isnan(vals)]
+        if r["count"] == 0:
+            assert r["avg"] == 0.0
+        elif len(vals):
+            assert r["avg"] == pytest.approx(vals.mean(), rel=1e-9)
