@@ -15,6 +15,8 @@ Plan choice, by sizes that are checked, never assumed:
   workload).  When it is at most ``broadcast_rows`` rows it is broadcast, and
   the point table is streamed through a hash probe with no shuffle at all; the
   matches feed a partial aggregate in the same stage.
+* Otherwise the points are counted, and broadcast the other way round when
+  they are within the same budget (a huge workload over a small table).
 * Otherwise both sides are shuffled on the bucket ids plus a salt: points get
   ``salt = hash(coordinates) mod salts`` and every query cell is replicated once
   per salt, so even a bucket holding a third of all points is split over
@@ -245,6 +247,12 @@ def range_join(
     for i in range(k):
         pts_b = pts_b.withColumn(f"_b{i}", F.floor(F.col(pcols[i]) / hl))
 
+    if not points_small and narrow_rows > broadcast_rows:
+        # The query side is over its budget; one count of the points decides
+        # whether they can be broadcast the other way round instead.
+        if points_rows is None:
+            points_rows = pts.count()
+        points_small = points_rows <= broadcast_rows
     if points_small:
         joined = narrow.join(F.broadcast(pts_b), on=bucket_names, how="inner")
     elif narrow_rows <= broadcast_rows:
