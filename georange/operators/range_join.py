@@ -15,8 +15,11 @@ Plan choice, by sizes that are checked, never assumed:
   workload).  When it is at most ``broadcast_rows`` rows it is broadcast, and
   the point table is streamed through a hash probe with no shuffle at all; the
   matches feed a partial aggregate in the same stage.
-* Otherwise the points are counted, and broadcast the other way round when
-  they are within the same budget (a huge workload over a small table).
+* When the exploded query side is large (over ``count_points_above`` rows or
+  over the budget) the points are counted once; when they are within the
+  budget and fewer than the query cells they are broadcast instead and the
+  query cells stream through them in parallel (a huge workload over a small
+  table), with the width chosen again for that direction.
 * Otherwise both sides are shuffled on the bucket ids plus a salt: points get
   ``salt = hash(coordinates) mod salts`` and every query cell is replicated once
   per salt, so even a bucket holding a third of all points is split over
@@ -141,6 +144,7 @@ def range_join(
     wide: str = "join",
     max_wide: int = 1000,
     nested_loop_pairs: int = 50_000_000,
+    count_points_above: int = 1_000_000,
     _level: int = 0,
 ) -> DataFrame:
     """All (query, point) pairs satisfying the shape predicate.
@@ -209,6 +213,19 @@ def range_join(
         _, narrow_rows, wide_queries = _plan_widths(q, ccols, k, [h], max_cells_per_query)[0]
     else:
         h, narrow_rows, wide_queries = choose_bucket_width(q, ccols, k, max_cells_per_query, budget, max_wide=max_wide)
+    if not points_small and (narrow_rows > broadcast_rows or narrow_rows > count_points_above):
+        # A large exploded query side: one count of the points decides which
+        # side to broadcast.  Points within the budget and fewer than the
+        # query cells are broadcast and the query cells stream in parallel;
+        # the width is then chosen again, free of the broadcast budget.
+        if points_rows is None:
+            points_rows = pts.count()
+        if points_rows <= broadcast_rows and (narrow_rows > broadcast_rows or points_rows < narrow_rows):
+            points_small = True
+            if not (bucket_width and _level == 0):
+                h, narrow_rows, wide_queries = choose_bucket_width(
+                    q, ccols, k, max_cells_per_query, None, max_wide=max_wide
+                )
     hl = F.lit(float(h))
     for i in range(k):
         lo, hi = _cell_span(F.col(ccols[i]), F.col("_r"), h)
@@ -247,12 +264,6 @@ def range_join(
     for i in range(k):
         pts_b = pts_b.withColumn(f"_b{i}", F.floor(F.col(pcols[i]) / hl))
 
-    if not points_small and narrow_rows > broadcast_rows:
-        # The query side is over its budget; one count of the points decides
-        # whether they can be broadcast the other way round instead.
-        if points_rows is None:
-            points_rows = pts.count()
-        points_small = points_rows <= broadcast_rows
     if points_small:
         joined = narrow.join(F.broadcast(pts_b), on=bucket_names, how="inner")
     elif narrow_rows <= broadcast_rows:
@@ -288,7 +299,8 @@ def range_join(
                 bucket_dims=bucket_dims, max_cells_per_query=max_cells_per_query,
                 broadcast_rows=broadcast_rows, salts=salts, distance_col=distance_col,
                 small_points_rows=small_points_rows, points_rows=points_rows,
-                max_wide=min(max_wide, wide_queries // 2), nested_loop_pairs=nested_loop_pairs, _level=_level + 1,
+                max_wide=min(max_wide, wide_queries // 2), nested_loop_pairs=nested_loop_pairs,
+                count_points_above=count_points_above, _level=_level + 1,
             )
         )
     return matched

@@ -54,7 +54,7 @@ def _random_case(seed, d, n_points=300, n_queries=40):
 @pytest.mark.parametrize(
     "options",
     [{}, {"bucket_width": 0.013}, {"bucket_width": 0.5}, {"broadcast_rows": 0, "salts": 4},
-     {"max_cells_per_query": 2}, {"small_points_rows": 10_000}],
+     {"max_cells_per_query": 2}, {"small_points_rows": 10_000}, {"count_points_above": 0}],
 )
 def test_bucketed_join_matches_nested_loop(spark, shape, d, options):
     points, queries = _random_case(7 * d + len(shape), d)
@@ -98,7 +98,8 @@ def _multi_scale_case(seed):
     return points, queries
 
 
-@pytest.mark.parametrize("options", [{}, {"max_cells_per_query": 4}, {"broadcast_rows": 0, "salts": 3, "max_cells_per_query": 9}])
+@pytest.mark.parametrize("options", [{}, {"max_cells_per_query": 4}, {"broadcast_rows": 0, "salts": 3, "max_cells_per_query": 9},
+                                     {"count_points_above": 0, "max_cells_per_query": 4}])
 def test_wide_queries_resolve_over_levels(spark, options):
     points, queries = _multi_scale_case(11)
     pdf = spark.createDataFrame(points, "pid long, p0 double, p1 double, v double")
@@ -113,7 +114,8 @@ def test_wide_queries_resolve_over_levels(spark, options):
 
 
 @pytest.mark.parametrize("summarise", [True, False])
-@pytest.mark.parametrize("options", [{}, {"max_cells_per_query": 4}, {"bucket_width": 0.01, "broadcast_rows": 0}])
+@pytest.mark.parametrize("options", [{}, {"max_cells_per_query": 4}, {"bucket_width": 0.01, "broadcast_rows": 0},
+                                     {"count_points_above": 0}])
 def test_disc_answers_over_levels_match_brute_force(spark, summarise, options):
     from georange.operators.answers import disc_count_avg
 
