@@ -79,6 +79,10 @@ def _disc_aggregates(
     )
     plan: dict = {}
     keep = (lambda b, c, r, h: ~bucket_inside_disc(b, c, r, h)) if summarise else None
+    if summarise:
+        # Interior buckets cost one summary row each, so finer buckets pay
+        # off: only the boundary band is tested point by point.
+        join_options = {"cells_per_query": 256, **join_options}
     pairs = range_join(
         pts, qsel,
         point_coords=[F.col("x"), F.col("y")], center=[F.col("_qcx"), F.col("_qcy")], radius=F.col("_qr"),

@@ -145,6 +145,7 @@ def range_join(
     max_wide: int = 1000,
     nested_loop_pairs: int = 50_000_000,
     count_points_above: int = 1_000_000,
+    cells_per_query: int = 64,
     _level: int = 0,
 ) -> DataFrame:
     """All (query, point) pairs satisfying the shape predicate.
@@ -170,7 +171,9 @@ def range_join(
     ``wide="join"`` joins wide queries at coarser levels; ``wide="exclude"``
     leaves them out, for callers that select them with :func:`is_wide` and
     answer them at their own coarser level.  ``max_wide`` is how many queries
-    may stay wide when the width is chosen; each coarser level passes half of
+    may stay wide when the width is chosen, and ``cells_per_query`` how many
+    buckets per query the width may cost when the query cells stream rather
+    than being broadcast; each coarser level passes half of
     its own wide count, which bounds the number of levels.  Against a bounded
     point table, wide queries are tested against every point instead when
     that is at most ``nested_loop_pairs`` pairs.
@@ -212,7 +215,9 @@ def range_join(
         h = float(bucket_width)
         _, narrow_rows, wide_queries = _plan_widths(q, ccols, k, [h], max_cells_per_query)[0]
     else:
-        h, narrow_rows, wide_queries = choose_bucket_width(q, ccols, k, max_cells_per_query, budget, max_wide=max_wide)
+        h, narrow_rows, wide_queries = choose_bucket_width(
+            q, ccols, k, max_cells_per_query, budget, max_wide=max_wide, cells_per_query=cells_per_query
+        )
     if not points_small and (narrow_rows > broadcast_rows or narrow_rows > count_points_above):
         # A large exploded query side: one count of the points decides which
         # side to broadcast.  Points within the budget and fewer than the
@@ -224,7 +229,7 @@ def range_join(
             points_small = True
             if not (bucket_width and _level == 0):
                 h, narrow_rows, wide_queries = choose_bucket_width(
-                    q, ccols, k, max_cells_per_query, None, max_wide=max_wide
+                    q, ccols, k, max_cells_per_query, None, max_wide=max_wide, cells_per_query=cells_per_query
                 )
     hl = F.lit(float(h))
     for i in range(k):
@@ -300,7 +305,7 @@ def range_join(
                 broadcast_rows=broadcast_rows, salts=salts, distance_col=distance_col,
                 small_points_rows=small_points_rows, points_rows=points_rows,
                 max_wide=min(max_wide, wide_queries // 2), nested_loop_pairs=nested_loop_pairs,
-                count_points_above=count_points_above, _level=_level + 1,
+                count_points_above=count_points_above, cells_per_query=cells_per_query, _level=_level + 1,
             )
         )
     return matched
