@@ -89,3 +89,34 @@ def test_generated_point_workloads_answer_exactly(spark, data_dir):
             assert r["avg"] == 0.0
         elif len(vals):
             assert r["avg"] == pytest.approx(vals.mean(), rel=1e-9)
+
+
+def test_generated_cell_workloads_answer_exactly(spark, data_dir):
+    import numpy as np
+
+    from georange.plans import queries
+
+    path = f"{data_dir}/sf0.001"
+    got = queries.generated_cell_workload_answers(spark, path, n=40, seed=9).collect()
+    assert len(got) == 160
+    grid = spark.read.parquet(f"{path}/grid_cells.parquet").collect()
+    corners: dict = {}
+    for g in grid:
+        if g["x"] is not None and g["y"] is not None:
+            corners.setdefault(g["cell_id"], []).append((g["x"], g["y"]))
+    sums: dict = {}
+    for a in spark.read.parquet(f"{path}/activity.parquet").select("square_id", "smsin").collect():
+        if a["smsin"] is not None:
+            s = sums.setdefault(a["square_id"], [0.0, 0])
+            s[0] += a["smsin"]
+            s[1] += 1
+    means = {k: v[0] / v[1] for k, v in sums.items()}
+    ids = sorted(corners)
+    for r in got:
+        inside = [c for c in ids if any(r["radius"] > np.hypot(x - r["cx"], y - r["cy"]) for x, y in corners[c])]
+        assert r["cell_count"] == len(inside), r
+        vals = [means[c] for c in inside if c in means]
+        if vals:
+            assert r["avg_smsin"] == pytest.approx(sum(vals) / len(vals), rel=1e-9)
+        else:
+            assert r["avg_smsin"] is None

@@ -216,3 +216,35 @@ def test_model_comparison_uses_one_split(spark, data_dir):
     c = rows["clustered"]
     assert (c["train_rows"], c["test_rows"]) == (g["train_rows"], g["test_rows"])
     assert c["mae"] <= c["rmse"] + 1e-9
+
+
+def test_incidents_to_estimates_answers_exactly(spark, data_dir):
+    path = f"{data_dir}/sf0.001"
+    points = queries.incident_point_preparation(spark, path).select("x", "y", "update_in_days").collect()
+    got = queries.incidents_to_estimates(spark, path).collect()
+    assert got
+    for r in got:
+        inside = [p for p in points if r["radius"] > math.hypot(p["x"] - r["cx"], p["y"] - r["cy"])]
+        assert r["count"] == len(inside), r
+        lags = [p["update_in_days"] for p in inside if p["update_in_days"] is not None]
+        if not inside:
+            assert r["avg"] == 0.0
+        elif lags:
+            assert r["avg"] == pytest.approx(sum(lags) / len(lags), rel=1e-9)
+        assert r["estimate"] is not None and math.isfinite(r["estimate"])
+        assert 0 <= r["cluster"] < 5
+
+
+def test_category_counts_cover_every_coded_incident(spark, data_dir):
+    path = f"{data_dir}/odd"
+    counts = queries.incident_category_cluster_counts(spark, path).collect()
+    coded = queries.incident_feature_zscores(spark, path).count()
+    assert sum(r["count"] for r in counts) == coded
+    assert len({r["cluster"] for r in counts}) <= 5
+
+
+def test_standardised_sweep_keeps_its_rows(spark, data_dir):
+    rows = sorted(queries.incident_category_clustering(spark, f"{data_dir}/sf0.01").collect(), key=lambda r: r["k"])
+    assert [r["k"] for r in rows] == list(range(30, 101, 10))
+    assert len({r["rows"] for r in rows}) == 1
+    assert all(0 <= r["mean_distance"] <= math.sqrt(r["wssse"] / r["rows"]) + 1e-9 for r in rows)
