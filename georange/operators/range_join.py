@@ -15,11 +15,12 @@ Plan choice, by sizes that are checked, never assumed:
   workload).  When it is at most ``broadcast_rows`` rows it is broadcast, and
   the point table is streamed through a hash probe with no shuffle at all; the
   matches feed a partial aggregate in the same stage.
-* When the exploded query side is large (over ``count_points_above`` rows or
-  over the budget) the points are counted once; when they are within the
-  budget and fewer than the query cells they are broadcast instead and the
-  query cells stream through them in parallel (a huge workload over a small
-  table), with the width chosen again for that direction.
+* When the exploded query side is over the budget, or over
+  ``count_points_above`` rows while the points are too few partitions to
+  occupy the cluster's task slots, the points are counted once; when they are
+  within the budget and fewer than the query cells they are broadcast instead
+  and the query cells stream through them in parallel (a huge workload over a
+  small table), with the width chosen again for that direction.
 * Otherwise both sides are shuffled on the bucket ids plus a salt: points get
   ``salt = hash(coordinates) mod salts`` and every query cell is replicated once
   per salt, so even a bucket holding a third of all points is split over
@@ -218,11 +219,16 @@ def range_join(
         h, narrow_rows, wide_queries = choose_bucket_width(
             q, ccols, k, max_cells_per_query, budget, max_wide=max_wide, cells_per_query=cells_per_query
         )
-    if not points_small and (narrow_rows > broadcast_rows or narrow_rows > count_points_above):
+    over_budget = narrow_rows > broadcast_rows
+    if not points_small and (over_budget or (narrow_rows > count_points_above and _cannot_fill_slots(pts))):
         # A large exploded query side: one count of the points decides which
         # side to broadcast.  Points within the budget and fewer than the
         # query cells are broadcast and the query cells stream in parallel;
-        # the width is then chosen again, free of the broadcast budget.
+        # the width is then chosen again, free of the broadcast budget.  Under
+        # the budget the count is only taken when the points are too few
+        # partitions to occupy the cluster's task slots (a small table), so a
+        # large point table is never scanned just to learn that it is large;
+        # over the budget it replaces a salted shuffle of the whole table.
         if points_rows is None:
             points_rows = pts.count()
         if points_rows <= broadcast_rows and (narrow_rows > broadcast_rows or points_rows < narrow_rows):
@@ -311,6 +317,16 @@ def range_join(
     return matched
 
 
+def _cannot_fill_slots(df: DataFrame) -> bool:
+    """True when ``df`` has no more partitions than the cluster has task slots.
+
+    Streaming such a side through a broadcast would leave cores idle; it is
+    also a table small enough that counting it is cheap.  Only the partitions
+    are planned; no job runs.
+    """
+    return df.rdd.getNumPartitions() <= df.sparkSession.sparkContext.defaultParallelism
+
+
 def bucket_may_reach(buckets: Sequence[Column], center: Sequence[Column], radius: Column, width: float) -> Column:
     """False only when no point of the bucket can lie within ``radius`` of the centre.
 
