@@ -321,8 +321,10 @@ def _cannot_fill_slots(df: DataFrame) -> bool:
     """True when ``df`` has no more partitions than the cluster has task slots.
 
     Streaming such a side through a broadcast would leave cores idle; it is
-    also a table small enough that counting it is cheap.  Only the partitions
-    are planned; no job runs.
+    also a table small enough that counting it is cheap.  For a side read
+    straight from files only the scan's partitions are planned and no job
+    runs; under adaptive execution a side that ends in a shuffle has that
+    shuffle run first.
     """
     return df.rdd.getNumPartitions() <= df.sparkSession.sparkContext.defaultParallelism
 
