@@ -247,11 +247,17 @@ def sampled_count_accuracy(
     agg = _disc_aggregates(points, queries, None, True, join_options, extra=extra)
     per_query = queries.select("query_id", "workload").join(agg, on="query_id", how="left")
     exact = F.coalesce(F.col("_n"), F.lit(0)).cast("double")
-    long_form = None
-    for f, name in names.items():
-        est = F.coalesce(F.col(name), F.lit(0)).cast("double") / F.lit(float(f))
-        rows = per_query.select("workload", F.lit(float(f)).alias("fraction"), exact.alias("_exact"), est.alias("_est"))
-        long_form = rows if long_form is None else long_form.unionByName(rows)
+    # One row per (query, fraction) from a single pass over the answers.
+    per_fraction = F.explode(F.array(*[
+        F.struct(
+            F.lit(float(f)).alias("fraction"),
+            (F.coalesce(F.col(name), F.lit(0)).cast("double") / F.lit(float(f))).alias("_est"),
+        )
+        for f, name in names.items()
+    ]))
+    long_form = per_query.select("workload", exact.alias("_exact"), per_fraction.alias("_p")).select(
+        "workload", "_p.fraction", "_exact", "_p._est"
+    )
     rel = F.abs(F.col("_est") - F.col("_exact")) / F.col("_exact")
     scored = F.col("_exact") > 0
     return long_form.groupBy("workload", "fraction").agg(
