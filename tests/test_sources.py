@@ -86,3 +86,14 @@ def test_uncommitted_destination_is_not_overwritten(spark, workdir):
     with pytest.raises(RuntimeError):
         sinks.write_table(spark.range(3), f"{workdir}/half")
     assert open(f"{workdir}/half/part-0").read() == "partial"
+
+
+def test_shared_root_is_read_not_set(spark):
+    from georange.session import CHECKPOINT_KEY, scratch_path, shared_root
+
+    before = spark.conf.get(CHECKPOINT_KEY, None)
+    root = shared_root(spark)
+    assert root and spark.sparkContext.getCheckpointDir() is not None
+    assert spark.conf.get(CHECKPOINT_KEY, None) == before
+    a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
+    assert a != b and a.startswith(root) and b.startswith(root)
