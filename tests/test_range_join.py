@@ -128,3 +128,32 @@ def test_disc_answers_over_levels_match_brute_force(spark, summarise, options):
         n, avg = got[qid]
         assert n == len(inside), qid
         assert avg == pytest.approx(sum(inside) / len(inside) if inside else 0.0, rel=1e-9, abs=1e-9)
+
+
+def test_random_plan_options_match_nested_loop(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    options = st.fixed_dictionaries({}, optional={
+        "bucket_width": st.floats(min_value=0.003, max_value=2.0),
+        "broadcast_rows": st.sampled_from([0, 50, 4_000_000]),
+        "salts": st.integers(min_value=1, max_value=5),
+        "max_cells_per_query": st.sampled_from([1, 9, 64, 1024]),
+        "count_points_above": st.sampled_from([0, 1_000_000]),
+    })
+
+    @settings(max_examples=8, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+    @given(seed=st.integers(min_value=0, max_value=10_000), shape=st.sampled_from(["disc", "ball", "box"]), opts=options)
+    def check(seed, shape, opts):
+        points, queries = _random_case(seed, 2, n_points=120, n_queries=15)
+        pdf = spark.createDataFrame(points, "pid long, p0 double, p1 double")
+        qdf = spark.createDataFrame(queries, "qid long, c0 double, c1 double, r double")
+        got = range_join(
+            pdf, qdf, point_coords=[F.col("p0"), F.col("p1")], center=[F.col("c0"), F.col("c1")],
+            radius=F.col("r"), shape=shape, distance_col=None, **opts,
+        ).select("qid", "pid").collect()
+        pairs = [(r["qid"], r["pid"]) for r in got]
+        assert len(pairs) == len(set(pairs))
+        assert set(pairs) == _brute(points, queries, shape)
+
+    check()
