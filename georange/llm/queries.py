@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from georange.llm.byte_bpe import decode_column, encode_texts, read_ranks
 from georange.llm.decontamination import find_benchmark_text
 from georange.llm.hilbert_shards import assign_shards
+from georange.llm.language_model import train
 from georange.llm.nearest import largest_inner_products
 from georange.llm.warc import read_captures, write_archives
 from georange.session import scratch_path
@@ -80,3 +81,16 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.col("response.type").alias("record_type"),
         F.when(refers != "", refers).cast("long").alias("refers_to"),
     )
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document by a language model of nine tenths of the corpus.
+
+    The other tenth, chosen by a checksum of the id (a null id counts as an empty
+    one), is held out to judge the model against add-0.1 unigram counts.
+    """
+    held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
+    docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
+    model = train(docs.where(~F.col("held_out")).select("text"), scratch_path(spark, "language-model"))
+    scored = docs.select("doc_id", "held_out", model.score_column(F.col("text")).alias("s"))
+    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
