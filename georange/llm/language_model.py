@@ -10,11 +10,8 @@ after each text.  Null texts are empty and have the end token alone.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georange.llm import packets
+from georange.llm.shared_arrays import dealt, find, key_bucket, load, look_up, new_folder, save
 from georange.llm.words import grams_at, slices, split_words
 
 _BEGIN, _END = np.uint64(1), np.uint64(2)
@@ -49,10 +47,6 @@ def _gram_bucket(first: np.ndarray, second: np.ndarray, buckets: int) -> np.ndar
     return ((first >> np.uint64(33)) + spread) % np.uint64(buckets)
 
 
-def _word_bucket(words: np.ndarray, buckets: int) -> np.ndarray:
-    return (words >> np.uint64(33)) % np.uint64(buckets)
-
-
 def _summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, list[np.ndarray]]:
     """Distinct keys in order, with the sums of their values."""
     order = np.argsort(keys)
@@ -61,27 +55,6 @@ def _summed(keys: np.ndarray, values: list[np.ndarray]) -> tuple[np.ndarray, lis
     return keys[first], [np.add.reduceat(v[order], first) if len(first) else v for v in values]
 
 
-def _save(folder: str, name: str, array: np.ndarray) -> None:
-    """Write whole files only: a task that runs again replaces its own."""
-    path = os.path.join(folder, f"{name}-{uuid.uuid4().hex}")
-    with open(path, "wb") as f:
-        np.save(f, array)
-    os.replace(path, os.path.join(folder, f"{name}.npy"))
-
-
-@lru_cache(maxsize=100_000)
-def _load(path: str) -> np.ndarray:
-    return np.load(path, mmap_mode="r")
-
-
-def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which wanted keys exist, and where."""
-    if not len(keys):
-        return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return keys[at] == wanted, at
-
-
 def discounts(once: int, twice: int, thrice: int, four: int) -> tuple[float, float, float]:
     """What to take off counts of 1, 2 and more, from how many counts are 1, 2, 3 and 4.
 
@@ -108,24 +81,12 @@ class KneserNey:
     word_discounts: tuple[float, float, float]
     word_rest: float
 
-    def _word_rows(self, words: np.ndarray) -> np.ndarray:
-        """count, distinct predecessors, and successors seen once, twice and more; a row of zeros for unknown words."""
-        out = np.zeros((len(words), 5))
-        for own, rows in self._dealt(_word_bucket(words, self.buckets)):
-            known, at = _find(_load(f"{self.folder}/words-{own}.npy"), words[rows])
-            out[rows[known]] = _load(f"{self.folder}/word-counts-{own}.npy")[at[known]]
-        return out
-
-    def _dealt(self, bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        order = np.argsort(bucket.astype(np.uint32), kind="stable")
-        edges = np.flatnonzero(np.diff(bucket[order])) + 1
-        return ((int(bucket[rows[0]]), rows) for rows in np.split(order, edges) if len(rows))
-
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text: tokens, known tokens, add-0.1 unigram score and model score, both as log10."""
         tokens, before, starts = _tokens(texts)
         words, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        rows = self._word_rows(words)
+        # count, distinct predecessors, and successors seen once, twice and more
+        rows = look_up(self.folder, "words", self.buckets, words, 5).astype(np.float64)
         own, context = rows[place[: len(tokens)]], rows[place[len(tokens) :]]
         base = np.log10((own[:, 0] + 0.1) / (self.tokens + 0.1 * (self.words + 1)))
         lower = self.word_rest / (self.words + 1)
@@ -133,12 +94,12 @@ class KneserNey:
             lower = lower + self._discounted(own[:, 1], self.word_discounts) / self.bigrams
         followed = context[:, 0]
         rest = context[:, 2:] @ np.array(self.bigram_discounts)
-        counts = np.zeros(len(tokens))
         grams, first, place = np.unique(grams_at(np.stack([before, tokens], 1).ravel(), np.arange(0, 2 * len(tokens), 2), 2), return_index=True, return_inverse=True)
         found = np.zeros(len(grams))
-        for bucket, at in self._dealt(_gram_bucket(before[first], tokens[first], self.buckets)):
-            known, where = _find(_load(f"{self.folder}/grams-{bucket}.npy"), grams[at])
-            found[at[known]] = _load(f"{self.folder}/gram-counts-{bucket}.npy")[where[known]]
+        for bucket, at in dealt(_gram_bucket(before[first], tokens[first], self.buckets)):
+            known, where = find(load(self.folder, f"grams-{bucket}"), grams[at])
+            if known.any():
+                found[at[known]] = load(self.folder, f"gram-counts-{bucket}")[where[known]]
         counts = found[place]
         seen = followed > 0
         chance = np.where(seen, (self._discounted(counts, self.bigram_discounts) + rest * lower) / np.maximum(followed, 1), lower)
@@ -168,10 +129,7 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> KneserNey:
     The folder must be one that the driver and all workers can open as a local
     path (a mount of shared storage).  It is made here and must not exist.
     """
-    path = folder.removeprefix("file://").removeprefix("file:")
-    if "://" in path:
-        raise ValueError(f"the model's arrays are memory-mapped and need a mounted folder, not {folder}")
-    os.makedirs(path)
+    path = new_folder(folder)
     buckets = packets.bucket_count(docs)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,22 +154,22 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> KneserNey:
         first, second, n = _pairs(columns[0], columns[1], columns[2].astype(np.int64))
         keys = grams_at(np.stack([first, second], 1).ravel(), np.arange(0, 2 * len(first), 2), 2)
         order = np.argsort(keys)
-        _save(path, f"grams-{bucket}", keys[order])
-        _save(path, f"gram-counts-{bucket}", n[order].astype(np.float32))
+        save(path, f"grams-{bucket}", keys[order])
+        save(path, f"gram-counts-{bucket}", n[order].astype(np.float32))
         one = np.ones(len(n), np.int64)
         after, (count, predecessors) = _summed(second, [n, one])
         leading, (texts, *successors) = _summed(first, [(first == _BEGIN) * n, (n == 1) * one, (n == 2) * one, (n > 2) * one])
         none = lambda k: np.zeros(len(k), np.int64)
         columns = [np.concatenate(x) for x in zip([after, count, predecessors, *[none(after)] * 3], [leading, texts, none(leading), *successors])]
         words, sums = _summed(columns[0], columns[1:])
-        yield packets.pack(_word_bucket(words, buckets), [words, *sums])
+        yield packets.pack(key_bucket(words, buckets), [words, *sums])
 
     def keep_words(bucket: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
         words, sums = _summed(columns[0], columns[1:])
         begin = words == _BEGIN  # precedes each text's first token and is none itself
         table = np.stack(sums, 1).astype(np.float64)
-        _save(path, f"words-{bucket}", words)
-        _save(path, f"word-counts-{bucket}", table)
+        save(path, f"words-{bucket}", words)
+        save(path, f"words-values-{bucket}", table)
         kinds = [int((sums[1] == i).sum()) for i in (1, 2, 3, 4)]
         yield pa.RecordBatch.from_pylist([dict(zip("abcdefg", [int(sums[0][~begin].sum()), int((~begin).sum()), int(sums[1].sum()), *kinds]))])
 
@@ -224,14 +182,8 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> KneserNey:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for bucket in batch.column(0).to_pylist():
-                name = f"{path}/gram-counts-{bucket}.npy"
-                if not os.path.exists(name):  # no bigram fell into this bucket
-                    for own in ("grams", "gram-counts"):
-                        _save(path, f"{own}-{bucket}", np.zeros(0, np.uint64))
-                if not os.path.exists(f"{path}/words-{bucket}.npy"):
-                    _save(path, f"words-{bucket}", np.zeros(0, np.uint64))
-                    _save(path, f"word-counts-{bucket}", np.zeros((0, 5)))
-                n = np.bincount(np.minimum(np.load(name, mmap_mode="r"), 5).astype(np.int64), minlength=6)
+                counts = load(path, f"gram-counts-{bucket}")
+                n = np.bincount(np.minimum([] if counts is None else counts, 5).astype(np.int64), minlength=6)
                 yield pa.RecordBatch.from_pylist([{c: int(n[i + 1]) for i, c in enumerate("abcd")}])
 
     each = docs.sparkSession.range(0, buckets, 1, min(buckets, 200)).mapInArrow(tally, "a bigint, b bigint, c bigint, d bigint")

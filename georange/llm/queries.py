@@ -12,6 +12,7 @@ from georange.llm.decontamination import find_benchmark_text
 from georange.llm.hilbert_shards import assign_shards
 from georange.llm.language_model import train
 from georange.llm.nearest import largest_inner_products
+from georange.llm.similar_sets import group_similar
 from georange.llm.warc import read_captures, write_archives
 from georange.session import scratch_path
 
@@ -94,3 +95,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     model = train(docs.where(~F.col("held_out")).select("text"), scratch_path(spark, "language-model"))
     scored = docs.select("doc_id", "held_out", model.score_column(F.col("text")).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    grouped = group_similar(_table(spark, folder, "documents").select("doc_id", "text"))
+    return grouped.select("doc_id", "similar.n_shingles", "similar.component_id")
