@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from georange.llm.byte_bpe import decode_column, encode_texts, read_ranks
 from georange.llm.decontamination import find_benchmark_text
 from georange.llm.hilbert_shards import assign_shards
+from georange.llm.language_id import identify_languages, learn_words
 from georange.llm.language_model import train
 from georange.llm.nearest import largest_inner_products
+from georange.llm.quality import co_train
+from georange.llm.repeated_passages import find_passages
 from georange.llm.similar_sets import group_similar
 from georange.llm.warc import read_captures, write_archives
 from georange.session import scratch_path
@@ -21,6 +24,13 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``docs`` with a struct column quality; labels of low quality and of toxic text both count as bad."""
+    label = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    model = co_train(docs, labels.select("doc_id", label.cast("double").alias("label")), ["lang", "source", "n_chars"])
+    return docs.withColumn("quality", model.score_column(F.col("text")))
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """Which words of every document occur in benchmark items, ten or more in a row."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -101,3 +111,26 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     grouped = group_similar(_table(spark, folder, "documents").select("doc_id", "text"))
     return grouped.select("doc_id", "similar.n_shingles", "similar.component_id")
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 words or more that a document shares with an earlier one."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    ids = docs.select("row", "doc_id")
+    found = find_passages(docs, "row").join(ids, "row")
+    sources = ids.select(F.col("row").alias("source_row"), F.col("doc_id").alias("source_doc_id"))
+    return found.join(sources, "source_row").select(
+        "doc_id", "source_doc_id", "first_word", "last_word", "source_first", "source_last", "similarity"
+    )
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance that each document is good, by its content, its metadata and both, and whether to keep it."""
+    scored = score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scored.select("doc_id", "quality.content", "quality.metadata", "quality.quality", (F.col("quality.quality") >= 0.5).alias("keep"))
+
+
+def page_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every page by its text, markup, address and host."""
+    found = identify_languages(_table(spark, folder, "pages"), learn_words(_table(spark, folder, "documents")))
+    return found.select("page_id", "language.lang", "language.chance", "language.text_lang", "language.declared")
