@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from georange.functions.geometry import euclidean_distance
 from georange.functions.parsing import is_finite
-from georange.operators.range_join import explode_query_cells, is_wide, range_join
+from georange.operators.range_join import bucket_number, explode_query_cells, is_outermost, is_wide, range_join
 
 
 def _clean_measure(value: str):
@@ -46,7 +46,7 @@ def bucket_inside_disc(buckets, center, radius: Column, width: float) -> Column:
     far = None
     for b, c in zip(buckets, center):
         lo, hi = b * h, (b + F.lit(1)) * h
-        f = F.greatest(F.abs(lo - c), F.abs(hi - c))
+        f = F.when(is_outermost(b), float("inf")).otherwise(F.greatest(F.abs(lo - c), F.abs(hi - c)))
         far = f * f if far is None else far + f * f
     margin = F.lit(1e-9) * (F.lit(1.0) + F.abs(center[0]) + F.abs(center[1]) + radius + h)
     return F.sqrt(far) < radius - margin
@@ -97,7 +97,7 @@ def _disc_aggregates(
         hl = F.lit(float(h))
         stats = (
             pts.where(is_finite(F.col("x")) & is_finite(F.col("y")))
-            .groupBy(F.floor(F.col("x") / hl).alias("_b0"), F.floor(F.col("y") / hl).alias("_b1"))
+            .groupBy(bucket_number(F.col("x") / hl).alias("_b0"), bucket_number(F.col("y") / hl).alias("_b1"))
             .agg(*sums)
         )
         cells = explode_query_cells(

@@ -50,11 +50,23 @@ SHAPES = ("disc", "ball", "box")
 _EPS = 1e-9
 # Each level at least halves the wide queries, so 64 levels cover any table.
 _MAX_LEVELS = 64
+# Buckets beyond this number are one: doubles no longer tell them apart.
+_LAST_BUCKET = 1 << 53
+
+
+def bucket_number(x: Column) -> Column:
+    """The bucket of a coordinate given in bucket widths; very large ones share the outermost."""
+    return F.greatest(F.least(F.floor(x), F.lit(_LAST_BUCKET)), F.lit(-_LAST_BUCKET))
+
+
+def is_outermost(bucket: Column) -> Column:
+    """True for the two buckets without an outer edge."""
+    return F.abs(bucket) >= F.lit(_LAST_BUCKET)
 
 
 def _radius_stats(q: DataFrame) -> tuple[float | None, int]:
-    """Median radius (None when no positive median) and number of usable queries."""
-    row = q.agg(F.percentile_approx("_r", 0.5, 1000).alias("m"), F.count(F.lit(1)).alias("n")).first()
+    """Median of the positive radii (None without any) and number of usable queries."""
+    row = q.agg(F.percentile_approx(F.when(F.col("_r") > 0, F.col("_r")), 0.5, 1000).alias("m"), F.count(F.lit(1)).alias("n")).first()
     m = row["m"] if row is not None else None
     n = int(row["n"]) if row is not None else 0
     return (float(m) if m is not None and m > 0 else None), n
@@ -62,8 +74,8 @@ def _radius_stats(q: DataFrame) -> tuple[float | None, int]:
 
 def _cell_span(center: Column, radius: Column, width: float) -> tuple[Column, Column]:
     hl = F.lit(float(width))
-    lo = F.floor((center - radius) / hl - F.lit(_EPS))
-    hi = F.floor((center + radius) / hl + F.lit(_EPS))
+    lo = bucket_number((center - radius) / hl - F.lit(_EPS))
+    hi = bucket_number((center + radius) / hl + F.lit(_EPS))
     return lo, hi
 
 
@@ -113,7 +125,7 @@ def choose_bucket_width(
     """
     median, n = _radius_stats(q)
     if median is None:
-        return 1.0, 0, 0
+        return _plan_widths(q, ccols, k, [1.0], max_cells)[0]
     if budget_rows is None:
         budget_rows = cells_per_query * max(n, 1)
     widths = [median * f for f in (0.25, 0.5, 1.0, 2.0, 4.0, 8.0, 16.0)]
@@ -273,14 +285,14 @@ def range_join(
         narrow = narrow.where(keep_cell([F.col(b) for b in bucket_names], [F.col(c) for c in ccols[:k]], F.col("_r"), h))
     pts_b = pts
     for i in range(k):
-        pts_b = pts_b.withColumn(f"_b{i}", F.floor(F.col(pcols[i]) / hl))
+        pts_b = pts_b.withColumn(f"_b{i}", bucket_number(F.col(pcols[i]) / hl))
 
     if points_small:
         joined = narrow.join(F.broadcast(pts_b), on=bucket_names, how="inner")
     elif narrow_rows <= broadcast_rows:
         joined = pts_b.join(F.broadcast(narrow), on=bucket_names, how="inner")
     else:
-        pts_b = pts_b.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in pcols]), F.lit(salts)))
+        pts_b = pts_b.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), F.lit(salts)))
         narrow = narrow.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(salts - 1).cast("long"))))
         joined = pts_b.join(narrow, on=bucket_names + ["_salt"], how="inner").drop("_salt")
     matched = joined.where(predicate()).drop(*bucket_names)
@@ -340,7 +352,7 @@ def bucket_may_reach(buckets: Sequence[Column], center: Sequence[Column], radius
     near = None
     for b, c in zip(buckets, center):
         lo, hi = b * h, (b + F.lit(1)) * h
-        gap = F.greatest(lo - c, c - hi, F.lit(0.0))
+        gap = F.when(is_outermost(b), 0.0).otherwise(F.greatest(lo - c, c - hi, F.lit(0.0)))
         near = gap * gap if near is None else near + gap * gap
     margin = F.lit(1e-9) * (F.lit(1.0) + radius + h + sum((F.abs(c) for c in center), F.lit(0.0)))
     return F.sqrt(near) <= radius + margin

@@ -23,14 +23,19 @@ from georange.sources.tables import ACTIVITY_SCHEMA
 _NO_NULL_MARKER = "\u0000"
 
 
-def csv_header_scan(spark: SparkSession, path: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Header CSV with every column read as text (an explicit all-string schema)."""
-    reader = spark.read.option("header", "true").option("mode", "PERMISSIVE").option("nullValue", _NO_NULL_MARKER)
-    if columns is not None:
-        reader = reader.schema(T.StructType([T.StructField(c, T.StringType()) for c in columns]))
-    else:
-        reader = reader.option("inferSchema", "false")
-    return reader.csv(path)
+def csv_header_scan(
+    spark: SparkSession, path: str, columns: Sequence[str] | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Header CSV with every column read as text; ``columns`` picks some by their header names.
+
+    A missing column is an error.  Quotes inside quoted fields are doubled, and
+    such fields may hold line breaks; files known to have none can be read in
+    parallel pieces with ``multi_line=False``.
+    """
+    reader = spark.read.option("header", "true").option("inferSchema", "false").option("mode", "PERMISSIVE")
+    reader = reader.option("nullValue", _NO_NULL_MARKER).option("escape", '"').option("multiLine", multi_line)
+    rows = reader.csv(path)
+    return rows if columns is None else rows.select(*[f"`{c}`" for c in columns])
 
 
 def csv_inferred_scan(spark: SparkSession, path: str, header: bool = True) -> DataFrame:

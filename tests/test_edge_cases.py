@@ -165,3 +165,11 @@ def test_answer_lines_print_shortest_doubles_and_null(spark):
     assert lines == {1: "0.1,1.0E-4,1.0E23,3,null", 2: "20.0,1.2345678E7,0.001,0,0.0"}
     for v in (0.11038393584711072, 2.82879384806159e17, 9999999.0, 0.0009999, -2.5e-7):
         assert float(shortest_double_text(v)) == v
+
+
+def test_date_with_a_line_break_at_its_end_is_null(spark):
+    from georange.functions.timeparse import parse_incident_timestamp
+
+    rows = spark.createDataFrame([("01/02/2015 03:04:05 PM",), ("01/02/2015 03:04:05 PM\n",)], "t string")
+    parsed = [r[0] for r in rows.select(parse_incident_timestamp(rows.t)).collect()]
+    assert parsed[0] is not None and parsed[1] is None

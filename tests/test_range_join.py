@@ -157,3 +157,30 @@ def test_random_plan_options_match_nested_loop(spark):
         assert set(pairs) == _brute(points, queries, shape)
 
     check()
+
+
+def _join(spark, points, queries, shape, **options):
+    p = spark.createDataFrame(points, "point_id long, x double, y double")
+    q = spark.createDataFrame(queries, "query_id long, cx double, cy double, r double")
+    found = range_join(p, q, point_coords=[F.col("x"), F.col("y")], center=[F.col("cx"), F.col("cy")], radius=F.col("r"), shape=shape, **options)
+    return {(r.query_id, r.point_id) for r in found.collect()}
+
+
+@pytest.mark.parametrize("shape", ["disc", "ball", "box"])
+def test_wide_query_among_zero_radii(spark, shape):
+    points = [(i, i % 10 * 1.0, i // 10 * 1.0) for i in range(100)]
+    queries = [(0, 1.0, 1.0, 0.0), (1, 2.0, 2.0, 0.0), (2, 5.0, 5.0, 50.0)]
+    assert _join(spark, points, queries, shape) == _brute(points, queries, shape)
+
+
+@pytest.mark.parametrize("shape", ["disc", "ball", "box"])
+def test_centres_far_beyond_the_points(spark, shape):
+    points = [(0, 0.0, 0.0), (1, 1e30, 0.0), (2, -1e30, 5.0)]
+    queries = [(0, 0.0, 0.0, 0.1), (1, 1e30, 0.0, 0.1), (2, 1e30, 0.0, 1e31), (3, 1e300, 1e300, 0.5)]
+    assert _join(spark, points, queries, shape) == _brute(points, queries, shape)
+
+
+def test_points_at_one_address_spread_over_tasks(spark):
+    points = [(i, 0.25, 0.25) for i in range(400)]
+    queries = [(i, 0.25, 0.25, 0.1) for i in range(5)]
+    assert len(_join(spark, points, queries, "disc", broadcast_rows=1)) == 2000

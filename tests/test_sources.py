@@ -97,3 +97,13 @@ def test_shared_root_is_read_not_set(spark):
     assert spark.conf.get(CHECKPOINT_KEY, None) == before
     a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_header_csv_columns_go_by_name(spark, workdir):
+    path = f"{workdir}/cells.csv"
+    with open(path, "w") as f:
+        f.write('cell_id,extra,y,x\n1,,2.5,"SAID ""A, B"" TWICE"\n2,z,3.5,"two\nlines"\n')
+    rows = text.csv_header_scan(spark, path, ["cell_id", "x", "y"]).collect()
+    assert sorted(map(tuple, rows)) == [("1", 'SAID "A, B" TWICE', "2.5"), ("2", "two\nlines", "3.5")]
+    with pytest.raises(Exception, match="missing"):
+        text.csv_header_scan(spark, path, ["missing"]).collect()
