@@ -55,9 +55,9 @@ class WordLikelihoods:
 
 def learn_words(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = 20_000) -> WordLikelihoods:
     """Count words per language over at most ``sample`` whole texts, chosen by a hash of their key."""
-    known = docs.where(F.col(lang).isNotNull() & F.col(key).isNotNull())
-    chosen = known.select(F.col(key).alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(sample)
-    rows = known.join(F.broadcast(chosen), F.col(key) == F.col("chosen")).select(F.col(lang).alias("lang"), F.col(text).alias("text"))
+    known = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("key is not null and lang is not null")
+    chosen = known.select(F.col("key").alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(sample)
+    rows = known.join(F.broadcast(chosen), F.col("key") == F.col("chosen")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

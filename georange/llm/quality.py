@@ -202,10 +202,11 @@ def co_train(
     order = F.xxhash64("key")
     open_ = docs.select(F.col(f"`{id}`").alias("key")).where("key is not null").join(known.select("key"), "key", "left_anti")
     chosen = known.orderBy(order, "key").limit(sample).unionByName(open_.distinct().orderBy(order, "key").limit(sample).withColumn("label", F.lit(None).cast("double")))
-    own = [F.col(f"`{c}`") for c in metadata]
+    own = [F.col(f"m{i}") for i in range(len(metadata))]
+    inputs = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"), *[F.col(f"`{c}`").alias(f"m{i}") for i, c in enumerate(metadata)])
     rows = (
-        docs.join(F.broadcast(chosen), F.col(f"`{id}`") == F.col("key"))  # both parts are limited
-        .select("label", (F.pmod(F.xxhash64(F.lit("calibrate"), "key"), F.lit(5)) == 0).alias("held"), _lists(lambda a: content_features(a[0]), [F.col(f"`{text}`")]).alias("c"), _lists(lambda a: metadata_features(list(a)), own).alias("m"))
+        inputs.join(F.broadcast(chosen), F.col("id") == F.col("key"))  # both parts are limited
+        .select("label", (F.pmod(F.xxhash64(F.lit("calibrate"), "key"), F.lit(5)) == 0).alias("held"), _lists(lambda a: content_features(a[0]), [F.col("text")]).alias("c"), _lists(lambda a: metadata_features(list(a)), own).alias("m"))
         .toArrow()
     )
     labels_, keys = rows["label"].to_numpy(), rows["held"].to_numpy()
