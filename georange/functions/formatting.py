@@ -4,56 +4,38 @@ Doubles print as the shortest decimal that reads back to the same value, laid
 out the way the answer files have always been written: plain with at least one
 decimal digit for magnitudes in [1e-3, 1e7) (``0.1``, ``20.0``), otherwise one
 digit, a fraction and an exponent (``1.0E-4``, ``1.2345678E7``).  Spark's own
-double-to-text cast can print a longer form on older Java runtimes, so the
-layout is done here, batch-wise, on the shortest digits Python finds.
+double-to-text cast can print a longer form on older Java runtimes, so Arrow
+casts each batch as a whole and only the rare values outside that range are
+laid out one by one.
 """
 
 from __future__ import annotations
 
-import math
-from decimal import Decimal
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def shortest_double_text(v: float) -> str | None:
-    """One double as text (see module docstring); None stays None."""
-    if v is None:
-        return None
-    if math.isnan(v):
-        return "NaN"
-    if math.isinf(v):
-        return "Infinity" if v > 0 else "-Infinity"
-    if v == 0.0:
-        return "-0.0" if math.copysign(1.0, v) < 0 else "0.0"
-    sign = "-" if v < 0 else ""
-    _, raw_digits, exp = Decimal(repr(abs(v))).as_tuple()
-    # value = 0.d1d2... x 10^point; the scientific exponent is point - 1
-    point = len(raw_digits) + exp
-    digits = "".join(map(str, raw_digits)).rstrip("0") or "0"
-    sci = point - 1
-    if 1e-3 <= abs(v) < 1e7:
-        if point <= 0:
-            text = "0." + "0" * (-point) + digits
-        elif point >= len(digits):
-            text = digits + "0" * (point - len(digits)) + ".0"
-        else:
-            text = digits[:point] + "." + digits[point:]
-        return sign + text
-    return f"{sign}{digits[0]}.{digits[1:] or '0'}E{sci}"
-
-
-@F.pandas_udf(T.StringType())
-def _double_text(values: pd.Series) -> pd.Series:
-    return values.map(lambda v: None if pd.isna(v) and not isinstance(v, float) else shortest_double_text(v))
-
-
 def double_text(c: Column) -> Column:
     """Column of doubles as text; nulls stay null."""
-    return F.when(c.isNotNull(), _double_text(c))
+
+    # Defined here so that workers receive the function itself and do not need this package.
+    @F.arrow_udf("string")
+    def text(values: pa.Array) -> pa.Array:
+        digits = values.cast(pa.string())
+        plain = pc.if_else(pc.match_substring(digits, "."), digits, pc.binary_join_element_wise(digits, ".0", ""))
+        size = pc.abs(values)
+        usual = pc.or_(pc.equal(size, 0.0), pc.and_(pc.greater_equal(size, 1e-3), pc.less(size, 1e7)))
+        other = pc.invert(pc.fill_null(usual, True))
+        names = {"nan": "NaN", "inf": "Infinity", "-inf": "-Infinity"}
+        rest = [np.format_float_scientific(v, trim="0", exp_digits=1) for v in values.filter(other).to_pylist()]
+        rest = [names.get(t) or t.replace("e+", "E").replace("e", "E") for t in rest]
+        return pc.replace_with_mask(plain, other, pa.array(rest, pa.string()))
+
+    return text(c)
 
 
 def delimited_text(df, columns, sep: str = ",") -> Column:

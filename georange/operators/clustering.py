@@ -118,25 +118,28 @@ def kmeans_sweep(
 ) -> DataFrame:
     """Per k: the mean centroid distance of the best of ``restarts`` fits.
 
-    The input is checkpointed once so every fit re-reads materialised feature
-    rows instead of recomputing (or holding in executor memory) their lineage.
+    Equal feature rows are counted first and fitted once with that weight; the
+    counts are checkpointed, so no fit reads the input again.
     """
     from georange.session import shared_root
 
     spark = df.sparkSession
     shared_root(spark)
-    data = feature_vector(df.select(*features), features).checkpoint(eager=True)
+    counts = df.groupBy(*features).agg(F.count(F.lit(1)).cast("double").alias("_weight"))
+    data = feature_vector(counts, features).checkpoint(eager=True)
+    total = F.sum("_weight")
     from pyspark.ml.clustering import KMeans
 
     rows = []
     for k in ks:
         best = None
         for r in range(restarts):
-            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=tol).fit(data)
+            model = KMeans(k=k, seed=seed + r, maxIter=max_iter, tol=tol, weightCol="_weight").fit(data)
             cost = model.summary.trainingCost
             if best is None or cost < best[0]:
                 best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
-        score = mean_centroid_distance(data, features, best[1]).first()
+        assigned = assign_clusters(data, features, best[1])
+        score = assigned.agg((F.sum(F.col("distance") * F.col("_weight")) / total).alias("score"), total.alias("rows")).first()
         rows.append((int(k), len(best[1]), float(best[0]), float(score["score"]), int(score["rows"])))
     return spark.createDataFrame(rows, "k int, centers int, wssse double, mean_distance double, rows long")
 

@@ -160,15 +160,17 @@ def ingest(incidents: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # -- current versions ------------------------------------------------------------
 
-def latest_versions(incidents: DataFrame) -> DataFrame:
+def latest_versions(incidents: DataFrame, description: bool = True) -> DataFrame:
     """One current row per ``record_id``: the greatest parsed update wins.
 
     ``max`` over a struct led by the update instant keeps the latest version
     (a null instant sorts lowest) with partial aggregation, so a record with
     many deliveries is reduced before the shuffle.  ``versions`` counts the
-    rows of the record.
+    rows of the record.  Reports that do not show the long descriptions leave
+    them out with ``description=False``; as they rank last in the struct, the
+    other columns stay the same.
     """
-    rest = [c for c in INCIDENT_COLUMNS if c != "record_id"]
+    rest = [c for c in INCIDENT_COLUMNS if c != "record_id" and (description or c != "description")]
     best = F.max(F.struct(parse_incident_timestamp(F.col("updated_on")).alias("updated_at"), *[F.col(c) for c in rest]))
     agg = incidents.groupBy("record_id").agg(best.alias("_b"), F.count(F.lit(1)).alias("versions"))
     return agg.select(
@@ -182,7 +184,7 @@ def latest_versions(incidents: DataFrame) -> DataFrame:
         "_b.beat",
         "_b.district",
         "_b.primary_type",
-        "_b.description",
+        *(["_b.description"] if description else []),
         "versions",
     )
 
@@ -261,14 +263,23 @@ def merge_current(rows: DataFrame) -> DataFrame:
     )
 
 
+def _delivery_digest(rows: DataFrame) -> str:
+    """Digest of the rows of a delivery, whatever their order and files."""
+    parts = [part for c in INCIDENT_COLUMNS for part in (F.col(c).isNull(), F.col(c))]
+    total = F.sum(F.xxhash64(*parts).cast("decimal(38,0)"))
+    row = rows.agg(F.count(F.lit(1)), total).first()
+    return f"{row[0]:x}.{int(row[1] or 0) % (1 << 64):016x}"
+
+
 def upsert_current_state(deliveries: DataFrame, table: str, delivery_id: str) -> str:
     """Apply one delivery of raw incident rows to a current-state table folder.
 
-    The table is a series of committed versions ``v=<seq>-<delivery id>``; the
-    newest is the current state.  Applying a delivery merges it with the
-    current version and commits the result as the next version, so readers
-    never see a half-written state and a delivery already applied (same id)
-    changes nothing.  Returns the path of the current version.
+    The table is a series of committed versions, named
+    ``v=<seq>-<delivery id>~<digest of its rows>``; the newest is the current
+    state.  Applying a delivery merges it with the current version and commits
+    the result as the next version, so readers never see a half-written state.
+    A delivery already applied changes nothing, told by its id or, under
+    another id, by its rows.  Returns the path of the current version.
     """
     from georange.sources.sinks import HadoopFS, write_table
 
@@ -276,17 +287,21 @@ def upsert_current_state(deliveries: DataFrame, table: str, delivery_id: str) ->
     fs = HadoopFS(spark)
     root = table.rstrip("/")
     versions = sorted(n for n in fs.list(root) if n.startswith("v=") and fs.is_committed(f"{root}/{n}"))
-    for name in versions:
-        if name.split("-", 1)[1] == delivery_id:
-            return f"{root}/{versions[-1]}"
-    incoming = latest_versions(deliveries.select(*INCIDENT_COLUMNS))
+    applied = [n.split("-", 1)[1].rpartition("~") for n in versions]
+    if delivery_id in [name for name, _, _ in applied]:
+        return f"{root}/{versions[-1]}"
+    rows = deliveries.select(*INCIDENT_COLUMNS)
+    digest = _delivery_digest(rows)
+    if digest in [d for _, _, d in applied]:
+        return f"{root}/{versions[-1]}"
+    incoming = latest_versions(rows)
     if versions:
         current = spark.read.parquet(f"{root}/{versions[-1]}")
         merged = merge_current(current.unionByName(incoming))
         seq = int(versions[-1][2:].split("-", 1)[0]) + 1
     else:
         merged, seq = incoming, 1
-    dest = f"{root}/v={seq:09d}-{delivery_id}"
+    dest = f"{root}/v={seq:09d}-{delivery_id}~{digest}"
     write_table(merged, dest)
     return dest
 

@@ -89,7 +89,7 @@ def quarantine_lines(lines: DataFrame, dims: int | None = None) -> DataFrame:
     )
 
 
-def planar_queries(lines: DataFrame, prefix: str) -> DataFrame:
+def planar_queries(lines: DataFrame, prefix: str = "") -> DataFrame:
     """2-D workloads starting with ``prefix`` as ``query_id, workload, line_no, cx, cy, radius``."""
     q = parse_workload(lines.where(F.col("workload").startswith(prefix)), dims=2)
     return q.select(

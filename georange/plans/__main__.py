@@ -12,12 +12,13 @@ def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m georange.plans", description=__doc__)
     p.add_argument("--master", default=None, help="Spark master (default: from the launcher)")
     sub = p.add_subparsers(dest="job", required=True)
+    defaults = {"n": 50_000, "seed": 42}
 
     def job(name, help_text, *args):
         sp = sub.add_parser(name, help=help_text)
         for a in args:
             kind = float if a in ("cx", "cy", "radius") else int if a in ("n", "seed") else str
-            sp.add_argument(f"--{a.replace('_', '-')}", dest=a, type=kind, required=a not in ("n", "seed"))
+            sp.add_argument(f"--{a.replace('_', '-')}", dest=a, type=kind, required=a not in defaults, default=defaults.get(a))
         return sp
 
     job("answer-points", "exact count/avg per points_ query", "points", "lines", "out", "quarantine")
@@ -53,7 +54,7 @@ def main(argv=None) -> None:
         "upsert-incidents": lambda: jobs.upsert_incidents(spark, a["delivery"], a["table"], a["delivery_id"]),
         "ingest-activity": lambda: jobs.ingest_activity(spark, a["activity"], a["grid"], a["out"], a["quarantine"]),
         "normalize-vectors": lambda: jobs.normalize_vectors(spark, a["vectors"], a["out"], a["rejected"]),
-        "generate-workloads": lambda: jobs.generate_workloads(spark, a["grid"], a["out"], a["n"] or 50_000, a["seed"] or 42),
+        "generate-workloads": lambda: jobs.generate_workloads(spark, a["grid"], a["out"], a["n"], a["seed"]),
         "cluster-answers": lambda: jobs.cluster_answer_lines(spark, a["answers"], a["out"]),
         "fit-clustered": lambda: jobs.fit_clustered_model(spark, a["answered"], a["model"]),
     }[args.job]

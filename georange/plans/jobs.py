@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georange.functions.formatting import delimited_text
+from georange.functions.parsing import strip_ws
 from georange.operators import activity as activity_ops
 from georange.operators import answers, cells, clustering, generate, incidents, vectors
 from georange.operators.estimator import ClusteredRegression
-from georange.operators.workload import planar_queries, quarantine_lines, vector_queries
+from georange.operators.workload import planar_queries, quarantine_lines, vector_queries, workload_dimension
 from georange.sources import text
 from georange.sources.sinks import (
+    HadoopFS,
     commit_single_file,
     committed_folders,
     write_partitioned_folders,
@@ -28,28 +30,68 @@ from georange.sources.sinks import (
 from georange.sources.tables import SCHEMAS
 
 
+def _file_format(spark: SparkSession, path: str) -> str:
+    """``csv``, ``tsv``, ``txt`` or ``parquet``: told by the path's ending or by a file in the folder."""
+    fs, waiting = HadoopFS(spark), [path.rstrip("/")]
+    while waiting:
+        place = waiting.pop()
+        endings = place.rpartition("/")[2].split(".")[1:]
+        for known in ("csv", "tsv", "txt", "parquet"):
+            if known in endings:
+                return known
+        waiting += [f"{place}/{name}" for name in fs.list(place) if not name.startswith(("_", "."))]
+    return "parquet"
+
+
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a raw table by path with its declared schema.
 
-    ``*.csv`` is header CSV read as text then cast by the jobs, ``*.tsv`` is the
-    headerless tab-separated activity delivery, anything else is Parquet.
+    CSV files have a header and are read as text, then cast; ``tsv`` and
+    ``txt`` files are headerless tab-separated activity or, for
+    ``workload_lines``, one workload per folder; anything else is Parquet.
+    Folders written by the other jobs are recognised by the files in them.
     """
-    schema = SCHEMAS[table]
-    if path.endswith(".csv"):
+    schema, kind = SCHEMAS[table], _file_format(spark, path)
+    if kind == "csv":
         raw = text.csv_header_scan(spark, path, [f.name for f in schema.fields])
         # Every field arrives as text; numeric columns are typed here, and a
         # field that does not parse becomes null for the job's own checks.
-        from georange.functions.parsing import strip_ws
-
         return raw.select(*[
             F.col(f.name) if f.dataType.typeName() == "string" else strip_ws(F.col(f.name)).try_cast(f.dataType).alias(f.name)
             for f in schema.fields
         ])
-    if path.endswith(".tsv"):
-        return text.tsv_activity_scan(spark, path)
+    if kind in ("tsv", "txt"):
+        if table not in ("activity", "workload_lines"):
+            raise ValueError(f"{path}: {table} cannot be read from {kind} files")
+        return text.tsv_activity_scan(spark, path) if table == "activity" else text.workload_text_scan(spark, path)
+    if table == "vector_points":
+        return text.parquet_vector_scan(spark, path).select(*[f.name for f in schema.fields])
     return spark.read.schema(schema).parquet(path)
 
 
+def _workload_lines(spark: SparkSession, path: str, prefix: str) -> DataFrame:
+    """Lines of the workloads whose names start with ``prefix``.
+
+    Of workload text files, those named without any known prefix (generated
+    ones, say) belong to whichever job is given them.  An input without any
+    such workload is an error.
+    """
+    lines = read_input(spark, path, "workload_lines")
+    own = F.col("workload").startswith(prefix)
+    if _file_format(spark, path) == "txt":
+        own = own | workload_dimension(F.col("workload")).isNull()
+    lines = lines.where(own)
+    if lines.isEmpty():
+        raise ValueError(f"{path} holds no {prefix} workload")
+    return lines
+
+
+def _write_quarantine(lines: DataFrame, dims: int, quarantine: str) -> None:
+    """Invalid lines as one committed Parquet folder per workload, so later workloads add theirs."""
+    bad = quarantine_lines(lines, dims=dims)
+    write_partitioned_folders(bad.withColumn("folder", F.col("workload")), quarantine, "folder", fmt="parquet")
+
+
 def _missing_workloads(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
     """Lines of workloads whose output folder is not committed yet (a rerun finishes only those)."""
     done = committed_folders(spark, out)
@@ -67,10 +109,10 @@ def _typed_points(df: DataFrame) -> DataFrame:
 
 def answer_point_workloads(spark: SparkSession, points_path: str, lines_path: str, out: str, quarantine: str) -> list[str]:
     """Answer every points_ workload; one folder of ``cx,cy,radius,count,avg`` lines per workload."""
-    lines = read_input(spark, lines_path, "workload_lines").where(F.col("workload").startswith("points_"))
-    write_table(quarantine_lines(lines, dims=2), quarantine)
+    lines = _workload_lines(spark, lines_path, "points_")
+    _write_quarantine(lines, 2, quarantine)
     points = _typed_points(read_input(spark, points_path, "measured_points"))
-    answered = answers.disc_count_avg(points, planar_queries(_missing_workloads(spark, lines, out), "points_"))
+    answered = answers.disc_count_avg(points, planar_queries(_missing_workloads(spark, lines, out)))
     return write_partitioned_folders(answers.answer_lines(answered).select("workload", "line"), out, "workload")
 
 
@@ -78,11 +120,11 @@ def answer_cell_workloads(
     spark: SparkSession, activity_path: str, grid_path: str, lines_path: str, out: str, quarantine: str
 ) -> list[str]:
     """Answer every cells_ workload; one single file of ``cx,cy,radius,avg,count`` lines per workload."""
-    lines = read_input(spark, lines_path, "workload_lines").where(F.col("workload").startswith("cells_"))
-    write_table(quarantine_lines(lines, dims=2), quarantine)
+    lines = _workload_lines(spark, lines_path, "cells_")
+    _write_quarantine(lines, 2, quarantine)
     activity_rows = read_input(spark, activity_path, "activity")
     grid = read_input(spark, grid_path, "grid_cells")
-    answered = cells.cell_disc_averages(activity_rows, grid, planar_queries(_missing_workloads(spark, lines, out), "cells_"))
+    answered = cells.cell_disc_averages(activity_rows, grid, planar_queries(_missing_workloads(spark, lines, out)))
     out_lines = answered.select("workload", delimited_text(answered, ["cx", "cy", "radius", "avg_smsin", "cell_count"]).alias("line"))
     return write_partitioned_folders(out_lines, out, "workload", single_file=True)
 
@@ -95,11 +137,11 @@ def answer_vector_workloads(
     Invalid lines and malformed points are written to ``<quarantine>/lines``
     and ``<quarantine>/points``.
     """
-    lines = read_input(spark, lines_path, "workload_lines").where(F.col("workload").startswith("vectors_d8_"))
+    lines = _workload_lines(spark, lines_path, "vectors_d8_")
     points = read_input(spark, vectors_path, "vector_points")
-    write_table(quarantine_lines(lines, dims=8), f"{quarantine}/lines")
+    _write_quarantine(lines, 8, f"{quarantine}/lines")
     write_table(vectors.malformed_vectors(points), f"{quarantine}/points")
-    counted = vectors.ball_counts(points, vector_queries(_missing_workloads(spark, lines, out)))
+    counted = vectors.ball_counts(points, vector_queries(_missing_workloads(spark, lines, out), ""))
     flat = counted.select("workload", *[F.get(F.col("center"), i).alias(f"c{i}") for i in range(8)], "radius", "count")
     line = delimited_text(flat, [f"c{i}" for i in range(8)] + ["radius", "count"])
     return write_partitioned_folders(flat.select("workload", line.alias("line")), out, "workload")
@@ -126,12 +168,6 @@ def prepare_incident_points(spark: SparkSession, incidents_path: str, out: str)
     return write_table(pts.select(F.col("record_id").alias("point_id"), "x", "y", "update_in_days"), out, "csv", header="true")
 
 
-def read_prepared_points(spark: SparkSession, path: str) -> DataFrame:
-    """Read the prepared points back: every column as text, then typed."""
-    raw = text.csv_header_scan(spark, path, ["point_id", "x", "y", "update_in_days"])
-    return _typed_points(raw)
-
-
 def ingest_incidents(spark: SparkSession, incidents_path: str, out: str, quarantine: str) -> None:
     """Typed incident table plus a quarantine of rows failing validation, with reasons."""
     typed, bad = incidents.ingest(read_input(spark, incidents_path, "incidents"))
@@ -163,10 +199,16 @@ def normalize_vectors(spark: SparkSession, vectors_path: str, out: str, rejected
 def generate_workloads(spark: SparkSession, grid_path: str, out: str, n: int = 50_000, seed: int = 42) -> list[str]:
     """The four standard workloads as ``cx,cy,radius`` lines, one folder each.
 
-    Stops with an error when the hotspot rectangle lies outside the grid.  The
-    same seed rewrites identical workloads.
+    Stops with an error when the hotspot rectangle lies outside the grid, or
+    when ``out`` holds workloads of another size or seed.  The same seed gives
+    identical workloads.
     """
+    fs, settings = HadoopFS(spark), f"_generated-n={n}-seed={seed}"
+    present = fs.list(out)
+    if settings not in present and (committed_folders(spark, out) or any(p.startswith("_generated-") for p in present)):
+        raise ValueError(f"{out} holds workloads made with other settings than n={n}, seed={seed}; choose another folder")
     generate.require_within_extent(read_input(spark, grid_path, "grid_cells"))
+    fs.mkdirs(f"{out.rstrip('/')}/{settings}")
     w = generate.standard_workloads(spark, n, seed)
     return write_partitioned_folders(w.select("workload", delimited_text(w, ["cx", "cy", "radius"]).alias("line")), out, "workload")
 

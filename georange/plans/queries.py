@@ -44,8 +44,10 @@ def workload_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def answer_preview(spark: SparkSession, folder: str, n: int = 20, offset: int = 0) -> DataFrame:
     """First ``n`` flagship answers by query id after skipping ``offset``."""
-    a = point_workload_answers(spark, folder)
-    return a.select("query_id", "workload", "cx", "cy", "radius", "count", "avg").orderBy("query_id").offset(offset).limit(n)
+    queries = planar_queries(read_table(spark, folder, "workload_lines"), "points_")
+    shown = queries.orderBy("query_id").offset(offset).limit(n)
+    a = answers.disc_count_avg(read_table(spark, folder, "measured_points"), shown)
+    return a.select("query_id", "workload", "cx", "cy", "radius", "count", "avg").orderBy("query_id")
 
 
 def single_disc_count(
@@ -258,12 +260,12 @@ def incident_latest_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 def incident_lag_by_district(spark: SparkSession, folder: str) -> DataFrame:
     """Per district: current incidents and their mean and maximum update lag."""
-    return incidents.lag_by_district(incidents.latest_versions(_incidents(spark, folder)))
+    return incidents.lag_by_district(incidents.latest_versions(_incidents(spark, folder), description=False))
 
 
 def update_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile update lag per category."""
-    return incidents.lag_quantiles(incidents.latest_versions(_incidents(spark, folder)))
+    return incidents.lag_quantiles(incidents.latest_versions(_incidents(spark, folder), description=False))
 
 
 def incident_feature_zscores(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,7 +3,7 @@
 The raw deliveries are text: header CSV (incidents, grids, prepared points),
 headerless CSV (answer lines), tab-separated activity and workload files of
 ``c1,...,cd,radius`` lines.  Every reader names its schema, so no inference
-pass runs over the data and drifted files fail at read time.
+pass runs over the data.
 """
 
 from __future__ import annotations
@@ -79,10 +79,10 @@ def workload_text_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     1-based position of the line in its file and ``query_id`` a stable id made
     from the file path and line number, so rereading gives the same ids.  Line
     numbering needs each file read as one split: workload files are bounded by
-    the workload size, not by the data volume.
+    the workload size, not by the data volume.  Folders are searched at any depth.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
-    raw = spark.read.text(paths).select(
+    raw = spark.read.option("recursiveFileLookup", "true").text(paths).select(
         F.col("value").alias("line"),
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
@@ -97,7 +97,7 @@ def workload_text_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     folder = F.element_at(F.split(F.col("_file"), "/"), -2)
     return numbered.select(
         F.xxhash64("_file", "line_no").alias("query_id"),
-        F.url_decode(folder).alias("workload"),
+        F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B"))).alias("workload"),
         "line_no",
         "line",
     )

@@ -155,7 +155,7 @@ def test_single_disc_count_rejects_bad_parameters(points):
 
 
 def test_answer_lines_print_shortest_doubles_and_null(spark):
-    from georange.functions.formatting import shortest_double_text
+    from georange.functions.formatting import double_text
 
     df = spark.createDataFrame(
         [("points_t", 1, 0.1, 1e-4, 1e23, 3, None), ("points_t", 2, 20.0, 1.2345678e7, 0.001, 0, 0.0)],
@@ -163,8 +163,10 @@ def test_answer_lines_print_shortest_doubles_and_null(spark):
     )
     lines = {r["query_id"]: r["line"] for r in answers.answer_lines(df).collect()}
     assert lines == {1: "0.1,1.0E-4,1.0E23,3,null", 2: "20.0,1.2345678E7,0.001,0,0.0"}
-    for v in (0.11038393584711072, 2.82879384806159e17, 9999999.0, 0.0009999, -2.5e-7):
-        assert float(shortest_double_text(v)) == v
+    values = [0.11038393584711072, 2.82879384806159e17, 9999999.0, 0.0009999, -2.5e-7, 5e-324, -1.0, -0.0, None, float("inf"), float("-inf")]
+    printed = spark.createDataFrame([(v,) for v in [*values, float("nan")]], "v double").coalesce(1).select("v", double_text(F.col("v")).alias("t")).collect()
+    assert all(r["t"] is None if r["v"] is None else r["v"] != r["v"] or float(r["t"]) == r["v"] for r in printed)
+    assert [r["t"] for r in printed[5:]] == ["5.0E-324", "-1.0", "-0.0", None, "Infinity", "-Infinity", "NaN"]
 
 
 def test_date_with_a_line_break_at_its_end_is_null(spark):

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import math
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from georange.operators import incidents as incident_ops
 from georange.operators.estimator import ClusteredRegressionModel
 from georange.plans import jobs, queries
+from georange.plans.__main__ import main
 from georange.sources.tables import read_table
 
 
@@ -114,7 +118,7 @@ def test_generated_workloads_are_reproducible(spark, data_dir, workdir):
 def test_prepared_points_round_trip_and_cluster_report(spark, data_dir, workdir):
     folder = f"{data_dir}/sf0.01"
     jobs.prepare_incident_points(spark, f"{folder}/incidents.parquet", f"{workdir}/points")
-    back = jobs.read_prepared_points(spark, f"{workdir}/points")
+    back = jobs.read_input(spark, f"{workdir}/points", "measured_points")
     assert back.count() == queries.incident_point_preparation(spark, folder).count()
     answered = read_table(spark, folder, "answered_queries").select(
         F.concat_ws(",", "cx", "cy", "radius", "count").alias("value")
@@ -134,3 +138,86 @@ def test_clustered_model_save_and_load(spark, data_dir, workdir):
     assert model.table.count() == fitted.count()
     preds = model.transform(a).select("answer_id", "prediction").collect()
     assert len(preds) == a.count() and all(p["prediction"] is not None for p in preds)
+
+
+def _lines(folder):
+    return sorted(line for path in _files(folder) if "part-" in path and path.endswith(".txt") for line in open(path).read().splitlines())
+
+
+def test_generated_workloads_are_answered_over_cells(spark, data_dir, workdir):
+    grid_path = f"{data_dir}/sf0.001/grid_cells.parquet"
+    corners = read_table(spark, f"{data_dir}/sf0.001", "grid_cells").collect()
+    ids = sorted({r["cell_id"] for r in corners})
+    # Made-up activity: every square sends as many messages as its number.
+    slots = [(i, 1_772_409_600_000, 39, float(i), None, None, None, None) for i in ids]
+    spark.createDataFrame(slots, read_table(spark, f"{data_dir}/sf0.001", "activity").schema).write.parquet(f"{workdir}/activity")
+    main(["generate-workloads", "--grid", grid_path, "--out", f"{workdir}/workloads", "--n", "40", "--seed", "0"])
+    main(["answer-cells", "--activity", f"{workdir}/activity", "--grid", grid_path, "--lines", f"{workdir}/workloads",
+          "--out", f"{workdir}/answers", "--quarantine", f"{workdir}/bad"])
+    assert sorted(os.listdir(f"{workdir}/answers")) == ["gau_gau", "gau_uni", "uni_gau", "uni_uni"]
+    for name in os.listdir(f"{workdir}/answers"):
+        answered = {tuple(line.split(",")[:3]): line.split(",")[3:] for line in _lines(f"{workdir}/answers/{name}")}
+        assert set(answered) == {tuple(line.split(",")) for line in _lines(f"{workdir}/workloads/{name}")}
+        for query, (average, count) in answered.items():
+            x, y, radius = map(float, query)
+            inside = {r["cell_id"] for r in corners if math.dist((r["x"], r["y"]), (x, y)) < radius}
+            assert int(count) == len(inside)
+            assert average == "null" if not inside else float(average) == pytest.approx(sum(inside) / len(inside))
+
+
+def test_incident_file_to_answers(spark, workdir):
+    # A made-up delivery with other columns, another column order and awkward text.
+    names = ["ward", "description", "record_id", "case_number", "updated_on", "date", "y_coordinate", "x_coordinate", "beat", "district", "primary_type"]
+    with open(f"{workdir}/incidents.csv", "w", newline="") as f:
+        out = csv.writer(f)
+        out.writerow(names)
+        for i, (x, y, day) in enumerate([(100, 200, "03"), (300, 200, "04"), (100, 400, "07"), (300, 400, "03"), (0, 9, "03")]):
+            out.writerow(["w", f'SAID "A, B"\nTWICE {i}', i, f"AB{i:06}", f"01/{day}/2015 12:00:00 PM", "01/02/2015 12:00:00 PM", y, x, "0101", "001", "THEFT"])
+    os.makedirs(f"{workdir}/lines/corners+edges")
+    with open(f"{workdir}/lines/corners+edges/queries.txt", "w") as f:
+        f.write("-0.5,-0.5,0.1\n0,-0.5,0.6\nnot a query\n0,0,0.1\n")
+    main(["prepare-points", "--incidents", f"{workdir}/incidents.csv", "--out", f"{workdir}/points"])
+    answer = ["answer-points", "--points", f"{workdir}/points", "--out", f"{workdir}/answers", "--quarantine", f"{workdir}/bad", "--lines"]
+    main([*answer, f"{workdir}/lines"])
+    assert _lines(f"{workdir}/answers/corners+edges") == ["-0.5,-0.5,0.1,1,1.0", "0.0,-0.5,0.6,2,1.5", "0.0,0.0,0.1,0,0.0"]
+    # A later workload adds its invalid lines to those of the first.
+    os.makedirs(f"{workdir}/more/later")
+    with open(f"{workdir}/more/later/queries.txt", "w") as f:
+        f.write("1,2\n0,0,2\n")
+    main([*answer, f"{workdir}/more"])
+    bad = spark.read.option("recursiveFileLookup", "true").parquet(f"{workdir}/bad")
+    assert sorted((r["workload"], r["line"]) for r in bad.collect()) == [("corners+edges", "not a query"), ("later", "1,2")]
+    os.makedirs(f"{workdir}/none/cells_x")
+    with open(f"{workdir}/none/cells_x/queries.txt", "w") as f:
+        f.write("0,0,2\n")
+    with pytest.raises(ValueError, match="no points_ workload"):
+        main([*answer, f"{workdir}/none"])
+
+
+def test_workloads_of_another_seed_are_refused(spark, data_dir, workdir):
+    grid = f"{data_dir}/sf0.001/grid_cells.parquet"
+    assert len(jobs.generate_workloads(spark, grid, f"{workdir}/w", n=20, seed=0)) == 4
+    assert jobs.generate_workloads(spark, grid, f"{workdir}/w", n=20, seed=0) == []
+    for n, seed in ((20, 1), (21, 0)):
+        with pytest.raises(ValueError, match="other settings"):
+            jobs.generate_workloads(spark, grid, f"{workdir}/w", n=n, seed=seed)
+
+
+def test_delivery_repeated_under_another_id_changes_nothing(spark, data_dir, workdir):
+    source = f"{data_dir}/sf0.001/incidents.parquet"
+    first = jobs.upsert_incidents(spark, source, f"{workdir}/current", "monday")
+    spark.read.parquet(source).repartition(3).write.parquet(f"{workdir}/again")
+    assert jobs.upsert_incidents(spark, f"{workdir}/again", f"{workdir}/current", "tuesday") == first
+    assert len(os.listdir(f"{workdir}/current")) == 1
+
+
+def test_vector_job_reads_ml_vectors(spark, workdir):
+    from pyspark.ml.linalg import Vectors
+
+    rows = [(i, Vectors.dense([i / 10] + [0.0] * 7)) for i in range(4)]
+    spark.createDataFrame(rows, ["point_id", "scaled_open"]).write.parquet(f"{workdir}/vectors")
+    os.makedirs(f"{workdir}/lines/vectors_d8_a")
+    with open(f"{workdir}/lines/vectors_d8_a/queries.txt", "w") as f:
+        f.write("0,0,0,0,0,0,0,0,0.15\n")
+    jobs.answer_vector_workloads(spark, f"{workdir}/vectors", f"{workdir}/lines", f"{workdir}/out", f"{workdir}/bad")
+    assert _lines(f"{workdir}/out/vectors_d8_a") == ["0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.15,2"]
