@@ -22,7 +22,7 @@ Plan choice, by sizes that are checked, never assumed:
   and the query cells stream through them in parallel (a huge workload over a
   small table), with the width chosen again for that direction.
 * Otherwise both sides are shuffled on the bucket ids plus a salt: points get
-  ``salt = hash(coordinates) mod salts`` and every query cell is replicated once
+  ``salt = row number mod salts`` and every query cell is replicated once
   per salt, so even a bucket holding a third of all points is split over
   ``salts`` tasks (AQE skew-join splitting applies on top).
 * Queries whose box would cover more than ``max_cells_per_query`` buckets (huge
@@ -273,14 +273,15 @@ def range_join(
     narrow = q.where(F.col("_cells") <= max_cells_per_query)
     for i in range(k):
         narrow = narrow.withColumn(f"_b{i}", F.explode(F.sequence(F.col(f"_lo{i}"), F.col(f"_hi{i}"))))
+        if shape != "box" and i:
+            # Much of a ball's bounding box lies outside the ball: drop buckets
+            # whose nearest point is farther than the radius, after each
+            # dimension, so that the rest of the explosion starts from few.
+            narrow = narrow.where(
+                bucket_may_reach([F.col(b) for b in bucket_names[: i + 1]], [F.col(c) for c in ccols[: i + 1]], F.col("_r"), h)
+            )
     helper = [f"_lo{i}" for i in range(k)] + [f"_hi{i}" for i in range(k)] + ["_cells"]
     narrow = narrow.drop(*helper)
-    if shape != "box":
-        # About a fifth of a disc's bounding box lies outside the disc: drop
-        # the buckets whose nearest point is farther than the radius.
-        narrow = narrow.where(
-            bucket_may_reach([F.col(b) for b in bucket_names], [F.col(c) for c in ccols[:k]], F.col("_r"), h)
-        )
     if keep_cell is not None:
         narrow = narrow.where(keep_cell([F.col(b) for b in bucket_names], [F.col(c) for c in ccols[:k]], F.col("_r"), h))
     pts_b = pts

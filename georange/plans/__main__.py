@@ -25,6 +25,7 @@ def _parser() -> argparse.ArgumentParser:
     job("answer-cells", "cell count/average per cells_ query", "activity", "grid", "lines", "out", "quarantine")
     job("answer-vectors", "closed-ball counts per vectors_d8_ query", "vectors", "lines", "out", "quarantine")
     job("disc-count", "points strictly inside one disc", "points", "cx", "cy", "radius")
+    job("sql", "one SQL statement over the tables of a folder", "tables", "statement", "out")
     job("export-lags", "incidents -> one (x,y,days) text file", "incidents", "out")
     job("prepare-points", "incidents -> scaled points header CSV", "incidents", "out")
     job("ingest-incidents", "typed incidents + quarantine", "incidents", "out", "quarantine")
@@ -48,6 +49,7 @@ def main(argv=None) -> None:
         "answer-cells": lambda: jobs.answer_cell_workloads(spark, a["activity"], a["grid"], a["lines"], a["out"], a["quarantine"]),
         "answer-vectors": lambda: jobs.answer_vector_workloads(spark, a["vectors"], a["lines"], a["out"], a["quarantine"]),
         "disc-count": lambda: jobs.disc_count(spark, a["points"], a["cx"], a["cy"], a["radius"]),
+        "sql": lambda: jobs.run_sql(spark, a["tables"], a["statement"], a["out"]),
         "export-lags": lambda: jobs.export_update_lags(spark, a["incidents"], a["out"]),
         "prepare-points": lambda: jobs.prepare_incident_points(spark, a["incidents"], a["out"]),
         "ingest-incidents": lambda: jobs.ingest_incidents(spark, a["incidents"], a["out"], a["quarantine"]),

@@ -10,6 +10,8 @@ arguments of each job.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,6 +155,18 @@ def disc_count(spark: SparkSession, points_path: str, cx: float, cy: float, radi
     return int(answers.single_disc_count(points, cx, cy, radius).first()["count"])
 
 
+def run_sql(spark: SparkSession, tables: str, statement: str, out: str, parameters: Mapping | None = None) -> bool:
+    """Result of one SQL statement over the raw tables of a folder, each a view under its name.
+
+    Spark binds ``parameters`` to the statement's ``:name`` markers; they never
+    become part of its text.
+    """
+    for name in SCHEMAS:
+        if HadoopFS(spark).exists(f"{tables}/{name}.parquet"):
+            read_input(spark, f"{tables}/{name}.parquet", name).createOrReplaceTempView(name)
+    return write_table(spark.sql(statement, args=dict(parameters or {})), out)
+
+
 # -- incidents -------------------------------------------------------------------------
 
 def export_update_lags(spark: SparkSession, incidents_path: str, out_file: str) -> None:

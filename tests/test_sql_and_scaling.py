@@ -1,46 +1,26 @@
-"""Generic helpers: projections, filters, SQL over views, previews, scaling and scans."""
+"""SQL over tables, scaling, estimates and scans."""
 
 from __future__ import annotations
 
 import pytest
 from pyspark.sql import functions as F
 
-from georange.operators import relational, scaling
+from georange.operators import scaling
 from georange.operators.estimator import estimate_answers
 from georange.operators.regression import labeled_vectors, residuals
+from georange.plans import jobs
 from georange.sources import sinks, text
 from georange.sources.tables import read_table
 
 
-def test_projection_filters_and_union(spark):
-    df = spark.createDataFrame([(1, "a", " "), (2, "", "x"), (3, None, "y"), (4, "b", "z")], "id long, p string, q string")
-    assert relational.project_columns(df, keep=["id", "p"], names=["k", "v"]).columns == ["k", "v"]
-    assert relational.project_columns(df, drop=["q"]).columns == ["id", "p"]
-    assert sorted(r["id"] for r in relational.filter_nonempty(df, ["p", "q"]).collect()) == [1, 4]
-    assert sorted(r["id"] for r in relational.filter_nonempty(df, ["p", "q"], trim=True).collect()) == [4]
-    assert [r["id"] for r in relational.filter_null_key(df, "p").collect()] == [3]
-    assert relational.drop_incomplete(df).count() == 3
-    assert relational.union_all([df, df]).count() == 8
-    with pytest.raises(ValueError):
-        relational.union_all([])
-
-
-def test_sql_over_views_binds_parameters(spark, data_dir):
-    points = read_table(spark, f"{data_dir}/sf0.01", "measured_points")
-    sql = "SELECT count(*) AS n FROM points WHERE :r > sqrt((x - :cx) * (x - :cx) + (y - :cy) * (y - :cy))"
-    n = relational.sql_over_views(spark, {"points": points}, sql, {"r": 0.05, "cx": 0.1, "cy": -0.1}).first()["n"]
+def test_sql_over_tables_binds_parameters(spark, data_dir, workdir):
     from georange.operators.answers import points_in_disc
 
-    assert n == points_in_disc(points, 0.1, -0.1, 0.05).count()
-
-
-def test_preview_align_and_cast(spark):
-    df = spark.createDataFrame([(i, str(i * 2)) for i in range(30)], "id long, v string")
-    assert [r["id"] for r in relational.preview(df, ["id"], n=3, offset=5).collect()] == [5, 6, 7]
-    other = spark.createDataFrame([(1, "x"), (2, "y")], "id long, w string")
-    assert relational.align_columns(df, other, "id").count() == 2
-    bad = spark.createDataFrame([("1",), ("x",)], "v string")
-    assert [r["v"] for r in relational.cast_numeric(bad, {"v": "int"}, strict=False).collect()] == [1, None]
+    sql = "SELECT point_id FROM measured_points WHERE :r > sqrt((x - :cx) * (x - :cx) + (y - :cy) * (y - :cy))"
+    jobs.run_sql(spark, f"{data_dir}/sf0.01", sql, f"{workdir}/inside", {"r": 0.05, "cx": 0.1, "cy": -0.1})
+    points = read_table(spark, f"{data_dir}/sf0.01", "measured_points")
+    expected = points_in_disc(points, 0.1, -0.1, 0.05).select("point_id").collect()
+    assert expected and sorted(spark.read.parquet(f"{workdir}/inside").collect()) == sorted(expected)
 
 
 def test_scaling_of_scalar_columns(spark):
