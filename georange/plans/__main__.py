@@ -33,7 +33,7 @@ def _parser() -> argparse.ArgumentParser:
     job("ingest-activity", "typed distinct activity + quarantine", "activity", "grid", "out", "quarantine")
     job("normalize-vectors", "min-max scaled vectors + rejected rows", "vectors", "out", "rejected")
     job("generate-workloads", "the four standard workloads", "grid", "out", "n", "seed")
-    job("cluster-answers", "k-means report over answer lines", "answers", "out")
+    job("cluster-answers", "k-means report over answer lines", "answers", "out", "quarantine")
     job("fit-clustered", "fit and save the clustered regression", "answered", "model")
     return p
 
@@ -57,7 +57,7 @@ def main(argv=None) -> None:
         "ingest-activity": lambda: jobs.ingest_activity(spark, a["activity"], a["grid"], a["out"], a["quarantine"]),
         "normalize-vectors": lambda: jobs.normalize_vectors(spark, a["vectors"], a["out"], a["rejected"]),
         "generate-workloads": lambda: jobs.generate_workloads(spark, a["grid"], a["out"], a["n"], a["seed"]),
-        "cluster-answers": lambda: jobs.cluster_answer_lines(spark, a["answers"], a["out"]),
+        "cluster-answers": lambda: jobs.cluster_answer_lines(spark, a["answers"], a["out"], a["quarantine"]),
         "fit-clustered": lambda: jobs.fit_clustered_model(spark, a["answered"], a["model"]),
     }[args.job]
     result = run()

@@ -227,8 +227,15 @@ def generate_workloads(spark: SparkSession, grid_path: str, out: str, n: int = 5
     return write_partitioned_folders(w.select("workload", delimited_text(w, ["cx", "cy", "radius"]).alias("line")), out, "workload")
 
 
-def cluster_answer_lines(spark: SparkSession, answers_path: str, out: str, k: int = 5, seed: int = 1) -> bool:
-    """k-means report (centre, size, wssse) over headerless ``cx,cy,radius,count`` lines."""
+def cluster_answer_lines(
+    spark: SparkSession, answers_path: str, out: str, quarantine: str | None = None, k: int = 5, seed: int = 1
+) -> bool:
+    """k-means report (centre, size, wssse) over headerless ``cx,cy,radius,count`` lines.
+
+    Lines that are not such numbers are written to ``quarantine``, if given.
+    """
+    if quarantine:
+        write_table(text.rejected_answer_lines(spark, answers_path), quarantine)
     a = text.answer_lines_scan(spark, answers_path)
     feats = ["cx", "cy", "radius"]
     centers = clustering.fit_kmeans(a, feats, k=k, seed=seed)

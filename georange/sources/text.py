@@ -9,11 +9,14 @@ pass runs over the data.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from georange.functions.parsing import strip_ws
 from georange.sources.tables import ACTIVITY_SCHEMA
 
 
@@ -103,11 +106,25 @@ def workload_text_scan(spark: SparkSession, paths: str | Sequence[str]) -> DataF
     )
 
 
+def _answer_line_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its first four fields as numbers, and whether all of them are."""
+    fields = F.split("value", ",")
+    types = {"cx": "double", "cy": "double", "radius": "double", "count": "long"}
+    row = F.struct(*[strip_ws(F.get(fields, i)).try_cast(t).alias(n) for i, (n, t) in enumerate(types.items())])
+    read = spark.read.text(path).select("value", row.alias("row"))
+    known = [F.col(f"row.{n}").isNotNull() & ~F.isnan(F.col(f"row.{n}").cast("double")) for n in types]
+    return read.withColumn("known", reduce(and_, known))
+
+
 def answer_lines_scan(spark: SparkSession, path: str) -> DataFrame:
-    """Headerless answer lines ``cx,cy,radius,count``; later fields (an average) are ignored
-    and lines whose first four fields do not parse are left out."""
-    names = ["cx", "cy", "radius", "count"]
-    types = [T.DoubleType(), T.DoubleType(), T.DoubleType(), T.LongType()]
-    schema = T.StructType([T.StructField(n, t) for n, t in zip(names, types)])
-    rows = spark.read.option("header", "false").option("mode", "PERMISSIVE").schema(schema).csv(path)
-    return rows.na.drop(how="any")
+    """Headerless answer lines ``cx,cy,radius,count``; later fields (an average) are ignored.
+
+    Lines whose first four fields are not numbers are left out; see
+    :func:`rejected_answer_lines`.
+    """
+    return _answer_line_fields(spark, path).where("known").select("row.*")
+
+
+def rejected_answer_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that :func:`answer_lines_scan` leaves out, as ``line``; empty lines are none."""
+    return _answer_line_fields(spark, path).where("not known and value != ''").select(F.col("value").alias("line"))

@@ -107,3 +107,12 @@ def test_header_csv_columns_go_by_name(spark, workdir):
     assert sorted(map(tuple, rows)) == [("1", 'SAID "A, B" TWICE', "2.5"), ("2", "two\nlines", "3.5")]
     with pytest.raises(Exception, match="missing"):
         text.csv_header_scan(spark, path, ["missing"]).collect()
+
+
+def test_answer_lines_that_are_not_numbers_are_kept_apart(spark, workdir):
+    with open(f"{workdir}/answers.txt", "w") as f:
+        f.write("0.1,0.2,0.3,4,1.5\n 0.1,1e-2,1,5,null\n0.1,0.2,x,4\n\n0.1,0.2\nNaN,0,0,1\n")
+    rows = sorted(tuple(r) for r in text.answer_lines_scan(spark, f"{workdir}/answers.txt").collect())
+    assert rows == [(0.1, 0.01, 1.0, 5), (0.1, 0.2, 0.3, 4)]
+    rejected = text.rejected_answer_lines(spark, f"{workdir}/answers.txt").collect()
+    assert sorted(r["line"] for r in rejected) == ["0.1,0.2", "0.1,0.2,x,4", "NaN,0,0,1"]
