@@ -1,10 +1,14 @@
 """Passages that several documents share, word for word or nearly so.
 
-Documents keep a seed (a run of ``SEED_WORDS`` words) out of every ``WINDOW``
-consecutive ones.  Each seed is matched with the first document that has it.
-A document's matches with one earlier document are put into the best chain of
+Documents keep two kinds of seeds: a run of ``SEED_WORDS`` words out of every
+``WINDOW`` consecutive ones, and likewise runs nearly as long as the shortest
+passage.  Each seed is matched with the first document that has it.  A
+document's matches with one earlier document are put into the best chain of
 matches that run in the same order in both, and the chain is aligned stretch by
 stretch to tell where the two texts agree.
+
+Short seeds find passages with changed words.  Long ones find every repeated
+run, also where the first documents that have its short seeds are different ones.
 """
 
 from __future__ import annotations
@@ -18,82 +22,111 @@ from pyspark.sql import functions as F
 
 from georange.llm import packets
 from georange.llm.decontamination import fingerprints
-from georange.llm.shared_arrays import find, key_bucket, load, new_folder, save
-from georange.llm.words import ngrams, slices, split_words
+from georange.llm.shared_arrays import find, key_bucket, load, look_up, new_folder, save
+from georange.llm.words import mix, ngrams, slices, split_words
 from georange.session import scratch_path
 
 SEED_WORDS = 5
 WINDOW = 4
+#: Words that a passage may lose at its ends, as it is measured between seeds.
+SLACK = 2 * (WINDOW - 1)
 #: Words without a match that a passage may contain in a row.
-LONGEST_GAP = 25
-#: What a word between two matches takes off a chain's score; each match adds SEED_WORDS.
+LONGEST_GAP = 20
+#: What a word between two matches takes off a chain's score; each match adds its words.
 GAP_COST = 0.25
 
 PASSAGE = "row bigint, source_row bigint, first_word bigint, last_word bigint, source_first bigint, source_last bigint, similarity double"
 
 
-def _seeds(texts: pa.Array, rows: np.ndarray) -> list[np.ndarray]:
-    """Seed, row and position of each document's seeds, and length and checksum of the stretch to the next one.
+def _long_runs(hashes: np.ndarray, at: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``words`` words within one text, hashed from the runs of SEED_WORDS that it consists of."""
+    span = words - SEED_WORDS
+    size = max(0, len(at) - span)
+    total = np.zeros(size, np.uint64)
+    for step in (*range(0, span, SEED_WORDS), span):
+        total = total * np.uint64(0x9E3779B97F4A7C15) + hashes[step : step + size]
+    whole = at[span:] - at[:size] == span  # positions skip the last words of a text
+    return mix(total + np.uint64(words))[whole], at[:size][whole]
 
-    A seed that repeats in a document counts where it comes first.
-    """
+
+def _seeds(texts: pa.Array, rows: np.ndarray, long_words: int) -> packets.Columns:
+    """Seed, row, position and number of words of each document's short and long seeds."""
     words = split_words(texts)
-    hashes, at = ngrams(words.hashes, words.offsets, SEED_WORDS)
-    kept = fingerprints(hashes, WINDOW)
-    hashes, at = hashes[kept], at[kept]
+    short, at = ngrams(words.hashes, words.offsets, SEED_WORDS)
+    long, long_at = _long_runs(short, at, long_words)
+    kept, long_kept = fingerprints(short, WINDOW), fingerprints(long, SLACK + 1)
+    at = np.append(at[kept], long_at[long_kept])
     row = np.searchsorted(words.offsets, at, "right") - 1
-    after = np.append(at[1:], at[-1:])
-    length = np.where(np.append(row[1:] == row[:-1], False)[: len(row)], after - at, 0)
-    check = np.zeros(len(at), np.uint64)
-    for i in range(int(min(length.max(initial=0), 32))):
-        inside = i < length
-        check[inside] = (check[inside] * np.uint64(0x9E3779B97F4A7C15)) ^ words.hashes[at[inside] + i]
-    _, first = np.unique(np.stack([row.astype(np.uint64), hashes]), axis=1, return_index=True) if len(at) else (None, at)
-    first.sort()
-    position = at - words.offsets[row]
-    columns = hashes, rows[row], position.astype(np.uint32), np.minimum(length, 255).astype(np.uint8), (check >> np.uint64(48)).astype(np.uint16)
-    return [c[first] for c in columns]
-
-
-def _send_seeds(buckets: int):
+    length = np.repeat(np.array([SEED_WORDS, long_words], np.uint16), [len(kept), len(long_kept)])
+    return [np.append(short[kept], long[long_kept]), rows[row], (at - words.offsets[row]).astype(np.uint32), length]
+
+
+def _firsts(seed: np.ndarray, row: np.ndarray, at: np.ndarray, several: np.ndarray) -> packets.Columns:
+    """The first place of each seed, and whether several documents have it."""
+    order = np.lexsort((at, row, seed))
+    seed, row, at, several = (c[order] for c in (seed, row, at, several))
+    first = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])[: len(seed)])
+    last = np.append(first[1:], len(seed)) - 1
+    more = np.maximum.reduceat(several, first) if len(first) else several
+    return [seed[first], row[first], at[first], more | (row[first] != row[last])]
+
+
+def _send_firsts(buckets: int, long_words: int):
+    """What each task saw first; a seed that very many documents have is sent once per task and packet."""
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             rows = batch.column(1).to_numpy(zero_copy_only=False)
             for a, b in slices(batch.column(0)):
-                held.append(_seeds(batch.column(0).slice(a, b - a), rows[a:b]))
-                size += len(held[-1][0])
+                seed, row, at, _ = _seeds(batch.column(0).slice(a, b - a), rows[a:b], long_words)
+                held.append([seed, row, at, np.zeros(len(seed), np.uint8)])
+                size += len(seed)
                 if size > packets.GATHER_BYTES // 8:
                     yield pack(held)
                     held, size = [], 0
         if held:
             yield pack(held)
 
-    def pack(held: list) -> pa.RecordBatch:
-        columns = [np.concatenate(x) for x in zip(*held)]
+    def pack(held: list[packets.Columns]) -> pa.RecordBatch:
+        columns = _firsts(*(np.concatenate(x) for x in zip(*held)))
         return packets.pack(key_bucket(columns[0], buckets), columns)
 
     return send
 
 
-def _match(buckets: int):
-    """Each occurrence of a seed with its first one."""
+def _save_firsts(folder: str):
+    def keep(bucket: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
+        seed, row, at, several = _firsts(*columns)
+        some = several > 0
+        save(folder, f"seeds-values-{bucket}", np.stack([row[some], at[some].astype(np.int64) + 1], 1))  # 0 is for unknown seeds
+        save(folder, f"seeds-{bucket}", seed[some])
+        yield pa.RecordBatch.from_pylist([{"n": int(some.sum())}])
 
-    def match(bucket: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((columns[1], columns[0]))
-        seed, row, at, length, check = (c[order] for c in columns)
-        new = np.append(True, seed[1:] != seed[:-1])[: len(seed)]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(seed)), 0))
-        some = np.flatnonzero(row != row[first])
-        source = first[some]
-        same = (length[some] == length[source]) & (check[some] == check[source])
-        if len(some):
-            yield packets.pack(key_bucket(row[some].astype(np.uint64) << np.uint64(33), buckets), [row[some], row[source], at[some], at[source], np.where(same, length[some], 0).astype(np.uint8)])
+    return keep
 
-    return match
 
+def _send_matches(folder: str, buckets: int, long_words: int):
+    """Each document's seeds with the first place of each; one that repeats in a document counts where it comes first."""
 
-def best_chain(at: np.ndarray, source: np.ndarray) -> np.ndarray:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.column(1).to_numpy(zero_copy_only=False)
+            for a, b in slices(batch.column(0)):
+                seed, row, at, length = _seeds(batch.column(0).slice(a, b - a), rows[a:b], long_words)
+                source_row, source = look_up(folder, "seeds", buckets, seed, 2).T
+                some = np.flatnonzero((source > 0) & (source_row != row))
+                some = some[np.lexsort((at[some], seed[some], row[some]))]
+                if len(some):
+                    new = np.append(True, (seed[some[1:]] != seed[some[:-1]]) | (row[some[1:]] != row[some[:-1]]))
+                    some = some[new]
+                    bucket = key_bucket(row[some].astype(np.uint64) << np.uint64(33), buckets)
+                    yield packets.pack(bucket, [row[some], source_row[some], at[some], (source[some] - 1).astype(np.uint32), length[some]])
+
+    return send
+
+
+def best_chain(at: np.ndarray, source: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Indices of the highest-scoring matches that rise in both texts; ``at`` is sorted.
 
     The score of a chain ending in a match depends on the best one that ends
@@ -101,13 +134,15 @@ def best_chain(at: np.ndarray, source: np.ndarray) -> np.ndarray:
     best so far of each prefix; gap costs grow with the distance, so they split
     into a term for each end.
     """
-    if (np.diff(source) > 0).all() and (np.diff(at) > 0).all():
-        return np.arange(len(at))
+    ends = (at.astype(float) + source) * GAP_COST / 2
+    if (np.diff(source) > 0).all() and (np.diff(at) > 0).all():  # the best stretch, found by sums alone
+        total = np.cumsum(words) - ends
+        last = int(np.argmax(total - np.minimum.accumulate(total - words)))
+        return np.arange(int(np.argmin((total - words)[: last + 1])), last + 1)
     place = np.unique(source, return_inverse=True)[1] + 1
     size = int(place.max())
     tree = [(-np.inf, -1)] * (size + 1)
     score, before = np.zeros(len(at)), np.full(len(at), -1)
-    ends = (at.astype(float) + source) * GAP_COST / 2
     waiting: list[int] = []
     for i in range(len(at)):
         if i and at[i] != at[i - 1]:  # matches at one position do not follow each other
@@ -121,7 +156,7 @@ def best_chain(at: np.ndarray, source: np.ndarray) -> np.ndarray:
         while k:
             best = max(best, tree[k])
             k -= k & -k
-        score[i] = SEED_WORDS + max(0.0, best[0] - ends[i])
+        score[i] = words[i] + max(0.0, best[0] - ends[i])
         before[i] = best[1] if best[0] > ends[i] else -1
         waiting.append(i)
     chain, i = [], int(np.argmax(score))
@@ -131,28 +166,41 @@ def best_chain(at: np.ndarray, source: np.ndarray) -> np.ndarray:
     return np.array(chain[::-1])
 
 
+def _agreement(at: np.ndarray, source: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Words that surely agree from each match of a chain to the next one, and from the last one on."""
+    shift = np.append(0, np.cumsum(np.diff(at) != np.diff(source))) << 40  # a match vouches for its own distance only
+    reach = np.maximum.accumulate(shift + at + words) - shift - at
+    reach[:-1] = np.minimum(reach[:-1], np.minimum(np.diff(at), np.diff(source)))
+    return reach
+
+
 def _chain(least_words: int, least_share: float):
     def chain(bucket: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((columns[3], columns[2], columns[1], columns[0]))
-        row, source_row, at, source, same = (c[order].astype(np.int64) for c in columns)
-        new = np.append(True, (row[1:] != row[:-1]) | (source_row[1:] != source_row[:-1]))[: len(row)]
-        starts = np.flatnonzero(new)
+        order = np.lexsort((-columns[4].astype(np.int64), columns[3], columns[2], columns[1], columns[0]))
+        columns = [c[order].astype(np.int64) for c in columns]
+        place = np.stack(columns[:4])
+        new = np.append(True, (place[:, 1:] != place[:, :-1]).any(axis=0))[: len(order)]  # the longest match of each place
+        row, source_row, at, source, words = (c[new] for c in columns)
+        starts = np.flatnonzero(np.append(True, (row[1:] != row[:-1]) | (source_row[1:] != source_row[:-1]))[: len(row)])
+        enough = np.add.reduceat(words, starts) >= least_share * least_words if len(starts) else starts > 0
         found = []
-        for a, b in zip(starts.tolist(), np.append(starts[1:], len(row)).tolist()):
+        for a, b in zip(starts[enough].tolist(), np.append(starts[1:], len(row))[enough].tolist()):
             left = np.arange(a, b)
-            while len(left) > 2 and at[left[-1]] - at[left[0]] + SEED_WORDS >= least_words:
-                path = left[best_chain(at[left], source[left])]
-                step, other = np.diff(at[path]), np.diff(source[path])
-                cuts = np.flatnonzero((step > LONGEST_GAP) | (other > LONGEST_GAP)) + 1
-                for part in np.split(path, cuts):
-                    words = at[part[-1]] - at[part[0]] + SEED_WORDS
-                    if words < least_words:
-                        continue
-                    step, other = np.diff(at[part]), np.diff(source[part])
-                    equal = (step == other) & (same[part[:-1]] == step)
-                    share = (np.where(equal, step, np.minimum(SEED_WORDS, np.minimum(step, other))).sum() + SEED_WORDS) / words
-                    if share >= least_share:
-                        found.append((row[a], source_row[a], at[part[0]], at[part[-1]] + SEED_WORDS - 1, source[part[0]], source[part[-1]] + SEED_WORDS - 1, min(share, 1.0)))
+            while words[left].sum() >= least_share * least_words:
+                path = left[best_chain(at[left], source[left], words[left])]
+                if len(path) == 1 and words[path[0]] < least_words:
+                    break  # no two of the matches left are worth chaining
+                gap = np.maximum(np.diff(at[path]), np.diff(source[path])) - _agreement(at[path], source[path], words[path])[:-1]
+                parts = np.split(path, np.flatnonzero(gap > LONGEST_GAP) + 1)
+                while parts:
+                    part = parts.pop()
+                    agree = _agreement(at[part], source[part], words[part])
+                    size, total = at[part[-1]] - at[part[0]] + agree[-1], agree.sum()
+                    if size >= least_words and total >= least_share * size:
+                        ends = at[part[-1]] + agree[-1] - 1, source[part[-1]] + agree[-1] - 1
+                        found.append((row[a], source_row[a], at[part[0]], ends[0], source[part[0]], ends[1], total / size))
+                    elif len(part) > 1:  # the long matches hold by themselves
+                        parts += [np.array([i]) for i in part if words[i] >= least_words]
                 left = np.setdiff1d(left, path, assume_unique=True)
         names = [c.split()[0] for c in PASSAGE.split(", ")]
         columns = list(zip(*found)) or [[]] * len(names)
@@ -167,22 +215,31 @@ def find_passages(docs: DataFrame, row: str, text: str = "text", least_words: in
 
     One row per passage: row, source_row, the first and last word in both
     (counted from 0) and the share of words in agreement.  Words stand between
-    white space, with A-Z lower-cased.  Every repeated run of ``least_words``
-    words is found; as passages are measured between seeds, some that are up to
-    six words shorter are, too.  Null, empty and short texts have none.
+    white space, with A-Z lower-cased.  Every run of ``least_words`` words (11
+    at least) that an earlier document has is found where it first stands in
+    the document, in one passage or several that overlap; up to six words at
+    its ends may be missing, and runs that are up to six words shorter are found,
+    too.  Null, empty and short texts have none.
+
+    ``docs`` is read twice and must give the same rows each time.
     """
+    if least_words < SEED_WORDS + SLACK:
+        raise ValueError(f"passages have {SEED_WORDS + SLACK} words at least")
     buckets = packets.bucket_count(docs)
-    sent = docs.select(F.col(f"`{text}`"), F.col(f"`{row}`")).mapInArrow(_send_seeds(buckets), packets.schema(5))
-    matches = packets.by_bucket(sent, buckets, [np.uint64, np.int64, np.uint32, np.uint8, np.uint16], _match(buckets), packets.schema(5))
-    chains = _chain(least_words - 2 * (WINDOW - 1), least_share)
-    return packets.by_bucket(matches, buckets, [np.int64, np.int64, np.uint32, np.uint32, np.uint8], chains, PASSAGE)
+    folder = new_folder(scratch_path(docs.sparkSession, "passage-seeds"))
+    long_words = least_words - SLACK
+    texts = docs.select(F.col(f"`{text}`"), F.col(f"`{row}`").cast("bigint"))
+    sent = texts.mapInArrow(_send_firsts(buckets, long_words), packets.schema(4))
+    packets.by_bucket(sent, buckets, [np.uint64, np.int64, np.uint32, np.uint8], _save_firsts(folder), "n bigint").agg(F.sum("n")).collect()
+    matches = texts.mapInArrow(_send_matches(folder, buckets, long_words), packets.schema(5))
+    return packets.by_bucket(matches, buckets, [np.int64, np.int64, np.uint32, np.uint32, np.uint16], _chain(long_words, least_share), PASSAGE)
 
 
 def remove_passages(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
     """``docs`` without the passages that an earlier document has; the first copy of each stays.
 
     Texts without such passages are unchanged, null texts included.  ``docs`` is
-    read twice and must give the same rows in the same partitions, as files do.
+    read several times and must give the same rows in the same partitions, as files do.
     """
     buckets = packets.bucket_count(docs)
     folder = new_folder(scratch_path(docs.sparkSession, "repeated-passages"))

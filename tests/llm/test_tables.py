@@ -59,19 +59,44 @@ def test_repeated_passage_is_cut_from_later_documents_only(spark):
     assert len(after[2].split()) <= 156 and len(after[3].split()) <= 156
 
 
+def test_every_repeated_run_is_found(spark):
+    rnd = random.Random(9)
+    pool = [[f"p{i}-{k}" for k in range(120)] for i in range(4)]
+    docs = []
+    for i in range(60):  # pieces of the same passages, cut differently: a run's seeds have several first documents
+        doc = [f"own{i}-{k}" for k in range(rnd.randint(0, 20))]
+        for passage in rnd.sample(pool, rnd.randint(1, 3)):
+            at = rnd.randrange(100)
+            doc += passage[at : at + rnd.randint(10, 90)] + [f"own{i}-{len(doc)}"]
+        docs.append(doc)
+    table = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "row long, text string").repartition(5, "row")
+    covered = {i: set() for i in range(len(docs))}
+    for p in repeated_passages.find_passages(table, "row").collect():
+        assert p.source_row < p.row and p.last_word < len(docs[p.row]) and p.source_last < len(docs[p.source_row])
+        covered[p.row] |= set(range(p.first_word, p.last_word + 1))
+    runs, seen = 0, set()
+    for i, doc in enumerate(docs):
+        windows = [tuple(doc[k : k + 50]) for k in range(len(doc) - 49)]
+        for k, window in enumerate(windows):
+            if window in seen:
+                runs += 1
+                assert set(range(k + 6, k + 44)) <= covered[i]
+        seen |= set(windows)
+    assert runs > 100
+
+
 def test_best_chain_equals_trying_all_predecessors():
     rnd = random.Random(7)
     for _ in range(200):
         pairs = sorted((rnd.randint(0, 30), rnd.randint(0, 30)) for _ in range(rnd.randint(1, 12)))
         at, source = np.array(pairs).T
-        if (np.diff(source) > 0).all() and (np.diff(at) > 0).all():
-            continue
+        words = np.array(rnd.choices([5, 44], [9, 1], k=len(pairs)))
         best: list[float] = []
         for i, (a, s) in enumerate(pairs):
             before = [best[j] - 0.125 * (a - pairs[j][0] + s - pairs[j][1]) for j in range(i) if pairs[j][0] < a and pairs[j][1] < s]
-            best.append(5 + max([0.0, *before]))
-        chain = repeated_passages.best_chain(at, source)
-        own = 5 * len(chain) - 0.125 * (at[chain[-1]] - at[chain[0]] + source[chain[-1]] - source[chain[0]])
+            best.append(words[i] + max([0.0, *before]))
+        chain = repeated_passages.best_chain(at, source, words)
+        own = words[chain].sum() - 0.125 * (at[chain[-1]] - at[chain[0]] + source[chain[-1]] - source[chain[0]])
         assert abs(own - max(best)) < 1e-9
 
 
