@@ -111,9 +111,10 @@ class QualityModel:
         return score(text, *[F.col(f"`{c}`") for c in self.columns])
 
 
-def _lists(features, columns: list[Column]) -> Column:
-    @F.arrow_udf("struct<index: array<int>, value: array<float>>")
-    def lists(*arrays: pa.Array) -> pa.Array:
+def _lists(features, columns: list[Column], ranges=lambda column: [(0, len(column))]) -> Column:
+    """Features of every row as lists; ``ranges`` tells from the first column which rows to take at a time."""
+
+    def lists(arrays: list[pa.Array]) -> pa.Array:
         row, index, value = features(arrays)
         order = np.lexsort((index, row))
         row, index, value = row[order], index[order], value[order]
@@ -124,7 +125,12 @@ def _lists(features, columns: list[Column]) -> Column:
             [pa.ListArray.from_arrays(offsets, pa.array(index[new].astype(np.int32))), pa.ListArray.from_arrays(offsets, pa.array(value.astype(np.float32)))], ["index", "value"]
         )
 
-    return lists(*columns)
+    @F.arrow_udf("struct<index: array<int>, value: array<float>>")
+    def all_lists(*arrays: pa.Array) -> pa.Array:
+        parts = [lists([x.slice(a, b - a) for x in arrays]) for a, b in ranges(arrays[0])]
+        return pa.concat_arrays(parts) if parts else lists(list(arrays))
+
+    return all_lists(*columns)
 
 
 def fit(entries: Entries, labels: np.ndarray, size: int, penalty: float, steps: int = 300) -> View:
@@ -169,8 +175,8 @@ def fit(entries: Entries, labels: np.ndarray, size: int, penalty: float, steps:
 def _entries(lists: pa.ChunkedArray) -> Entries:
     lists = lists.combine_chunks()
     index = lists.field("index")
-    row = np.repeat(np.arange(len(lists)), index.value_lengths().to_numpy(zero_copy_only=False))
-    return row, index.flatten().to_numpy().astype(np.int64), lists.field("value").flatten().to_numpy()
+    row = np.repeat(np.arange(len(lists), dtype=np.int32), index.value_lengths().to_numpy(zero_copy_only=False))
+    return row, index.flatten().to_numpy(), lists.field("value").flatten().to_numpy()
 
 
 def _chosen(entries: Entries, rows: np.ndarray) -> Entries:
@@ -206,7 +212,7 @@ def co_train(
     inputs = docs.select(F.col(f"`{id}`").alias("id"), F.col(f"`{text}`").alias("text"), *[F.col(f"`{c}`").alias(f"m{i}") for i, c in enumerate(metadata)])
     rows = (
         inputs.join(F.broadcast(chosen), F.col("id") == F.col("key"))  # both parts are limited
-        .select("label", (F.pmod(F.xxhash64(F.lit("calibrate"), "key"), F.lit(5)) == 0).alias("held"), _lists(lambda a: content_features(a[0]), [F.col("text")]).alias("c"), _lists(lambda a: metadata_features(list(a)), own).alias("m"))
+        .select("label", (F.pmod(F.xxhash64(F.lit("calibrate"), "key"), F.lit(5)) == 0).alias("held"), _lists(lambda a: content_features(a[0]), [F.col("text")], slices).alias("c"), _lists(metadata_features, own).alias("m"))
         .toArrow()
     )
     labels_, keys = rows["label"].to_numpy(), rows["held"].to_numpy()

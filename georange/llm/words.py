@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 
 #: Bytes of text handled at a time; temporaries take about 60 times as much at worst.
 PIECE_BYTES = 1 << 20
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 _BYTES = np.arange(256)
 #: Words are runs of anything but space and the controls 0x09 to 0x0D.
