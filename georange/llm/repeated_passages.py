@@ -9,21 +9,27 @@ stretch to tell where the two texts agree.
 
 Short seeds find passages with changed words.  Long ones find every repeated
 run, also where the first documents that have its short seeds are different ones.
+For edited passages, pairs of short seeds do the same: a pair that spans a changed
+word leads to the first document that has both of its runs, and the words of the two
+texts are compared around it.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from georange.llm import packets
 from georange.llm.decontamination import fingerprints
-from georange.llm.shared_arrays import find, key_bucket, load, look_up, new_folder, save
-from georange.llm.words import mix, ngrams, slices, split_words
+from georange.llm.shared_arrays import dealt, find, key_bucket, load, look_up, new_folder, save
+from georange.llm.words import Words, mix, ngrams, slices, split_words
 from georange.session import scratch_path
 
 SEED_WORDS = 5
@@ -32,6 +38,12 @@ WINDOW = 4
 SLACK = 2 * (WINDOW - 1)
 #: Words without a match that a passage may contain in a row.
 LONGEST_GAP = 20
+#: Pairs join one run of SEED_WORDS out of every PAIR_WINDOW with the least of the next ones past a changed word, and of those after them.
+PAIR_WINDOW = 6
+PAIR_STEPS = SEED_WORDS + 1, SEED_WORDS + 1 + PAIR_WINDOW
+#: Words on either side of a pair that are compared, also with those up to MOST_SHIFT words further on or back.
+AROUND = 100
+MOST_SHIFT = 3
 #: What a word between two matches takes off a chain's score; each match adds its words.
 GAP_COST = 0.25
 
@@ -49,47 +61,77 @@ def _long_runs(hashes: np.ndarray, at: np.ndarray, words: int) -> tuple[np.ndarr
     return mix(total + np.uint64(words))[whole], at[:size][whole]
 
 
-def _seeds(texts: pa.Array, rows: np.ndarray, long_words: int) -> packets.Columns:
-    """Seed, row, position and number of words of each document's short and long seeds."""
-    words = split_words(texts)
+def _pairs(short: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of pairs of runs of SEED_WORDS within one text, and the first run of each."""
+    kept, pairs, first = fingerprints(short, PAIR_WINDOW), [], []
+    for step in PAIR_STEPS:
+        span = step + PAIR_WINDOW - 1
+        size = max(0, len(short) - span)
+        least = short[step : step + size].copy()
+        for i in range(step + 1, span + 1):
+            np.minimum(least, short[i : i + size], out=least)
+        own = kept[kept < size]
+        own = own[at[own + span] - at[own] == span]
+        pairs.append(mix(short[own] * np.uint64(0x9E3779B97F4A7C15) + least[own]))
+        first.append(own)
+    return np.concatenate(pairs), np.concatenate(first)
+
+
+def _seeds(words: Words, long_words: int) -> packets.Columns:
+    """Seed, text, first word in the batch and number of words of all short and long seeds, and of pairs, which have 0."""
     short, at = ngrams(words.hashes, words.offsets, SEED_WORDS)
     long, long_at = _long_runs(short, at, long_words)
     kept, long_kept = fingerprints(short, WINDOW), fingerprints(long, SLACK + 1)
-    at = np.append(at[kept], long_at[long_kept])
-    row = np.searchsorted(words.offsets, at, "right") - 1
-    length = np.repeat(np.array([SEED_WORDS, long_words], np.uint16), [len(kept), len(long_kept)])
-    return [np.append(short[kept], long[long_kept]), rows[row], (at - words.offsets[row]).astype(np.uint32), length]
+    pair, paired = _pairs(short, at)
+    at = np.concatenate([at[kept], long_at[long_kept], at[paired]])
+    length = np.repeat(np.array([SEED_WORDS, long_words, 0], np.uint16), [len(kept), len(long_kept), len(paired)])
+    return [np.concatenate([short[kept], long[long_kept], pair]), np.searchsorted(words.offsets, at, "right") - 1, at, length]
 
 
-def _firsts(seed: np.ndarray, row: np.ndarray, at: np.ndarray, several: np.ndarray) -> packets.Columns:
+def _codes(words: Words) -> np.ndarray:
+    """Two bytes of each word's hash, enough to compare runs of words."""
+    return (words.hashes >> np.uint64(48)).astype(np.uint16)
+
+
+def _firsts(seed: np.ndarray, row: np.ndarray, at: np.ndarray, several: np.ndarray, part: np.ndarray) -> packets.Columns:
     """The first place of each seed, and whether several documents have it."""
     order = np.lexsort((at, row, seed))
-    seed, row, at, several = (c[order] for c in (seed, row, at, several))
+    seed, row, at, several, part = (c[order] for c in (seed, row, at, several, part))
     first = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])[: len(seed)])
     last = np.append(first[1:], len(seed)) - 1
     more = np.maximum.reduceat(several, first) if len(first) else several
-    return [seed[first], row[first], at[first], more | (row[first] != row[last])]
+    return [seed[first], row[first], at[first], more | (row[first] != row[last]), part[first]]
 
 
-def _send_firsts(buckets: int, long_words: int):
-    """What each task saw first; a seed that very many documents have is sent once per task and packet."""
+def _send_firsts(folder: str, buckets: int, long_words: int):
+    """What each task saw first; a seed that very many documents have is sent once per task and packet.
+
+    The words of each packet's documents are saved as one part.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        held, texts, size, part = [], [], 0, TaskContext.get().partitionId() << 12
         for batch in batches:
             rows = batch.column(1).to_numpy(zero_copy_only=False)
             for a, b in slices(batch.column(0)):
-                seed, row, at, _ = _seeds(batch.column(0).slice(a, b - a), rows[a:b], long_words)
-                held.append([seed, row, at, np.zeros(len(seed), np.uint8)])
+                words = split_words(batch.column(0).slice(a, b - a))
+                seed, text, at, _ = _seeds(words, long_words)
+                held.append([seed, rows[a:b][text], (at - words.offsets[text]).astype(np.uint32), np.zeros(len(seed), np.uint8)])
+                texts.append([rows[a:b], words.counts, _codes(words)])
                 size += len(seed)
                 if size > packets.GATHER_BYTES // 8:
-                    yield pack(held)
-                    held, size = [], 0
+                    yield pack(held, texts, part)
+                    held, texts, size, part = [], [], 0, part + 1
         if held:
-            yield pack(held)
-
-    def pack(held: list[packets.Columns]) -> pa.RecordBatch:
-        columns = _firsts(*(np.concatenate(x) for x in zip(*held)))
+            yield pack(held, texts, part)
+
+    def pack(held: list[packets.Columns], texts: list[packets.Columns], part: int) -> pa.RecordBatch:
+        rows, counts, codes = (np.concatenate(x) for x in zip(*texts))
+        order, ends = np.argsort(rows), np.cumsum(counts)
+        save(folder, f"words-{part}", codes)
+        save(folder, f"texts-{part}", np.stack([rows, ends - counts, ends])[:, order])
+        columns = [np.concatenate(x) for x in zip(*held)]
+        columns = _firsts(*columns, np.full(len(columns[0]), part, np.uint32))
         return packets.pack(key_bucket(columns[0], buckets), columns)
 
     return send
@@ -97,15 +139,51 @@ def _send_firsts(buckets: int, long_words: int):
 
 def _save_firsts(folder: str):
     def keep(bucket: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
-        seed, row, at, several = _firsts(*columns)
+        seed, row, at, several, part = _firsts(*columns)
         some = several > 0
-        save(folder, f"seeds-values-{bucket}", np.stack([row[some], at[some].astype(np.int64) + 1], 1))  # 0 is for unknown seeds
+        place = part[some].astype(np.int64) << 32 | at[some].astype(np.int64) + 1  # 0 is for unknown seeds
+        save(folder, f"seeds-values-{bucket}", np.stack([row[some], place], 1))
         save(folder, f"seeds-{bucket}", seed[some])
         yield pa.RecordBatch.from_pylist([{"n": int(some.sum())}])
 
     return keep
 
 
+@lru_cache(maxsize=200)
+def _part(folder: str, part: int) -> tuple[np.ndarray, np.ndarray]:
+    """The saved words of a part, and row, first and last word of its texts; few stay open."""
+    return tuple(np.load(os.path.join(folder, f"{name}-{part}.npy"), mmap_mode="r") for name in ("words", "texts"))
+
+
+def _windows(codes: np.ndarray, at: np.ndarray, first: np.ndarray, end: np.ndarray, around: int, outside: int) -> np.ndarray:
+    """The words around each place, and ``outside`` where its text has none."""
+    place = at[:, None] + np.arange(-around, around)
+    within = (place >= first[:, None]) & (place < end[:, None])
+    return np.where(within, codes[np.where(within, place, at[:, None])], np.int32(outside))
+
+
+def _runs_around(folder: str, words: Words, codes: np.ndarray, text: np.ndarray, at: np.ndarray, source_row: np.ndarray, source: np.ndarray, part: np.ndarray) -> packets.Columns:
+    """Runs of equal words around places that pairs have matched: index of the place, first word in both documents, number of words."""
+    found = []
+    for a in range(0, len(at), 8192):
+        own = slice(a, a + 8192)
+        begin = words.offsets[text[own]]
+        here = _windows(codes, at[own], begin, words.offsets[text[own] + 1], AROUND, -1)
+        there = np.empty((len(here), 2 * (AROUND + MOST_SHIFT)), np.int32)
+        for number, rows in dealt(part[own]):
+            known, texts = _part(folder, number)
+            first, end = texts[1:, np.searchsorted(texts[0], source_row[own][rows])]
+            there[rows] = _windows(known, first + source[own][rows], first, end, AROUND + MOST_SHIFT, -2)
+        for shift in range(-MOST_SHIFT, MOST_SHIFT + 1):
+            same = np.zeros((len(here), 2 * AROUND + 2), bool)
+            same[:, 1:-1] = here == there[:, MOST_SHIFT + shift :][:, : 2 * AROUND]
+            i, turn = np.nonzero(same[:, 1:] != same[:, :-1])
+            i, turn, size = i[::2], turn[::2] - AROUND, turn[1::2] - turn[::2]
+            i, turn, size = (c[size >= SEED_WORDS] for c in (i, turn, size))
+            found.append([i + a, (at[own] - begin)[i] + turn, source[own][i] + turn + shift, size])
+    return [np.concatenate(x) for x in zip(*found)]
+
+
 def _send_matches(folder: str, buckets: int, long_words: int):
     """Each document's seeds with the first place of each; one that repeats in a document counts where it comes first."""
 
@@ -113,15 +191,26 @@ def _send_matches(folder: str, buckets: int, long_words: int):
         for batch in batches:
             rows = batch.column(1).to_numpy(zero_copy_only=False)
             for a, b in slices(batch.column(0)):
-                seed, row, at, length = _seeds(batch.column(0).slice(a, b - a), rows[a:b], long_words)
-                source_row, source = look_up(folder, "seeds", buckets, seed, 2).T
-                some = np.flatnonzero((source > 0) & (source_row != row))
+                words = split_words(batch.column(0).slice(a, b - a))
+                seed, text, at, length = _seeds(words, long_words)
+                source_row, place = look_up(folder, "seeds", buckets, seed, 2).T
+                row, source, part = rows[a:b][text], (place & 0xFFFFFFFF) - 1, place >> 32
+                some = np.flatnonzero((place > 0) & (source_row != row))
+                pairs, some = some[length[some] == 0], some[length[some] > 0]
                 some = some[np.lexsort((at[some], seed[some], row[some]))]
                 if len(some):
                     new = np.append(True, (seed[some[1:]] != seed[some[:-1]]) | (row[some[1:]] != row[some[:-1]]))
                     some = some[new]
-                    bucket = key_bucket(row[some].astype(np.uint64) << np.uint64(33), buckets)
-                    yield packets.pack(bucket, [row[some], source_row[some], at[some], (source[some] - 1).astype(np.uint32), length[some]])
+                    yield pack(row[some], source_row[some], at[some] - words.offsets[text[some]], source[some], length[some])
+                if len(pairs):  # one of those that lead to the same stretch is enough
+                    near = np.stack([text[pairs], source_row[pairs], at[pairs] - source[pairs], at[pairs] // (AROUND // 2)])
+                    pairs = pairs[np.unique(near, axis=1, return_index=True)[1]]
+                    i, first, source_first, size = _runs_around(folder, words, _codes(words), *(c[pairs] for c in (text, at, source_row, source, part)))
+                    yield pack(row[pairs[i]], source_row[pairs[i]], first, source_first, size)
+
+    def pack(row: np.ndarray, source_row: np.ndarray, at: np.ndarray, source: np.ndarray, size: np.ndarray) -> pa.RecordBatch:
+        bucket = key_bucket(row.astype(np.uint64) << np.uint64(33), buckets)
+        return packets.pack(bucket, [row, source_row, at.astype(np.uint32), source.astype(np.uint32), size.astype(np.uint16)])
 
     return send
 
@@ -229,8 +318,8 @@ def find_passages(docs: DataFrame, row: str, text: str = "text", least_words: in
     folder = new_folder(scratch_path(docs.sparkSession, "passage-seeds"))
     long_words = least_words - SLACK
     texts = docs.select(F.col(f"`{text}`"), F.col(f"`{row}`").cast("bigint"))
-    sent = texts.mapInArrow(_send_firsts(buckets, long_words), packets.schema(4))
-    packets.by_bucket(sent, buckets, [np.uint64, np.int64, np.uint32, np.uint8], _save_firsts(folder), "n bigint").agg(F.sum("n")).collect()
+    sent = texts.mapInArrow(_send_firsts(folder, buckets, long_words), packets.schema(5))
+    packets.by_bucket(sent, buckets, [np.uint64, np.int64, np.uint32, np.uint8, np.uint32], _save_firsts(folder), "n bigint").agg(F.sum("n")).collect()
     matches = texts.mapInArrow(_send_matches(folder, buckets, long_words), packets.schema(5))
     return packets.by_bucket(matches, buckets, [np.int64, np.int64, np.uint32, np.uint32, np.uint16], _chain(long_words, least_share), PASSAGE)
 

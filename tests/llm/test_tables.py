@@ -85,6 +85,22 @@ def test_every_repeated_run_is_found(spark):
     assert runs > 100
 
 
+def test_edited_passage_is_found_where_earlier_documents_have_its_runs(spark):
+    rnd = random.Random(3)
+    draw = lambda n: [f"w{rnd.randrange(100000)}" for _ in range(n)]
+    docs, expected = [], {}
+    for _ in range(20):
+        passage = draw(80)
+        docs += [draw(40) + passage[k : k + 19] + draw(40) for k in (0, 20, 40, 60)]
+        edited = ["edit" if k in (19, 39, 59) else w for k, w in enumerate(passage)]
+        docs += [draw(30) + passage + draw(50), draw(60) + edited + draw(20)]
+        expected[len(docs) - 1] = len(docs) - 2
+    table = spark.createDataFrame([(i, " ".join(d)) for i, d in enumerate(docs)], "row long, text string").repartition(3, "row")
+    found = {(p.row, p.source_row): p for p in repeated_passages.find_passages(table, "row").collect()}
+    assert set(found) == set(expected.items())
+    assert all(p.first_word <= 66 and p.last_word >= 132 and p.similarity > 0.9 for p in found.values())
+
+
 def test_best_chain_equals_trying_all_predecessors():
     rnd = random.Random(7)
     for _ in range(200):
