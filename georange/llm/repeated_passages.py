@@ -185,7 +185,7 @@ def _runs_around(folder: str, words: Words, codes: np.ndarray, text: np.ndarray,
 
 
 def _send_matches(folder: str, buckets: int, long_words: int):
-    """Each document's seeds with the first place of each; one that repeats in a document counts where it comes first."""
+    """Each document's seeds, wherever they stand in it, with the first place of each."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -197,10 +197,7 @@ def _send_matches(folder: str, buckets: int, long_words: int):
                 row, source, part = rows[a:b][text], (place & 0xFFFFFFFF) - 1, place >> 32
                 some = np.flatnonzero((place > 0) & (source_row != row))
                 pairs, some = some[length[some] == 0], some[length[some] > 0]
-                some = some[np.lexsort((at[some], seed[some], row[some]))]
                 if len(some):
-                    new = np.append(True, (seed[some[1:]] != seed[some[:-1]]) | (row[some[1:]] != row[some[:-1]]))
-                    some = some[new]
                     yield pack(row[some], source_row[some], at[some] - words.offsets[text[some]], source[some], length[some])
                 if len(pairs):  # one of those that lead to the same stretch is enough
                     near = np.stack([text[pairs], source_row[pairs], at[pairs] - source[pairs], at[pairs] // (AROUND // 2)])
@@ -215,9 +212,12 @@ def _send_matches(folder: str, buckets: int, long_words: int):
     return send
 
 
-def best_chain(at: np.ndarray, source: np.ndarray, words: np.ndarray) -> np.ndarray:
+def best_chains(at: np.ndarray, source: np.ndarray, words: np.ndarray) -> list[np.ndarray]:
     """Indices of the highest-scoring matches that rise in both texts; ``at`` is sorted.
 
+    Chains that would come next without the matches of those before them follow,
+    as far as one search tells.
+
     The score of a chain ending in a match depends on the best one that ends
     earlier in both texts.  A Fenwick tree over the source positions keeps the
     best so far of each prefix; gap costs grow with the distance, so they split
@@ -227,32 +227,44 @@ def best_chain(at: np.ndarray, source: np.ndarray, words: np.ndarray) -> np.ndar
     if (np.diff(source) > 0).all() and (np.diff(at) > 0).all():  # the best stretch, found by sums alone
         total = np.cumsum(words) - ends
         last = int(np.argmax(total - np.minimum.accumulate(total - words)))
-        return np.arange(int(np.argmin((total - words)[: last + 1])), last + 1)
-    place = np.unique(source, return_inverse=True)[1] + 1
-    size = int(place.max())
+        return [np.arange(int(np.argmin((total - words)[: last + 1])), last + 1)]
+    place = (np.unique(source, return_inverse=True)[1] + 1).tolist()
+    size = max(place)
     tree = [(-np.inf, -1)] * (size + 1)
-    score, before = np.zeros(len(at)), np.full(len(at), -1)
+    score, before = [0.0] * len(at), [-1] * len(at)
     waiting: list[int] = []
+    positions, gains, costs = at.tolist(), words.tolist(), ends.tolist()
     for i in range(len(at)):
-        if i and at[i] != at[i - 1]:  # matches at one position do not follow each other
+        if i and positions[i] != positions[i - 1]:  # matches at one position do not follow each other
             for j in waiting:
-                k, entry = int(place[j]), (score[j] + ends[j], j)
+                k, entry = place[j], (score[j] + costs[j], j)
                 while k <= size:
-                    tree[k] = max(tree[k], entry)
+                    if entry > tree[k]:
+                        tree[k] = entry
                     k += k & -k
             waiting = []
-        best, k = (-np.inf, -1), int(place[i]) - 1
+        best, k = (-np.inf, -1), place[i] - 1
         while k:
-            best = max(best, tree[k])
+            if tree[k] > best:
+                best = tree[k]
             k -= k & -k
-        score[i] = words[i] + max(0.0, best[0] - ends[i])
-        before[i] = best[1] if best[0] > ends[i] else -1
+        score[i] = gains[i] + max(0.0, best[0] - costs[i])
+        before[i] = best[1] if best[0] > costs[i] else -1
         waiting.append(i)
-    chain, i = [], int(np.argmax(score))
-    while i >= 0:
-        chain.append(i)
-        i = int(before[i])
-    return np.array(chain[::-1])
+    chains, used = [], [False] * len(at)
+    for i in np.argsort(-np.array(score), kind="stable").tolist():
+        if used[i]:
+            continue
+        chain = []
+        while i >= 0 and not used[i]:
+            chain.append(i)
+            i = before[i]
+        if i >= 0:
+            break  # it relied on a match that is taken: the matches left need a search of their own
+        for j in chain:
+            used[j] = True
+        chains.append(np.array(chain[::-1]))
+    return chains
 
 
 def _agreement(at: np.ndarray, source: np.ndarray, words: np.ndarray) -> np.ndarray:
@@ -276,21 +288,23 @@ def _chain(least_words: int, least_share: float):
         for a, b in zip(starts[enough].tolist(), np.append(starts[1:], len(row))[enough].tolist()):
             left = np.arange(a, b)
             while words[left].sum() >= least_share * least_words:
-                path = left[best_chain(at[left], source[left], words[left])]
-                if len(path) == 1 and words[path[0]] < least_words:
-                    break  # no two of the matches left are worth chaining
-                gap = np.maximum(np.diff(at[path]), np.diff(source[path])) - _agreement(at[path], source[path], words[path])[:-1]
-                parts = np.split(path, np.flatnonzero(gap > LONGEST_GAP) + 1)
-                while parts:
-                    part = parts.pop()
-                    agree = _agreement(at[part], source[part], words[part])
-                    size, total = at[part[-1]] - at[part[0]] + agree[-1], agree.sum()
-                    if size >= least_words and total >= least_share * size:
-                        ends = at[part[-1]] + agree[-1] - 1, source[part[-1]] + agree[-1] - 1
-                        found.append((row[a], source_row[a], at[part[0]], ends[0], source[part[0]], ends[1], total / size))
-                    elif len(part) > 1:  # the long matches hold by themselves
-                        parts += [np.array([i]) for i in part if words[i] >= least_words]
-                left = np.setdiff1d(left, path, assume_unique=True)
+                paths = [left[c] for c in best_chains(at[left], source[left], words[left])]
+                for path in paths:
+                    if len(path) == 1 and words[path[0]] < least_words:
+                        left = left[:0]  # no two of the matches left are worth chaining
+                        break
+                    gap = np.maximum(np.diff(at[path]), np.diff(source[path])) - _agreement(at[path], source[path], words[path])[:-1]
+                    parts = np.split(path, np.flatnonzero(gap > LONGEST_GAP) + 1)
+                    while parts:
+                        part = parts.pop()
+                        agree = _agreement(at[part], source[part], words[part])
+                        size, total = at[part[-1]] - at[part[0]] + agree[-1], agree.sum()
+                        if size >= least_words and total >= least_share * size:
+                            ends = at[part[-1]] + agree[-1] - 1, source[part[-1]] + agree[-1] - 1
+                            found.append((row[a], source_row[a], at[part[0]], ends[0], source[part[0]], ends[1], total / size))
+                        elif len(part) > 1:  # the long matches hold by themselves
+                            parts += [np.array([i]) for i in part if words[i] >= least_words]
+                left = np.setdiff1d(left, np.concatenate(paths), assume_unique=True)
         names = [c.split()[0] for c in PASSAGE.split(", ")]
         columns = list(zip(*found)) or [[]] * len(names)
         kinds = [pa.int64()] * 6 + [pa.float64()]
@@ -305,8 +319,8 @@ def find_passages(docs: DataFrame, row: str, text: str = "text", least_words: in
     One row per passage: row, source_row, the first and last word in both
     (counted from 0) and the share of words in agreement.  Words stand between
     white space, with A-Z lower-cased.  Every run of ``least_words`` words (11
-    at least) that an earlier document has is found where it first stands in
-    the document, in one passage or several that overlap; up to six words at
+    at least) that an earlier document has is found wherever it stands in the
+    document, in one passage or several that overlap; up to six words at
     its ends may be missing, and runs that are up to six words shorter are found,
     too.  Null, empty and short texts have none.
 

@@ -101,6 +101,21 @@ def test_edited_passage_is_found_where_earlier_documents_have_its_runs(spark):
     assert all(p.first_word <= 66 and p.last_word >= 132 and p.similarity > 0.9 for p in found.values())
 
 
+def test_passage_is_found_wherever_it_stands_in_a_document(spark):
+    rnd = random.Random(4)
+    draw = lambda n: [f"w{rnd.randrange(100000)}" for _ in range(n)]
+    passage = draw(60)
+    starts, later = [], []
+    for gap in (30, 0, 0, 45, 10, 100):
+        later += draw(gap)
+        starts.append(len(later))
+        later += passage
+    table = spark.createDataFrame([(0, " ".join(draw(20) + passage + draw(20))), (1, " ".join(later))], "row long, text string")
+    found = repeated_passages.find_passages(table, "row").collect()
+    covered = {w for p in found for w in range(p.first_word, p.last_word + 1)}
+    assert len(found) == len(starts) and all(set(range(s + 6, s + 54)) <= covered for s in starts)
+
+
 def test_best_chain_equals_trying_all_predecessors():
     rnd = random.Random(7)
     for _ in range(200):
@@ -111,7 +126,7 @@ def test_best_chain_equals_trying_all_predecessors():
         for i, (a, s) in enumerate(pairs):
             before = [best[j] - 0.125 * (a - pairs[j][0] + s - pairs[j][1]) for j in range(i) if pairs[j][0] < a and pairs[j][1] < s]
             best.append(words[i] + max([0.0, *before]))
-        chain = repeated_passages.best_chain(at, source, words)
+        chain = repeated_passages.best_chains(at, source, words)[0]
         own = words[chain].sum() - 0.125 * (at[chain[-1]] - at[chain[0]] + source[chain[-1]] - source[chain[0]])
         assert abs(own - max(best)) < 1e-9
 
