@@ -267,12 +267,38 @@ def best_chains(at: np.ndarray, source: np.ndarray, words: np.ndarray) -> list[n
     return chains
 
 
-def _agreement(at: np.ndarray, source: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """Words that surely agree from each match of a chain to the next one, and from the last one on."""
+def _agreement(at: np.ndarray, source: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Words that surely agree from each match of a chain on, and those of them that lie before the next match."""
     shift = np.append(0, np.cumsum(np.diff(at) != np.diff(source))) << 40  # a match vouches for its own distance only
     reach = np.maximum.accumulate(shift + at + words) - shift - at
-    reach[:-1] = np.minimum(reach[:-1], np.minimum(np.diff(at), np.diff(source)))
-    return reach
+    return reach, np.append(np.minimum(reach[:-1], np.minimum(np.diff(at), np.diff(source))), reach[-1:])
+
+
+def agreeing_parts(at: np.ndarray, reach: np.ndarray, agree: np.ndarray, least_words: int, least_share: float) -> list[tuple[int, int, float]]:
+    """First and last match and share of agreeing words of each part of a chain that is long and alike enough, the longest first.
+
+    A part's surplus is its agreeing words less the share of its words that have
+    to agree.  As sums from the chain's start, surpluses at a part's two ends
+    tell whether it is alike enough.
+    """
+    found, waiting = [], [(0, len(at))]
+    before = np.append(0, np.cumsum(agree[:-1]))
+    start = before - least_share * at
+    end = before + reach - least_share * (at + reach)
+    end[at + reach < np.maximum.accumulate(at + reach)] = -np.inf  # an earlier match reaches further
+    while waiting:
+        a, b = waiting.pop()
+        if a >= b:
+            continue
+        best = np.maximum.accumulate(end[a:b][::-1])  # of the last one, two, ... matches
+        last = b - 1 - np.searchsorted(best, start[a:b] - 1e-6)  # the last match that a part from each one can have
+        size = np.where(last >= np.arange(a, b), at[last] + reach[last] - at[a:b], 0)
+        i = int(np.argmax(size))
+        if size[i] >= least_words:
+            first, last = a + i, int(last[i])
+            found.append((first, last, (before[last] + reach[last] - before[first]) / size[i]))
+            waiting += [(a, first), (last + 1, b)]
+    return found
 
 
 def _chain(least_words: int, least_share: float):
@@ -293,17 +319,13 @@ def _chain(least_words: int, least_share: float):
                     if len(path) == 1 and words[path[0]] < least_words:
                         left = left[:0]  # no two of the matches left are worth chaining
                         break
-                    gap = np.maximum(np.diff(at[path]), np.diff(source[path])) - _agreement(at[path], source[path], words[path])[:-1]
-                    parts = np.split(path, np.flatnonzero(gap > LONGEST_GAP) + 1)
-                    while parts:
-                        part = parts.pop()
-                        agree = _agreement(at[part], source[part], words[part])
-                        size, total = at[part[-1]] - at[part[0]] + agree[-1], agree.sum()
-                        if size >= least_words and total >= least_share * size:
-                            ends = at[part[-1]] + agree[-1] - 1, source[part[-1]] + agree[-1] - 1
-                            found.append((row[a], source_row[a], at[part[0]], ends[0], source[part[0]], ends[1], total / size))
-                        elif len(part) > 1:  # the long matches hold by themselves
-                            parts += [np.array([i]) for i in part if words[i] >= least_words]
+                    gap = np.maximum(np.diff(at[path]), np.diff(source[path])) - _agreement(at[path], source[path], words[path])[1][:-1]
+                    for part in np.split(path, np.flatnonzero(gap > LONGEST_GAP) + 1):
+                        reach, agree = _agreement(at[part], source[part], words[part])
+                        for i, j, share in agreeing_parts(at[part], reach, agree, least_words, least_share):
+                            first, last = part[i], part[j]
+                            ends = at[last] + reach[j] - 1, source[last] + reach[j] - 1
+                            found.append((row[a], source_row[a], at[first], ends[0], source[first], ends[1], share))
                 left = np.setdiff1d(left, np.concatenate(paths), assume_unique=True)
         names = [c.split()[0] for c in PASSAGE.split(", ")]
         columns = list(zip(*found)) or [[]] * len(names)

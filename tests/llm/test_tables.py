@@ -116,6 +116,32 @@ def test_passage_is_found_wherever_it_stands_in_a_document(spark):
     assert len(found) == len(starts) and all(set(range(s + 6, s + 54)) <= covered for s in starts)
 
 
+def test_lightly_edited_passage_is_found_beside_a_heavily_edited_one(spark):
+    rnd = random.Random(5)
+    draw = lambda n: [f"w{rnd.randrange(100000)}" for _ in range(n)]
+    text = draw(260)
+    edited = [f"edit{k}" if k in (20, 41) or k >= 62 and k % 18 > 7 else w for k, w in enumerate(text)]
+    table = spark.createDataFrame([(0, " ".join(text)), (1, " ".join(draw(30) + edited))], "row long, text string")
+    (found,) = repeated_passages.find_passages(table, "row").collect()
+    assert found.first_word <= 36 and found.last_word >= 85 and found.similarity >= 0.6
+
+
+def test_agreeing_parts_equal_trying_all():
+    rnd = random.Random(8)
+    for _ in range(300):
+        steps = np.array([rnd.randint(1, 12) for _ in range(rnd.randint(1, 15))])
+        at, reach = np.cumsum(steps), np.array([rnd.randint(5, 9) for _ in steps])
+        agree = np.append(np.minimum(reach[:-1], np.diff(at)), reach[-1])
+        sizes = [0]
+        for i, j in itertools.combinations_with_replacement(range(len(at)), 2):
+            size = at[j] + reach[j] - at[i]
+            if size >= 20 and agree[i:j].sum() + reach[j] >= 0.8 * size:
+                sizes.append(size)
+        parts = repeated_passages.agreeing_parts(at, reach, agree, 20, 0.8)
+        assert max([0, *(at[j] + reach[j] - at[i] for i, j, _ in parts)]) == max(sizes)
+        assert all(abs((agree[i:j].sum() + reach[j]) / (at[j] + reach[j] - at[i]) - share) < 1e-9 and share >= 0.8 - 1e-6 for i, j, share in parts)
+
+
 def test_best_chain_equals_trying_all_predecessors():
     rnd = random.Random(7)
     for _ in range(200):
