@@ -105,28 +105,27 @@ def identify_languages(
     overall = seen.agg(total("n")).first()[0]
     everywhere = [(x or 0) + 1 for x in overall]
     everywhere = F.array(*[F.lit(x / sum(everywhere)) for x in everywhere])
-    # Written once, so that Spark can split a host with very many pages when it joins.
     domains = seen.groupBy("domain").agg(total("of_domain")).select("domain", share(smoothed(F.col("of_domain"), everywhere)).alias("of_domain"))
-    hosts = seen.groupBy("host", "domain").agg(total("of_host")).join(domains, "domain").select("host", "of_host", "of_domain").checkpoint()
-
-    def likelihood(column: str) -> Column:
-        """Chance of the column's value given each language; its values in use are few."""
-        top = seen.groupBy(column).agg(total("n"), F.count(F.lit(1)).alias("pages")).orderBy(F.desc("pages"), column).limit(500).collect()
-        sums = np.sum([r["n"] for r in top], axis=0) if top else np.zeros(len(languages))
-        rows = {r[column]: ((np.array(r["n"]) + 0.5) / (sums + 0.5 * (len(top) + 1))).tolist() for r in top if r[column]}
-        if not rows:
-            return F.array(*[F.lit(1.0) for _ in each])
-        found = F.create_map(*[x for value, chances in rows.items() for x in (F.lit(value), F.array(*map(F.lit, chances)))])
-        return F.coalesce(F.try_element_at(found, F.col(column)), F.array(*[F.lit(1.0) for _ in each]))
+    def likelihoods(column: str) -> DataFrame:
+        """Chances of each value of the column given each language; an empty one is no evidence."""
+        values = seen.select(column).distinct().count()
+        chances = F.array(*[(F.col("n")[i] + 0.5) / ((overall[i] or 0) + 0.5 * (values + 1)) for i in each])
+        no_evidence = F.array(*[F.lit(1.0) for _ in each])
+        return seen.groupBy(column).agg(total("n")).select(column, F.when(F.col(column) != "", chances).otherwise(no_evidence).alias(f"by_{column}"))
+
+    # Written once, so that Spark can split a host with very many pages when it joins.
+    hosts = seen.groupBy("host", "domain", "suffix").agg(total("of_host")).join(domains, "domain").join(likelihoods("suffix"), "suffix")
+    hosts = hosts.select("host", "of_host", "of_domain", "by_suffix").checkpoint()
+    declared = F.broadcast(likelihoods("declared"))  # two or three letters have few values
 
     # The page's own share leaves its host's count, or its text would count twice.
     others = F.zip_with("of_host", "text", lambda n, own: F.greatest(n - own, F.lit(0.0)))
-    evidence = [F.transform("text", lambda p: p + 1e-9), likelihood("declared"), likelihood("suffix"), share(smoothed(others, F.col("of_domain")))]
+    evidence = [F.transform("text", lambda p: p + 1e-9), F.col("by_declared"), F.col("by_suffix"), share(smoothed(others, F.col("of_domain")))]
     product = evidence[0]
     for other in evidence[1:]:
         product = F.zip_with(product, other, lambda a, b: a * b)
     name = lambda chances: F.element_at(F.array(*map(F.lit, languages)), F.array_position(chances, F.array_max(chances)).cast("int"))
-    best = seen.join(hosts, "host").withColumn("chances", share(product))
+    best = seen.join(declared, "declared").join(hosts, "host").withColumn("chances", share(product))
     return best.select(
         "page.*",
         F.struct(name(F.col("chances")).alias("lang"), F.array_max("chances").alias("chance"), name(F.col("text")).alias("text_lang"), "declared").alias("language"),

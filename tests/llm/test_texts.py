@@ -109,3 +109,12 @@ def test_page_language_uses_markup_and_host(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: r.language.lang for r in language_id.identify_languages(table, language_id.learn_words(docs)).collect()}
     assert found == {**{i: "fr" for i in range(6)}, **{10 + i: "en" for i in range(6)}, 20: "fr", 21: "en", 22: "en"}
+
+
+def test_rare_address_suffixes_count_in_large_tables(spark):
+    docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr")], "doc_id long, text string, lang string")
+    pages = [(1000 * k + i, f"http://h{i}.site{i}.s{k:03}/", "the cat and the dog") for k in range(600) for i in range(3)]
+    pages += [(-i, f"http://h{i}.site{i}.zz/", "le chat et le chien") for i in (1, 2)] + [(-3, "http://h3.site3.zz/", "")]
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    found = language_id.identify_languages(table, language_id.learn_words(docs)).where("page_id = -3").first()
+    assert found.language.lang == "fr"
