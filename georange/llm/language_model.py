@@ -1,6 +1,6 @@
-"""Interpolated modified Kneser-Ney bigram model of a corpus.
+"""Interpolated modified Kneser-Ney model of a corpus, of order two or three.
 
-Spark counts the bigrams; the model is a set of sorted hash arrays in a folder
+Spark counts the n-grams; the model is a set of sorted hash arrays in a folder
 that all workers share, memory-mapped by the tasks that score texts.  Its size
 follows the corpus, and no task or driver ever holds it whole.
 
@@ -42,6 +42,19 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return tokens, before, starts
 
 
+def _earlier(before: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The token two before each one; texts begin with as many begin tokens as needed."""
+    earlier = np.empty_like(before)
+    earlier[1:] = before[:-1]
+    earlier[starts] = _BEGIN
+    return earlier
+
+
+def _hash(*words: np.ndarray) -> np.ndarray:
+    """A hash of each n-gram, given its first words, its second ones and so on."""
+    return grams_at(np.stack(words, 1).ravel(), np.arange(0, len(words) * len(words[0]), len(words)), len(words))
+
+
 def _gram_bucket(first: np.ndarray, second: np.ndarray, buckets: int) -> np.ndarray:
     spread = (second >> np.uint64(50)) % np.uint64(_SPREAD) * np.uint64(max(1, buckets // _SPREAD))
     return ((first >> np.uint64(33)) + spread) % np.uint64(buckets)
@@ -80,32 +93,44 @@ class KneserNey:
     bigram_discounts: tuple[float, float, float]
     word_discounts: tuple[float, float, float]
     word_rest: float
+    trigram_discounts: tuple[float, float, float] | None = None
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text: tokens, known tokens, add-0.1 unigram score and model score, both as log10."""
         tokens, before, starts = _tokens(texts)
         words, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
-        # count, distinct predecessors, and successors seen once, twice and more
-        rows = look_up(self.folder, "words", self.buckets, words, 5).astype(np.float64)
+        # count, distinct predecessors, successors that count once, twice and more, and the sum of their counts
+        rows = look_up(self.folder, "words", self.buckets, words, 6).astype(np.float64)
         own, context = rows[place[: len(tokens)]], rows[place[len(tokens) :]]
         base = np.log10((own[:, 0] + 0.1) / (self.tokens + 0.1 * (self.words + 1)))
         lower = self.word_rest / (self.words + 1)
         if self.bigrams:
             lower = lower + self._discounted(own[:, 1], self.word_discounts) / self.bigrams
-        followed = context[:, 0]
-        rest = context[:, 2:] @ np.array(self.bigram_discounts)
-        grams, first, place = np.unique(grams_at(np.stack([before, tokens], 1).ravel(), np.arange(0, 2 * len(tokens), 2), 2), return_index=True, return_inverse=True)
-        found = np.zeros(len(grams))
-        for bucket, at in dealt(_gram_bucket(before[first], tokens[first], self.buckets)):
-            known, where = find(load(self.folder, f"grams-{bucket}"), grams[at])
-            if known.any():
-                found[at[known]] = load(self.folder, f"gram-counts-{bucket}")[where[known]]
-        counts = found[place]
+        followed = context[:, 5]
+        rest = context[:, 2:5] @ np.array(self.bigram_discounts)
+        counts = self._counts("gram", _hash(before, tokens), _gram_bucket(before, tokens, self.buckets))
         seen = followed > 0
         chance = np.where(seen, (self._discounted(counts, self.bigram_discounts) + rest * lower) / np.maximum(followed, 1), lower)
+        if self.trigram_discounts:
+            earlier = _earlier(before, starts)
+            pairs, place = np.unique(_hash(earlier, before), return_inverse=True)
+            context = look_up(self.folder, "contexts", self.buckets, pairs, 4)[place]
+            counts = self._counts("trigram", _hash(earlier, before, tokens), key_bucket(pairs, self.buckets)[place])
+            rest = context[:, 1:] @ np.array(self.trigram_discounts)
+            longer = (self._discounted(counts, self.trigram_discounts) + rest * chance) / np.maximum(context[:, 0], 1)
+            chance = np.where(context[:, 0] > 0, longer, chance)
         total = lambda x: np.add.reduceat(x, starts) if len(starts) else np.zeros(0)
         return [np.diff(np.append(starts, len(tokens))), total((own[:, 0] > 0).astype(np.int64)), total(base), total(np.log10(chance))]
 
+    def _counts(self, name: str, grams: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        grams, first, place = np.unique(grams, return_index=True, return_inverse=True)
+        found = np.zeros(len(grams))
+        for bucket, at in dealt(buckets[first]):
+            known, where = find(load(self.folder, f"{name}s-{bucket}"), grams[at])
+            if known.any():
+                found[at[known]] = load(self.folder, f"{name}-counts-{bucket}")[where[known]]
+        return found[place]
+
     @staticmethod
     def _discounted(counts: np.ndarray, off: tuple[float, float, float]) -> np.ndarray:
         return np.maximum(counts - np.array([0.0, *off])[np.minimum(counts, 3).astype(np.int64)], 0)
@@ -123,12 +148,14 @@ class KneserNey:
         return score(text)
 
 
-def train(docs: DataFrame, folder: str, text: str = "text") -> KneserNey:
-    """Count the texts of ``docs`` and write the model to ``folder``.
+def train(docs: DataFrame, folder: str, text: str = "text", order: int = 2) -> KneserNey:
+    """Count the texts of ``docs`` and write the model of order two or three to ``folder``.
 
     The folder must be one that the driver and all workers can open as a local
     path (a mount of shared storage).  It is made here and must not exist.
     """
+    if order not in (2, 3):
+        raise ValueError("the order is 2 or 3")
     path = new_folder(folder)
     buckets = packets.bucket_count(docs)
 
@@ -137,9 +164,11 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> KneserNey:
         for batch in batches:
             texts = batch.column(0)
             for a, b in slices(texts):
-                tokens, before, _ = _tokens(texts.slice(a, b - a))
-                held.append(_pairs(before, tokens, np.ones(len(tokens), np.uint32)))
-                size += len(held[-1][0])
+                tokens, before, starts = _tokens(texts.slice(a, b - a))
+                words = [before, tokens] if order == 2 else [before, _earlier(before, starts), tokens]
+                words, counts = _distinct(words, [np.ones(len(tokens), np.uint32)])
+                held.append(words + counts)
+                size += len(counts[0])
                 if size > packets.GATHER_BYTES // 8:
                     yield send(held)
                     held, size = [], 0
@@ -147,20 +176,37 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> KneserNey:
             yield send(held)
 
     def send(held: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-        first, second, n = _pairs(*(np.concatenate(x) for x in zip(*held)))
-        return packets.pack(_gram_bucket(first, second, buckets), [first, second, n.astype(np.uint32)])
+        *words, n = (np.concatenate(x) for x in zip(*held))
+        words, (n,) = _distinct(words, [n])
+        bucket = _gram_bucket(*words, buckets) if order == 2 else key_bucket(_hash(words[1], words[0]), buckets)
+        return packets.pack(bucket, [*words, n.astype(np.uint32)])
+
+    def keep_trigrams(bucket: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
+        (before, earlier, last), (n,) = _distinct(columns[:3], [columns[3].astype(np.int64)])
+        keys = _hash(earlier, before, last)
+        by_key = np.argsort(keys)
+        save(path, f"trigrams-{bucket}", keys[by_key])
+        save(path, f"trigram-counts-{bucket}", n[by_key].astype(np.float32))
+        one = np.ones(len(n), np.int64)
+        contexts, sums = _summed(_hash(earlier, before), [n, (n == 1) * one, (n == 2) * one, (n > 2) * one])
+        save(path, f"contexts-{bucket}", contexts)
+        save(path, f"contexts-values-{bucket}", np.stack(sums, 1).astype(np.float64))
+        words, counts = _distinct([before, last], [n, one])
+        yield packets.pack(_gram_bucket(*words, buckets), [*words, *(c.astype(np.uint32) for c in counts)])
 
     def keep_grams(bucket: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
-        first, second, n = _pairs(columns[0], columns[1], columns[2].astype(np.int64))
-        keys = grams_at(np.stack([first, second], 1).ravel(), np.arange(0, 2 * len(first), 2), 2)
-        order = np.argsort(keys)
-        save(path, f"grams-{bucket}", keys[order])
-        save(path, f"gram-counts-{bucket}", n[order].astype(np.float32))
+        (first, second), (n, *kinds) = _distinct(columns[:2], [c.astype(np.int64) for c in columns[2:]])
+        # Under trigrams, a bigram counts once for each word before it; none is before a text's first.
+        value = np.where(first == _BEGIN, n, kinds[0]) if kinds else n
+        keys = _hash(first, second)
+        by_key = np.argsort(keys)
+        save(path, f"grams-{bucket}", keys[by_key])
+        save(path, f"gram-counts-{bucket}", value[by_key].astype(np.float32))
         one = np.ones(len(n), np.int64)
         after, (count, predecessors) = _summed(second, [n, one])
-        leading, (texts, *successors) = _summed(first, [(first == _BEGIN) * n, (n == 1) * one, (n == 2) * one, (n > 2) * one])
+        leading, (texts, *successors) = _summed(first, [(first == _BEGIN) * n, (value == 1) * one, (value == 2) * one, (value > 2) * one, value])
         none = lambda k: np.zeros(len(k), np.int64)
-        columns = [np.concatenate(x) for x in zip([after, count, predecessors, *[none(after)] * 3], [leading, texts, none(leading), *successors])]
+        columns = [np.concatenate(x) for x in zip([after, count, predecessors, *[none(after)] * 4], [leading, texts, none(leading), *successors])]
         words, sums = _summed(columns[0], columns[1:])
         yield packets.pack(key_bucket(words, buckets), [words, *sums])
 
@@ -173,29 +219,35 @@ def train(docs: DataFrame, folder: str, text: str = "text") -> KneserNey:
         kinds = [int((sums[1] == i).sum()) for i in (1, 2, 3, 4)]
         yield pa.RecordBatch.from_pylist([dict(zip("abcdefg", [int(sums[0][~begin].sum()), int((~begin).sum()), int(sums[1].sum()), *kinds]))])
 
-    grams = packets.by_bucket(
-        docs.select(F.col(f"`{text}`")).mapInArrow(count, packets.schema(3)), buckets, [np.uint64, np.uint64, np.uint32], keep_grams, packets.schema(6)
-    )
-    totals = packets.by_bucket(grams, buckets, [np.uint64, *[np.int64] * 5], keep_words, ", ".join(f"{c} bigint" for c in "abcdefg"))
+    sent, kinds = docs.select(F.col(f"`{text}`")).mapInArrow(count, packets.schema(order + 1)), [np.uint64, np.uint64, np.uint32]
+    if order == 3:
+        sent, kinds = packets.by_bucket(sent, buckets, [np.uint64, *kinds], keep_trigrams, packets.schema(4)), [*kinds, np.uint32]
+    grams = packets.by_bucket(sent, buckets, kinds, keep_grams, packets.schema(7))
+    totals = packets.by_bucket(grams, buckets, [np.uint64, *[np.int64] * 6], keep_words, ", ".join(f"{c} bigint" for c in "abcdefg"))
     tokens, words, bigrams, *kinds = (x or 0 for x in totals.agg(*[F.sum(c) for c in "abcdefg"]).first())
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for bucket in batch.column(0).to_pylist():
-                counts = load(path, f"gram-counts-{bucket}")
-                n = np.bincount(np.minimum([] if counts is None else counts, 5).astype(np.int64), minlength=6)
-                yield pa.RecordBatch.from_pylist([{c: int(n[i + 1]) for i, c in enumerate("abcd")}])
+    def found_discounts(name: str) -> tuple[float, float, float]:
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for bucket in batch.column(0).to_pylist():
+                    counts = load(path, f"{name}-counts-{bucket}")
+                    n = np.bincount(np.minimum([] if counts is None else counts, 5).astype(np.int64), minlength=6)
+                    yield pa.RecordBatch.from_pylist([{c: int(n[i + 1]) for i, c in enumerate("abcd")}])
+
+        each = docs.sparkSession.range(0, buckets, 1, min(buckets, 200)).mapInArrow(tally, "a bigint, b bigint, c bigint, d bigint")
+        return discounts(*each.agg(*[F.sum(c) for c in "abcd"]).first())
 
-    each = docs.sparkSession.range(0, buckets, 1, min(buckets, 200)).mapInArrow(tally, "a bigint, b bigint, c bigint, d bigint")
     word_discounts = discounts(*kinds)
     more = words - kinds[0] - kinds[1]
     rest = (kinds[0] * word_discounts[0] + kinds[1] * word_discounts[1] + more * word_discounts[2]) / bigrams if bigrams else 1.0
-    return KneserNey(path, buckets, tokens, words, bigrams, discounts(*each.agg(*[F.sum(c) for c in "abcd"]).first()), word_discounts, rest)
+    return KneserNey(path, buckets, tokens, words, bigrams, found_discounts("gram"), word_discounts, rest, found_discounts("trigram") if order == 3 else None)
 
 
-def _pairs(first: np.ndarray, second: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct pairs with their summed counts, ordered by the first member, which packs well."""
-    order = np.lexsort((second, first))
-    first, second, n = first[order], second[order], n[order]
-    new = np.flatnonzero(np.append(True, (first[1:] != first[:-1]) | (second[1:] != second[:-1]))) if len(n) else np.zeros(0, np.int64)
-    return first[new], second[new], np.add.reduceat(n, new) if len(n) else n
+def _distinct(words: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Distinct n-grams with their summed counts, ordered by the first of ``words``, which packs well."""
+    order = np.lexsort(words[::-1])
+    words, counts = [w[order] for w in words], [c[order] for c in counts]
+    if not len(order):
+        return words, counts
+    new = np.flatnonzero(np.append(True, np.any([w[1:] != w[:-1] for w in words], axis=0)))
+    return [w[new] for w in words], [np.add.reduceat(c, new) for c in counts]

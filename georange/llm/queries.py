@@ -102,7 +102,7 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    model = train(docs.where(~F.col("held_out")).select("text"), scratch_path(spark, "language-model"))
+    model = train(docs.where(~F.col("held_out")).select("text"), scratch_path(spark, "language-model"), order=3)
     scored = docs.select("doc_id", "held_out", model.score_column(F.col("text")).alias("s"))
     return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
 

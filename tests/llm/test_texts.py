@@ -95,6 +95,33 @@ def test_language_model_equals_its_formula(spark):
         assert abs(model.score(pa.array([t]))[3][0] - expected) < 1e-6
 
 
+def test_trigram_model_equals_its_formula(spark):
+    rnd = random.Random(7)
+    texts = [" ".join(rnd.choices("abcdef", range(1, 7), k=rnd.randint(0, 12))) for _ in range(80)]
+    model = language_model.train(spark.createDataFrame([(t,) for t in texts], "text string"), scratch_path(spark, "test-model"), order=3)
+    padded = lambda t: ["begin", "begin", *t.split(), "end"]
+    triples = Counter(g for t in texts for g in zip(padded(t), padded(t)[1:], padded(t)[2:]))
+    pairs = Counter()
+    for (_, v, w), n in triples.items():
+        pairs[v, w] += n if v == "begin" else 1
+    words = Counter(w for _, w in pairs)
+    off = [(0, *language_model.discounts(*[Counter(c.values())[i] for i in (1, 2, 3, 4)])) for c in (words, pairs, triples)]
+
+    def level(counts, d, context, w, lower):
+        own = {g[-1]: n for g, n in counts.items() if g[:-1] == context}
+        if not own:
+            return lower
+        return (own.get(w, 0) - d[min(own.get(w, 0), 3)] + sum(d[min(n, 3)] for n in own.values()) * lower) / sum(own.values())
+
+    def chance(u, v, w):
+        lower = level({(x,): n for x, n in words.items()}, off[0], (), w, 1 / (len(words) + 1))
+        return level(triples, off[2], (u, v), w, level(pairs, off[1], (v,), w, lower))
+
+    for t in ("", "a b unknown a b c", *texts[:10]):
+        expected = sum(math.log10(chance(*g)) for g in zip(padded(t), padded(t)[1:], padded(t)[2:]))
+        assert abs(model.score(pa.array([t]))[3][0] - expected) < 1e-6
+
+
 def test_language_model_without_training_texts(spark):
     model = language_model.train(spark.createDataFrame([], "text string"), scratch_path(spark, "test-model"))
     assert [x.tolist() for x in model.score(pa.array(["a b", None]))] == [[3, 1], [0, 0], [0.0, 0.0], [0.0, 0.0]]
