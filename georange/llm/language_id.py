@@ -54,10 +54,11 @@ class WordLikelihoods:
 
 
 def learn_words(docs: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id", sample: int = 20_000) -> WordLikelihoods:
-    """Count words per language over at most ``sample`` whole texts, chosen by a hash of their key."""
+    """Count words per language over whole texts: all of a language with up to ``sample`` texts, else about as many, chosen by a hash of their key."""
     known = docs.select(F.col(key).alias("key"), F.col(lang).alias("lang"), F.col(text).alias("text")).where("key is not null and lang is not null")
-    chosen = known.select(F.col("key").alias("chosen")).distinct().orderBy(F.xxhash64("chosen"), "chosen").limit(sample)
-    rows = known.join(F.broadcast(chosen), F.col("key") == F.col("chosen")).select("lang", "text")
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count(F.lit(1)).alias("texts")))
+    drawn = F.pmod(F.xxhash64("key"), F.lit(1 << 32)) / (1 << 32) < F.lit(sample) / F.col("texts")
+    rows = known.join(sizes, "lang").where((F.col("texts") <= sample) | drawn).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -138,6 +138,11 @@ def test_page_language_uses_markup_and_host(spark):
     assert found == {**{i: "fr" for i in range(6)}, **{10 + i: "en" for i in range(6)}, 20: "fr", 21: "en", 22: "en"}
 
 
+def test_rare_languages_are_learnt(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id = 7, 'le chat', 'the cat') as text", "if(id = 7, 'fr', 'en') as lang")
+    assert language_id.learn_words(docs, sample=20).languages == ["en", "fr"]
+
+
 def test_rare_address_suffixes_count_in_large_tables(spark):
     docs = spark.createDataFrame([(1, "the cat and the dog", "en"), (2, "le chat et le chien", "fr")], "doc_id long, text string, lang string")
     pages = [(1000 * k + i, f"http://h{i}.site{i}.s{k:03}/", "the cat and the dog") for k in range(600) for i in range(3)]
