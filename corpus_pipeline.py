@@ -31,14 +31,17 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that an earlier document has too; documents with no words left go."""
-    cut = remove_passages(docs).withColumn("n_chars", F.length("text").cast("long"))
-    return cut.where(F.col("text").rlike(r"[^\x20\x09-\x0D]")).select(docs.columns)
+    """Cut passages that an earlier document has too; documents that this leaves without words go."""
+    has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+    cut = remove_passages(docs.withColumn("had_words", has_words)).where(has_words | ~F.col("had_words"))
+    return cut.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars")).select(docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold ten or more words in a row of a benchmark item."""
-    found = find_benchmark_text(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
+    words = F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0))
+    items = spark.read.parquet(f"{folder}/benchmark.parquet").where(F.size(words) >= 10)  # shorter ones would match as a whole
+    found = find_benchmark_text(docs, items)
     return found.where("benchmark_text.n_hit = 0").select(docs.columns)
 
 

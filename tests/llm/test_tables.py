@@ -8,6 +8,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from georange.llm import hilbert_shards, nearest, quality, repeated_passages, similar_sets, warc
 from georange.session import scratch_path
 
@@ -209,3 +210,13 @@ def test_quality_of_held_out_documents(spark):
     assert all(0 <= r.q <= 1 for r in scored)
     held = [r for r in scored if 400 <= r.doc_id < 900]
     assert np.mean([(r.q >= 0.5) == (r.label == 1) for r in held]) > 0.95
+
+
+def test_pipeline_drops_only_what_its_stages_say(spark, workdir):
+    passage, item = " ".join(f"p{i}" for i in range(60)), " ".join(f"b{i}" for i in range(12))
+    texts = [passage, None, "  ", "a clean text", f"before {item} after"]
+    docs = spark.createDataFrame([(i, t, len(t or "")) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long").coalesce(1)
+    kept = {r.doc_id: r for r in corpus_pipeline.cut_repeated_passages(spark, docs, workdir).collect()}
+    assert set(kept) == {0, 1, 2, 3, 4} and kept[1].n_chars == 0
+    spark.createDataFrame([("1", "clean"), ("2", item)], "item_id string, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    assert {r.doc_id for r in corpus_pipeline.drop_benchmark_text(spark, docs, workdir).collect()} == {0, 1, 2, 3}
