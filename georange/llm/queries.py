@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georange.llm.byte_bpe import decode_column, encode_texts, read_ranks
+from georange.llm.collocations import find_collocations
 from georange.llm.decontamination import find_benchmark_text
 from georange.llm.hilbert_shards import assign_shards
 from georange.llm.language_id import identify_languages, learn_words
@@ -16,6 +19,8 @@ from georange.llm.nearest import largest_inner_products
 from georange.llm.quality import co_train
 from georange.llm.repeated_passages import find_passages
 from georange.llm.similar_sets import group_similar
+from georange.llm.spelling import count_words, group_variants
+from georange.llm.token_records import read_records, record_index, write_records
 from georange.llm.warc import read_captures, write_archives
 from georange.session import scratch_path
 
@@ -134,3 +139,36 @@ def page_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every page by its text, markup, address and host."""
     found = identify_languages(_table(spark, folder, "pages"), learn_words(_table(spark, folder, "documents")))
     return found.select("page_id", "language.lang", "language.chance", "language.text_lang", "language.declared")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of two or three words in each language whose words belong together most."""
+    found = find_collocations(_table(spark, folder, "documents").select("text", "lang"))
+    return found.select(
+        F.col("group").alias("lang"), "rank", "phrase", F.col("count").alias("a"), F.col("left").alias("l"), F.col("right").alias("r"),
+        F.col("words").alias("n"), "score",
+    )
+
+
+@F.arrow_udf("bigint")
+def _ids_crc32(lists: pa.Array) -> pa.Array:
+    """CRC-32 of each list of ids as little-endian numbers of four bytes."""
+    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
+
+
+def token_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as records of token ids in order of doc_id, read them back and tell where each lies.
+
+    The tokenizer file lies in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    path = scratch_path(spark, "token-records")
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        write_records(_table(spark, folder, "documents"), path, f.read(), end_id=2)
+    records = read_records(record_index(spark, path))
+    return records.select(F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32("ids").alias("ids_crc32"))
+
+
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """The vocabulary of all documents, one word in 97 misspelt on purpose, with each word's neighbours, form and root."""
+    words = count_words(_table(spark, folder, "documents"), misspell=97)
+    return group_variants(words).select("word", "form", "root", "n", "n_near", "form_n")
