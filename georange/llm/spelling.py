@@ -7,8 +7,8 @@ at a time; states that reach a word's end after one edit are neighbours.
 An edit near the root would let every word try every branch there.  One edit
 leaves half of a word intact, however: either its first half or its last.  So
 words enter the trie at the node of their intact half, once forwards and once
-backwards, and edits happen only below it.  The first levels are one letter
-deep and the later ones deeper, so even words of a million letters take few.
+backwards, and edits happen only below it.  The first levels are a few letters
+deep and each later one twice as deep, so even words of a million letters take few.
 """
 
 from __future__ import annotations
@@ -22,68 +22,57 @@ _END = "$"
 
 def _level_depths(letters: int) -> list[int]:
     """How many letters each level of the trie takes, for at least ``letters`` below the entry nodes."""
-    depths = [1, 1, 1, 2, 2]
+    depths = [3, 4]
     while sum(depths) < letters:
         depths.append(2 * depths[-1])
     return depths
 
 
-def _entries(words: DataFrame, lengths: list[int]) -> DataFrame:
-    """Each word forwards and backwards: ``text`` below the node at half of a length that differs by one of ``lengths``."""
-    ways = F.explode(F.array(*[F.struct(F.lit(back).alias("back"), F.lit(d).alias("d")) for back in (False, True) for d in lengths]))
-    texts = words.select("word", ways.alias("way")).select(
-        "word",
+def _enter(words: DataFrame, ways: list[tuple[int, int]]) -> DataFrame:
+    """Each word forwards and backwards at a node of the trie, with the rest of it as ``text``.
+
+    A way is (shift, more): the node lies at half of the word's length plus
+    ``shift``, and leads to words that have ``more`` letters more than this one.
+    """
+    entries = [F.struct(F.lit(back).alias("back"), F.lit(shift).alias("shift"), F.lit(more).alias("more")) for back in (False, True) for shift, more in ways]
+    entered = words.select("word", F.explode(F.array(*entries)).alias("way")).select(
+        "word", "way.more", "way.back",
         F.when(F.col("way.back"), F.reverse("word")).otherwise(F.col("word")).alias("text"),
-        F.col("way.back").alias("back"),
-        (F.length("word") + F.col("way.d")).alias("length"),
+        F.floor((F.length("word") + F.col("way.shift")) / 2).cast("int").alias("half"),
     )
-    half = F.floor(F.col("length") / 2).cast("int")
-    node = F.xxhash64("back", "length", F.substring("text", F.lit(1), half))
-    return texts.select("word", node.alias("node"), F.concat(_after(F.col("text"), half), F.lit(_END)).alias("text"))
+    node = F.xxhash64("back", "half", F.length("word") + F.col("more"), F.substring("text", F.lit(1), F.col("half")))
+    return entered.select("word", "more", node.alias("node"), F.concat(_after(F.col("text"), F.col("half")), F.lit(_END)).alias("text"))
 
 
 def _after(text: Column, letters: Column) -> Column:
     return F.substring(text, letters + 1, F.greatest(F.length(text) - letters, F.lit(0)))
 
 
-def _steps(label: Column, text: Column, edited: Column) -> Column:
-    """Ways to walk along an edge: what is then left of the text, and whether an edit has been used."""
-    size = F.length(label)
-    same = F.struct(_after(text, size).alias("text"), edited.alias("edited"))
-    edits = []
-    for more in (-1, 0, 1):  # the vocabulary's word has one letter more, another one, or one less
-        piece = F.substring(text, F.lit(1), size + more)
-        fits = F.levenshtein(label, piece, 1) == 1
-        edits.append(F.when(fits, F.struct(_after(text, size + more).alias("text"), F.lit(True).alias("edited"))))
-    changed = F.when(edited, F.array()).otherwise(F.array_compact(F.array(*edits)))
-    return F.when(F.startswith(text, label), F.array(same)).otherwise(changed)
-
-
 def neighbours(words: DataFrame) -> DataFrame:
     """All ordered pairs ``word``, ``near`` of words that differ by one inserted, deleted or replaced letter.
 
     ``words`` has a column word of different, non-null texts without ``$``.
     """
     longest = words.agg(F.max(F.length("word"))).first()[0] or 0
-    states = _entries(words, [0]).select("word", "node", "text", F.lit(False).alias("edited"))
-    trie = _entries(words, [-1, 0, 1])
-    found = []
+    trie = _enter(words, [(-1, 0), (1, 0)])  # where words of one letter more or less, or as many, have their half
+    own = _enter(words, [(0, -1), (0, 0), (0, 1)])
+    edited, found = None, []
     for depth in _level_depths(longest // 2 + 3):
         label = F.substring("text", 1, depth)
-        edges = trie.select("node", label.alias("label"), F.when(F.endswith(label, F.lit(_END)), F.col("word")).alias("near"))
-        edges = edges.repartition("node").distinct().withColumnRenamed("node", "from")
-        walked = (
-            states.join(edges, F.col("node") == F.col("from"))
-            .select("word", "node", "label", "near", F.explode(_steps(F.col("label"), F.col("text"), F.col("edited"))).alias("to"))
-            .where((F.col("to.text") == "") == F.col("near").isNotNull())
-            .where("near is null or to.edited")
-            .select("word", F.xxhash64("node", "label").alias("node"), "to.text", "to.edited", "near")
-            .distinct()
-            .checkpoint()
-        )
+        child, left, ends = F.xxhash64("node", label), _after(F.col("text"), F.lit(depth)), F.endswith(label, F.lit(_END))
+        edges = trie.select("node", child.alias("child"), label.alias("label"), F.when(ends, F.col("word")).alias("near")).distinct()
+        # A word without an edit is on its own path; here it may leave it for an edge with as many more letters as its goal has.
+        taken = F.length("label") - F.col("more")
+        one_edit = F.levenshtein("label", F.substring("text", F.lit(1), taken), 1) == 1
+        walked = own.join(edges, "node").where((F.col("label") != label) & one_edit).select("word", "child", _after(F.col("text"), taken).alias("text"), "near")
+        if edited is not None:  # after an edit, only the edge that agrees is left
+            on = edited.select("word", child.alias("child"), left.alias("text"))
+            walked = walked.unionByName(on.join(edges.select("child", "near"), "child"))
+        walked = walked.where((F.col("text") == "") == F.col("near").isNotNull()).checkpoint()
         found.append(walked.where("near is not null").select("word", "near"))
-        states = walked.where("near is null").drop("near")
-        trie = trie.where(~F.endswith(label, F.lit(_END))).select("word", F.xxhash64("node", label).alias("node"), _after(F.col("text"), F.lit(depth)).alias("text"))
+        edited = walked.where("near is null").select("word", F.col("child").alias("node"), "text")
+        trie = trie.where(~ends).select("word", child.alias("node"), left.alias("text"))
+        own = own.where(~ends).select("word", child.alias("node"), left.alias("text"), "more")
     pairs = found[0]
     for more in found[1:]:
         pairs = pairs.unionByName(more)
