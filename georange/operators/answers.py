@@ -53,16 +53,26 @@ def bucket_inside_disc(buckets, center, radius: Column, width: float) -> Column:
 
 
 def _disc_aggregates(
-    points: DataFrame,
-    queries: DataFrame,
-    value: str | None,
-    summarise: bool,
-    join_options,
-    level: int = 0,
-    extra: dict[str, Column] | None = None,
+    points: DataFrame, queries: DataFrame, value: str | None, summarise: bool, join_options, extra: dict[str, Column] | None = None
 ) -> DataFrame:
     """Per query: matched points ``_n``, sum ``_s`` and count ``_m`` of clean measures,
-    plus the sum of each ``extra`` per-point column under its own name.
+    plus the sum of each ``extra`` per-point column under its own name."""
+    v = _clean_measure(value) if value else F.lit(None).cast("double")
+    extra = extra or {}
+    pts = points.select("x", "y", v.alias("_v"), *[e.alias(name) for name, e in extra.items()])
+    sums = [F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"), F.count("_v").alias("_m")]
+    sums += [F.sum(name).alias(name) for name in extra]
+    resum = [F.sum(name).alias(name) for name in ("_n", "_s", "_m", *extra)]
+    return aggregate_discs(pts, queries, sums, resum, summarise, join_options)
+
+
+def aggregate_discs(
+    pts: DataFrame, queries: DataFrame, sums: list[Column], resum: list[Column], summarise: bool, join_options, level: int = 0
+) -> DataFrame:
+    """Aggregates ``sums`` over the points in each query's open disc; queries without points get no row.
+
+    ``pts`` has x, y and what ``sums`` reads.  ``resum`` merges partial results
+    of ``sums`` under the same names.
 
     With ``summarise``, buckets lying wholly inside a disc are answered from
     per-bucket summaries (one partially aggregated pass over the points) and
@@ -71,9 +81,6 @@ def _disc_aggregates(
     a coarser width chosen from their own radii, so a huge disc costs its
     boundary buckets plus one summary row per interior bucket.
     """
-    v = _clean_measure(value) if value else F.lit(None).cast("double")
-    extra = extra or {}
-    pts = points.select("x", "y", v.alias("_v"), *[e.alias(name) for name, e in extra.items()])
     qsel = queries.select(
         "query_id", F.col("cx").alias("_qcx"), F.col("cy").alias("_qcy"), F.col("radius").alias("_qr")
     )
@@ -88,9 +95,6 @@ def _disc_aggregates(
         point_coords=[F.col("x"), F.col("y")], center=[F.col("_qcx"), F.col("_qcy")], radius=F.col("_qr"),
         shape="disc", distance_col=None, keep_cell=keep, plan=plan, wide="exclude", **join_options,
     )
-    sums = [F.count(F.lit(1)).alias("_n"), F.sum("_v").alias("_s"), F.count("_v").alias("_m")]
-    sums += [F.sum(name).alias(name) for name in extra]
-    resum = [F.sum(name).alias(name) for name in ("_n", "_s", "_m", *extra)]
     parts = pairs.groupBy("query_id").agg(*sums)
     if summarise and plan:
         h = plan["bucket_width"]
@@ -127,7 +131,7 @@ def _disc_aggregates(
         # leave at most half of them wide, which bounds the number of levels.
         options = {key: v for key, v in join_options.items() if key != "bucket_width"}
         options["max_wide"] = min(options.get("max_wide", 1000), plan["wide_queries"] // 2)
-        parts = parts.unionByName(_disc_aggregates(points, coarse, value, summarise, options, level + 1, extra))
+        parts = parts.unionByName(aggregate_discs(pts, coarse, sums, resum, summarise, options, level + 1))
     return parts
 
 
@@ -147,6 +151,47 @@ def disc_count_avg(
     return out.select(*queries.columns, count.alias("count"), avg.alias("avg"))
 
 
+def disc_sums(points: DataFrame, queries: DataFrame, value: str = "update_in_days", **join_options) -> DataFrame:
+    """What :func:`disc_count_avg` is made of, to be added up over parts of the points.
+
+    ``query_id`` with the number of ``points``, and ``total`` and number
+    ``measured`` of their measures; queries without points have no row.
+    """
+    sums = _disc_aggregates(points, queries, value, True, join_options)
+    return sums.select("query_id", F.col("_n").alias("points"), F.col("_s").alias("total"), F.col("_m").alias("measured"))
+
+
+def disc_statistics(points: DataFrame, queries: DataFrame, value: str = "update_in_days", sketch_size: int = 800, **join_options) -> DataFrame:
+    """Per query: ``measured``, ``sum``, ``min``, ``max``, ``stddev`` (population) and ``median`` of the finite measures in its open disc.
+
+    All but the median are exact.  The median comes from quantile sketches, one
+    for each bucket inside the disc and one for the points near its edge, which
+    merge without adding error: with the default ``sketch_size`` its rank is
+    within half a percent of the middle (with a chance of 99%, and within one
+    percent almost surely).  All but ``measured`` are null without any measure.
+    """
+    v = F.col("_v")
+    pts = points.where(is_finite(F.col(value))).select("x", "y", F.col(value).cast("double").alias("_v"))
+    moments = F.struct(F.count(v).alias("n"), F.avg(v).alias("mean"), F.var_pop(v).alias("var"))
+    sums = [
+        F.count(v).alias("_n"), F.sum(v).alias("_s"), F.min(v).alias("_lo"), F.max(v).alias("_hi"),
+        F.array(moments).alias("_parts"), F.kll_sketch_agg_double(v, sketch_size).alias("_sketch"),
+    ]
+    resum = [
+        F.sum("_n").alias("_n"), F.sum("_s").alias("_s"), F.min("_lo").alias("_lo"), F.max("_hi").alias("_hi"),
+        F.flatten(F.collect_list("_parts")).alias("_parts"), F.kll_merge_agg_double("_sketch", sketch_size).alias("_sketch"),
+    ]
+    out = queries.join(aggregate_discs(pts, queries, sums, resum, True, join_options), "query_id", "left")
+    # Squares of distances from the disc's own mean: sums of plain squares would lose the spread of large, close values.
+    mean = F.col("_s") / F.col("_n")
+    square = F.aggregate("_parts", F.lit(0.0), lambda total, p: total + p.n * (p["var"] + (p.mean - mean) * (p.mean - mean)))
+    median = F.when(F.col("_n") > 0, F.kll_sketch_get_quantile_double("_sketch", F.lit(0.5)))
+    return out.select(
+        *queries.columns, F.coalesce("_n", F.lit(0)).cast("long").alias("measured"), F.col("_s").alias("sum"), F.col("_lo").alias("min"),
+        F.col("_hi").alias("max"), F.sqrt(square / F.col("_n")).alias("stddev"), median.alias("median"),
+    )
+
+
 def disc_counts(points: DataFrame, queries: DataFrame, summarise: bool = True, **join_options) -> DataFrame:
     """Per query: ``count`` of points in the open disc (0 for empty ranges)."""
     agg = _disc_aggregates(points, queries, None, summarise, join_options)
@@ -154,6 +199,14 @@ def disc_counts(points: DataFrame, queries: DataFrame, summarise: bool = True, *
     return out.select(*queries.columns, F.coalesce(F.col("_n"), F.lit(0)).cast("long").alias("count"))
 
 
+def refreshed_answers(points: DataFrame, answered: DataFrame) -> DataFrame:
+    """Past queries with ``count`` and ``avg`` of today's points next to the stored ``old_count`` and ``old_avg``."""
+    old = answered.select(
+        F.col("answer_id").alias("query_id"), "workload", "cx", "cy", "radius", F.col("count").alias("old_count"), F.col("avg").alias("old_avg")
+    )
+    return disc_count_avg(points, old).withColumnRenamed("query_id", "answer_id")
+
+
 def _disc_filter(points: DataFrame, cx: float, cy: float, radius: float) -> DataFrame:
     params_ok = all(v == v and abs(v) != float("inf") for v in (cx, cy, radius)) and radius >= 0
     if not params_ok:

@@ -134,6 +134,36 @@ def cell_disc_averages(
     )
 
 
+def daily_cell_averages(activity: DataFrame, grid: DataFrame, queries: DataFrame) -> DataFrame:
+    """:func:`cell_disc_averages` of smsin for each UTC day that has activity: one row per query and day.
+
+    Cells enter the range join once, with their means of all days, so more days
+    add no more distance tests.  The days' dates pass through the driver.
+    """
+    shapes, pad, n_cells, most = cell_shapes(grid)
+    date = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.col("time_interval") / 86_400_000).cast("int"))
+    dated = activity.select(F.col("square_id").alias("cell_id"), "smsin", date.alias("day"))
+    days = [r["day"] for r in dated.select("day").distinct().collect()]
+    if not days:
+        return queries.select("*", F.lit(None).cast("date").alias("day"), F.lit(None).cast("double").alias("avg_smsin"), F.lit(0).cast("long").alias("cell_count")).where("false")
+    means = dated.groupBy("cell_id", "day").agg(F.avg("smsin").alias("mean")).where("mean is not null")
+    by_cell = means.groupBy("cell_id").agg(F.collect_list(F.struct("day", "mean")).alias("means"))
+    shapes = shapes.join(by_cell, "cell_id", "left")
+    pairs = _pairs_in_disc(shapes, pad, n_cells, most, queries, ("means",), {})
+    # An entry without a day counts the cell itself, whether it has activity or not.
+    itself = F.array(F.struct(F.lit(None).cast("date").alias("day"), F.lit(None).cast("double").alias("mean")))
+    entries = F.concat(itself, F.coalesce("means", F.slice(itself, 1, 0)))
+    found = pairs.select("query_id", F.inline(entries)).groupBy("query_id", "day").agg(F.count(F.lit(1)).alias("n"), F.avg("mean").alias("avg_smsin"))
+    by_query = found.groupBy("query_id").agg(
+        F.max(F.when(F.col("day").isNull(), F.col("n"))).alias("cell_count"),
+        F.map_from_entries(F.collect_list(F.when(F.col("day").isNotNull(), F.struct("day", "avg_smsin")))).alias("means"),
+    )
+    asked = queries.join(by_query, "query_id", "left").select("*", F.explode(F.array(*[F.lit(d) for d in sorted(days)])).alias("day"))
+    return asked.select(
+        *queries.columns, "day", F.try_element_at("means", F.col("day")).alias("avg_smsin"), F.coalesce("cell_count", F.lit(0)).cast("long").alias("cell_count")
+    )
+
+
 def workload_cell_report(answers: DataFrame, measure: str = "smsin") -> DataFrame:
     """Per workload: valid queries, queries without cells, queries with cells but no
     average, total cells and the mean of the non-null averages."""

@@ -24,6 +24,9 @@ def _parser() -> argparse.ArgumentParser:
     job("answer-points", "exact count/avg per points_ query", "points", "lines", "out", "quarantine")
     job("answer-cells", "cell count/average per cells_ query", "activity", "grid", "lines", "out", "quarantine")
     job("answer-vectors", "closed-ball counts per vectors_d8_ query", "vectors", "lines", "out", "quarantine")
+    job("answer-incidents", "incidents -> points -> count/avg per points_ query", "incidents", "lines", "points_out", "out", "quarantine")
+    job("answer-cells-daily", "cells_ answers for each day of activity", "activity", "grid", "lines", "out", "quarantine")
+    job("refresh-answers", "past queries answered anew as a new version of a table", "points", "answered", "table")
     job("disc-count", "points strictly inside one disc", "points", "cx", "cy", "radius")
     job("sql", "one SQL statement over the tables of a folder", "tables", "statement", "out")
     job("export-lags", "incidents -> one (x,y,days) text file", "incidents", "out")
@@ -48,6 +51,9 @@ def main(argv=None) -> None:
         "answer-points": lambda: jobs.answer_point_workloads(spark, a["points"], a["lines"], a["out"], a["quarantine"]),
         "answer-cells": lambda: jobs.answer_cell_workloads(spark, a["activity"], a["grid"], a["lines"], a["out"], a["quarantine"]),
         "answer-vectors": lambda: jobs.answer_vector_workloads(spark, a["vectors"], a["lines"], a["out"], a["quarantine"]),
+        "answer-incidents": lambda: jobs.answer_incidents(spark, a["incidents"], a["lines"], a["points_out"], a["out"], a["quarantine"]),
+        "answer-cells-daily": lambda: jobs.answer_daily_cells(spark, a["activity"], a["grid"], a["lines"], a["out"], a["quarantine"]),
+        "refresh-answers": lambda: jobs.refresh_answers(spark, a["points"], a["answered"], a["table"]),
         "disc-count": lambda: jobs.disc_count(spark, a["points"], a["cx"], a["cy"], a["radius"]),
         "sql": lambda: jobs.run_sql(spark, a["tables"], a["statement"], a["out"]),
         "export-lags": lambda: jobs.export_update_lags(spark, a["incidents"], a["out"]),

@@ -4,7 +4,8 @@ Each job takes its input and output locations as arguments and is safe to
 rerun after a stop: outputs are committed by rename (see
 :mod:`georange.sources.sinks`), per-workload outputs already committed are
 skipped -- and filtered out before any computation -- and single-file outputs
-are replaced atomically.  ``python -m georange.plans <job> --help`` lists the
+are replaced atomically.  A table that was made from another input or with other
+settings is never taken for the result: that is an error.  ``python -m georange.plans <job> --help`` lists the
 arguments of each job.
 """
 
@@ -26,8 +27,11 @@ from georange.sources.sinks import (
     HadoopFS,
     commit_single_file,
     committed_folders,
+    origin_of,
+    write_partition_versions,
     write_partitioned_folders,
     write_table,
+    write_version,
 )
 from georange.sources.tables import SCHEMAS
 
@@ -142,13 +146,45 @@ def answer_vector_workloads(
     lines = _workload_lines(spark, lines_path, "vectors_d8_")
     points = read_input(spark, vectors_path, "vector_points")
     _write_quarantine(lines, 8, f"{quarantine}/lines")
-    write_table(vectors.malformed_vectors(points), f"{quarantine}/points")
+    # One folder for each delivery of points, so that none hides another's malformed ones.
+    write_table(vectors.malformed_vectors(points), f"{quarantine}/points/input={origin_of(spark, vectors_path)}")
     counted = vectors.ball_counts(points, vector_queries(_missing_workloads(spark, lines, out), ""))
     flat = counted.select("workload", *[F.get(F.col("center"), i).alias(f"c{i}") for i in range(8)], "radius", "count")
     line = delimited_text(flat, [f"c{i}" for i in range(8)] + ["radius", "count"])
     return write_partitioned_folders(flat.select("workload", line.alias("line")), out, "workload")
 
 
+def answer_incidents(spark: SparkSession, incidents_path: str, lines_path: str, points_out: str, out: str, quarantine: str) -> list[str]:
+    """From raw incidents to answers: prepare the points, then answer every points_ workload from that table."""
+    prepare_incident_points(spark, incidents_path, points_out)
+    return answer_point_workloads(spark, points_out, lines_path, out, quarantine)
+
+
+def answer_daily_cells(spark: SparkSession, activity_path: str, grid_path: str, lines_path: str, out: str, quarantine: str) -> list[str]:
+    """Answer every cells_ workload for each day that the activity covers: lines as in :func:`answer_cell_workloads`.
+
+    Each day lies under ``out/day=<date>``, in versions with one folder per
+    workload.  A day that is delivered again gets a new version, which counts
+    from then on; other days stay untouched.  Returns the new versions' folders.
+    """
+    lines = _workload_lines(spark, lines_path, "cells_")
+    _write_quarantine(lines, 2, quarantine)
+    daily = cells.daily_cell_averages(read_input(spark, activity_path, "activity"), read_input(spark, grid_path, "grid_cells"), planar_queries(lines))
+    line = delimited_text(daily, ["cx", "cy", "radius", "avg_smsin", "cell_count"])
+    return write_partition_versions(daily.select("day", "workload", line.alias("line")), out, "day", ["workload"], "text")
+
+
+def refresh_answers(spark: SparkSession, points_path: str, answered_path: str, table: str) -> str:
+    """Answer all past queries anew and make the result the newest version of the training ``table``.
+
+    ``answered_path`` may be a version of that table.  A stop at any point
+    leaves the old version in place.
+    """
+    points = _typed_points(read_input(spark, points_path, "measured_points"))
+    fresh = answers.refreshed_answers(points, read_input(spark, answered_path, "answered_queries"))
+    return write_version(fresh.select(*[f.name for f in SCHEMAS["answered_queries"].fields]), table)
+
+
 def disc_count(spark: SparkSession, points_path: str, cx: float, cy: float, radius: float) -> int:
     """Number of points strictly inside one disc."""
     points = _typed_points(read_input(spark, points_path, "measured_points"))
@@ -164,7 +200,8 @@ def run_sql(spark: SparkSession, tables: str, statement: str, out: str, paramete
     for name in SCHEMAS:
         if HadoopFS(spark).exists(f"{tables}/{name}.parquet"):
             read_input(spark, f"{tables}/{name}.parquet", name).createOrReplaceTempView(name)
-    return write_table(spark.sql(statement, args=dict(parameters or {})), out)
+    origin = origin_of(spark, tables, settings=(statement, sorted((parameters or {}).items())))
+    return write_table(spark.sql(statement, args=dict(parameters or {})), out, origin=origin)
 
 
 # -- incidents -------------------------------------------------------------------------
@@ -179,14 +216,15 @@ def export_update_lags(spark: SparkSession, incidents_path: str, out_file: str)
 def prepare_incident_points(spark: SparkSession, incidents_path: str, out: str) -> bool:
     """Scaled points with update lags as a header CSV table (for the answer job)."""
     pts = incidents.prepare_points(read_input(spark, incidents_path, "incidents"))
-    return write_table(pts.select(F.col("record_id").alias("point_id"), "x", "y", "update_in_days"), out, "csv", header="true")
+    return write_table(pts.select(F.col("record_id").alias("point_id"), "x", "y", "update_in_days"), out, "csv", origin_of(spark, incidents_path), header="true")
 
 
 def ingest_incidents(spark: SparkSession, incidents_path: str, out: str, quarantine: str) -> None:
     """Typed incident table plus a quarantine of rows failing validation, with reasons."""
     typed, bad = incidents.ingest(read_input(spark, incidents_path, "incidents"))
-    write_table(bad, quarantine)
-    write_table(typed, out)
+    origin = origin_of(spark, incidents_path)
+    write_table(bad, quarantine, origin=origin)
+    write_table(typed, out, origin=origin)
 
 
 def upsert_incidents(spark: SparkSession, delivery_path: str, table: str, delivery_id: str) -> str:
@@ -199,15 +237,17 @@ def upsert_incidents(spark: SparkSession, delivery_path: str, table: str, delive
 def ingest_activity(spark: SparkSession, activity_path: str, grid_path: str, out: str, quarantine: str) -> None:
     """Typed, de-duplicated activity of known squares plus a quarantine of unknown squares."""
     typed, bad = activity_ops.ingest_activity(read_input(spark, activity_path, "activity"), read_input(spark, grid_path, "grid_cells"))
-    write_table(bad, quarantine)
-    write_table(typed, out)
+    origin = origin_of(spark, activity_path, grid_path)
+    write_table(bad, quarantine, origin=origin)
+    write_table(typed, out, origin=origin)
 
 
 def normalize_vectors(spark: SparkSession, vectors_path: str, out: str, rejected: str) -> None:
     """Per-dimension min-max scaled vectors as Parquet, plus the rows left out and why."""
     points = read_input(spark, vectors_path, "vector_points")
-    write_table(vectors.malformed_vectors(points), rejected)
-    write_table(vectors.minmax_scale_vectors(points), out)
+    origin = origin_of(spark, vectors_path)
+    write_table(vectors.malformed_vectors(points), rejected, origin=origin)
+    write_table(vectors.minmax_scale_vectors(points), out, origin=origin)
 
 
 def generate_workloads(spark: SparkSession, grid_path: str, out: str, n: int = 50_000, seed: int = 42) -> list[str]:
@@ -235,11 +275,11 @@ def cluster_answer_lines(
     Lines that are not such numbers are written to ``quarantine``, if given.
     """
     if quarantine:
-        write_table(text.rejected_answer_lines(spark, answers_path), quarantine)
+        write_table(text.rejected_answer_lines(spark, answers_path), quarantine, origin=origin_of(spark, answers_path))
     a = text.answer_lines_scan(spark, answers_path)
     feats = ["cx", "cy", "radius"]
     centers = clustering.fit_kmeans(a, feats, k=k, seed=seed)
-    return write_table(clustering.cluster_summary(a, feats, centers), out)
+    return write_table(clustering.cluster_summary(a, feats, centers), out, origin=origin_of(spark, answers_path, settings=(k, seed)))
 
 
 def fit_clustered_model(spark: SparkSession, answered_path: str, model_dir: str) -> None:

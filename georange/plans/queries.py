@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georange.operators import activity, answers, cells, clustering, generate, incidents, regression, regression_reports, vectors
+from georange.operators import activity, answers, cells, clustering, generate, incidents, nearest_answer, regression, regression_reports, vectors
 from georange.operators.estimator import ClusteredRegression, ClusteredRegressionModel
 from georange.operators.workload import parse_workload, planar_queries, quarantine_lines, vector_queries
 from georange.session import scratch_path, shared_root
@@ -35,6 +35,31 @@ def workload_disc_count_avg(spark: SparkSession, folder: str) -> DataFrame:
     return point_workload_answers(spark, folder).select("query_id", "count", "avg")
 
 
+def workload_disc_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Number, sum, extremes, spread and median of the update lags in every points_ query disc."""
+    queries = planar_queries(read_table(spark, folder, "workload_lines"), "points_")
+    found = answers.disc_statistics(read_table(spark, folder, "measured_points"), queries)
+    return found.select("query_id", "workload", "measured", "sum", "min", "max", "stddev", "median")
+
+
+def nearest_answered_query(spark: SparkSession, folder: str) -> DataFrame:
+    """For every points_ query the most similar past query, with its distance and stored answer."""
+    queries = planar_queries(read_table(spark, folder, "workload_lines"), "points_")
+    found = nearest_answer.nearest_answers(read_table(spark, folder, "answered_queries"), queries)
+    return found.select("query_id", "workload", "answer_id", "distance", "count", "avg")
+
+
+def answered_queries_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Every past query answered anew on the current points, next to its stored answer."""
+    return answers.refreshed_answers(read_table(spark, folder, "measured_points"), read_table(spark, folder, "answered_queries"))
+
+
+def incidents_to_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Points prepared from raw incidents, and the points_ workloads answered on them."""
+    points = incidents.prepare_points(_incidents(spark, folder))
+    return answers.disc_count_avg(points, planar_queries(read_table(spark, folder, "workload_lines"), "points_"))
+
+
 def workload_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per points_ workload: answered queries, invalid lines, empty queries, mean and max count."""
     lines = read_table(spark, folder, "workload_lines").where(F.col("workload").startswith("points_"))
@@ -116,6 +141,12 @@ def workload_cell_averages(spark: SparkSession, folder: str) -> DataFrame:
     return cell_workload_answers(spark, folder).select("query_id", "avg_smsin", "cell_count")
 
 
+def cell_workload_daily_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cells_ query answered separately for each day of activity."""
+    found = cells.daily_cell_averages(*_cell_inputs(spark, folder))
+    return found.select("workload", "query_id", "line_no", "cx", "cy", "radius", "day", "avg_smsin", "cell_count")
+
+
 def multi_workload_cell_answers(spark: SparkSession, folder: str) -> DataFrame:
     """All cells_ workloads answered in one plan, summarised per workload."""
     return cells.workload_cell_report(cell_workload_answers(spark, folder))
@@ -562,6 +593,15 @@ def workload_stream_answers(spark: SparkSession, folder: str) -> DataFrame:
     return streams.workload_answers_table(spark, f"{root}/answers")
 
 
+def point_stream_workload_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """points_ answers kept by the streaming job, after all measured points have arrived."""
+    root = scratch_path(spark, "point-stream")
+    points = streams.table_source(spark, folder, "measured_points", SCHEMAS["measured_points"])
+    queries = planar_queries(read_table(spark, folder, "workload_lines"), "points_")
+    streams.stream_point_answers(points, queries, f"{root}/answers", f"{root}/checkpoint").awaitTermination()
+    return streams.current_point_answers(spark, f"{root}/answers", queries)
+
+
 def generated_point_workload_answers(spark: SparkSession, folder: str, n: int = 50_000, seed: int = 42) -> DataFrame:
     """The four standard workloads of n queries, generated around hotspots inside the
     measured points' extent, each query answered with the exact count and average
