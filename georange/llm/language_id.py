@@ -80,7 +80,7 @@ def learn_words(docs: DataFrame, text: str = "text", lang: str = "lang", key: st
 def identify_languages(
     pages: DataFrame, words: WordLikelihoods, html: str = "html", url: str = "url", weight: float = 5.0
 ) -> DataFrame:
-    """``pages`` without the html, with a struct column ``language``.
+    """``pages`` without the html, with a struct column ``language`` (in place of any they have).
 
     It holds lang, chance, text_lang (by the words alone) and declared.
     ``weight`` is how many pages a smoothing prior counts for.  Null or empty
@@ -128,6 +128,6 @@ def identify_languages(
     name = lambda chances: F.element_at(F.array(*map(F.lit, languages)), F.array_position(chances, F.array_max(chances)).cast("int"))
     best = seen.join(declared, "declared").join(hosts, "host").withColumn("chances", share(product))
     return best.select(
-        "page.*",
+        *[F.col(f"page.`{c}`") for c in pages.columns if c not in (html, "language")],
         F.struct(name(F.col("chances")).alias("lang"), F.array_max("chances").alias("chance"), name(F.col("text")).alias("text_lang"), "declared").alias("language"),
     )

@@ -6,7 +6,7 @@ import os
 import zlib
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georange.llm.byte_bpe import decode_column, encode_texts, read_ranks
@@ -18,6 +18,7 @@ from georange.llm.language_model import train
 from georange.llm.nearest import largest_inner_products
 from georange.llm.quality import co_train
 from georange.llm.repeated_passages import find_passages
+from georange.llm.row_numbers import number_rows
 from georange.llm.similar_sets import group_similar
 from georange.llm.spelling import count_words, group_variants
 from georange.llm.token_records import read_records, record_index, write_records
@@ -120,7 +121,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Every passage of 50 words or more that a document shares with an earlier one."""
-    docs = _table(spark, folder, "documents").select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    docs = number_rows(_table(spark, folder, "documents").select("doc_id", "text"), "row")
     ids = docs.select("row", "doc_id")
     found = find_passages(docs, "row").join(ids, "row")
     sources = ids.select(F.col("row").alias("source_row"), F.col("doc_id").alias("source_doc_id"))
@@ -150,10 +151,14 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-@F.arrow_udf("bigint")
-def _ids_crc32(lists: pa.Array) -> pa.Array:
+def _ids_crc32(ids: Column) -> Column:
     """CRC-32 of each list of ids as little-endian numbers of four bytes."""
-    return pa.array([zlib.crc32(ids.values.to_numpy().astype("<u4")) for ids in lists], pa.int64())
+
+    @F.arrow_udf("bigint")
+    def crc32(lists: pa.Array) -> pa.Array:
+        return pa.array([zlib.crc32(each.values.to_numpy().astype("<u4")) for each in lists], pa.int64())
+
+    return crc32(ids)
 
 
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +170,7 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         write_records(_table(spark, folder, "documents"), path, f.read(), end_id=2)
     records = read_records(record_index(spark, path))
-    return records.select(F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32("ids").alias("ids_crc32"))
+    return records.select(F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32(F.col("ids")).alias("ids_crc32"))
 
 
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:

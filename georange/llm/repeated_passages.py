@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from georange.llm import packets
 from georange.llm.decontamination import fingerprints
+from georange.llm.row_numbers import number_rows
 from georange.llm.shared_arrays import dealt, find, key_bucket, load, look_up, new_folder, save
 from georange.llm.words import Words, mix, ngrams, slices, split_words
 from georange.session import scratch_path
@@ -200,7 +201,8 @@ def _send_matches(folder: str, buckets: int, long_words: int):
                 if len(some):
                     yield pack(row[some], source_row[some], at[some] - words.offsets[text[some]], source[some], length[some])
                 if len(pairs):  # one of those that lead to the same stretch is enough
-                    near = np.stack([text[pairs], source_row[pairs], at[pairs] - source[pairs], at[pairs] // (AROUND // 2)])
+                    own = at[pairs] - words.offsets[text[pairs]]
+                    near = np.stack([text[pairs], source_row[pairs], own - source[pairs], own // (AROUND // 2)])
                     pairs = pairs[np.unique(near, axis=1, return_index=True)[1]]
                     i, first, source_first, size = _runs_around(folder, words, _codes(words), *(c[pairs] for c in (text, at, source_row, source, part)))
                     yield pack(row[pairs[i]], source_row[pairs[i]], first, source_first, size)
@@ -364,11 +366,12 @@ def remove_passages(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
     """``docs`` without the passages that an earlier document has; the first copy of each stays.
 
     Texts without such passages are unchanged, null texts included.  ``docs`` is
-    read several times and must give the same rows in the same partitions, as files do.
+    read several times and must give the same rows each time, in any partitions.
     """
+    columns, docs = docs.columns, number_rows(docs, "_row")
     buckets = packets.bucket_count(docs)
     folder = new_folder(scratch_path(docs.sparkSession, "repeated-passages"))
-    numbered = docs.select(F.col(f"`{text}`").alias("text"), F.monotonically_increasing_id().alias("row"))
+    numbered = docs.select(F.col(f"`{text}`").alias("text"), F.col("_row").alias("row"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -401,4 +404,4 @@ def remove_passages(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
             out.append(b"".join([*kept, data[at:]]).decode())
         return pa.array(out, pa.string())
 
-    return docs.withColumn(text, cut(F.col(f"`{text}`"), F.monotonically_increasing_id()))
+    return docs.withColumn(text, cut(F.col(f"`{text}`"), F.col("_row"))).select(*[F.col(f"`{c}`") for c in columns])

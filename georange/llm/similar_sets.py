@@ -28,6 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georange.llm import packets
+from georange.llm.row_numbers import number_rows
 from georange.llm.shared_arrays import key_bucket, look_up, new_folder, save
 from georange.llm.words import grams_at, mix, ngrams, slices, split_words
 from georange.session import scratch_path
@@ -316,9 +317,10 @@ def group_similar(docs: DataFrame, result: str = "similar", id: str = "doc_id",
     Texts that are null or have no words are components of their own.  Null ids
     are larger than all others; repeated rows are members like any other.
 
-    ``docs`` is read several times and must give the same rows in the same
-    partitions each time, as files do.
+    ``docs`` is read several times and must give the same rows each time, in any
+    partitions.
     """
+    columns, docs = docs.columns, number_rows(docs, "_row")
     buckets = packets.bucket_count(docs)
     folder = new_folder(scratch_path(docs.sparkSession, "similar-sets"))
     texts = docs.select(F.col(f"`{text}`"))
@@ -332,8 +334,7 @@ def group_similar(docs: DataFrame, result: str = "similar", id: str = "doc_id",
     sets = texts.mapInArrow(_send_sets(folder, buckets), packets.schema(3))
     roots = components(packets.by_bucket(sets, buckets, [np.uint64] * 3, _link_similar, "a bigint, b bigint"))
 
-    row = F.monotonically_increasing_id()
-    members = docs.select(F.col(f"`{id}`").cast("bigint").alias("id"), row.alias("row"), _features(F.col(f"`{text}`")).alias("f")).where("f.size > 0")
+    members = docs.select(F.col(f"`{id}`").cast("bigint").alias("id"), F.col("_row").alias("row"), _features(F.col(f"`{text}`")).alias("f")).where("f.size > 0")
     first = F.min(F.struct(F.col("id").isNull().alias("none"), "id", "row")).alias("first")
     by_set = members.groupBy("f.name").agg(first, F.count(F.lit(1)).alias("copies")).join(roots, "name", "left").where("copies > 1 or root is not null")
     by_set = by_set.select("name", "first", F.coalesce("root", "name").alias("root")).checkpoint()
@@ -352,5 +353,5 @@ def group_similar(docs: DataFrame, result: str = "similar", id: str = "doc_id",
         alone = pa.array((state == 0) | (first_row == rows.to_numpy(zero_copy_only=False)))
         return pa.StructArray.from_arrays([pa.array(sizes), own, alone], ["n_shingles", "component_id", "is_first"])
 
-    found = decide(F.col(f"`{text}`"), F.col(f"`{id}`").cast("bigint"), F.col(f"`{result}`"))
-    return docs.withColumn(result, row).withColumn(result, found)
+    found = decide(F.col(f"`{text}`"), F.col(f"`{id}`").cast("bigint"), F.col("_row"))
+    return docs.select(*[F.col(f"`{c}`") for c in columns if c != result], found.alias(result))

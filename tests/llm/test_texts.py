@@ -133,7 +133,7 @@ def test_page_language_uses_markup_and_host(spark):
     pages = [(i, f"http://a.example.fr/{i}", page("fr", "le chat et le chien")) for i in range(6)]
     pages += [(10 + i, f"http://b.example.com/{i}", page("en", "the cat and the dog")) for i in range(6)]
     pages += [(20, "http://a.example.fr/x", None), (21, None, "the dog"), (22, "http://b.example.com/x", "")]
-    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").withColumn("language", F.lit("clash"))
     found = {r.page_id: r.language.lang for r in language_id.identify_languages(table, language_id.learn_words(docs)).collect()}
     assert found == {**{i: "fr" for i in range(6)}, **{10 + i: "en" for i in range(6)}, 20: "fr", 21: "en", 22: "en"}
 
