@@ -33,8 +33,10 @@ from pyspark.sql import functions as F
 from georange.llm.words import slices
 
 #: Words that a worker remembers with their ids before it starts anew.
-_KNOWN_WORDS = 500_000
-_READ_BYTES = 16 << 20
+_KNOWN_WORDS = 400_000
+_ENCODED_WORDS = 10_000
+_TEXT_BYTES = 2 << 20
+_READ_BYTES = 8 << 20
 
 INDEX = "part int, file string, offset bigint, bytes bigint, width int, key bigint, n_tokens bigint, start bigint"
 
@@ -67,8 +69,9 @@ class WordEncoder:
         lists = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         words = lists.flatten().dictionary_encode()
         names = words.dictionary.to_pylist()
-        new = [w for w in names if w not in self.known]
-        if new:
+        unknown = [w for w in names if w not in self.known]
+        for a in range(0, len(unknown), _ENCODED_WORDS):  # the tokenizer's own result takes far more memory than the ids
+            new = unknown[a : a + _ENCODED_WORDS]
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
             found = self.tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
             sizes = np.bincount(np.array(found.word_ids, np.int64), minlength=len(new))
@@ -129,7 +132,7 @@ def write_records(docs: DataFrame, path: str, tokenizer: str, end_id: int, key:
         kind, out, offset, start = np.dtype(f"<u{encoder.width}"), None, 0, 0
         name = f"{part:06}-{uuid.uuid4().hex}.records"
         for batch in batches:
-            for a, b in slices(batch.column(1)):
+            for a, b in slices(batch.column(1), _TEXT_BYTES):
                 if out is None:
                     system.create_dir(folder, recursive=True)
                     out = system.open_output_stream(f"{folder}/{name}")
