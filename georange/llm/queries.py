@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import os
-import zlib
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georange.llm.byte_bpe import decode_column, encode_texts, read_ranks
@@ -151,16 +149,6 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _ids_crc32(ids: Column) -> Column:
-    """CRC-32 of each list of ids as little-endian numbers of four bytes."""
-
-    @F.arrow_udf("bigint")
-    def crc32(lists: pa.Array) -> pa.Array:
-        return pa.array([zlib.crc32(each.values.to_numpy().astype("<u4")) for each in lists], pa.int64())
-
-    return crc32(ids)
-
-
 def token_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents as records of token ids in order of doc_id, read them back and tell where each lies.
 
@@ -169,8 +157,8 @@ def token_records(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "token-records")
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
         write_records(_table(spark, folder, "documents"), path, f.read(), end_id=2)
-    records = read_records(record_index(spark, path))
-    return records.select(F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32(F.col("ids")).alias("ids_crc32"))
+    records = read_records(record_index(spark, path), packed=True)
+    return records.select(F.col("key").alias("doc_id"), "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 
 def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:

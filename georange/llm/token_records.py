@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from georange.llm.words import slices
 
 #: Words that a worker remembers with their ids before it starts anew.
-_KNOWN_WORDS = 400_000
+_KNOWN_WORDS = 300_000
 _ENCODED_WORDS = 10_000
 _TEXT_BYTES = 2 << 20
 _READ_BYTES = 8 << 20
@@ -173,8 +173,11 @@ def record_index(spark: SparkSession, path: str) -> DataFrame:
     return placed.select("key", (F.col("start") + F.col("before")).alias("start"), "n_tokens", F.concat(F.lit(f"{target}/"), "file").alias("file"), "offset", "bytes", "width")
 
 
-def read_records(index: DataFrame) -> DataFrame:
-    """Key, start and ids of the records that ``index`` lists, in its order; neighbours are read in one go."""
+def read_records(index: DataFrame, packed: bool = False) -> DataFrame:
+    """Key, start and ids of the records that ``index`` lists, in its order; neighbours are read in one go.
+
+    With ``packed``, ids come as bytes, four for each and little-endian, as tensors are built from.
+    """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = source = None
@@ -194,7 +197,11 @@ def read_records(index: DataFrame) -> DataFrame:
                 data = memoryview(source.read_at(int(size[a:b].sum()), int(offset[a])))
                 ends = np.cumsum(size[a:b]).tolist()
                 ids = [np.frombuffer(unframe(data[e - n : e]), f"<u{w}") for e, n, w in zip(ends, size[a:b].tolist(), width[a:b].tolist())]
-                lists = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum([len(i) for i in ids])).astype(np.int32)), pa.array(np.concatenate(ids).astype(np.int32)))
+                if packed:
+                    lists = pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
+                else:
+                    offsets = np.append(0, np.cumsum([len(i) for i in ids]))
+                    lists = pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.concatenate(ids).astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(a, b - a), batch.column(1).slice(a, b - a), lists], ["key", "start", "ids"])
 
-    return index.select("key", "start", "file", "offset", "bytes", "width").mapInArrow(read, "key bigint, start bigint, ids array<int>")
+    return index.select("key", "start", "file", "offset", "bytes", "width").mapInArrow(read, f"key bigint, start bigint, ids {'binary' if packed else 'array<int>'}")

@@ -102,6 +102,8 @@ def test_token_records_round_trip(spark, tokenizer):
     keys = [-1 if r.key is None else r.key for r in found]
     assert keys == sorted(keys)
     assert [r.start for r in found] == np.cumsum([0, *[len(r.ids) for r in found]])[:-1].tolist()
+    packed = token_records.read_records(index, packed=True).collect()
+    assert {r.start: np.frombuffer(r.ids, "<u4").tolist() for r in packed} == {r.start: r.ids for r in found}
     mixed = token_records.read_records(index.orderBy(F.rand(1)))
     assert sorted(mixed.collect(), key=lambda r: r.start) == found
     empty = scratch_path(spark, "test-records")
