@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georange.functions.formatting import delimited_text
-from georange.functions.parsing import strip_ws
+from georange.functions.parsing import number_list_values, strip_ws
 from georange.operators import activity as activity_ops
-from georange.operators import answers, cells, clustering, generate, incidents, vectors
-from georange.operators.estimator import ClusteredRegression
+from georange.operators import answers, cells, clustering, disc_bounds, generate, incidents, point_store, vectors
+from georange.operators.estimator import ClusteredRegression, estimate_vector_counts
 from georange.operators.workload import planar_queries, quarantine_lines, vector_queries, workload_dimension
 from georange.sources import text
 from georange.sources.sinks import (
@@ -71,7 +71,9 @@ def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
             raise ValueError(f"{path}: {table} cannot be read from {kind} files")
         return text.tsv_activity_scan(spark, path) if table == "activity" else text.workload_text_scan(spark, path)
     if table == "vector_points":
-        return text.parquet_vector_scan(spark, path).select(*[f.name for f in schema.fields])
+        # Vectors that normalize_vectors has stored lie in a column of their own name.
+        own = "scaled" if "scaled" in spark.read.parquet(path).columns else "scaled_open"
+        return text.parquet_vector_scan(spark, path, own).select("point_id", F.col(own).alias("scaled_open"))
     return spark.read.schema(schema).parquet(path)
 
 
@@ -185,8 +187,29 @@ def refresh_answers(spark: SparkSession, points_path: str, answered_path: str, t
     return write_version(fresh.select(*[f.name for f in SCHEMAS["answered_queries"].fields]), table)
 
 
+def store_points(spark: SparkSession, points_path: str, store: str, blocks: int = 64) -> bool:
+    """Write the points in spatially compact blocks, of which a disc needs only a few."""
+    points = _typed_points(read_input(spark, points_path, "measured_points"))
+    return point_store.write_point_store(points, store, blocks, origin=origin_of(spark, points_path, settings=blocks))
+
+
+def bound_point_workloads(spark: SparkSession, points_path: str, lines_path: str, summary: str, out: str) -> bool:
+    """Limits and estimates for the counts of every points_ query, from a summary that later workloads reuse.
+
+    The points are read only while ``summary`` does not exist.
+    """
+    write_table(
+        disc_bounds.point_summary(_typed_points(read_input(spark, points_path, "measured_points"))), summary,
+        origin=origin_of(spark, points_path),
+    )
+    queries = planar_queries(_workload_lines(spark, lines_path, "points_"), "")
+    return write_table(disc_bounds.bounded_counts(spark.read.parquet(summary), queries), out, origin=origin_of(spark, summary, lines_path))
+
+
 def disc_count(spark: SparkSession, points_path: str, cx: float, cy: float, radius: float) -> int:
-    """Number of points strictly inside one disc."""
+    """Number of points strictly inside one disc; of a store of blocks, only those near the disc are read."""
+    if HadoopFS(spark).exists(f"{points_path.rstrip('/')}/blocks"):
+        return point_store.stored_points_in_disc(spark, points_path.rstrip("/"), cx, cy, radius).count()
     points = _typed_points(read_input(spark, points_path, "measured_points"))
     return int(answers.single_disc_count(points, cx, cy, radius).first()["count"])
 
@@ -250,6 +273,21 @@ def normalize_vectors(spark: SparkSession, vectors_path: str, out: str, rejected
     write_table(vectors.minmax_scale_vectors(points), out, origin=origin)
 
 
+def estimate_vector_workloads(spark: SparkSession, vectors_path: str, lines_path: str, scaled: str, out: str, estimates: str, quarantine: str) -> bool:
+    """Scale and store the vectors, answer the vectors_d8_ workloads on them, and estimate each count from all answers.
+
+    ``estimates`` gets ``workload, center, radius, count, cluster, estimate``,
+    read from the answer lines in ``out``.
+    """
+    normalize_vectors(spark, vectors_path, scaled, f"{quarantine}/vectors")
+    answer_vector_workloads(spark, scaled, lines_path, out, f"{quarantine}/answers")
+    values = number_list_values(F.col("line"))
+    answered = text.workload_text_scan(spark, out).select(
+        "workload", F.slice(values, 1, 8).alias("center"), F.get(values, F.lit(8)).alias("radius"), F.get(values, F.lit(9)).cast("long").alias("count")
+    )
+    return write_table(estimate_vector_counts(answered), estimates, origin=origin_of(spark, vectors_path, lines_path))
+
+
 def generate_workloads(spark: SparkSession, grid_path: str, out: str, n: int = 50_000, seed: int = 42) -> list[str]:
     """The four standard workloads as ``cx,cy,radius`` lines, one folder each.
 

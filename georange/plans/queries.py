@@ -11,10 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from georange.operators import activity, answers, cells, clustering, generate, incidents, nearest_answer, regression, regression_reports, vectors
-from georange.operators.estimator import ClusteredRegression, ClusteredRegressionModel
+from georange.operators import (
+    activity, answers, cells, clustering, disc_bounds, generate, incidents, near_repeats, nearest_answer, point_store,
+    regression, regression_reports, vectors,
+)
+from georange.operators.estimator import ClusteredRegression, ClusteredRegressionModel, estimate_vector_counts
 from georange.operators.workload import parse_workload, planar_queries, quarantine_lines, vector_queries
 from georange.session import scratch_path, shared_root
+from georange.sources.sinks import write_table
 from georange.sources.tables import ACTIVITY_MEASURES, SCHEMAS, read_table
 from georange.streaming import jobs as streams
 
@@ -60,6 +64,22 @@ def incidents_to_answers(spark: SparkSession, folder: str) -> DataFrame:
     return answers.disc_count_avg(points, planar_queries(read_table(spark, folder, "workload_lines"), "points_"))
 
 
+def spatial_point_store(spark: SparkSession, folder: str, blocks: int = 64) -> DataFrame:
+    """The measured points with the number of the stored, spatially compact block that holds each."""
+    store = scratch_path(spark, "point-store")
+    point_store.write_point_store(read_table(spark, folder, "measured_points"), store, blocks)
+    return point_store.stored_points(spark, store)
+
+
+def guaranteed_disc_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Limits and an estimate for the count of every points_ query, from a stored summary of the points."""
+    summary = scratch_path(spark, "point-summary")
+    write_table(disc_bounds.point_summary(read_table(spark, folder, "measured_points")), summary)
+    queries = planar_queries(read_table(spark, folder, "workload_lines"), "points_")
+    found = disc_bounds.bounded_counts(spark.read.parquet(summary), queries)
+    return found.select("query_id", "workload", "low", "high", "estimate")
+
+
 def workload_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per points_ workload: answered queries, invalid lines, empty queries, mean and max count."""
     lines = read_table(spark, folder, "workload_lines").where(F.col("workload").startswith("points_"))
@@ -194,6 +214,15 @@ def workload_box_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("query_id", "workload", "line_no", F.col("radius").alias("half_width"), "count")
 
 
+def vectors_to_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """Vectors scaled and stored, the vectors_ queries counted on them, and each count estimated by a model of these answers."""
+    scaled = scratch_path(spark, "scaled-vectors")
+    write_table(vectors.minmax_scale_vectors(read_table(spark, folder, "vector_points")), scaled)
+    queries = vector_queries(read_table(spark, folder, "workload_lines"))
+    counted = vectors.ball_counts(spark.read.parquet(scaled), queries, "scaled").checkpoint()
+    return estimate_vector_counts(counted).select("workload", "query_id", "line_no", "center", "radius", "count", "cluster", "estimate")
+
+
 def vectors_in_ball(
     spark: SparkSession, folder: str, center: tuple[float, ...] = (0.0,) * 8, radius: float = 0.6
 ) -> DataFrame:
@@ -294,6 +323,11 @@ def incident_lag_by_district(spark: SparkSession, folder: str) -> DataFrame:
     return incidents.lag_by_district(incidents.latest_versions(_incidents(spark, folder), description=False))
 
 
+def incident_near_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """For every incident, how many of the same category happened nearby in the two weeks before."""
+    return near_repeats.near_repeats(_incidents(spark, folder))
+
+
 def update_lag_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentile update lag per category."""
     return incidents.lag_quantiles(incidents.latest_versions(_incidents(spark, folder), description=False))
