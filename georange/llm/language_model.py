@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from georange.llm import packets
-from georange.llm.shared_arrays import dealt, find, key_bucket, load, look_up, new_folder, save
+from georange.llm.shared_arrays import dealt, find, key_bucket, load, look_up, narrow, new_folder, save
 from georange.llm.words import grams_at, slices, split_words
 
 _BEGIN, _END = np.uint64(1), np.uint64(2)
@@ -186,11 +186,11 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = 2) -> K
         keys = _hash(earlier, before, last)
         by_key = np.argsort(keys)
         save(path, f"trigrams-{bucket}", keys[by_key])
-        save(path, f"trigram-counts-{bucket}", n[by_key].astype(np.float32))
+        save(path, f"trigram-counts-{bucket}", narrow(n[by_key]))
         one = np.ones(len(n), np.int64)
         contexts, sums = _summed(_hash(earlier, before), [n, (n == 1) * one, (n == 2) * one, (n > 2) * one])
         save(path, f"contexts-{bucket}", contexts)
-        save(path, f"contexts-values-{bucket}", np.stack(sums, 1).astype(np.float64))
+        save(path, f"contexts-values-{bucket}", narrow(np.stack(sums, 1)))
         words, counts = _distinct([before, last], [n, one])
         yield packets.pack(_gram_bucket(*words, buckets), [*words, *(c.astype(np.uint32) for c in counts)])
 
@@ -201,7 +201,7 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = 2) -> K
         keys = _hash(first, second)
         by_key = np.argsort(keys)
         save(path, f"grams-{bucket}", keys[by_key])
-        save(path, f"gram-counts-{bucket}", value[by_key].astype(np.float32))
+        save(path, f"gram-counts-{bucket}", narrow(value[by_key]))
         one = np.ones(len(n), np.int64)
         after, (count, predecessors) = _summed(second, [n, one])
         leading, (texts, *successors) = _summed(first, [(first == _BEGIN) * n, (value == 1) * one, (value == 2) * one, (value > 2) * one, value])

@@ -27,7 +27,13 @@ def save(folder: str, name: str, array: np.ndarray) -> None:
     os.replace(path, os.path.join(folder, f"{name}.npy"))
 
 
-@lru_cache(maxsize=100_000)
+def narrow(counts: np.ndarray) -> np.ndarray:
+    """The same counts in the smallest type that holds them all; most counts of a corpus are small."""
+    return counts.astype(np.min_scalar_type(int(counts.max(initial=0))))
+
+
+# Each array keeps a file open, and a process may often open only 1,024.
+@lru_cache(maxsize=800)
 def load(folder: str, name: str) -> np.ndarray | None:
     """The array, or None if no task wrote it (its bucket was empty)."""
     path = os.path.join(folder, f"{name}.npy")
@@ -62,5 +68,7 @@ def look_up(folder: str, name: str, buckets: int, wanted: np.ndarray, columns: i
             table = load(folder, f"{name}-values-{bucket}")
             if out is None:
                 out = np.zeros((len(wanted), columns), table.dtype)
+            elif table.dtype != out.dtype:
+                out = out.astype(np.promote_types(out.dtype, table.dtype))
             out[rows[known]] = table[at[known]]
     return np.zeros((len(wanted), columns), np.int64) if out is None else out
