@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georange.operators import (
-    activity, answers, cells, clustering, disc_bounds, generate, incidents, near_repeats, nearest_answer, point_store,
+    activity, answers, cells, clustering, disc_bounds, generate, incidents, near_repeats, nearest_answer, point_hotspots as hotspots, point_store,
     regression, regression_reports, vectors,
 )
 from georange.operators.estimator import ClusteredRegression, ClusteredRegressionModel, estimate_vector_counts
@@ -80,6 +80,11 @@ def guaranteed_disc_counts(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("query_id", "workload", "low", "high", "estimate")
 
 
+def point_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """The places where measured points crowd: connected areas with 2% of all points within 0.04 of each dense point."""
+    return hotspots.find_hotspots(read_table(spark, folder, "measured_points"))
+
+
 def workload_answer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per points_ workload: answered queries, invalid lines, empty queries, mean and max count."""
     lines = read_table(spark, folder, "workload_lines").where(F.col("workload").startswith("points_"))
