@@ -116,3 +116,11 @@ def test_answer_lines_that_are_not_numbers_are_kept_apart(spark, workdir):
     assert rows == [(0.1, 0.01, 1.0, 5), (0.1, 0.2, 0.3, 4)]
     rejected = text.rejected_answer_lines(spark, f"{workdir}/answers.txt").collect()
     assert sorted(r["line"] for r in rejected) == ["0.1,0.2", "0.1,0.2,x,4", "NaN,0,0,1"]
+
+
+def test_inferred_csv_has_typed_columns(spark, workdir):
+    with open(f"{workdir}/a.csv", "w") as f:
+        f.write("id,share,name\n1,0.5,a\n2,,b\n")
+    found = text.csv_inferred_scan(spark, f"{workdir}/a.csv")
+    assert found.dtypes == [("id", "int"), ("share", "double"), ("name", "string")]
+    assert [tuple(r) for r in found.collect()] == [(1, 0.5, "a"), (2, None, "b")]
