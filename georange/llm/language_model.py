@@ -2,7 +2,8 @@
 
 Spark counts the n-grams; the model is a set of sorted hash arrays in a folder
 that all workers share, memory-mapped by the tasks that score texts.  Its size
-follows the corpus, and no task or driver ever holds it whole.
+follows the corpus, and no task or driver ever holds it whole.  Words are
+numbered first, so that an n-gram travels as a few short numbers.
 
 Tokens are words between white space with A-Z lower-cased, and an end token
 after each text.  Null texts are empty and have the end token alone.
@@ -20,21 +21,61 @@ from pyspark.sql import functions as F
 
 from georange.llm import packets
 from georange.llm.shared_arrays import dealt, find, key_bucket, load, look_up, narrow, new_folder, save
-from georange.llm.words import grams_at, slices, split_words
+from georange.llm.words import grams_at, mix, slices, split_words
 
-_BEGIN, _END = np.uint64(1), np.uint64(2)
+_BEGIN, _END, _FIRST_WORD = np.uint64(0), np.uint64(1), 2
 #: Bigrams of one first word go to this many buckets, so a very common word does not fill one.
 _SPREAD = 8
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token, the one before it, and where each text's tokens begin."""
+@dataclass
+class Vocabulary:
+    """The distinct words of a corpus: sorted hashes in buckets, each word numbered by its place."""
+
+    folder: str
+    starts: np.ndarray  # the first number of each bucket, and after the last one the number of all unknown words
+
+    def numbers(self, words: np.ndarray) -> np.ndarray:
+        distinct, place = np.unique(words, return_inverse=True)
+        found = np.full(len(distinct), self.starts[-1], np.uint64)
+        for bucket, at in dealt(key_bucket(distinct, len(self.starts) - 1)):
+            known, where = find(load(self.folder, f"vocabulary-{bucket}"), distinct[at])
+            found[at[known]] = self.starts[bucket] + where[known].astype(np.uint64)
+        return found[place]
+
+
+def _number_words(texts: DataFrame, path: str, buckets: int) -> Vocabulary:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = np.zeros(0, np.uint64)
+        for batch in batches:
+            for a, b in slices(batch.column(0)):
+                words = np.union1d(words, split_words(batch.column(0).slice(a, b - a)).hashes)
+                if len(words) > packets.GATHER_BYTES // 8:
+                    yield packets.pack(key_bucket(words, buckets), [words])
+                    words = words[:0]
+        if len(words):
+            yield packets.pack(key_bucket(words, buckets), [words])
+
+    def keep(bucket: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
+        words = np.unique(columns[0])
+        save(path, f"vocabulary-{bucket}", words)
+        yield pa.RecordBatch.from_pylist([{"bucket": bucket, "words": len(words)}])
+
+    sizes = np.zeros(buckets + 1, np.uint64)
+    sizes[0] = _FIRST_WORD
+    for row in packets.by_bucket(texts.mapInArrow(send, packets.schema(1)), buckets, [np.uint64], keep, "bucket bigint, words bigint").collect():
+        sizes[row.bucket + 1] += np.uint64(row.words)
+    return Vocabulary(path, np.cumsum(sizes, dtype=np.uint64))
+
+
+def _tokens(texts: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The number of each token and of the one before it, and where each text's tokens begin."""
     words = split_words(texts)
     ends = words.offsets[1:] + np.arange(len(texts))
     tokens = np.full(len(words.hashes) + len(texts), _END)
     inner = np.ones(len(tokens), bool)
     inner[ends] = False
-    tokens[inner] = words.hashes
+    tokens[inner] = vocabulary.numbers(words.hashes)
     before = np.empty_like(tokens)
     before[1:] = tokens[:-1]
     starts = ends - words.counts
@@ -51,11 +92,12 @@ def _earlier(before: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def _hash(*words: np.ndarray) -> np.ndarray:
-    """A hash of each n-gram, given its first words, its second ones and so on."""
-    return grams_at(np.stack(words, 1).ravel(), np.arange(0, len(words) * len(words[0]), len(words)), len(words))
+    """A hash of each n-gram, given the numbers of its first words, its second ones and so on."""
+    return grams_at(mix(np.stack(words, 1).ravel().astype(np.uint64)), np.arange(0, len(words) * len(words[0]), len(words)), len(words))
 
 
 def _gram_bucket(first: np.ndarray, second: np.ndarray, buckets: int) -> np.ndarray:
+    first, second = _hash(first), _hash(second)
     spread = (second >> np.uint64(50)) % np.uint64(_SPREAD) * np.uint64(max(1, buckets // _SPREAD))
     return ((first >> np.uint64(33)) + spread) % np.uint64(buckets)
 
@@ -87,6 +129,7 @@ class KneserNey:
 
     folder: str
     buckets: int
+    vocabulary: Vocabulary
     tokens: int
     words: int
     bigrams: int
@@ -97,10 +140,10 @@ class KneserNey:
 
     def score(self, texts: pa.Array) -> list[np.ndarray]:
         """For each text: tokens, known tokens, add-0.1 unigram score and model score, both as log10."""
-        tokens, before, starts = _tokens(texts)
+        tokens, before, starts = _tokens(texts, self.vocabulary)
         words, place = np.unique(np.concatenate([tokens, before]), return_inverse=True)
         # count, distinct predecessors, successors that count once, twice and more, and the sum of their counts
-        rows = look_up(self.folder, "words", self.buckets, words, 6).astype(np.float64)
+        rows = look_up(self.folder, "words", self.buckets, _hash(words), 6).astype(np.float64)
         own, context = rows[place[: len(tokens)]], rows[place[len(tokens) :]]
         base = np.log10((own[:, 0] + 0.1) / (self.tokens + 0.1 * (self.words + 1)))
         lower = self.word_rest / (self.words + 1)
@@ -158,15 +201,17 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = 2) -> K
         raise ValueError("the order is 2 or 3")
     path = new_folder(folder)
     buckets = packets.bucket_count(docs)
+    vocabulary = _number_words(docs.select(F.col(f"`{text}`")), path, buckets)
+    number = np.uint32 if vocabulary.starts[-1] < 1 << 32 else np.uint64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             texts = batch.column(0)
             for a, b in slices(texts):
-                tokens, before, starts = _tokens(texts.slice(a, b - a))
+                tokens, before, starts = _tokens(texts.slice(a, b - a), vocabulary)
                 words = [before, tokens] if order == 2 else [before, _earlier(before, starts), tokens]
-                words, counts = _distinct(words, [np.ones(len(tokens), np.uint32)])
+                words, counts = _distinct([w.astype(number) for w in words], [np.ones(len(tokens), np.uint32)])
                 held.append(words + counts)
                 size += len(counts[0])
                 if size > packets.GATHER_BYTES // 8:
@@ -208,22 +253,23 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = 2) -> K
         none = lambda k: np.zeros(len(k), np.int64)
         columns = [np.concatenate(x) for x in zip([after, count, predecessors, *[none(after)] * 4], [leading, texts, none(leading), *successors])]
         words, sums = _summed(columns[0], columns[1:])
-        yield packets.pack(key_bucket(words, buckets), [words, *sums])
+        yield packets.pack(key_bucket(_hash(words), buckets), [words, *sums])
 
     def keep_words(bucket: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
         words, sums = _summed(columns[0], columns[1:])
         begin = words == _BEGIN  # precedes each text's first token and is none itself
-        table = np.stack(sums, 1).astype(np.float64)
-        save(path, f"words-{bucket}", words)
-        save(path, f"words-values-{bucket}", table)
+        keys = _hash(words)
+        by_key = np.argsort(keys)
+        save(path, f"words-{bucket}", keys[by_key])
+        save(path, f"words-values-{bucket}", narrow(np.stack(sums, 1)[by_key]))
         kinds = [int((sums[1] == i).sum()) for i in (1, 2, 3, 4)]
         yield pa.RecordBatch.from_pylist([dict(zip("abcdefg", [int(sums[0][~begin].sum()), int((~begin).sum()), int(sums[1].sum()), *kinds]))])
 
-    sent, kinds = docs.select(F.col(f"`{text}`")).mapInArrow(count, packets.schema(order + 1)), [np.uint64, np.uint64, np.uint32]
+    sent, kinds = docs.select(F.col(f"`{text}`")).mapInArrow(count, packets.schema(order + 1)), [number, number, np.uint32]
     if order == 3:
-        sent, kinds = packets.by_bucket(sent, buckets, [np.uint64, *kinds], keep_trigrams, packets.schema(4)), [*kinds, np.uint32]
+        sent, kinds = packets.by_bucket(sent, buckets, [number, *kinds], keep_trigrams, packets.schema(4)), [*kinds, np.uint32]
     grams = packets.by_bucket(sent, buckets, kinds, keep_grams, packets.schema(7))
-    totals = packets.by_bucket(grams, buckets, [np.uint64, *[np.int64] * 6], keep_words, ", ".join(f"{c} bigint" for c in "abcdefg"))
+    totals = packets.by_bucket(grams, buckets, [number, *[np.int64] * 6], keep_words, ", ".join(f"{c} bigint" for c in "abcdefg"))
     tokens, words, bigrams, *kinds = (x or 0 for x in totals.agg(*[F.sum(c) for c in "abcdefg"]).first())
 
     def found_discounts(name: str) -> tuple[float, float, float]:
@@ -240,7 +286,7 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = 2) -> K
     word_discounts = discounts(*kinds)
     more = words - kinds[0] - kinds[1]
     rest = (kinds[0] * word_discounts[0] + kinds[1] * word_discounts[1] + more * word_discounts[2]) / bigrams if bigrams else 1.0
-    return KneserNey(path, buckets, tokens, words, bigrams, found_discounts("gram"), word_discounts, rest, found_discounts("trigram") if order == 3 else None)
+    return KneserNey(path, buckets, vocabulary, tokens, words, bigrams, found_discounts("gram"), word_discounts, rest, found_discounts("trigram") if order == 3 else None)
 
 
 def _distinct(words: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
