@@ -9,7 +9,9 @@ map-side before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from georange.functions.parsing import decimal_or_null, strip_ws
@@ -248,70 +250,95 @@ _CURRENT_FIELDS = ["updated_at", "case_number", "date", "updated_on", "x_coordin
 
 
 def merge_current(rows: DataFrame) -> DataFrame:
-    """Merge current-state rows (with ``versions``) into one row per record.
+    """Merge current-state rows (with ``bucket`` and ``versions``) into one row per record.
 
     The same partially-aggregated ``max`` over a struct led by ``updated_at``
     as :func:`latest_versions`; version counts add up.
     """
-    agg = rows.groupBy("record_id").agg(
+    agg = rows.groupBy("bucket", "record_id").agg(
         F.max(F.struct(*[F.col(c) for c in _CURRENT_FIELDS])).alias("_b"),
         F.sum("versions").cast("long").alias("versions"),
     )
     return agg.select(
-        "record_id", "_b.case_number", "_b.date", "_b.updated_on", "_b.updated_at", "_b.x_coordinate",
+        "bucket", "record_id", "_b.case_number", "_b.date", "_b.updated_on", "_b.updated_at", "_b.x_coordinate",
         "_b.y_coordinate", "_b.beat", "_b.district", "_b.primary_type", "_b.description", "versions",
     )
 
 
-def _delivery_digest(rows: DataFrame) -> str:
-    """Digest of the rows of a delivery, whatever their order and files."""
+def _record_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("record_id"), F.lit(buckets)).cast("int")
+
+
+def _delivery_summary(rows: DataFrame, buckets: int) -> tuple[str, list[int]]:
+    """Digest of the rows of a delivery, whatever their order and files, and the buckets of its records."""
     parts = [part for c in INCIDENT_COLUMNS for part in (F.col(c).isNull(), F.col(c))]
     total = F.sum(F.xxhash64(*parts).cast("decimal(38,0)"))
-    row = rows.agg(F.count(F.lit(1)), total).first()
-    return f"{row[0]:x}.{int(row[1] or 0) % (1 << 64):016x}"
+    row = rows.agg(F.count(F.lit(1)), total, F.collect_set(_record_bucket(buckets))).first()
+    return f"{row[0]:x}.{int(row[1] or 0) % (1 << 64):016x}", row[2]
 
 
-def upsert_current_state(deliveries: DataFrame, table: str, delivery_id: str) -> str:
+def _state_versions(fs, root: str) -> list[str]:
+    return sorted(n for n in fs.list(root) if n.startswith("v=") and fs.is_committed(f"{root}/{n}"))
+
+
+def upsert_current_state(deliveries: DataFrame, table: str, delivery_id: str, buckets: int = 64) -> str:
     """Apply one delivery of raw incident rows to a current-state table folder.
 
-    The table is a series of committed versions, named
-    ``v=<seq>-<delivery id>~<digest of its rows>``; the newest is the current
-    state.  Applying a delivery merges it with the current version and commits
-    the result as the next version, so readers never see a half-written state.
-    A delivery already applied changes nothing, told by its id or, under
-    another id, by its rows.  Returns the path of the current version.
+    Records lie in ``buckets`` hash buckets (the number is fixed by the first
+    delivery), and a delivery rewrites only the buckets of its own records.
+    Their new rows go to a folder of their own below ``table/rows``; then a
+    version, ``table/v=<seq>-<delivery id>~<digest of its rows>``, is committed
+    that lists where every bucket lies.  Readers take the newest version, so
+    they see the state before the delivery or after it.  A delivery that stops
+    earlier leaves rows that no version lists.  A delivery already applied
+    changes nothing, told by its id or, under another id, by its rows.  Apply
+    one delivery at a time.  Returns the path of the current version, to be
+    read with :func:`read_current_state`.
     """
     from georange.sources.sinks import HadoopFS, write_table
 
     spark = deliveries.sparkSession
     fs = HadoopFS(spark)
     root = table.rstrip("/")
-    versions = sorted(n for n in fs.list(root) if n.startswith("v=") and fs.is_committed(f"{root}/{n}"))
+    versions = _state_versions(fs, root)
     applied = [n.split("-", 1)[1].rpartition("~") for n in versions]
     if delivery_id in [name for name, _, _ in applied]:
         return f"{root}/{versions[-1]}"
+    places, seq = {}, 1
+    if versions:
+        listed = spark.read.parquet(f"{root}/{versions[-1]}").collect()
+        places, buckets = {r.bucket: r.place for r in listed if r.place}, listed[0].buckets
+        seq = int(versions[-1][2:].split("-", 1)[0]) + 1
     rows = deliveries.select(*INCIDENT_COLUMNS)
-    digest = _delivery_digest(rows)
+    digest, touched = _delivery_summary(rows, buckets)
     if digest in [d for _, _, d in applied]:
         return f"{root}/{versions[-1]}"
-    incoming = latest_versions(rows)
-    if versions:
-        current = spark.read.parquet(f"{root}/{versions[-1]}")
-        merged = merge_current(current.unionByName(incoming))
-        seq = int(versions[-1][2:].split("-", 1)[0]) + 1
-    else:
-        merged, seq = incoming, 1
-    dest = f"{root}/v={seq:09d}-{delivery_id}~{digest}"
-    write_table(merged, dest)
-    return dest
-
-
-def read_current_state(spark, table: str) -> DataFrame:
+    state = latest_versions(rows)
+    old = [f"{root}/{places[b]}" for b in touched if b in places]
+    if old:
+        state = state.unionByName(spark.read.parquet(*old))
+    # Dealt out by bucket first, so that the merge and the files need no second shuffle.
+    merged = merge_current(state.withColumn("bucket", _record_bucket(buckets)).repartition("bucket"))
+    written = f"rows/{seq:09d}-{uuid.uuid4().hex[:12]}"
+    merged.write.partitionBy("bucket").parquet(f"{root}/{written}")
+    for name in fs.list(f"{root}/{written}"):
+        if name.startswith("bucket="):
+            places[int(name[len("bucket="):])] = f"{written}/{name}"
+    version = f"{root}/v={seq:09d}-{delivery_id}~{digest}"
+    listed = [(buckets, b, place) for b, place in sorted(places.items())] or [(buckets, None, None)]
+    write_table(spark.createDataFrame(listed, "buckets int, bucket int, place string").coalesce(1), version)
+    return version
+
+
+def read_current_state(spark: SparkSession, table: str) -> DataFrame:
+    """The newest committed state: one row per record, with the number of its ``versions``."""
     from georange.sources.sinks import HadoopFS
 
-    fs = HadoopFS(spark)
     root = table.rstrip("/")
-    versions = sorted(n for n in fs.list(root) if n.startswith("v=") and fs.is_committed(f"{root}/{n}"))
+    versions = _state_versions(HadoopFS(spark), root)
     if not versions:
         raise FileNotFoundError(f"no committed version under {table}")
-    return spark.read.parquet(f"{root}/{versions[-1]}")
+    places = [f"{root}/{r.place}" for r in spark.read.parquet(f"{root}/{versions[-1]}").collect() if r.place]
+    if places:
+        return spark.read.parquet(*places)
+    return latest_versions(spark.createDataFrame([], INCIDENTS_SCHEMA))

@@ -11,8 +11,9 @@ from georange.plans import jobs
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="python -m georange.plans", description=__doc__)
     p.add_argument("--master", default=None, help="Spark master (default: from the launcher)")
+    p.add_argument("--split-csv", action="store_true", help="no quoted CSV field holds a line break, so large files are read in pieces")
     sub = p.add_subparsers(dest="job", required=True)
-    defaults = {"n": 50_000, "seed": 42, "blocks": 64}
+    defaults = {"n": 50_000, "seed": 42, "blocks": 64, "buckets": 64}
 
     def job(name, help_text, *args):
         sp = sub.add_parser(name, help=help_text)
@@ -34,7 +35,7 @@ def _parser() -> argparse.ArgumentParser:
     job("export-lags", "incidents -> one (x,y,days) text file", "incidents", "out")
     job("prepare-points", "incidents -> scaled points header CSV", "incidents", "out")
     job("ingest-incidents", "typed incidents + quarantine", "incidents", "out", "quarantine")
-    job("upsert-incidents", "merge a delivery into the current-state table", "delivery", "table", "delivery_id")
+    job("upsert-incidents", "merge a delivery into the current-state table", "delivery", "table", "delivery_id", "buckets")
     job("ingest-activity", "typed distinct activity + quarantine", "activity", "grid", "out", "quarantine")
     job("normalize-vectors", "min-max scaled vectors + rejected rows", "vectors", "out", "rejected")
     job("estimate-vectors", "vectors -> scaled -> vectors_d8_ answers -> estimates", "vectors", "lines", "scaled", "out", "estimates", "quarantine")
@@ -49,6 +50,8 @@ def main(argv=None) -> None:
 
     args = _parser().parse_args(argv)
     spark = build_session(f"georange-{args.job}", args.master)
+    if args.split_csv:
+        spark.conf.set("georange.csv.multiLine", "false")
     a = vars(args)
     run = {
         "answer-points": lambda: jobs.answer_point_workloads(spark, a["points"], a["lines"], a["out"], a["quarantine"]),
@@ -64,7 +67,7 @@ def main(argv=None) -> None:
         "export-lags": lambda: jobs.export_update_lags(spark, a["incidents"], a["out"]),
         "prepare-points": lambda: jobs.prepare_incident_points(spark, a["incidents"], a["out"]),
         "ingest-incidents": lambda: jobs.ingest_incidents(spark, a["incidents"], a["out"], a["quarantine"]),
-        "upsert-incidents": lambda: jobs.upsert_incidents(spark, a["delivery"], a["table"], a["delivery_id"]),
+        "upsert-incidents": lambda: jobs.upsert_incidents(spark, a["delivery"], a["table"], a["delivery_id"], a["buckets"]),
         "ingest-activity": lambda: jobs.ingest_activity(spark, a["activity"], a["grid"], a["out"], a["quarantine"]),
         "normalize-vectors": lambda: jobs.normalize_vectors(spark, a["vectors"], a["out"], a["rejected"]),
         "estimate-vectors": lambda: jobs.estimate_vector_workloads(spark, a["vectors"], a["lines"], a["scaled"], a["out"], a["estimates"], a["quarantine"]),

@@ -52,14 +52,18 @@ def _file_format(spark: SparkSession, path: str) -> str:
 def read_input(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a raw table by path with its declared schema.
 
-    CSV files have a header and are read as text, then cast; ``tsv`` and
+    CSV files have a header and are read as text, then cast.  Their quoted
+    fields may hold line breaks, so one task reads each file; where the session
+    setting ``georange.csv.multiLine`` is false, large files without such
+    fields are split over many tasks.  ``tsv`` and
     ``txt`` files are headerless tab-separated activity or, for
     ``workload_lines``, one workload per folder; anything else is Parquet.
     Folders written by the other jobs are recognised by the files in them.
     """
     schema, kind = SCHEMAS[table], _file_format(spark, path)
     if kind == "csv":
-        raw = text.csv_header_scan(spark, path, [f.name for f in schema.fields])
+        whole = spark.conf.get("georange.csv.multiLine", "true").lower() == "true"
+        raw = text.csv_header_scan(spark, path, [f.name for f in schema.fields], multi_line=whole)
         # Every field arrives as text; numeric columns are typed here, and a
         # field that does not parse becomes null for the job's own checks.
         return raw.select(*[
@@ -250,9 +254,9 @@ def ingest_incidents(spark: SparkSession, incidents_path: str, out: str, quarant
     write_table(typed, out, origin=origin)
 
 
-def upsert_incidents(spark: SparkSession, delivery_path: str, table: str, delivery_id: str) -> str:
-    """Merge one incident delivery into the current-state table."""
-    return incidents.upsert_current_state(read_input(spark, delivery_path, "incidents"), table, delivery_id)
+def upsert_incidents(spark: SparkSession, delivery_path: str, table: str, delivery_id: str, buckets: int = 64) -> str:
+    """Merge one incident delivery into the current-state table, which its first delivery divides into ``buckets``."""
+    return incidents.upsert_current_state(read_input(spark, delivery_path, "incidents"), table, delivery_id, buckets)
 
 
 # -- activity, vectors, generation, models ---------------------------------------------------

@@ -89,8 +89,8 @@ def test_upsert_current_state_is_idempotent(spark, data_dir, workdir):
     table = f"{workdir}/current"
     jobs.upsert_incidents(spark, first, table, "d1")
     jobs.upsert_incidents(spark, second, table, "d2")
-    again = jobs.upsert_incidents(spark, second, table, "d2")
-    current = spark.read.parquet(again)
+    assert jobs.upsert_incidents(spark, second, table, "d2").endswith(max(n for n in os.listdir(table) if n.startswith("v=")))
+    current = incident_ops.read_current_state(spark, table)
     expected = queries.incident_latest_versions(spark, folder)
     assert current.count() == expected.count()
     assert current.agg(F.sum("versions")).first()[0] == inc.count()
@@ -208,7 +208,32 @@ def test_delivery_repeated_under_another_id_changes_nothing(spark, data_dir, wor
     first = jobs.upsert_incidents(spark, source, f"{workdir}/current", "monday")
     spark.read.parquet(source).repartition(3).write.parquet(f"{workdir}/again")
     assert jobs.upsert_incidents(spark, f"{workdir}/again", f"{workdir}/current", "tuesday") == first
-    assert len(os.listdir(f"{workdir}/current")) == 1
+    assert sorted(os.listdir(f"{workdir}/current")) == ["rows", os.path.basename(first)]
+    assert len(os.listdir(f"{workdir}/current/rows")) == 1
+
+
+def test_delivery_rewrites_only_its_own_buckets(spark, data_dir, workdir):
+    rows = read_table(spark, f"{data_dir}/sf0.001", "incidents").where("record_id is not null")
+    table = f"{workdir}/current"
+    before = incident_ops.upsert_current_state(rows, table, "all", buckets=16)
+    old = {r.bucket: r.place for r in spark.read.parquet(before).collect()}
+    state = {r.record_id: r for r in incident_ops.read_current_state(spark, table).collect()}
+    one = rows.where(F.col("record_id") == min(state)).limit(1).withColumn("updated_on", F.lit("01/02/2099 03:04:05 PM"))
+    after = incident_ops.upsert_current_state(one, table, "one")
+    new = {r.bucket: r.place for r in spark.read.parquet(after).collect()}
+    assert len(old) == 16 and old.keys() == new.keys() and sum(old[b] != new[b] for b in old) == 1
+    found = {r.record_id: r for r in incident_ops.read_current_state(spark, table).collect()}
+    changed = found.pop(min(state))
+    assert changed.updated_on == "01/02/2099 03:04:05 PM" and changed.versions == state.pop(changed.record_id).versions + 1
+    assert found == state
+
+
+def test_current_state_of_an_empty_delivery(spark, data_dir, workdir):
+    rows = read_table(spark, f"{data_dir}/sf0.001", "incidents")
+    incident_ops.upsert_current_state(rows.where("false"), f"{workdir}/current", "none", buckets=4)
+    assert incident_ops.read_current_state(spark, f"{workdir}/current").count() == 0
+    incident_ops.upsert_current_state(rows, f"{workdir}/current", "all")
+    assert incident_ops.read_current_state(spark, f"{workdir}/current").columns == incident_ops.latest_versions(rows).columns
 
 
 def test_vector_job_reads_ml_vectors(spark, workdir):
@@ -221,3 +246,20 @@ def test_vector_job_reads_ml_vectors(spark, workdir):
         f.write("0,0,0,0,0,0,0,0,0.15\n")
     jobs.answer_vector_workloads(spark, f"{workdir}/vectors", f"{workdir}/lines", f"{workdir}/out", f"{workdir}/bad")
     assert _lines(f"{workdir}/out/vectors_d8_a") == ["0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.0,0.15,2"]
+
+
+def test_large_csv_files_are_split_where_the_session_allows(spark, data_dir, workdir):
+    rows = read_table(spark, f"{data_dir}/sf0.01", "incidents").where("description not rlike '[\\\\n\\\\r]' or description is null")
+    rows.coalesce(1).write.option("header", True).option("escape", '"').csv(f"{workdir}/incidents.csv")
+    piece = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    whole = jobs.read_input(spark, f"{workdir}/incidents.csv", "incidents")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+        assert whole.rdd.getNumPartitions() == 1
+        spark.conf.set("georange.csv.multiLine", "false")
+        split = jobs.read_input(spark, f"{workdir}/incidents.csv", "incidents")
+        assert split.rdd.getNumPartitions() > 1
+        assert sorted(map(str, split.collect())) == sorted(map(str, whole.collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", piece)
+        spark.conf.unset("georange.csv.multiLine")
