@@ -29,6 +29,7 @@ def _parser() -> argparse.ArgumentParser:
     job("answer-cells-daily", "cells_ answers for each day of activity", "activity", "grid", "lines", "out", "quarantine")
     job("refresh-answers", "past queries answered anew as a new version of a table", "points", "answered", "table")
     job("store-points", "points in spatially compact blocks", "points", "store", "blocks")
+    job("store-vectors", "vectors in the leaves of a k-d tree, for answer-vectors", "vectors", "store", "blocks")
     job("bound-points", "sure limits and an estimate per points_ query, from a small summary", "points", "lines", "summary", "out")
     job("disc-count", "points (or a store of them) strictly inside one disc", "points", "cx", "cy", "radius")
     job("sql", "one SQL statement over the tables of a folder", "tables", "statement", "out")
@@ -61,6 +62,7 @@ def main(argv=None) -> None:
         "answer-cells-daily": lambda: jobs.answer_daily_cells(spark, a["activity"], a["grid"], a["lines"], a["out"], a["quarantine"]),
         "refresh-answers": lambda: jobs.refresh_answers(spark, a["points"], a["answered"], a["table"]),
         "store-points": lambda: jobs.store_points(spark, a["points"], a["store"], a["blocks"]),
+        "store-vectors": lambda: jobs.store_vectors(spark, a["vectors"], a["store"], a["blocks"]),
         "bound-points": lambda: jobs.bound_point_workloads(spark, a["points"], a["lines"], a["summary"], a["out"]),
         "disc-count": lambda: jobs.disc_count(spark, a["points"], a["cx"], a["cy"], a["radius"]),
         "sql": lambda: jobs.run_sql(spark, a["tables"], a["statement"], a["out"]),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from georange.functions.formatting import delimited_text
 from georange.functions.parsing import number_list_values, strip_ws
 from georange.operators import activity as activity_ops
-from georange.operators import answers, cells, clustering, disc_bounds, generate, incidents, point_store, vectors
+from georange.operators import answers, cells, clustering, disc_bounds, generate, incidents, point_store, vector_store, vectors
 from georange.operators.estimator import ClusteredRegression, estimate_vector_counts
 from georange.operators.workload import planar_queries, quarantine_lines, vector_queries, workload_dimension
 from georange.sources import text
@@ -147,14 +147,19 @@ def answer_vector_workloads(
     """Closed-ball counts of vectors_d8_ workloads: ``c1..c8,radius,count`` lines per workload.
 
     Invalid lines and malformed points are written to ``<quarantine>/lines``
-    and ``<quarantine>/points``.
+    and ``<quarantine>/points``.  The vectors may also be a store made by
+    :func:`store_vectors`, of which only leaves on the edge of a ball are read.
     """
     lines = _workload_lines(spark, lines_path, "vectors_d8_")
-    points = read_input(spark, vectors_path, "vector_points")
     _write_quarantine(lines, 8, f"{quarantine}/lines")
-    # One folder for each delivery of points, so that none hides another's malformed ones.
-    write_table(vectors.malformed_vectors(points), f"{quarantine}/points/input={origin_of(spark, vectors_path)}")
-    counted = vectors.ball_counts(points, vector_queries(_missing_workloads(spark, lines, out), ""))
+    queries = vector_queries(_missing_workloads(spark, lines, out), "")
+    if vector_store.is_vector_store(spark, vectors_path):
+        counted = vector_store.stored_counts(spark, vectors_path.rstrip("/"), queries)
+    else:
+        points = read_input(spark, vectors_path, "vector_points")
+        # One folder for each delivery of points, so that none hides another's malformed ones.
+        write_table(vectors.malformed_vectors(points), f"{quarantine}/points/input={origin_of(spark, vectors_path)}")
+        counted = vectors.ball_counts(points, queries)
     flat = counted.select("workload", *[F.get(F.col("center"), i).alias(f"c{i}") for i in range(8)], "radius", "count")
     line = delimited_text(flat, [f"c{i}" for i in range(8)] + ["radius", "count"])
     return write_partitioned_folders(flat.select("workload", line.alias("line")), out, "workload")
@@ -197,6 +202,12 @@ def store_points(spark: SparkSession, points_path: str, store: str, blocks: int
     return point_store.write_point_store(points, store, blocks, origin=origin_of(spark, points_path, settings=blocks))
 
 
+def store_vectors(spark: SparkSession, vectors_path: str, store: str, blocks: int = 64) -> bool:
+    """Write the usable vectors in the leaves of a k-d tree, so that workloads read and test few of them."""
+    points = read_input(spark, vectors_path, "vector_points")
+    return vector_store.write_vector_store(points, store, blocks, origin=origin_of(spark, vectors_path, settings=blocks))
+
+
 def bound_point_workloads(spark: SparkSession, points_path: str, lines_path: str, summary: str, out: str) -> bool:
     """Limits and estimates for the counts of every points_ query, from a summary that later workloads reuse.
 

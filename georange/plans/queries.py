@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from georange.operators import (
     activity, answers, cells, clustering, disc_bounds, generate, incidents, near_repeats, nearest_answer, point_hotspots as hotspots, point_store,
-    regression, regression_reports, vectors,
+    regression, regression_reports, vector_store, vectors,
 )
 from georange.operators.estimator import ClusteredRegression, ClusteredRegressionModel, estimate_vector_counts
 from georange.operators.workload import parse_workload, planar_queries, quarantine_lines, vector_queries
@@ -219,6 +219,16 @@ def workload_box_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counted.select("query_id", "workload", "line_no", F.col("radius").alias("half_width"), "count")
 
 
+def vector_store_answers(spark: SparkSession, folder: str, leaves: int = 1024) -> DataFrame:
+    """Ball and box counts of the vectors_ queries from vectors stored in a k-d tree, with how many vectors each had to test."""
+    store = scratch_path(spark, "vector-store")
+    vector_store.write_vector_store(read_table(spark, folder, "vector_points"), store, leaves)
+    found = vector_queries(read_table(spark, folder, "workload_lines"))
+    for shape in ("ball", "box"):
+        found = vector_store.stored_counts(spark, store, found, shape).withColumnsRenamed({"count": f"{shape}_count", "tested": f"{shape}_tested"})
+    return found.select("workload", "query_id", "line_no", "ball_count", "ball_tested", "box_count", "box_tested")
+
+
 def vectors_to_estimates(spark: SparkSession, folder: str) -> DataFrame:
     """Vectors scaled and stored, the vectors_ queries counted on them, and each count estimated by a model of these answers."""
     scaled = scratch_path(spark, "scaled-vectors")
