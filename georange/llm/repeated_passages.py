@@ -7,6 +7,9 @@ document's matches with one earlier document are put into the best chain of
 matches that run in the same order in both, and the chain is aligned stretch by
 stretch to tell where the two texts agree.
 
+Most seeds occur once in a corpus.  A first pass sends four bytes of each to tell
+which may occur again; only those travel with their places.
+
 Short seeds find passages with changed words.  Long ones find every repeated
 run, also where the first documents that have its short seeds are different ones.
 For edited passages, pairs of short seeds do the same: a pair that spans a changed
@@ -104,8 +107,50 @@ def _firsts(seed: np.ndarray, row: np.ndarray, at: np.ndarray, several: np.ndarr
     return [seed[first], row[first], at[first], more | (row[first] != row[last]), part[first]]
 
 
+def _send_codes(buckets: int, long_words: int):
+    """Four bytes of every seed: once if a packet has it once, otherwise twice."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for a, b in slices(batch.column(0)):
+                seed = _seeds(split_words(batch.column(0).slice(a, b - a)), long_words)[0]
+                held.append(key_bucket(seed, buckets) << np.uint64(32) | seed & np.uint64(0xFFFFFFFF))
+                size += len(seed)
+                if size > packets.GATHER_BYTES // 8:
+                    yield pack(held)
+                    held, size = [], 0
+        if held:
+            yield pack(held)
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        codes = np.sort(np.concatenate(held))
+        codes = codes[np.append([True, True], codes[2:] != codes[:-2])[: len(codes)]]
+        return packets.pack(codes >> np.uint64(32), [codes.astype(np.uint32)])
+
+    return send
+
+
+def _save_repeated(folder: str):
+    def keep(bucket: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
+        codes = np.sort(columns[0])
+        codes = np.unique(codes[1:][codes[1:] == codes[:-1]])
+        save(folder, f"repeated-{bucket}", codes)
+        yield pa.RecordBatch.from_pylist([{"n": len(codes)}])
+
+    return keep
+
+
+def _may_repeat(folder: str, buckets: int, seed: np.ndarray) -> np.ndarray:
+    """False only for seeds that occur once in all documents."""
+    found = np.zeros(len(seed), bool)
+    for bucket, at in dealt(key_bucket(seed, buckets)):
+        found[at] = find(load(folder, f"repeated-{bucket}"), seed[at].astype(np.uint32))[0]
+    return found
+
+
 def _send_firsts(folder: str, buckets: int, long_words: int):
-    """What each task saw first; a seed that very many documents have is sent once per task and packet.
+    """What each task saw first of the seeds that may occur again; a seed that very many documents have is sent once per task and packet.
 
     The words of each packet's documents are saved as one part.
     """
@@ -117,9 +162,11 @@ def _send_firsts(folder: str, buckets: int, long_words: int):
             for a, b in slices(batch.column(0)):
                 words = split_words(batch.column(0).slice(a, b - a))
                 seed, text, at, _ = _seeds(words, long_words)
+                size += len(seed)
+                again = _may_repeat(folder, buckets, seed)
+                seed, text, at = seed[again], text[again], at[again]
                 held.append([seed, rows[a:b][text], (at - words.offsets[text]).astype(np.uint32), np.zeros(len(seed), np.uint8)])
                 texts.append([rows[a:b], words.counts, _codes(words)])
-                size += len(seed)
                 if size > packets.GATHER_BYTES // 8:
                     yield pack(held, texts, part)
                     held, texts, size, part = [], [], 0, part + 1
@@ -348,7 +395,7 @@ def find_passages(docs: DataFrame, row: str, text: str = "text", least_words: in
     its ends may be missing, and runs that are up to six words shorter are found,
     too.  Null, empty and short texts have none.
 
-    ``docs`` is read twice and must give the same rows each time.
+    ``docs`` is read three times and must give the same rows each time.
     """
     if least_words < SEED_WORDS + SLACK:
         raise ValueError(f"passages have {SEED_WORDS + SLACK} words at least")
@@ -356,6 +403,8 @@ def find_passages(docs: DataFrame, row: str, text: str = "text", least_words: in
     folder = new_folder(scratch_path(docs.sparkSession, "passage-seeds"))
     long_words = least_words - SLACK
     texts = docs.select(F.col(f"`{text}`"), F.col(f"`{row}`").cast("bigint"))
+    codes = texts.mapInArrow(_send_codes(buckets, long_words), packets.schema(1))
+    packets.by_bucket(codes, buckets, [np.uint32], _save_repeated(folder), "n bigint").agg(F.sum("n")).collect()
     sent = texts.mapInArrow(_send_firsts(folder, buckets, long_words), packets.schema(5))
     packets.by_bucket(sent, buckets, [np.uint64, np.int64, np.uint32, np.uint8, np.uint32], _save_firsts(folder), "n bigint").agg(F.sum("n")).collect()
     matches = texts.mapInArrow(_send_matches(folder, buckets, long_words), packets.schema(5))
