@@ -248,3 +248,13 @@ def test_standardised_sweep_keeps_its_rows(spark, data_dir):
     assert [r["k"] for r in rows] == list(range(30, 101, 10))
     assert len({r["rows"] for r in rows}) == 1
     assert all(0 <= r["mean_distance"] <= math.sqrt(r["wssse"] / r["rows"]) + 1e-9 for r in rows)
+
+
+def test_estimates_leave_out_queries_without_numbers(spark, data_dir, tmp_path):
+    lines = spark.read.parquet(f"{data_dir}/sf0.001/workload_lines.parquet")
+    odd = lines.where("workload like 'points_%'").limit(1).selectExpr(*[{"query_id": "-7L query_id", "line": "'NaN,0.1,0.2' line"}.get(c, c) for c in lines.columns])
+    lines.unionByName(odd).write.parquet(f"{tmp_path}/workload_lines.parquet")
+    spark.read.parquet(f"{data_dir}/sf0.001/incidents.parquet").write.parquet(f"{tmp_path}/incidents.parquet")
+    got = {r["query_id"]: r for r in queries.incidents_to_estimates(spark, str(tmp_path)).collect()}
+    assert (got[-7]["count"], got[-7]["cluster"], got[-7]["estimate"]) == (0, None, None)
+    assert all(r["estimate"] is not None for i, r in got.items() if i != -7)
