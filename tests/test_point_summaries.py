@@ -131,3 +131,14 @@ def test_all_unusable_vector_queries_have_no_estimate(spark):
     rows = [(1, [math.nan] * 8, 1.0, 0), (2, [0.0] * 8, -1.0, 0)]
     found = estimate_vector_counts(spark.createDataFrame(rows, "query_id long, center array<double>, radius double, count long"))
     assert [(r.cluster, r.estimate) for r in found.collect()] == [(None, None)] * 2
+
+
+def test_records_that_meet_in_many_versions_count_once(spark):
+    # Two versions of record 1 each follow three versions of record 2, and one of record 3.
+    rows = [(1, 10.0, "01/10/2020 10:00:00 AM"), (1, 20.0, "01/11/2020 10:00:00 AM"), (3, 5.0, "01/09/2020 10:00:00 AM")]
+    rows += [(2, float(x), "01/08/2020 10:00:00 AM") for x in (1, 2, 3)]
+    table = spark.createDataFrame([(i, "THEFT", d, x, 7.0) for i, x, d in rows * 2], "record_id long, primary_type string, date string, x_coordinate double, y_coordinate double")
+    found = near_repeats.near_repeats(table)
+    assert {r.record_id: (r.earlier, r.days_since) for r in found.collect()} == {1: (2, 1.0), 2: (0, None), 3: (1, 1.0)}
+    # Distinct pairs would have to be sent, and they grow with the square of the incidents.
+    assert "distinct" not in found._jdf.queryExecution().optimizedPlan().toString()
