@@ -2,8 +2,8 @@
 
 Points are first summed up in small squares.  Distances between the squares'
 rectangles settle for most of them at once whether their points are dense and
-whether two squares are linked; only squares on the border are looked at point
-by point.  Every dense point has a fixed share of all points around it, so few
+whether two squares are linked; those on the border are split into smaller
+ones, and only what is then still open is looked at point by point.  Every dense point has a fixed share of all points around it, so few
 squares can hold dense points, however many points there are.  Those squares
 alone reach the driver, which links them.
 """
@@ -20,6 +20,10 @@ from georange.operators.range_join import range_join
 from georange.session import shared_root
 
 _RECTANGLE = ["min_x", "max_x", "min_y", "max_y"]
+#: So many places on the border are looked at one by one; more are settled in smaller squares first.
+_FEW_PLACES = 100_000
+#: Times that squares on the border are split at most, each into 64.
+_SPLITS = 4
 _RESULT = "hotspot long, points long, center_x double, center_y double, min_x double, max_x double, min_y double, max_y double"
 
 
@@ -27,6 +31,31 @@ def _rectangle() -> list[Column]:
     return [F.min("x").alias("min_x"), F.max("x").alias("max_x"), F.min("y").alias("min_y"), F.max("y").alias("max_y")]
 
 
+def _square(c: Column, size: float) -> Column:
+    # So far out, doubles no longer tell squares apart; there each coordinate is its own.
+    return F.when(F.abs(c) < F.lit(size * 2.0**40), F.floor(c / F.lit(size)).cast("double")).otherwise(c)
+
+
+def _split_border(points: DataFrame, places: DataFrame, reach: float, share: float, total: Column, width: float) -> tuple[DataFrame, DataFrame]:
+    """The ``places`` (x, y) that squares of ``width`` show to be dense, and those that they leave open.
+
+    All places of a square have at least the points that are well within reach of
+    its centre around them, and at most those that are barely out of reach.
+    """
+    placed = places.select("x", "y", _square(F.col("x"), width).alias("sx"), _square(F.col("y"), width).alias("sy"))
+    centre = [(F.col(f"min_{a}") / 2 + F.col(f"max_{a}") / 2).alias(f"c{a}") for a in ("x", "y")]
+    spans = [F.col(f"max_{a}") / 2 - F.col(f"min_{a}") / 2 for a in ("x", "y")]
+    squares = placed.groupBy("sx", "sy").agg(*_rectangle()).select("sx", "sy", *centre, F.sqrt(spans[0] * spans[0] + spans[1] * spans[1]).alias("half"))
+    more = F.col("half") + F.lit(1e-9) * (F.abs("cx") + F.abs("cy") + F.lit(reach))
+    bounds = squares.select("sx", "sy", "cx", "cy", F.explode(F.array(F.lit(reach) - more, F.lit(reach) + more)).alias("radius"))
+    asked = bounds.withColumn("query_id", F.monotonically_increasing_id()).checkpoint()
+    enough = F.col("count") / total >= share
+    sure = F.max(enough & (F.col("radius") < reach)).alias("sure")
+    limits = disc_counts(points, asked).groupBy("sx", "sy").agg(sure, F.max(enough).alias("maybe")).where("maybe")
+    settled = placed.join(limits, ["sx", "sy"]).select("x", "y", "sure").checkpoint()
+    return settled.where("sure").select("x", "y"), settled.where("not sure").select("x", "y")
+
+
 def _dense_points(points: DataFrame, reach: float, share: float) -> DataFrame:
     """Rows of ``points`` (point_id, x, y, sx, sy) with at least ``share`` of all of them closer than ``reach``."""
     squares = points.groupBy("sx", "sy").agg(F.count(F.lit(1)).alias("n"), *_rectangle()).checkpoint()
@@ -48,9 +77,17 @@ def _dense_points(points: DataFrame, reach: float, share: float) -> DataFrame:
     # A quotient rounds like the share itself, so points with exactly that share are dense.
     sure = limits.where(F.col("least") / total >= share)
     border = limits.where((F.col("least") / total < share) & (F.col("most") / total >= share))
-    places = points.join(border, ["sx", "sy"], "left_semi").groupBy("x", "y").agg(F.min("point_id").alias("query_id"))
-    asked = places.select("query_id", F.col("x").alias("cx"), F.col("y").alias("cy"), F.lit(reach).alias("radius")).checkpoint()
-    found = disc_counts(points, asked).where(F.col("count") / total >= share).select(F.col("cx").alias("x"), F.col("cy").alias("y")).checkpoint()
+    places = points.join(border, ["sx", "sy"], "left_semi").select("x", "y").distinct().checkpoint()
+    found, width = places.limit(0), reach / 8
+    for _ in range(_SPLITS):
+        if places.count() <= _FEW_PLACES:
+            break
+        width /= 8
+        more, places = _split_border(points, places, reach, share, total, width)
+        found = found.unionByName(more)
+    asked = places.select(F.monotonically_increasing_id().alias("query_id"), F.col("x").alias("cx"), F.col("y").alias("cy"), F.lit(reach).alias("radius")).checkpoint()
+    dense = disc_counts(points, asked).where(F.col("count") / total >= share).select(F.col("cx").alias("x"), F.col("cy").alias("y"))
+    found = found.unionByName(dense).checkpoint()
     return points.join(sure, ["sx", "sy"], "left_semi").unionByName(points.join(found, ["x", "y"], "left_semi"))
 
 
@@ -75,11 +112,7 @@ def find_hotspots(points: DataFrame, reach: float = 0.04, share: float = 0.02) -
     shared_root(spark)
     x, y = F.col("x"), F.col("y")
 
-    def square(c: Column, size: float) -> Column:
-        # So far out, doubles no longer tell squares apart; there each coordinate is its own.
-        return F.when(F.abs(c) < F.lit(size * 2.0**40), F.floor(c / F.lit(size)).cast("double")).otherwise(c)
-
-    usable = points.where(is_finite(x) & is_finite(y)).select("point_id", "x", "y", square(x, width).alias("sx"), square(y, width).alias("sy"))
+    usable = points.where(is_finite(x) & is_finite(y)).select("point_id", "x", "y", _square(x, width).alias("sx"), _square(y, width).alias("sy"))
     dense = _dense_points(usable, reach, share)
     squares = dense.groupBy("sx", "sy").agg(
         F.min("point_id").alias("id"), F.count(F.lit(1)).alias("n"), F.sum("x").alias("x"), F.sum("y").alias("y"), *_rectangle()
@@ -104,7 +137,7 @@ def find_hotspots(points: DataFrame, reach: float = 0.04, share: float = 0.02) -
         width /= 4
         wanted = spark.createDataFrame([(i, squares[i].sx, squares[i].sy) for i in sorted({i for pair in unsettled for i in pair})], "i int, sx double, sy double")
         parts: dict[int, list] = {}
-        for r in dense.join(F.broadcast(wanted), ["sx", "sy"]).groupBy("i", square(x, width), square(y, width)).agg(*_rectangle()).collect():
+        for r in dense.join(F.broadcast(wanted), ["sx", "sy"]).groupBy("i", _square(x, width), _square(y, width)).agg(*_rectangle()).collect():
             parts.setdefault(r.i, []).append([r[c] for c in _RECTANGLE])
         still = []
         for i, j in unsettled:

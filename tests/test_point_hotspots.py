@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from georange.operators import point_hotspots
 from georange.operators.point_hotspots import find_hotspots
 from georange.plans import queries
 from georange.sources.tables import read_table
@@ -51,6 +52,19 @@ def test_groups_link_only_within_reach(spark, gap):
     check(find_hotspots(spark.createDataFrame(rows, POINT)), rows)
 
 
+def test_few_of_many_points_on_the_border_are_counted_alone(spark, monkeypatch):
+    draw = np.random.default_rng(8)
+    xy = np.concatenate([draw.uniform(-0.26, 0.26, (2000, 2)), np.full((40, 2), 0.2)])
+    rows = [(i, *p) for i, p in enumerate(xy.tolist())] + [(9000, 1e12, -1e300), (9001, None, 0.0)]
+    asked, count = [], point_hotspots.disc_counts
+    monkeypatch.setattr(point_hotspots, "disc_counts", lambda points, discs: asked.append(discs.where("radius = 0.04").count()) or count(points, discs))
+    points = spark.createDataFrame(rows, POINT)
+    assert check(find_hotspots(points), rows)
+    monkeypatch.setattr(point_hotspots, "_FEW_PLACES", 20)
+    assert check(find_hotspots(points), rows)
+    assert asked[-1] < asked[0] / 10
+
+
 def test_measured_points_have_the_same_hotspots(spark, data_dir):
     folder = f"{data_dir}/sf0.01"
     rows = [tuple(r) for r in read_table(spark, folder, "measured_points").select("point_id", "x", "y").collect()]
