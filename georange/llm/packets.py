@@ -22,7 +22,18 @@ def schema(columns: int) -> str:
     return "bucket int, " + ", ".join(f"c{i} binary" for i in range(columns))
 
 
-def pack(bucket: np.ndarray, columns: Columns) -> pa.RecordBatch:
+def squeeze(data: np.ndarray) -> bytes:
+    """Compressed numbers: bytes of equal weight lie together, as the higher ones are mostly alike."""
+    return len(data).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(data.view(np.uint8).reshape(len(data), -1).T), codec="zstd", asbytes=True)
+
+
+def expand(data: bytes, kind: type) -> np.ndarray:
+    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(memoryview(data)[8:], n * size, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+
+
+def pack(bucket: np.ndarray, columns: Columns, squeezed: bool = False) -> pa.RecordBatch:
     """One row for each bucket that occurs; records keep their order within it."""
     order = np.argsort(bucket.astype(np.uint16 if bucket.max(initial=0) < 1 << 16 else np.int64), kind="stable")
     bucket = bucket[order]
@@ -31,13 +42,16 @@ def pack(bucket: np.ndarray, columns: Columns) -> pa.RecordBatch:
     packed = []
     for column in columns:
         data = np.ascontiguousarray(column[order])
+        if squeezed:
+            packed.append(pa.array([squeeze(data[a:b]) for a, b in zip(edges, edges[1:])], pa.binary()))
+            continue
         offsets = (edges * data.itemsize).astype(np.int64)
         whole = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
         packed.append(whole.cast(pa.binary()))
     return pa.RecordBatch.from_arrays([pa.array(bucket[first].astype(np.int32)), *packed], ["bucket", *[f"c{i}" for i in range(len(columns))]])
 
 
-def by_bucket(packets: DataFrame, buckets: int, kinds: list[type], reduce: Callable[[int, Columns], Iterator[pa.RecordBatch]], result: str) -> DataFrame:
+def by_bucket(packets: DataFrame, buckets: int, kinds: list[type], reduce: Callable[[int, Columns], Iterator[pa.RecordBatch]], result: str, squeezed: bool = False) -> DataFrame:
     """Call ``reduce`` with each bucket's number and all of its records; one task holds one bucket."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -48,7 +62,10 @@ def by_bucket(packets: DataFrame, buckets: int, kinds: list[type], reduce: Calla
                 parts.setdefault(bucket, []).append([c[i] for c in columns])
         for bucket in sorted(parts):
             rows = parts.pop(bucket)
-            yield from reduce(bucket, [np.frombuffer(b"".join(r[i] for r in rows), kind) for i, kind in enumerate(kinds)])
+            if squeezed:
+                yield from reduce(bucket, [np.concatenate([expand(r[i], kind) for r in rows]) for i, kind in enumerate(kinds)])
+            else:
+                yield from reduce(bucket, [np.frombuffer(b"".join(r[i] for r in rows), kind) for i, kind in enumerate(kinds)])
 
     return packets.repartitionById(buckets, "bucket").mapInArrow(gather, result)
 

@@ -12,7 +12,7 @@ from georange.llm.collocations import find_collocations
 from georange.llm.decontamination import find_benchmark_text
 from georange.llm.hilbert_shards import assign_shards
 from georange.llm.language_id import identify_languages, learn_words
-from georange.llm.language_model import train
+from georange.llm.language_model import score_corpus
 from georange.llm.nearest import largest_inner_products
 from georange.llm.quality import co_train
 from georange.llm.repeated_passages import find_passages
@@ -106,9 +106,9 @@ def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
     """
     held_out = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 10 == 0
     docs = _table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out"))
-    model = train(docs.where(~F.col("held_out")).select("text"), scratch_path(spark, "language-model"), order=3)
-    scored = docs.select("doc_id", "held_out", model.score_column(F.col("text")).alias("s"))
-    return scored.select("doc_id", "held_out", "s.n_tokens", "s.n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "s.base_score", "s.score")
+    scored, model = score_corpus(docs, ~F.col("held_out"), scratch_path(spark, "language-model"))
+    found = [F.col(f"likelihood.{c}") for c in ("n_tokens", "n_known", "base_score", "score")]
+    return scored.select("doc_id", "held_out", *found[:2], F.lit(model.tokens).cast("long").alias("train_tokens"), *found[2:])
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

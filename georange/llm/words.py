@@ -32,6 +32,8 @@ ALPHANUMERIC = (
 )
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
+#: Factors of the first, second and third word in the hash of an n-gram.
+MULTIPLIERS = np.array([pow(_MULTIPLIER, 2 * i + 1, 1 << 64) for i in range(3)], np.uint64)
 
 
 def mix(x: np.ndarray) -> np.ndarray:

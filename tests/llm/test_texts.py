@@ -122,6 +122,20 @@ def test_trigram_model_equals_its_formula(spark):
         assert abs(model.score(pa.array([t]))[3][0] - expected) < 1e-6
 
 
+def test_a_corpus_scored_where_it_is_counted_has_the_scores_of_the_trained_model(spark):
+    rnd = random.Random(9)
+    texts = [" ".join(rnd.choices("abcdefghij", range(1, 11), k=rnd.randint(0, 12))) for _ in range(150)] + [None, "", "a new word a b", "x y z"]
+    docs = spark.createDataFrame([(i // 2, t, i % 5 > 0 and i < 152) for i, t in enumerate(texts)], "doc_id long, text string, learn boolean")
+    scored, _ = language_model.score_corpus(docs, F.col("learn"), scratch_path(spark, "test-model"))
+    model = language_model.train(docs.where("learn").select("text"), scratch_path(spark, "test-model"), order=3)
+    rows = scored.collect()
+    assert Counter((r.doc_id, r.text) for r in rows) == Counter((i // 2, t) for i, t in enumerate(texts))
+    for r in rows:
+        expected = [x[0] for x in model.score(pa.array([r.text], pa.string()))]
+        assert list(r.likelihood)[:2] == expected[:2]
+        assert all(abs(a - b) < 1e-6 for a, b in zip(list(r.likelihood)[2:], expected[2:]))
+
+
 def test_language_model_without_training_texts(spark):
     model = language_model.train(spark.createDataFrame([], "text string"), scratch_path(spark, "test-model"))
     assert [x.tolist() for x in model.score(pa.array(["a b", None]))] == [[3, 1], [0, 0], [0.0, 0.0], [0.0, 0.0]]
