@@ -29,7 +29,7 @@ _BEGIN, _END, _FIRST_WORD = np.uint64(0), np.uint64(1), 2
 #: Bigrams of one first word go to this many buckets, so a very common word does not fill one.
 _SPREAD = 16
 #: A task that scores texts takes its trigrams in so many parts, one after the other, which bounds its memory.
-_FINER = 4
+_FINER = 8
 #: Logarithms travel as multiples of one part in so many.
 _STEPS = 1 << 28
 
@@ -387,7 +387,7 @@ def score_corpus(docs: DataFrame, learn: Column, folder: str, text: str = "text"
                 words = [w.astype(number) for w in (_earlier(before, starts), before, tokens)]
                 held.append([*words, np.repeat(rows[a:b], sizes), np.repeat(learnt[a:b].astype(np.uint8), sizes)])
                 size += len(tokens)
-                if size > packets.GATHER_BYTES // 20:  # nothing merges here
+                if size > packets.GATHER_BYTES // 28:  # nothing merges here
                     yield packed()
                     held, size = [], 0
         if held:
