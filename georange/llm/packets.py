@@ -6,6 +6,7 @@ far more than the 8 to 20 bytes they hold, so tasks group them by bucket first.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -22,6 +23,28 @@ def schema(columns: int) -> str:
     return "bucket int, " + ", ".join(f"c{i} binary" for i in range(columns))
 
 
+def free_memory() -> None:
+    """Return what this process no longer uses to the system."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # glibc has it
+    if trim:
+        trim(0)
+
+
+def lean(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work``, after which the Python worker returns its free memory to the system.
+
+    Spark keeps workers for later tasks, often more of them than run at a time,
+    and each would hold on to what its largest arrays took.
+    """
+
+    def run(given: Iterator) -> Iterator:
+        yield from work(given)
+        free_memory()
+
+    return run
+
+
 def squeeze(data: np.ndarray) -> bytes:
     """Compressed numbers: bytes of equal weight lie together, as the higher ones are mostly alike."""
     return len(data).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(data.view(np.uint8).reshape(len(data), -1).T), codec="zstd", asbytes=True)
@@ -67,7 +90,7 @@ def by_bucket(packets: DataFrame, buckets: int, kinds: list[type], reduce: Calla
             else:
                 yield from reduce(bucket, [np.frombuffer(b"".join(r[i] for r in rows), kind) for i, kind in enumerate(kinds)])
 
-    return packets.repartitionById(buckets, "bucket").mapInArrow(gather, result)
+    return packets.repartitionById(buckets, "bucket").mapInArrow(lean(gather), result)
 
 
 def bucket_count(packets_from: DataFrame) -> int:

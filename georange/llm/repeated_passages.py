@@ -102,7 +102,7 @@ def _firsts(seed: np.ndarray, row: np.ndarray, at: np.ndarray, several: np.ndarr
     order = np.lexsort((at, row, seed))
     seed, row, at, several, part = (c[order] for c in (seed, row, at, several, part))
     first = np.flatnonzero(np.append(True, seed[1:] != seed[:-1])[: len(seed)])
-    last = np.append(first[1:], len(seed)) - 1
+    last = np.append(first, len(seed))[1:] - 1
     more = np.maximum.reduceat(several, first) if len(first) else several
     return [seed[first], row[first], at[first], more | (row[first] != row[last]), part[first]]
 
@@ -403,11 +403,11 @@ def find_passages(docs: DataFrame, row: str, text: str = "text", least_words: in
     folder = new_folder(scratch_path(docs.sparkSession, "passage-seeds"))
     long_words = least_words - SLACK
     texts = docs.select(F.col(f"`{text}`"), F.col(f"`{row}`").cast("bigint"))
-    codes = texts.mapInArrow(_send_codes(buckets, long_words), packets.schema(1))
+    codes = texts.mapInArrow(packets.lean(_send_codes(buckets, long_words)), packets.schema(1))
     packets.by_bucket(codes, buckets, [np.uint32], _save_repeated(folder), "n bigint").agg(F.sum("n")).collect()
-    sent = texts.mapInArrow(_send_firsts(folder, buckets, long_words), packets.schema(5))
+    sent = texts.mapInArrow(packets.lean(_send_firsts(folder, buckets, long_words)), packets.schema(5))
     packets.by_bucket(sent, buckets, [np.uint64, np.int64, np.uint32, np.uint8, np.uint32], _save_firsts(folder), "n bigint").agg(F.sum("n")).collect()
-    matches = texts.mapInArrow(_send_matches(folder, buckets, long_words), packets.schema(5))
+    matches = texts.mapInArrow(packets.lean(_send_matches(folder, buckets, long_words)), packets.schema(5))
     return packets.by_bucket(matches, buckets, [np.int64, np.int64, np.uint32, np.uint32, np.uint16], _chain(long_words, least_share), PASSAGE)
 
 
@@ -433,7 +433,7 @@ def remove_passages(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
         save(folder, f"rows-{bucket}", columns[0][order])
         yield pa.RecordBatch.from_pylist([{"n": len(order)}])
 
-    spans = find_passages(numbered, "row", **limits).select("row", "first_word", "last_word").mapInArrow(send, packets.schema(3))
+    spans = find_passages(numbered, "row", **limits).select("row", "first_word", "last_word").mapInArrow(packets.lean(send), packets.schema(3))
     packets.by_bucket(spans, buckets, [np.int64] * 3, keep, "n bigint").agg(F.sum("n")).collect()
 
     @F.arrow_udf("string")
@@ -451,6 +451,7 @@ def remove_passages(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
                 kept.append(data[at : max(at, words.starts[first])])
                 at = max(at, int(words.ends[last]))
             out.append(b"".join([*kept, data[at:]]).decode())
+        packets.free_memory()
         return pa.array(out, pa.string())
 
     return docs.withColumn(text, cut(F.col(f"`{text}`"), F.col("_row"))).select(*[F.col(f"`{c}`") for c in columns])

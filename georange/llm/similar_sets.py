@@ -226,7 +226,7 @@ def _table(rows: DataFrame, folder: str, name: str, buckets: int) -> None:
         save(folder, f"{name}-{bucket}", columns[0][order])
         yield pa.RecordBatch.from_pylist([{"n": len(order)}])
 
-    sent = rows.mapInArrow(send, packets.schema(width + 1))
+    sent = rows.mapInArrow(packets.lean(send), packets.schema(width + 1))
     packets.by_bucket(sent, buckets, [np.uint64, *[np.int64] * width], keep, "n bigint").agg(F.sum("n")).collect()
 
 
@@ -325,13 +325,13 @@ def group_similar(docs: DataFrame, result: str = "similar", id: str = "doc_id",
     folder = new_folder(scratch_path(docs.sparkSession, "similar-sets"))
     texts = docs.select(F.col(f"`{text}`"))
     code, name, slack = np.uint64, np.uint64, np.int16
-    sent = texts.mapInArrow(_send_signatures(buckets), packets.schema(4))
+    sent = texts.mapInArrow(packets.lean(_send_signatures(buckets)), packets.schema(4))
     shared = packets.by_bucket(sent, buckets, [np.uint32, np.uint8, name, slack], _keep_shared(buckets), packets.schema(4))
     rarest = packets.by_bucket(shared, buckets, [code, name, slack, np.uint32], _keep_rarest(buckets), packets.schema(2))
     families = components(packets.by_bucket(rarest, buckets, [code, name], _link_candidates, "a bigint, b bigint")).checkpoint()
     sizes = families.groupBy("root").count()
     _table(families.join(sizes, "root").select("name", "root", "count"), folder, "families", buckets)
-    sets = texts.mapInArrow(_send_sets(folder, buckets), packets.schema(3))
+    sets = texts.mapInArrow(packets.lean(_send_sets(folder, buckets)), packets.schema(3))
     roots = components(packets.by_bucket(sets, buckets, [np.uint64] * 3, _link_similar, "a bigint, b bigint"))
 
     members = docs.select(F.col(f"`{id}`").cast("bigint").alias("id"), F.col("_row").alias("row"), _features(F.col(f"`{text}`")).alias("f")).where("f.size > 0")

@@ -60,6 +60,12 @@ def test_repeated_passage_is_cut_from_later_documents_only(spark):
     assert len(after[2].split()) <= 156 and len(after[3].split()) <= 156
 
 
+def test_texts_that_share_nothing_stay_whole(spark):
+    rows = [(0, " ".join(f"a{i}" for i in range(80))), (1, " ".join(f"b{i}" for i in range(80))), (2, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert sorted(map(tuple, repeated_passages.remove_passages(table).collect())) == rows
+
+
 def test_every_repeated_run_is_found(spark):
     rnd = random.Random(9)
     pool = [[f"p{i}-{k}" for k in range(120)] for i in range(4)]
