@@ -104,7 +104,7 @@ class QualityModel:
         def score(texts: pa.Array, *columns: pa.Array) -> pa.Array:
             own = [self.content.margin(content_features(texts.slice(a, b - a)), b - a) for a, b in slices(texts)]
             content = np.concatenate(own) if own else np.zeros(0)
-        free_memory()
+            free_memory()
             metadata = self.metadata.margin(metadata_features(list(columns)), len(texts)) if columns and len(texts) else np.zeros(len(texts))
             a, b, c = self.shares
             chance = lambda x: pa.array(1 / (1 + np.exp(-np.clip(x, -500, 500))))
