@@ -90,7 +90,7 @@ def _number_words(texts: DataFrame, path: str, buckets: int) -> Vocabulary:
         save(path, f"vocabulary-{bucket}", np.stack([words, rank * np.uint64(buckets) + np.uint64(bucket + _FIRST_WORD), n.astype(np.uint64)]))
         yield pa.RecordBatch.from_pylist([{"words": len(words), "total": int(n.sum())}])
 
-    sizes = packets.by_bucket(texts.mapInArrow(send, packets.schema(2)), buckets, [np.uint64, np.int64], keep, "words bigint, total bigint", squeezed=True)
+    sizes = packets.by_bucket(texts.mapInArrow(packets.lean(send), packets.schema(2)), buckets, [np.uint64, np.int64], keep, "words bigint, total bigint", squeezed=True)
     most, words, total = (x or 0 for x in sizes.agg(F.max("words"), F.sum("words"), F.sum("total")).first())
     return Vocabulary(path, buckets, _FIRST_WORD + most * buckets, words, total)
 
@@ -297,7 +297,7 @@ def train(docs: DataFrame, folder: str, text: str = "text", order: int = 2) -> K
         words, counts = _distinct([before, last], [n, one])
         yield packets.pack(_gram_bucket(*words, buckets), [*words, *(c.astype(np.uint32) for c in counts)], squeezed=True)
 
-    sent, kinds = docs.select(F.col(f"`{text}`")).mapInArrow(count, packets.schema(order + 1)), [number, number, np.uint32]
+    sent, kinds = docs.select(F.col(f"`{text}`")).mapInArrow(packets.lean(count), packets.schema(order + 1)), [number, number, np.uint32]
     if order == 3:
         sent, kinds = packets.by_bucket(sent, buckets, [number, *kinds], keep_trigrams, packets.schema(4), squeezed=True), [*kinds, np.uint32]
     model = _keep_lower_orders(sent, kinds, vocabulary)
@@ -414,12 +414,13 @@ def score_corpus(docs: DataFrame, learn: Column, folder: str, text: str = "text"
             yield from rows_of(packets.pack(_gram_bucket(*words, buckets), [*words, *(c.astype(np.uint32) for c in counts)], squeezed=True))
 
     # Both passes read the same shuffled packets: discounts must be known before texts are scored.
-    sent = docs.select(F.col(f"`{text}`"), "_row", learn).mapInArrow(send, packets.schema(5)).repartitionById(buckets, F.floor(F.col("bucket") / _FINER).cast("int")).rdd
-    pairs = spark.createDataFrame(sent.mapPartitions(count), packets.schema(4), verifySchema=False)
+    sent = docs.select(F.col(f"`{text}`"), "_row", learn).mapInArrow(packets.lean(send), packets.schema(5)).repartitionById(buckets, F.floor(F.col("bucket") / _FINER).cast("int")).rdd
+    pairs = spark.createDataFrame(sent.mapPartitions(packets.lean(count)), packets.schema(4), verifySchema=False)
     model = _keep_lower_orders(pairs, [number, number, np.uint32, np.uint32], vocabulary)
     off = _found_discounts(path, "trigram", buckets * _FINER)
 
     def score(rows: Iterator) -> Iterator[tuple]:
+        texts, totals = np.zeros(0, np.int64), np.zeros(0, np.int64)  # of all parts, as most texts have trigrams in several
         for _, (earlier, before, last, row, learnt) in gathered(rows):
             first, place = _groups(_hash(earlier, before, last))
             n = np.bincount(place, learnt, len(first))
@@ -431,13 +432,14 @@ def score_corpus(docs: DataFrame, learn: Column, folder: str, text: str = "text"
             chance = np.where(total > 0, (model._discounted(n, off) + rest * chance) / np.maximum(total, 1), chance)
             row, text = np.unique(row, return_inverse=True)
             sums = np.rint(np.bincount(text, np.log10(chance)[place]) * -_STEPS).astype(np.int64)
-            yield from rows_of(packets.pack(key_bucket(mix(row.astype(np.uint64)), buckets), [row, sums], squeezed=True))
+            texts, (totals,) = _summed(np.concatenate([texts, row]), [np.concatenate([totals, sums])])
+        yield from rows_of(packets.pack(key_bucket(mix(texts.astype(np.uint64)), buckets), [texts, totals], squeezed=True))
 
     def add_up(_: int, columns: packets.Columns) -> Iterator[pa.RecordBatch]:
         row, (sums,) = _summed(columns[0], [columns[1]])
         yield pa.RecordBatch.from_arrays([pa.array(row), pa.array(sums / -_STEPS)], ["_row", "_score"])
 
-    parts = spark.createDataFrame(sent.mapPartitions(score), packets.schema(2), verifySchema=False)
+    parts = spark.createDataFrame(sent.mapPartitions(packets.lean(score)), packets.schema(2), verifySchema=False)
     scores = packets.by_bucket(parts, buckets, [np.int64, np.int64], add_up, "_row bigint, _score double", squeezed=True)
 
     @F.arrow_udf("struct<n_tokens: bigint, n_known: bigint, base_score: double>")

@@ -46,14 +46,22 @@ def lean(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]
 
 
 def squeeze(data: np.ndarray) -> bytes:
-    """Compressed numbers: bytes of equal weight lie together, as the higher ones are mostly alike."""
-    return len(data).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(data.view(np.uint8).reshape(len(data), -1).T), codec="zstd", asbytes=True)
+    """Compressed numbers: bytes of equal weight lie together, as the higher ones are mostly alike.
+
+    Numbers that never fall are kept as their differences, which are small.
+    """
+    rising = bool((data[1:] >= data[:-1]).all())
+    if rising:
+        data = np.diff(data, prepend=data.dtype.type(0))
+    return (len(data) << 1 | rising).to_bytes(8, "little") + pa.compress(np.ascontiguousarray(data.view(np.uint8).reshape(len(data), data.itemsize).T), codec="zstd", asbytes=True)
 
 
 def expand(data: bytes, kind: type) -> np.ndarray:
-    n, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    head, size = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    n, rising = head >> 1, head & 1
     planes = np.frombuffer(pa.decompress(memoryview(data)[8:], n * size, codec="zstd"), np.uint8)
-    return np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+    numbers = np.ascontiguousarray(planes.reshape(size, n).T).view(kind).ravel()
+    return np.cumsum(numbers, dtype=kind) if rising else numbers
 
 
 def pack(bucket: np.ndarray, columns: Columns, squeezed: bool = False) -> pa.RecordBatch:

@@ -1,4 +1,4 @@
-"""The memory that a task leaves behind."""
+"""Packed numbers, and the memory that a task leaves behind."""
 
 from __future__ import annotations
 
@@ -9,6 +9,21 @@ import numpy as np
 from georange.llm import packets
 
 
+def test_squeezed_numbers_come_back():
+    draw = np.random.default_rng(1).integers
+    for kind in (np.uint8, np.int16, np.uint32, np.int64, np.uint64):
+        limits = np.iinfo(kind)
+        for data in (np.zeros(0, kind), np.array([limits.min, limits.max], kind), draw(limits.min, limits.max, 500, kind, True)):
+            for numbers in (data, np.sort(data)):
+                back = packets.expand(packets.squeeze(numbers), kind)
+                assert back.dtype == kind and np.array_equal(back, numbers)
+
+
+def test_rising_row_numbers_take_few_bits():
+    rows = np.cumsum(np.random.default_rng(2).integers(0, 4, 20_000)) + (5 << 40)
+    assert len(packets.squeeze(rows)) < 0.4 * len(rows)
+
+
 def test_free_memory_returns_to_the_system():
     resident = lambda: int(open("/proc/self/statm").read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
     last = []
