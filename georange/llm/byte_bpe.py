@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from georange.llm.packets import lean_column
 
 #: How texts are split before merging; every rank file of the vocabulary family uses it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -60,6 +61,7 @@ def encode_column(text: Column, ranks: bytes) -> Column:
     """Token ids of each text, encoded as one piece."""
 
     @F.arrow_udf("array<int>")
+    @lean_column
     def encode(texts: pa.Array) -> pa.Array:
         encoder = _encoder(ranks)
         ids = [np.array(encoder.encode_ordinary(t.as_py() or ""), np.int32) for t in texts]
@@ -75,6 +77,7 @@ def decode_column(ids: Column, ranks: bytes) -> Column:
     """The bytes of each list of ids: its tokens' bytes end to end."""
 
     @F.arrow_udf("binary")
+    @lean_column
     def decode(lists: pa.Array) -> pa.Array:
         flat, starts, lengths = _token_bytes(ranks)
         out = []

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from georange.llm.packets import free_memory
+from georange.llm.packets import lean_column
 from georange.llm.words import ALPHANUMERIC, grams_at, ngrams, slices, split_words
 
 RESULT = "struct<n_words: bigint, n_hit: bigint, items: array<string>, spans: array<struct<first: bigint, last: bigint>>>"
@@ -117,9 +117,9 @@ class BenchmarkIndex:
 
 def _scan_column(text: Column, index) -> Column:
     @F.arrow_udf(RESULT)
+    @lean_column
     def scan(texts: pa.Array) -> pa.Array:
         found = [x for a, b in slices(texts) for x in index.value.scan(texts.slice(a, b - a))]
-        free_memory()
         words = pa.struct([("first", pa.int64()), ("last", pa.int64())])
         kind = [("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())), ("spans", pa.list_(words))]
         return pa.array(found, pa.struct(kind))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import ctypes
 from collections.abc import Callable, Iterator
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,18 @@ def lean(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]
     return run
 
 
+def lean_column(work: Callable[..., pa.Array]) -> Callable[..., pa.Array]:
+    """The same for a column function, after each batch: its worker waits with all it holds while others run."""
+
+    @wraps(work)
+    def run(*columns: pa.Array) -> pa.Array:
+        found = work(*columns)
+        free_memory()
+        return found
+
+    return run
+
+
 def squeeze(data: np.ndarray) -> bytes:
     """Compressed numbers: bytes of equal weight lie together, as the higher ones are mostly alike.
 

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from georange.llm.packets import free_memory
+from georange.llm.packets import lean_column
 from georange.llm.words import ALPHANUMERIC, mix, slices, split_words, text_bytes
 
 WORD_FEATURES = 1 << 16
@@ -101,10 +101,10 @@ class QualityModel:
         """A struct of content, metadata and quality: chances between 0 and 1 that a document is good."""
 
         @F.arrow_udf("struct<content: double, metadata: double, quality: double>")
+        @lean_column
         def score(texts: pa.Array, *columns: pa.Array) -> pa.Array:
             own = [self.content.margin(content_features(texts.slice(a, b - a)), b - a) for a, b in slices(texts)]
             content = np.concatenate(own) if own else np.zeros(0)
-            free_memory()
             metadata = self.metadata.margin(metadata_features(list(columns)), len(texts)) if columns and len(texts) else np.zeros(len(texts))
             a, b, c = self.shares
             chance = lambda x: pa.array(1 / (1 + np.exp(-np.clip(x, -500, 500))))
@@ -128,9 +128,9 @@ def _lists(features, columns: list[Column], ranges=lambda column: [(0, len(colum
         )
 
     @F.arrow_udf("struct<index: array<int>, value: array<float>>")
+    @lean_column
     def all_lists(*arrays: pa.Array) -> pa.Array:
         parts = [lists([x.slice(a, b - a) for x in arrays]) for a, b in ranges(arrays[0])]
-        free_memory()
         return pa.concat_arrays(parts) if parts else lists(list(arrays))
 
     return all_lists(*columns)

@@ -437,6 +437,7 @@ def remove_passages(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
     packets.by_bucket(spans, buckets, [np.int64] * 3, keep, "n bigint").agg(F.sum("n")).collect()
 
     @F.arrow_udf("string")
+    @packets.lean_column
     def cut(texts: pa.Array, rows: pa.Array) -> pa.Array:
         out = []
         for value, row in zip(texts, rows.to_pylist()):
@@ -451,7 +452,6 @@ def remove_passages(docs: DataFrame, text: str = "text", **limits) -> DataFrame:
                 kept.append(data[at : max(at, words.starts[first])])
                 at = max(at, int(words.ends[last]))
             out.append(b"".join([*kept, data[at:]]).decode())
-        packets.free_memory()
         return pa.array(out, pa.string())
 
     return docs.withColumn(text, cut(F.col(f"`{text}`"), F.col("_row"))).select(*[F.col(f"`{c}`") for c in columns])

@@ -297,12 +297,22 @@ def _connected(names: np.ndarray, elements: np.ndarray, sizes: np.ndarray) -> li
     return links
 
 
+def _sizes_and_names(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Size and name of each text's set; the elements of one slice of texts at a time are in memory."""
+    sizes, names = np.zeros(len(texts), np.int64), np.zeros(len(texts), np.uint64)
+    for a, b in slices(texts):
+        sets = Sets(texts.slice(a, b - a))
+        sizes[a:b], names[a:b] = sets.sizes, sets.names
+        del sets  # before the next slice's are made
+    return sizes, names
+
+
 def _features(text: Column) -> Column:
     @F.arrow_udf("struct<size: bigint, name: bigint>")
+    @packets.lean_column
     def features(texts: pa.Array) -> pa.Array:
-        parts = [Sets(texts.slice(a, b - a)) for a, b in slices(texts)]
-        whole = lambda f: np.concatenate([f(p) for p in parts]) if parts else np.zeros(0, np.int64)
-        return pa.StructArray.from_arrays([pa.array(whole(lambda p: p.sizes)), pa.array(whole(lambda p: p.names.view(np.int64)))], ["size", "name"])
+        sizes, names = _sizes_and_names(texts)
+        return pa.StructArray.from_arrays([pa.array(sizes), pa.array(names.view(np.int64))], ["size", "name"])
 
     return features(text)
 
@@ -343,10 +353,9 @@ def group_similar(docs: DataFrame, result: str = "similar", id: str = "doc_id",
     _table(decided, folder, "first", buckets)
 
     @F.arrow_udf("struct<n_shingles: bigint, component_id: bigint, is_first: boolean>")
+    @packets.lean_column
     def decide(texts: pa.Array, ids: pa.Array, rows: pa.Array) -> pa.Array:
-        parts = [Sets(texts.slice(a, b - a)) for a, b in slices(texts)]
-        sizes = np.concatenate([p.sizes for p in parts]) if parts else np.zeros(0, np.int64)
-        names = np.concatenate([p.names for p in parts]) if parts else np.zeros(0, np.uint64)
+        sizes, names = _sizes_and_names(texts)
         first, first_row, state = look_up(folder, "first", buckets, names, 3).T
         state = np.where(sizes > 0, state, 0)
         own = pa.compute.if_else(pa.array(state > 0), pa.array(first, mask=state == 1), ids)
