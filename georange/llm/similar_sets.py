@@ -125,7 +125,7 @@ def _send_signatures(buckets: int):
                 rows = sets.distinct()
                 rows = rows[~np.isin(sets.names[rows], seen)]
                 seen = np.append(seen, sets.names[rows])
-                held.append(signatures(sets, rows))
+                held.append(narrow(*signatures(sets, rows)))
                 size += len(held[-1][0])
                 if size > packets.GATHER_BYTES // 8:
                     yield pack(held)
@@ -133,11 +133,15 @@ def _send_signatures(buckets: int):
         if held:
             yield pack(held)
 
-    def pack(held: list) -> pa.RecordBatch:
-        code, name, slack = (np.concatenate(x) for x in zip(*held))
+    def narrow(code: np.ndarray, name: np.ndarray, slack: np.ndarray) -> packets.Columns:
         # 40 bits tell signatures of one bucket apart; the rare mix-up only adds a candidate.
         low, high = code.astype(np.uint32), (code >> np.uint64(32)).astype(np.uint8)
-        return packets.pack((code >> np.uint64(40)) % np.uint64(buckets), [low, high, name, np.clip(slack, -1, 30_000).astype(np.int16)])
+        return [((code >> np.uint64(40)) % np.uint64(buckets)).astype(np.uint32), low, high, name, np.clip(slack, -1, 30_000).astype(np.int16)]
+
+    def pack(held: list[packets.Columns]) -> pa.RecordBatch:
+        bucket, *columns = [np.concatenate(x) for x in zip(*held)]
+        held.clear()  # packing needs the room
+        return packets.pack(bucket, columns)
 
     return send
 
